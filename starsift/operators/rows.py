@@ -1,0 +1,64 @@
+"""Order, number and unnest rows without gathering a table or a group in one task."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from starsift.sources.scratch import materialize
+from starsift.sources.settings import small_table
+
+Order = Sequence[Column | str]
+
+
+def unnest(frame: DataFrame, array: Column, name: str) -> DataFrame:
+    """One row per non-null element of a costly ``array``, which is computed only once.
+
+    For a plain ``explode``, Spark adds a filter for empty arrays that computes the array again.
+    """
+    exploded = frame.withColumn(name, array).withColumn(name, F.explode_outer(name))
+    return exploded.where(F.isnotnull(name))
+
+
+def top_per_group(frame: DataFrame, group: Sequence[str], order: Order, limit: int) -> DataFrame:
+    """The first ``limit`` rows of each group, numbered from 1 in ``place``.
+
+    Spark applies the limit in every input task before it shuffles (``WindowGroupLimit``), so even
+    the largest group sends on no more than ``limit`` rows per task.
+    """
+    place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return frame.withColumn("place", place).where(F.col("place") <= limit)
+
+
+def top_rows(frame: DataFrame, order: Order, limit: int) -> DataFrame:
+    """The first ``limit`` rows, numbered from 1 in ``place``. Only they reach the last task."""
+    first = frame.orderBy(*order).limit(limit)
+    return first.withColumn("place", F.row_number().over(Window.orderBy(*order)))
+
+
+def sort_into_ranges(frame: DataFrame, order: Order) -> DataFrame:
+    """Sort into partitions of similar size. Rows that tie may span several partitions."""
+    with_origin = frame.withColumn("_origin", F.spark_partition_id())
+    ranges = with_origin.repartitionByRange(*order, "_origin")
+    return ranges.sortWithinPartitions(*order).drop("_origin")
+
+
+def number_rows(frame: DataFrame, order: Order, name: str) -> DataFrame:
+    """Number all rows from 1, without gaps, in a new first column ``name``.
+
+    Each sorted range numbers its own rows, and is then shifted by the sizes of those before it.
+    The ranges are stored in between, because Spark draws their borders from a random sample.
+    """
+    local_numbers = {"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
+    ranged = materialize(sort_into_ranges(frame, order).withColumns(local_numbers))
+
+    # One row per shuffle partition.
+    ranges = ranged.groupBy("_range").agg(F.min("_row"), F.count("*")).collect()
+    shifts, next_number = [], 1
+    for range_id, first_row, size in sorted(ranges):
+        shifts.append((range_id, next_number - first_row))
+        next_number += size
+
+    shift = small_table(frame.sparkSession, shifts, "_range int, _shift bigint")
+    number = F.col("_row") + F.col("_shift")
+    return ranged.join(F.broadcast(shift), "_range").select(number.alias(name), *frame.columns)

@@ -1,0 +1,158 @@
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+Aggregations need no help, because Spark combines each task's rows before it shuffles them. Joins
+do: adaptive execution splits a skewed join only if both sides come straight from a shuffle, which
+is not so once one side is an aggregate on the join key.
+"""
+
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
+from math import ceil
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from starsift.sources.scratch import materialize
+
+# The estimated size up to which a join side is broadcast, and the setting that overrides it.
+BROADCAST_BYTES = 10 << 20
+BROADCAST_SETTING = "spark.starsift.broadcastBytes"
+
+# Keys are counted in this many hash buckets, so the counts stay small however many keys exist.
+_BUCKETS = 4096
+
+# Less compressed input than this is not worth a task of its own.
+_MIN_TASK_BYTES = 256 << 10
+
+# Spark's default for the smallest piece that it cuts a file into.
+_MIN_SPLIT_BYTES = 4 << 20
+
+
+def estimated_bytes(frame: DataFrame) -> int:
+    """The optimizer's estimate of the size of ``frame``. Runs no job."""
+    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def is_small(frame: DataFrame) -> bool:
+    """Whether ``frame`` is small enough to broadcast."""
+    limit = frame.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES))
+    return estimated_bytes(frame) <= int(limit)
+
+
+def spread(frame: DataFrame) -> DataFrame:
+    """Let all cores share the text work on an input that is too small for Spark to split.
+
+    Larger inputs are returned as they are, without a shuffle.
+    """
+    size, cores = estimated_bytes(frame), frame.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // _MIN_TASK_BYTES)
+    return frame.repartition(tasks) if tasks > 1 and size < cores * _MIN_SPLIT_BYTES else frame
+
+
+def skew_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    costly: bool = False,
+) -> DataFrame:
+    """Join ``facts``, whose keys may be skewed, with a ``lookup`` that has few rows per key.
+
+    A small lookup is broadcast. Otherwise the keys of ``facts`` are counted first. Rows of a hot
+    key are then split over several tasks, each of which gets a copy of that key's lookup rows.
+    ``how`` is inner, left, left_semi or left_anti. Set ``costly`` if computing the keys of
+    ``facts`` a second time would cost more than storing the rows.
+    """
+    if is_small(lookup):
+        return facts.join(F.broadcast(lookup), list(keys), how)
+    if costly:
+        facts = materialize(facts)
+    hot = _HotKeys.count(facts, keys)
+    return hot.split(facts).join(hot.copy(lookup), [*keys, *hot.salt], how).drop(*hot.salt)
+
+
+def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which a key may be hot on either side, or on both.
+
+    A small ``right`` is broadcast. Otherwise ``left`` is stored, and a hot key becomes a grid of
+    tasks that each join a slice of its left rows with a slice of its right rows.
+    """
+    if is_small(right):
+        return left.join(F.broadcast(right), list(keys))
+    left = materialize(left)
+    rows, columns = _HotKeys.count(left, keys, "_row"), _HotKeys.count(right, keys, "_column")
+    left, right = columns.copy(rows.split(left)), rows.copy(columns.split(right))
+    salts = [*rows.salt, *columns.salt]
+    return left.join(right, [*keys, *salts]).drop(*salts)
+
+
+@contextmanager
+def repeated_join(
+    facts: DataFrame, keys: Sequence[str]
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a function that joins stored ``facts`` with a lookup, for use in every step of a loop.
+
+    The facts are salted, shuffled and sorted once and then cached, so only the lookups move.
+    """
+    hot = _HotKeys.count(facts, keys)
+    salted_keys = [*keys, *hot.salt]
+    tasks = min(_shuffle_partitions(facts), estimated_bytes(facts) // _MIN_TASK_BYTES + 2)
+    placed = hot.split(facts).repartition(tasks, *salted_keys).sortWithinPartitions(*salted_keys)
+    placed.persist()
+    try:
+        yield lambda lookup: placed.join(hot.copy(lookup).hint("merge"), salted_keys)
+    finally:
+        placed.unpersist()
+
+
+@dataclass(frozen=True)
+class _HotKeys:
+    """The hash buckets that hold more rows than one task should, and their numbers of slices."""
+
+    keys: Sequence[str]
+    slices: dict[int, int]
+    salt_name: str
+
+    @classmethod
+    def count(cls, frame: DataFrame, keys: Sequence[str], salt_name: str = "_salt") -> "_HotKeys":
+        sizes = dict(frame.groupBy(_bucket(keys)).count().collect())
+        tasks = min(_shuffle_partitions(frame), _BUCKETS // 2)
+        fair_share = sum(sizes.values()) / tasks
+        slices = {b: ceil(2 * size / fair_share) for b, size in sizes.items() if size > fair_share}
+        return cls(keys, slices, salt_name)
+
+    @property
+    def salt(self) -> list[str]:
+        """The extra join column, if any key is hot."""
+        return [self.salt_name] if self.slices else []
+
+    def split(self, frame: DataFrame) -> DataFrame:
+        """Send each row to one slice of its key.
+
+        The slice follows from the row's input partition. That separates even exact copies and,
+        unlike a random number, comes out the same when a lost task is run again.
+        """
+        if not self.slices:
+            return frame
+        return frame.withColumn(self.salt_name, F.spark_partition_id() % self._slices_of_row())
+
+    def copy(self, frame: DataFrame) -> DataFrame:
+        """Send each row to all slices of its key."""
+        if not self.slices:
+            return frame
+        all_slices = F.sequence(F.lit(0), self._slices_of_row() - 1)
+        return frame.withColumn(self.salt_name, F.explode(all_slices))
+
+    def _slices_of_row(self) -> Column:
+        per_bucket = [self.slices.get(bucket, 1) for bucket in range(_BUCKETS)]
+        return F.get(F.from_json(F.lit(str(per_bucket)), "array<int>"), _bucket(self.keys))
+
+
+def _bucket(keys: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS)).cast("int")
+
+
+def _shuffle_partitions(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -1,0 +1,42 @@
+"""Intermediate results, kept in the cluster's shared checkpoint folder.
+
+A written table outlives the executors that computed it, cuts the lineage of iterative jobs, and
+tells the optimizer its true size. Results are read lazily from these folders, so nothing here is
+removed. An application's ``starsift-<application id>`` folder can go once it has ended.
+"""
+
+import tempfile
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """The path of a new folder that every executor can reach."""
+    application = spark.sparkContext.applicationId
+    return f"{_shared_folder(spark).rstrip('/')}/starsift-{application}/{purpose}-{uuid4().hex}"
+
+
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute ``frame`` now, once, and return it as a stored table."""
+    folder = scratch_folder(frame.sparkSession, "table")
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
+def runs_in_one_process(spark: SparkSession) -> bool:
+    """Whether this is a local session, whose tasks all see the same disk and memory."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if not runs_in_one_process(spark):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="starsift-"))
+    return context.getCheckpointDir()

@@ -1,0 +1,26 @@
+"""Move small settings, such as rules and stop words, between Python and tables."""
+
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+# Settings are sent to every task, so there is a limit to how many rows they may have.
+MAX_SETTING_ROWS = 1_000_000
+
+
+def collect_setting(frame: DataFrame, what: str) -> list[Row]:
+    """All rows of a small table. Too many rows are an error; they are never cut off."""
+    rows = frame.take(MAX_SETTING_ROWS + 1)
+    if len(rows) > MAX_SETTING_ROWS:
+        raise ValueError(f"more than {MAX_SETTING_ROWS:,} {what}")
+    return rows
+
+
+def small_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
+    """A table of Python rows that lives in the query plan, so its size is known to Spark."""
+    schema = StructType.fromDDL(ddl)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
