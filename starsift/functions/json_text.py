@@ -24,8 +24,13 @@ def parse_object(text: Column, object_type: str, *, single_quotes: bool) -> Colu
             "columnNameOfCorruptRecord": "corrupt",
         },
     )
-    is_whole = F.map_keys(parsed["entries"]) == F.array(F.lit("value"), end_mark)
-    return F.when(parsed["corrupt"].isNull() & is_whole, parsed["entries"]["value"])
+
+    def sole_value(outer: Column) -> Column:
+        is_whole = F.map_keys(outer["entries"]) == F.array(F.lit("value"), end_mark)
+        return F.when(outer["corrupt"].isNull() & is_whole, outer["entries"]["value"])
+
+    # Passing the result through a lambda parses the text once, not once per mention.
+    return F.get(F.transform(F.array(parsed), sole_value), 0)
 
 
 def is_number_or_null(value: Column | str) -> Column:

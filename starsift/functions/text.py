@@ -12,7 +12,7 @@ import re
 import sys
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +40,11 @@ def review_search_text() -> Column:
     return F.concat("summary", F.lit(" "), "review_text")
 
 
+def split_sentences(text: Column | str) -> Column:
+    """Cut a text at line breaks, and at sentence marks that are followed by white space."""
+    return F.split(text, r"[.!?]\s|\n")
+
+
 def contains_all(lexemes: Column | str, terms: Column | str) -> Column:
     """Whether the array ``lexemes`` holds every element of the array ``terms``."""
     return F.array_size(F.array_except(terms, lexemes)) == 0
@@ -59,34 +64,40 @@ class Analyzer:
 
     def terms(self, text: str) -> list[str]:
         """The lexemes of one string, in order and with repeats."""
-        return [stemmer.stem(word) for word in self._content_words(text)]
+        return _lexemes(self.stop_words, text)
 
     def words(self, text: Column | str) -> Column:
         """The unstemmed words without stop words, in order and with repeats."""
-        return _analysis(self._content_words)(text)
+        return _analysis(partial(_content_words, self.stop_words))(text)
 
     def lexemes(self, text: Column | str) -> Column:
         """The lexemes, in order and with repeats."""
-        return _analysis(self.terms)(text)
+        return _analysis(partial(_lexemes, self.stop_words))(text)
 
     def spaced_lexemes(self, text: Column | str) -> Column:
         """Like ``lexemes``, but each stop word leaves an empty string, so distances are kept."""
-        return _analysis(self._spaced_terms)(text)
+        return _analysis(partial(_spaced_lexemes, self.stop_words))(text)
 
     def postings(self, text: Column | str) -> Column:
         """Each distinct lexeme with its ascending positions. Stop words take a position too."""
-        result_type = "array<struct<lexeme: string, positions: array<int>>>"
-        return _analysis(self._spaced_terms, result_type, _group_positions)(text)
+        postings = "array<struct<lexeme: string, positions: array<int>>>"
+        return _analysis(partial(_spaced_lexemes, self.stop_words), postings, _to_postings)(text)
 
-    def _content_words(self, text: str) -> list[str]:
-        return [word for word in _split_words(text) if word not in self.stop_words]
 
-    def _spaced_terms(self, text: str) -> list[str]:
-        return ["" if w in self.stop_words else stemmer.stem(w) for w in _split_words(text)]
+def _all_words(text: str) -> list[str]:
+    return _WORD.findall(text.replace("\0", "").lower())
 
 
-def _split_words(text: str) -> list[str]:
-    return _WORD.findall(text.replace("\0", "").lower())
+def _content_words(stop_words: frozenset[str], text: str) -> list[str]:
+    return [word for word in _all_words(text) if word not in stop_words]
+
+
+def _lexemes(stop_words: frozenset[str], text: str) -> list[str]:
+    return [stemmer.stem(word) for word in _content_words(stop_words, text)]
+
+
+def _spaced_lexemes(stop_words: frozenset[str], text: str) -> list[str]:
+    return ["" if word in stop_words else stemmer.stem(word) for word in _all_words(text)]
 
 
 def _analysis(
@@ -107,10 +118,11 @@ def _analysis(
             offsets = tokens.offsets.take(pieces.offsets)
             yield finish(pa.ListArray.from_arrays(offsets, tokens.values, mask=texts.is_null()))
 
-    return analyze
+    # Otherwise the optimizer copies the call into the filters that it infers, and it runs twice.
+    return analyze.asNondeterministic()
 
 
-def _group_positions(documents: pa.ListArray) -> pa.ListArray:
+def _to_postings(documents: pa.ListArray) -> pa.ListArray:
     """Turn each document's spaced lexemes into a list of (lexeme, positions)."""
     lexemes = documents.values
     kept = np.flatnonzero(pc.binary_length(lexemes).to_numpy())

@@ -20,7 +20,7 @@ from starsift.sources.scratch import materialize
 _REACH = 3
 
 # A product's neighbours: the strongest few of those that more than one author links it to.
-_NEIGHBOURS = 20
+_NEIGHBOURS = 10
 _MIN_SUPPORT = 2
 
 # Popularity weighs as much as this many observed steps.
@@ -51,27 +51,35 @@ def recommend_products(
     authors = materialize(authors.where("likes > 0"))
 
     popularity = _popularity(likes)
-    steps = skew_join(likes, _step_chances(likes, authors, popularity), ["asin"]).select(
-        "reviewer_id", "chance", "leftover", F.col("target").alias("asin")
-    )
-    favourites = materialize(_unseen(_most_liked(authors, popularity, limit), seen))
-    personal = _unseen(steps.where(F.isnotnull("asin")).drop("leftover"), seen)
+    steps = skew_join(likes, _step_chances(likes, authors, popularity), ["asin"])
     leftovers = steps.groupBy("reviewer_id").agg(
         F.sum("leftover").alias("leftover"), F.count("leftover").alias("likes")
     )
+    # A product that is no neighbour scores by popularity alone, so the most liked stand for all.
+    neighbours = steps.selectExpr("reviewer_id", "target as asin", "chance", "rank", "share")
+    offers = neighbours.dropna().unionByName(_most_liked(authors, popularity, limit), True)
+    candidates = materialize(
+        offers.unionByName(seen.selectExpr(*REVIEW_KEY, "true as is_seen"), True)
+        .groupBy(*REVIEW_KEY)
+        .agg(
+            F.zeroifnull(F.sum("chance")).alias("chance"),
+            *[F.max(name).alias(name) for name in ("rank", "share", "is_seen")],
+        )
+        .where(F.isnull("is_seen"))
+    )
 
-    # A product that is no neighbour scores by popularity alone, so the favourites stand for all.
-    candidates = personal.unionByName(favourites.select(*REVIEW_KEY), allowMissingColumns=True)
-    candidates = candidates.groupBy(*REVIEW_KEY).agg(F.zeroifnull(F.sum("chance")).alias("chance"))
-    candidates = skew_join(candidates, popularity, ["asin"], costly=True)
-    candidates = skew_join(candidates, materialize(leftovers), ["reviewer_id"], costly=True)
     score = (F.col("chance") + F.col("leftover") * F.col("share")) / F.col("likes")
-    scored = candidates.withColumn("score", F.round(score, 12))
+    scored = skew_join(candidates, materialize(leftovers), ["reviewer_id"])
+    # Single precision hides the last bits, which depend on the order of summation.
+    scored = scored.withColumn("score", score.cast("float").cast("double"))
     best = top_per_group(scored, ["reviewer_id"], [F.desc("score"), "rank"], limit)
     rows = materialize(best.select("reviewer_id", "place", "asin", "score"))
 
     later = reviews.where((F.col("review_date") >= training_ends) & is_like)
-    baseline = top_per_group(favourites, ["reviewer_id"], ["rank"], limit)
+    later = materialize(later.select(*REVIEW_KEY).distinct())
+    returning = later.select("reviewer_id").distinct()
+    testable = skew_join(candidates, returning, ["reviewer_id"], "left_semi")
+    baseline = top_per_group(testable, ["reviewer_id"], ["rank"], limit)
     return Learned(rows, {"hits": _hits(rows, later), "baseline_hits": _hits(baseline, later)})
 
 
@@ -95,17 +103,16 @@ def _step_chances(likes: DataFrame, authors: DataFrame, popularity: DataFrame) -
     both_ways = links.select(F.inline(F.array(F.struct("asin", "target"), backwards)))
     support = both_ways.groupBy("asin", "target").count().where(F.col("count") >= _MIN_SUPPORT)
     strongest = top_per_group(support, ["asin"], [F.desc("count"), "target"], _NEIGHBOURS)
+    strongest = skew_join(
+        strongest, popularity.withColumnRenamed("asin", "target"), ["target"], costly=True
+    )
 
     prior = popularity.select("asin", F.lit(_SMOOTHING).alias("count"))
     weight = F.col("count") / F.sum("count").over(Window.partitionBy("asin"))
-    return materialize(
-        strongest.unionByName(prior, allowMissingColumns=True).select(
-            "asin",
-            "target",
-            F.when(F.isnotnull("target"), weight).alias("chance"),
-            F.when(F.isnull("target"), weight).alias("leftover"),
-        )
-    )
+    chance = F.when(F.isnotnull("target"), weight).alias("chance")
+    leftover = F.when(F.isnull("target"), weight).alias("leftover")
+    steps = strongest.unionByName(prior, allowMissingColumns=True)
+    return materialize(steps.select("asin", "target", "rank", "share", chance, leftover))
 
 
 def _most_liked(authors: DataFrame, popularity: DataFrame, limit: int) -> DataFrame:
@@ -115,14 +122,9 @@ def _most_liked(authors: DataFrame, popularity: DataFrame, limit: int) -> DataFr
     pieces = authors.withColumn("start", F.explode(starts)).repartition("reviewer_id", "start")
     ranks = F.sequence("start", F.least(F.col("start") + _PIECE - 1, wanted))
     wishes = pieces.select("reviewer_id", F.explode(ranks).alias("rank"))
-    return skew_join(wishes, popularity.select("rank", "asin"), ["rank"])
-
-
-def _unseen(candidates: DataFrame, seen: DataFrame) -> DataFrame:
-    return candidates.join(seen, list(REVIEW_KEY), "left_anti")
+    return skew_join(wishes, popularity, ["rank"])
 
 
 def _hits(recommended: DataFrame, later_likes: DataFrame) -> int:
-    liked = later_likes.select(*REVIEW_KEY).distinct()
-    hits = recommended.join(liked, list(REVIEW_KEY), "left_semi")
+    hits = recommended.join(later_likes, list(REVIEW_KEY), "left_semi")
     return hits.select("reviewer_id").distinct().count()

@@ -3,18 +3,19 @@
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsift.functions.text import Analyzer
 from starsift.learning.results import TRAINING_ENDS, Learned
 from starsift.operators.reviews import sentiment_counts
 from starsift.schemas import REVIEW_KEY
 from starsift.sources.scratch import materialize
 
 # Words are hashed, so the model has this size however large the vocabulary is.
-_FEATURES = 1 << 18
+_FEATURES = 1 << 16
 
 _SCORE_BINS = 10_000
 
@@ -22,40 +23,39 @@ _SCORE_BINS = 10_000
 def learn_text_sentiment(reviews: DataFrame, training_ends: date = TRAINING_ENDS) -> Learned:
     """Train on the rated reviews before ``training_ends``, and ``score`` all the others.
 
-    The model is a logistic regression on words and word pairs. Stop words stay, since "not good"
-    depends on one. ``sentiment`` is the review's own label, null if it is unrated.
+    The model is a sparse logistic regression on the words that a review holds. ``sentiment`` is
+    the review's own label, null if it is unrated.
     """
     is_rated = F.isnotnull("overall")
-    is_training = is_rated & (F.col("review_date") < training_ends).eqNullSafe(True)
-    training, others = reviews.where(is_training), reviews.where(~is_training)
+    examples = materialize(
+        _with_features(reviews).select(
+            *REVIEW_KEY,
+            "features",
+            F.when(is_rated, F.col("sentiment")).alias("sentiment"),
+            (is_rated & (F.col("review_date") < training_ends)).eqNullSafe(True).alias("trains"),
+        )
+    )
+    training, others = examples.where("trains"), examples.where("not trains")
 
     if training.isEmpty():
         scored = others.withColumn("score", F.lit(0.5))
     else:
         regression = LogisticRegression(
-            labelCol="sentiment", maxIter=15, regParam=0.003, standardization=False
+            labelCol="sentiment", maxIter=12, regParam=0.01, elasticNetParam=0.4
         )
-        predictions = regression.fit(_with_features(training)).transform(_with_features(others))
+        predictions = regression.fit(training).transform(others)
         scored = predictions.withColumn("score", vector_to_array(F.col("probability"))[1])
 
-    rows = materialize(
-        scored.select(
-            *REVIEW_KEY,
-            F.when(is_rated, F.col("sentiment")).alias("sentiment"),
-            "score",
-            (F.col("score") >= 0.5).cast("int").alias("predicted"),
-        )
-    )
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    rows = materialize(scored.select(*REVIEW_KEY, "sentiment", "score", predicted))
     return Learned(rows, _quality(rows))
 
 
 def _with_features(reviews: DataFrame) -> DataFrame:
-    texts = reviews.withColumn("text", F.concat_ws(" ", "summary", "review_text"))
-    words = RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}\p{N}]+")
-    pairs = NGram(inputCol="words", outputCol="pairs")
-    terms = pairs.transform(words.transform(texts)).withColumn("terms", F.concat("words", "pairs"))
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_FEATURES, binary=True)
-    return hashing.transform(terms)
+    # No word is a stop word here: "not" and "no" say a lot about a review.
+    words = Analyzer(stop_words=frozenset()).words(F.concat_ws(" ", "summary", "review_text"))
+    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=_FEATURES, binary=True)
+    return hashing.transform(reviews.withColumn("words", words))
 
 
 def _quality(scored: DataFrame) -> dict[str, float | None]:

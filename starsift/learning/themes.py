@@ -1,133 +1,109 @@
-"""Find topics without rules, and extend rules beyond their keywords.
+"""Find the themes of reviews without any rules, and propose them as a rule document.
 
-Both work on sentences. A review often covers several subjects, but a sentence rarely does, so
-words that share a sentence say much more about each other than words that share a review.
+Spark counts how often the commonest words stand near each other in a sentence, over all reviews.
+Themes are the factors of that word-by-word matrix, whose size is fixed (Yan et al., 2013, "Learning
+topics in short texts by non-negative matrix factorization on term correlation matrix").
 """
 
 import json
 
 import numpy as np
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.keywords import Rules, match_topics
-from starsift.functions.text import Analyzer
-from starsift.learning.results import Learned
+from starsift.functions.text import Analyzer, split_sentences
 from starsift.operators.reviews import sentiment_counts
 from starsift.operators.rows import unnest
-from starsift.operators.skew import skew_join
-from starsift.operators.topics import tag_topics
-from starsift.schemas import REVIEW_KEY, REVIEW_TOPICS
+from starsift.sources.rules import rules_to_table
 from starsift.sources.scratch import materialize
 from starsift.sources.settings import small_table
 
-_SENTENCE_END = r"[.!?]+\s+|\n"
-
-# Themes are made of the commonest words, which bounds the size of the model.
 _VOCABULARY_SIZE = 1000
+
+# Keywords match inside other words too, so very short ones would tag almost anything.
 _MIN_WORD_LENGTH = 4
 
-# One review key in this many is kept out of training.
-_HOLD_OUT_ONE_IN = 5
+# Words are near each other if at most this many places apart, not counting stop words.
+_REACH = 3
+
+_FACTORISATION_STEPS = 100
 
-_THEME_COLUMNS = (
-    "topic string, keywords array<string>, reviews bigint, negative_share double, rules_json string"
-)
+# A keyword weighs at least this share of its theme's heaviest word.
+_MIN_WEIGHT = 0.1
 
 
 def discover_topics(
-    reviews: DataFrame, analyzer: Analyzer, themes: int = 16, keywords: int = 8, seed: int = 7
+    reviews: DataFrame, analyzer: Analyzer, themes: int = 20, keywords: int = 8, seed: int = 7
 ) -> DataFrame:
-    """Propose rules by latent Dirichlet allocation: one row per ``topic`` with its ``keywords``.
+    """One row per proposed ``topic``, with its ``keywords``, the most typical first.
 
-    ``reviews`` and ``negative_share`` tell what the proposed topic would tag. ``rules_json`` is
-    the whole proposal as a rule document, ready for ``refresh_topics``.
+    ``reviews`` and ``negative_share`` tell what the topic would tag. ``rules_json`` is the whole
+    proposal as a rule document, ready for ``refresh_topics``.
     """
-    words = materialize(_sentences(reviews).select(analyzer.words("sentence").alias("words")))
-    counts = words.select(F.explode("words").alias("word")).groupBy("word").count()
-    commonest = counts.where(F.length("word") >= _MIN_WORD_LENGTH).orderBy(F.desc("count"), "word")
-    vocabulary = [row.word for row in commonest.take(_VOCABULARY_SIZE)]
-    if not vocabulary:
-        return small_table(reviews.sparkSession, [], _THEME_COLUMNS)
-
-    vectors = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features", binary=True)
-    model = LDA(k=themes, maxIter=20, learningOffset=4.0, seed=seed).fit(vectors.transform(words))
-    rules = _propose_rules(model.topicsMatrix().toArray(), vocabulary, keywords)
+    sentences = reviews.select(F.explode(split_sentences("review_text")).alias("sentence"))
+    sentences = materialize(sentences.select(analyzer.words("sentence").alias("words")))
+    vocabulary = _commonest_words(sentences)
+    weights = _factorise(_nearness(sentences, vocabulary), themes, seed)
+    rules = _propose_rules(weights, vocabulary, keywords)
 
+    proposal = rules_to_table(reviews.sparkSession, rules)
     tags = unnest(reviews, match_topics(F.col("review_text"), rules), "topic")
-    document = json.dumps(rules, ensure_ascii=False)
-    rows = [
-        (topic, rules[topic], positive + negative, negative / (positive + negative), document)
-        for topic, positive, negative in tags.groupBy("topic").agg(*sentiment_counts()).collect()
-    ]
-    return small_table(reviews.sparkSession, sorted(rows), _THEME_COLUMNS)
-
-
-def learn_topic_tags(
-    reviews: DataFrame, rules: Rules, analyzer: Analyzer, min_score: float = 0.4, damping: int = 10
-) -> Learned:
-    """Tags that the rules miss, each with its ``score`` and the ``cue`` word that suggests it.
-
-    A word's score for a topic is the share of its sentences that the rules tag with that topic,
-    damped for rare words. Keywords themselves are never cues, so the model can be tested by how
-    many of the held-out reviews' keyword tags it finds again from the other words alone.
-    """
-    sentences = materialize(
-        _sentences(reviews).select(
-            *REVIEW_KEY,
-            match_topics(F.col("sentence"), rules).alias("topics"),
-            F.array_distinct(analyzer.words("sentence")).alias("words"),
-        )
-    )
-    words = sentences.withColumn("cue", F.explode("words"))
-    is_held_out = F.pmod(F.xxhash64(*REVIEW_KEY), F.lit(_HOLD_OUT_ONE_IN)) == 0
-    cues = _cue_scores(words.where(~is_held_out), rules, damping).where(F.col("score") >= min_score)
-
-    strongest = F.max(F.struct("score", "cue")).alias("evidence")
-    suggested = skew_join(words.select(*REVIEW_KEY, "cue"), materialize(cues), ["cue"])
-    keyword_tags = tag_topics(reviews, rules).withColumn("by_keyword", F.lit(True))
-    tags = materialize(
-        suggested.groupBy(*REVIEW_TOPICS.key)
-        .agg(strongest)
-        .join(keyword_tags, list(REVIEW_TOPICS.key), "full")
+    counts = tags.groupBy("topic").agg(*sentiment_counts())
+    size = F.zeroifnull(F.col("positive") + F.col("negative"))
+    return proposal.join(counts, "topic", "left").select(
+        *proposal.columns,
+        size.alias("reviews"),
+        F.try_divide("negative", size).alias("negative_share"),
+        F.lit(json.dumps(rules, ensure_ascii=False)).alias("rules_json"),
     )
 
-    found_again = F.count_if(F.isnotnull("evidence") & F.col("by_keyword"))
-    quality = tags.where(is_held_out).agg(
-        F.count("by_keyword").alias("held_out_tags"),
-        F.try_divide(found_again, F.count("by_keyword")).alias("recall"),
-        F.try_divide(found_again, F.count("evidence")).alias("agreement"),
-    )
-    learned = tags.where(F.isnull("by_keyword")).select(*REVIEW_TOPICS.key, "evidence.*")
-    return Learned(learned, quality.first().asDict())
 
+def _commonest_words(sentences: DataFrame) -> list[str]:
+    counts = sentences.select(F.explode("words").alias("word")).groupBy("word").count()
+    ranked = counts.where(F.length("word") >= _MIN_WORD_LENGTH).orderBy(F.desc("count"), "word")
+    return [row.word for row in ranked.take(_VOCABULARY_SIZE)]
 
-def _sentences(reviews: DataFrame) -> DataFrame:
-    return reviews.withColumn("sentence", F.explode(F.split("review_text", _SENTENCE_END)))
+
+def _nearness(sentences: DataFrame, vocabulary: list[str]) -> np.ndarray:
+    """How often each two different words of ``vocabulary`` stand near each other."""
+    numbers = small_table(sentences.sparkSession, enumerate(vocabulary), "row int, word string")
+    following = F.array(*[F.get("words", F.col("index") + n + 1) for n in range(_REACH)])
+    cells = (
+        sentences.select("words", F.posexplode("words").alias("index", "word"))
+        .join(F.broadcast(numbers), "word")
+        .select("row", F.explode(following).alias("other"))
+        .join(F.broadcast(numbers.toDF("column", "other")), "other")
+        .groupBy("row", "column")
+        .count()
+    )
+    rows, columns, counts = (values.to_numpy() for values in cells.toArrow().columns)
+    matrix = np.zeros((len(vocabulary), len(vocabulary)))
+    matrix[rows, columns] = counts
+    np.fill_diagonal(matrix, 0)
+    return matrix + matrix.T
+
+
+def _factorise(nearness: np.ndarray, themes: int, seed: int) -> np.ndarray:
+    """Each word's weight in each theme, such that shared themes explain nearness beyond chance."""
+    totals = nearness.sum(axis=1) + 1
+    scale = np.sqrt(np.outer(totals, totals))
+    affinity = np.maximum(nearness / scale - scale / totals.sum(), 0)
+    weights = np.random.default_rng(seed).random((len(nearness), themes)) / themes
+    weights[~affinity.any(axis=1)] = 0
+    for _ in range(_FACTORISATION_STEPS):
+        explained = weights @ (weights.T @ weights) + np.finfo(float).tiny
+        weights *= (1 + affinity @ weights / explained) / 2
+    return weights
 
 
 def _propose_rules(weights: np.ndarray, vocabulary: list[str], keywords: int) -> Rules:
-    """Give each theme its heaviest words among those that belong mostly to it."""
-    is_typical = weights > weights.sum(axis=1, keepdims=True) / 2
+    """Give every word to its strongest theme, and name a theme after its two heaviest words."""
+    owned = weights * (weights == weights.max(axis=1, keepdims=True))
     rules = {}
-    for theme in (weights * is_typical).T:
-        chosen = [vocabulary[word] for word in np.argsort(-theme)[:keywords] if theme[word] > 0]
+    for theme in owned.T:
+        heaviest = np.argsort(-theme)[:keywords]
+        chosen = [vocabulary[word] for word in heaviest if theme[word] > _MIN_WEIGHT * theme.max()]
         if chosen:
             rules[" ".join(chosen[:2])] = chosen
-    return rules
-
-
-def _cue_scores(words: DataFrame, rules: Rules, damping: int) -> DataFrame:
-    """The ``score`` of each ``cue`` for each ``topic`` whose keywords it is no part of."""
-    parts = {
-        topic: {part for keyword in keywords for part in keyword.lower().split() if len(part) > 2}
-        for topic, keywords in rules.items()
-    }
-    # Every sentence is also counted under a null topic, which gives the word's total.
-    mentions = words.withColumn("topic", F.explode(F.array_append("topics", None)))
-    total = F.max("count").over(Window.partitionBy("cue"))
-    counts = mentions.groupBy("cue", "topic").count()
-    scores = counts.select("cue", "topic", (F.col("count") / (total + damping)).alias("score"))
-    return scores.where(~F.array_contains(match_topics(F.col("cue"), parts), F.col("topic")))
+    return dict(sorted(rules.items()))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.operators.skew import repeated_join, skew_join
-from starsift.sources.scratch import materialize
+from starsift.sources.scratch import iterate, materialize
 
 
 def product_families(products: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -60,28 +60,52 @@ def product_link_rank(
 ) -> DataFrame:
     """Each product's PageRank ``score`` in the also-bought network, and its ``in_links``.
 
-    The links are shuffled once. Each iteration moves only the scores, and stores its result.
+    Products without links share their score with all products. An extra node, the pool, holds their
+    total, so an iteration is one join and one sum. The links are shuffled once; only scores move.
     """
     edges = _links(products, "also_bought")
-    out_degrees = edges.groupBy("source").count()
-    # An empty link to itself keeps a product in the scores even if nothing links to it.
-    loops = products.selectExpr("asin as source", "asin as target", "0D as share").distinct()
-    links = skew_join(edges, out_degrees, ["source"]).withColumn("share", 1 / F.col("count"))
-    links = materialize(links.drop("count").unionByName(loops))
-
-    in_links = F.count_if(F.col("share") > 0).alias("in_links")
-    nodes = materialize(links.groupBy("target").agg(in_links))
-    size = nodes.count() or 1
-    score = F.lit(1 / size)
+    nodes = materialize(
+        products.select(F.col("asin").alias("source"))
+        .distinct()
+        .join(edges.groupBy("source").agg(F.count("*").alias("out_links")), "source", "left")
+    )
+    size, linking, last_id = nodes.agg(F.count("*"), F.count("out_links"), F.max("source")).first()
+    # The pool's id sorts after every product's, so it is nobody else's.
+    pool, even_share = f"{last_id}+", 1 / max(size, 1)
+    links = materialize(_links_with_pool(edges, nodes, pool, even_share))
+
+    def starting_score(node: str) -> Column:
+        return F.when(F.col(node) == pool, size - linking).otherwise(1) * even_share
+
+    inflow = F.sum(F.col("score") * F.col("share"))
+    score = (1 - damping) * starting_score("target") + damping * inflow
+    start = links.select("source", starting_score("source").alias("score")).distinct()
     with repeated_join(links, ["source"]) as links_with:
-        for _ in range(iterations):
-            scores = nodes.select(F.col("target").alias("source"), score.alias("score"))
-            inflow = F.sum(F.col("score") * F.col("share")).alias("inflow")
-            nodes = materialize(links_with(scores).groupBy("target").agg(in_links, inflow))
-            # Whatever did not flow along a link is shared equally, so the scores sum to 1.
-            flowed = nodes.agg(F.sum("inflow")).first()[0] or 0.0
-            score = damping * F.col("inflow") + (1 - damping * flowed) / size
-    return nodes.select(F.col("target").alias("asin"), score.alias("score"), "in_links")
+
+        def step(scores: DataFrame) -> DataFrame:
+            return links_with(scores).groupBy("target").agg(score).toDF("source", "score")
+
+        ranks = iterate(start, step, iterations).toDF("asin", "score")
+
+    in_links = edges.groupBy(F.col("target").alias("asin")).count()
+    ranked = ranks.where(F.col("asin") != pool).join(in_links, "asin", "left")
+    return ranked.select("asin", "score", F.zeroifnull("count").alias("in_links"))
+
+
+def _links_with_pool(edges: DataFrame, nodes: DataFrame, pool: str, even_share: float) -> DataFrame:
+    """The ``share`` of its score that each ``source`` passes to each ``target``.
+
+    The pool links to every product, and receives a copy of all that flows into dead ends.
+    """
+    between_products = skew_join(edges, nodes, ["source"]).select(
+        "source", "target", (1 / F.col("out_links")).alias("share")
+    )
+    links = between_products.union(nodes.select(F.lit(pool), "source", F.lit(even_share)))
+    arrivals = skew_join(links, nodes.toDF("target", "out_links"), ["target"], costly=True)
+    pooled_share = F.sum(F.when(F.isnull("out_links"), F.col("share")).otherwise(0)).alias("share")
+    into_pool = arrivals.groupBy("source", F.lit(pool)).agg(pooled_share)
+    # The pool's link to itself stays even if it is empty, or the pool would drop out of the scores.
+    return links.union(into_pool.where((F.col("share") > 0) | (F.col("source") == pool)))
 
 
 def _links(products: DataFrame, relation: str) -> DataFrame:

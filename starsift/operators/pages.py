@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from starsift.functions.cleaning import trim_key
 from starsift.functions.text import Analyzer, contains_all, review_search_text
 from starsift.operators.charts import chart_series
-from starsift.operators.products import only_product
-from starsift.operators.reviews import SAMPLE_SIZE, best_and_worst
+from starsift.operators.reviews import SAMPLE_SIZE, best_and_worst, review_cards
 from starsift.operators.rows import unnest
 from starsift.operators.search import anchor_term, search_reviews
 from starsift.operators.skew import many_to_many_join, skew_join
@@ -26,26 +25,27 @@ _FILTER = ("asin", "terms", "topic")
 _SHOWN = ("reviewer_id", "overall", "review_date")
 
 
+def narrow_reviews(
+    reviews: DataFrame, tags: DataFrame, q: str | None, topic: str | None, analyzer: Analyzer
+) -> DataFrame:
+    """The reviews that pass one ``q`` and one ``topic``."""
+    found = search_reviews(reviews, q, analyzer)
+    return reviews_with_topic(found, tags, topic) if topic else found
+
+
+def page_reviews(reviews: DataFrame, limit: int = SAMPLE_SIZE) -> DataFrame:
+    """The cards of each product's best and worst reviews, with ``sentiment`` and ``place``."""
+    return review_cards(best_and_worst(reviews, limit=limit), "sentiment", "place")
+
+
 def product_report(
-    products: DataFrame,
-    reviews: DataFrame,
-    tags: DataFrame,
-    *,
-    asin: str | None = None,
-    q: str | None = None,
-    topic: str | None = None,
-    analyzer: Analyzer | None = None,
+    products: DataFrame, reviews: DataFrame, tags: DataFrame, shown: DataFrame
 ) -> DataFrame:
-    """The page of every enriched product, or of one ``asin``, as one nested row each.
+    """The page of every enriched product, as one nested row each.
 
-    ``best`` and ``worst`` list the authors of the sampled reviews. ``q`` and ``topic`` narrow only
-    those two; the topics and both count series always describe the whole product.
+    ``best`` and ``worst`` list authors, and are drawn from the reviews in ``shown``. The topics
+    and both count series describe all ``reviews``.
     """
-    products, reviews, tags = (only_product(table, asin) for table in (products, reviews, tags))
-    shown = search_reviews(reviews, q, analyzer or Analyzer.english()) if q else reviews
-    if topic:
-        shown = reviews_with_topic(shown, tags, topic)
-
     sides = {"best": POSITIVE, "worst": NEGATIVE}
     entry = F.struct("place", "reviewer_id")
     lists = [

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starsift.operators.skew import repeated_join
 from starsift.schemas import REVIEW_KEY
-from starsift.sources.scratch import materialize
+from starsift.sources.scratch import iterate, materialize
 
 
 def bias_adjusted_ratings(reviews: DataFrame, iterations: int = 10, damping: int = 5) -> DataFrame:
@@ -25,20 +25,17 @@ def bias_adjusted_ratings(reviews: DataFrame, iterations: int = 10, damping: int
     mean = F.lit(ratings.agg(F.sum("stars") / F.sum("n")).first()[0]).cast("double")
     unexplained = F.col("stars") - F.col("n") * (mean + F.col("bias"))
     bias = (F.sum(unexplained) / (F.sum("n") + damping)).alias("bias")
+    totals = [F.sum("n").alias("rating_count"), (F.sum("stars") / F.sum("n")).alias("avg_overall")]
+    first_fit = ratings.withColumn("bias", F.lit(0.0)).groupBy("asin").agg(*totals, bias)
 
     with (
         repeated_join(ratings, ["asin"]) as with_product_bias,
         repeated_join(ratings, ["reviewer_id"]) as with_author_bias,
     ):
-        corrected = ratings.withColumn("bias", F.lit(0.0))
-        for _ in range(iterations - 1):
-            product_biases = corrected.groupBy("asin").agg(bias)
-            author_biases = with_product_bias(product_biases).groupBy("reviewer_id").agg(bias)
-            corrected = with_author_bias(materialize(author_biases))
-        return materialize(
-            corrected.groupBy("asin").agg(
-                F.sum("n").alias("rating_count"),
-                (F.sum("stars") / F.sum("n")).alias("avg_overall"),
-                (mean + bias).alias("adjusted_rating"),
-            )
-        )
+
+        def refit(products: DataFrame) -> DataFrame:
+            by_author = with_product_bias(products.select("asin", "bias")).groupBy("reviewer_id")
+            return with_author_bias(by_author.agg(bias)).groupBy("asin").agg(*totals, bias)
+
+        fitted = iterate(first_fit, refit, iterations - 1)
+    return fitted.withColumn("adjusted_rating", mean + F.col("bias")).drop("bias")

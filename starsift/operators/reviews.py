@@ -80,10 +80,11 @@ def reviews_by_rating(reviews: DataFrame, *, descending: bool, limit: int) -> Da
     return top_rows(reviews, [by_rating, *REVIEW_KEY], limit)
 
 
-def review_cards(reviews: DataFrame) -> DataFrame:
+def review_cards(reviews: DataFrame, *also: str) -> DataFrame:
     """What a page shows of each review: stars, headline, date and a preview of the text."""
     return reviews.select(
         *REVIEW_KEY,
+        *also,
         *star_counts(F.col("overall")),
         "summary",
         "review_date",

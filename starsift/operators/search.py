@@ -28,7 +28,7 @@ BM25_K1 = 1.2
 BM25_B = 0.75
 
 # The longest list of lexemes that is handed to the Parquet reader as a filter.
-_MAX_PUSHED_LEXEMES = 1000
+MAX_PUSHED_LEXEMES = 1000
 
 # Boolean searches are joined on this many first letters, which also serves prefixes.
 _ROUTE_LETTERS = 3
@@ -51,11 +51,6 @@ def search_text(frame: DataFrame, text: Column, q: str, analyzer: Analyzer) -> D
     return frame.where(contains_all(analyzer.lexemes(text), F.lit(terms)))
 
 
-def search_titles(products: DataFrame, q: str | None, analyzer: Analyzer) -> DataFrame:
-    """The clean products whose title matches ``q``. An empty ``q`` finds none."""
-    return search_text(products, F.col("title"), q or "", analyzer)
-
-
 def search_reviews(reviews: DataFrame, q: str | None, analyzer: Analyzer) -> DataFrame:
     """The clean reviews whose summary and body together match ``q``. An empty ``q`` keeps all."""
     return search_text(reviews, review_search_text(), q, analyzer) if q else reviews
@@ -66,8 +61,8 @@ def search_index(
 ) -> DataFrame:
     """Each ``search_id`` with the ``key`` of every indexed document that matches its ``q``."""
     terms = _search_lexemes(searches, analyzer)
-    wanted = [row.lexeme for row in terms.select("lexeme").distinct().take(_MAX_PUSHED_LEXEMES + 1)]
-    if len(wanted) <= _MAX_PUSHED_LEXEMES:
+    wanted = [row.lexeme for row in terms.select("lexeme").distinct().take(MAX_PUSHED_LEXEMES + 1)]
+    if len(wanted) <= MAX_PUSHED_LEXEMES:
         index = index.where(F.col("lexeme").isin(wanted))
     hits = skew_join(index.select("lexeme", *key), terms, ["lexeme"])
     complete = hits.groupBy("search_id", *key, "needed").count().where("count = needed")
@@ -137,8 +132,8 @@ def search_boolean(
         "prefix", lambda prefix: F.exists("lexemes", lambda lexeme: lexeme.startswith(prefix))
     )
     matches = F.bool_or(has_prefixes & _has_phrase(F.col("lexemes"), F.col("phrase")))
-    judged = candidates.groupBy("search_id", *key).agg(matches.alias("matches"))
-    return judged.where("matches").drop("matches")
+    checked = candidates.groupBy("search_id", *key).agg(matches.alias("matches"))
+    return checked.where("matches").drop("matches")
 
 
 def ranked_review_search(

@@ -97,12 +97,12 @@ def repeated_join(
     The facts are salted, shuffled and sorted once and then cached, so only the lookups move.
     """
     hot = _HotKeys.count(facts, keys)
-    salted_keys = [*keys, *hot.salt]
-    tasks = min(_shuffle_partitions(facts), estimated_bytes(facts) // _MIN_TASK_BYTES + 2)
-    placed = hot.split(facts).repartition(tasks, *salted_keys).sortWithinPartitions(*salted_keys)
-    placed.persist()
+    salted = [*keys, *hot.salt]
+    placed = hot.split(facts).repartition(*salted).sortWithinPartitions(*salted).persist()
     try:
-        yield lambda lookup: placed.join(hot.copy(lookup).hint("merge"), salted_keys)
+        # Spark relies on the layout of a cache only once the cache is filled.
+        placed.count()
+        yield lambda lookup: placed.join(hot.copy(lookup).hint("merge"), salted)
     finally:
         placed.unpersist()
 
@@ -146,8 +146,8 @@ class _HotKeys:
         return frame.withColumn(self.salt_name, F.explode(all_slices))
 
     def _slices_of_row(self) -> Column:
-        per_bucket = [self.slices.get(bucket, 1) for bucket in range(_BUCKETS)]
-        return F.get(F.from_json(F.lit(str(per_bucket)), "array<int>"), _bucket(self.keys))
+        slices = F.map_from_arrays(F.lit(list(self.slices)), F.lit(list(self.slices.values())))
+        return F.coalesce(F.try_element_at(slices, _bucket(self.keys)), F.lit(1))
 
 
 def _bucket(keys: Sequence[str]) -> Column:

@@ -6,11 +6,11 @@ readers never see half of it, and running it again doubles nothing. Search index
 are withdrawn; ``post_load`` builds new ones.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from starsift.functions.keywords import Rules
 from starsift.operators.audits import by_table, conform_types, key_summary
@@ -31,10 +31,10 @@ from starsift.schemas import (
     REVIEW_TOPICS,
     REVIEWS,
     TITLE_INDEX,
-    TOPIC_CACHE,
 )
+from starsift.sources.concurrent import run_together
 from starsift.sources.dumps import Renames, read_products, read_reviews
-from starsift.sources.topic_cache import write_topic_cache
+from starsift.sources.topic_cache import stage_topic_cache
 from starsift.sources.warehouse import Staged, Warehouse
 
 # All accepted product lines, reviewed or not.
@@ -59,18 +59,28 @@ def run_batch(
 
     Repeated keys are reported, not removed.
     """
-    staged = _stage_reviews(warehouse, reviews_path, review_names)
-    reviews = warehouse.read_staged(staged[REVIEWS.name])
-    staged |= _stage_products(warehouse, products_path, product_names, reviews)
-    tags = warehouse.stage(REVIEW_TOPICS.name, tag_topics(reviews, rules))
+    review_parts, product_parts = run_together(
+        warehouse.spark,
+        partial(_stage_review_dump, warehouse, reviews_path, review_names),
+        partial(_stage_product_dump, warehouse, products_path, product_names),
+    )
+    reviews = warehouse.read_staged(review_parts[REVIEWS.name])
+    catalogue = warehouse.read_staged(product_parts[CATALOGUE])
+    product_tables, *topic_tables = run_together(
+        warehouse.spark,
+        partial(_stage_product_tables, warehouse, catalogue, reviews),
+        partial(stage_topic_cache, warehouse, reviews),
+        partial(stage_rules, warehouse, rules),
+        partial(warehouse.stage, REVIEW_TOPICS.name, tag_topics(reviews, rules)),
+    )
 
+    staged = review_parts | product_parts | product_tables
     checks = {
         table.name: key_summary(warehouse.read_staged(staged[table.name]), table.key)
         for table in (REVIEWS, PRODUCTS, PRODUCT_CATEGORIES)
     }
-    report = warehouse.stage(KEY_CHECKS, by_table(checks))
     warehouse.commit(
-        replace=[*staged.values(), tags, stage_rules(warehouse, rules), report],
+        replace=[*staged.values(), *topic_tables, warehouse.stage(KEY_CHECKS, by_table(checks))],
         withdraw=[REVIEW_INDEX.name, TITLE_INDEX.name],
     )
     return warehouse.read(KEY_CHECKS)
@@ -78,13 +88,16 @@ def run_batch(
 
 def load_reviews(warehouse: Warehouse, path: str, names: Renames | None = None) -> None:
     """Replace the reviews and the topic cache."""
-    staged = _stage_reviews(warehouse, path, names)
-    warehouse.commit(replace=staged.values(), withdraw=[REVIEW_INDEX.name])
+    staged = _stage_review_dump(warehouse, path, names)
+    cache = stage_topic_cache(warehouse, warehouse.read_staged(staged[REVIEWS.name]))
+    warehouse.commit(replace=[*staged.values(), cache], withdraw=[REVIEW_INDEX.name])
 
 
 def load_products(warehouse: Warehouse, path: str, names: Renames | None = None) -> None:
     """Replace the products and their categories, keeping those that have a stored review."""
-    staged = _stage_products(warehouse, path, names, warehouse.read(REVIEWS.name))
+    staged = _stage_product_dump(warehouse, path, names)
+    catalogue = warehouse.read_staged(staged[CATALOGUE])
+    staged |= _stage_product_tables(warehouse, catalogue, warehouse.read(REVIEWS.name))
     warehouse.commit(replace=staged.values(), withdraw=[TITLE_INDEX.name])
 
 
@@ -102,9 +115,9 @@ def reconcile(warehouse: Warehouse) -> DataFrame:
     return rows.groupBy("asin").agg(*counts)
 
 
-def stage_judged_lines(
-    warehouse: Warehouse, lines: DataFrame, table: str, columns: Sequence[str], quarantine: str
-) -> list[Staged]:
+def stage_parsed_lines(
+    warehouse: Warehouse, lines: DataFrame, table: str, columns: Iterable[str], quarantine: str
+) -> dict[str, Staged]:
     """Stage the ``columns`` of accepted lines for ``table``, and the rest for ``quarantine``."""
     is_refused = F.isnotnull("reason")
     return warehouse.stage_split(
@@ -114,13 +127,6 @@ def stage_judged_lines(
     )
 
 
-def stage_topic_cache(warehouse: Warehouse, reviews: DataFrame) -> Staged:
-    """Stage the narrow copy of clean ``reviews`` that the retagging jobs read."""
-    folder = warehouse.new_folder(TOPIC_CACHE.name)
-    write_topic_cache(reviews, warehouse.path(folder), files=None)
-    return Staged(TOPIC_CACHE.name, folder, StructType.fromDDL(TOPIC_CACHE.ddl))
-
-
 def served_products(catalogue: DataFrame, totals: DataFrame) -> dict[str, DataFrame]:
     """The products and category tables: the catalogue rows that have ``totals``."""
     reviewed = enrich_products(catalogue, totals)
@@ -133,23 +139,23 @@ def served_products(catalogue: DataFrame, totals: DataFrame) -> dict[str, DataFr
     }
 
 
-def _stage_reviews(warehouse: Warehouse, path: str, names: Renames | None) -> dict[str, Staged]:
+def _stage_review_dump(warehouse: Warehouse, path: str, names: Renames | None) -> dict[str, Staged]:
     lines = clean_review_values(read_reviews(warehouse.spark, path, names))
     numbered = lines.withColumn("id", F.monotonically_increasing_id())
-    reviews, refused = stage_judged_lines(
-        warehouse, numbered, REVIEWS.name, list(REVIEWS.columns), REJECTED_REVIEWS
-    )
-    cache = stage_topic_cache(warehouse, warehouse.read_staged(reviews))
-    return {staged.table: staged for staged in (reviews, refused, cache)}
+    return stage_parsed_lines(warehouse, numbered, REVIEWS.name, REVIEWS.columns, REJECTED_REVIEWS)
 
 
-def _stage_products(
-    warehouse: Warehouse, path: str, names: Renames | None, reviews: DataFrame
+def _stage_product_dump(
+    warehouse: Warehouse, path: str, names: Renames | None
 ) -> dict[str, Staged]:
     lines = clean_product_values(read_products(warehouse.spark, path, names))
     columns = lines.drop(*_QUARANTINE_COLUMNS).columns
-    catalogue, refused = stage_judged_lines(warehouse, lines, CATALOGUE, columns, REJECTED_PRODUCTS)
+    return stage_parsed_lines(warehouse, lines, CATALOGUE, columns, REJECTED_PRODUCTS)
+
+
+def _stage_product_tables(
+    warehouse: Warehouse, catalogue: DataFrame, reviews: DataFrame
+) -> dict[str, Staged]:
     totals = warehouse.stage(PRODUCT_TOTALS.name, product_stats(reviews))
-    served = served_products(warehouse.read_staged(catalogue), warehouse.read_staged(totals))
-    tables = [warehouse.stage(name, rows) for name, rows in served.items()]
-    return {staged.table: staged for staged in (catalogue, refused, totals, *tables)}
+    served = served_products(catalogue, warehouse.read_staged(totals))
+    return {PRODUCT_TOTALS.name: totals, **warehouse.stage_all(served)}

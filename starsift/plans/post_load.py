@@ -22,11 +22,8 @@ def post_load(warehouse: Warehouse, analyzer: Analyzer) -> DataFrame:
     # Indexing the clustered reviews gives every index file a narrow range of products too.
     review_index = build_review_index(warehouse.read_staged(clustered), analyzer)
     title_index = build_title_index(warehouse.read(PRODUCTS.name), analyzer)
-    staged = {
-        REVIEWS.name: clustered,
-        REVIEW_INDEX.name: warehouse.stage(REVIEW_INDEX.name, review_index),
-        TITLE_INDEX.name: warehouse.stage(TITLE_INDEX.name, title_index),
-    }
+    staged = warehouse.stage_all({REVIEW_INDEX.name: review_index, TITLE_INDEX.name: title_index})
+    staged[REVIEWS.name] = clustered
 
     checks, profiles = {}, {}
     for table in (*SERVING_TABLES, TITLE_INDEX, REVIEW_INDEX):
@@ -39,9 +36,7 @@ def post_load(warehouse: Warehouse, analyzer: Analyzer) -> DataFrame:
         checks[table.name] = key_summary(rows, table.key)
         profiles[table.name] = approx_table_statistics(rows)
 
-    reports = [
-        warehouse.stage(KEY_CHECKS, by_table(checks)),
-        warehouse.stage(COLUMN_STATISTICS, by_table(profiles)),
-    ]
-    warehouse.commit(replace=[*staged.values(), *reports])
+    reports = {KEY_CHECKS: by_table(checks), COLUMN_STATISTICS: by_table(profiles)}
+    staged |= warehouse.stage_all(reports)
+    warehouse.commit(replace=staged.values())
     return warehouse.read(KEY_CHECKS)

@@ -95,5 +95,5 @@ def new_warehouse(spark: SparkSession, **tables: DataFrame) -> Warehouse:
     """A warehouse of a query's own in the shared scratch space, holding ``tables``."""
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
     if tables:
-        warehouse.commit(replace=[warehouse.stage(name, rows) for name, rows in tables.items()])
+        warehouse.commit(replace=warehouse.stage_all(tables).values())
     return warehouse

@@ -8,7 +8,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.functions.text import Analyzer
-from starsift.learning import categories, recommend, sentiment, themes
+from starsift.learning import categories, recommend, sentiment, themes, topic_tags
 from starsift.learning.results import Learned
 from starsift.queries.inputs import Inputs, new_warehouse
 from starsift.sources.settings import small_table
@@ -36,7 +36,7 @@ def recommend_products(spark: SparkSession, folder: str) -> DataFrame:
 def learn_topic_tags(spark: SparkSession, folder: str) -> DataFrame:
     """Tags for reviews that discuss a topic without using any of its keywords."""
     inputs = Inputs(spark, folder)
-    learned = themes.learn_topic_tags(inputs.spread_reviews, inputs.rules, Analyzer.english())
+    learned = topic_tags.learn_topic_tags(inputs.spread_reviews, inputs.rules, Analyzer.english())
     return _reported("topic tags", learned)
 
 

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.operators import charts, pages, reviews
+from starsift import serving
+from starsift.operators import pages, reviews
 from starsift.operators.products import product_headers
 from starsift.operators.topics import tag_topics
+from starsift.plans.export import export_charts
 from starsift.queries import shared_sql as sql
 from starsift.queries.inputs import Inputs, new_warehouse
-from starsift.schemas import NEGATIVE, POSITIVE, PRODUCTS, REVIEW_KEY, REVIEW_TOPICS, REVIEWS
+from starsift.schemas import NEGATIVE, POSITIVE, PRODUCTS, REVIEW_KEY
 
 
 def product_report(
@@ -26,9 +28,7 @@ def product_report(
         reviews=inputs.reviews,
         review_topics=tag_topics(inputs.spread_reviews, inputs.rules),
     )
-    stored = [warehouse.read(table.name) for table in (PRODUCTS, REVIEWS, REVIEW_TOPICS)]
-    analyzer = inputs.analyzer if q else None
-    return pages.product_report(*stored, asin=asin, q=q, topic=topic, analyzer=analyzer)
+    return serving.product_report(warehouse, inputs.analyzer, asin, q, topic)
 
 
 _SAMPLES_SQL = f"""
@@ -63,8 +63,7 @@ PRODUCT_REPORT_SQL = f"""
 def series_json(spark: SparkSession, folder: str) -> DataFrame:
     """Export every product's two chart series as JSON, and read the export back."""
     inputs = Inputs(spark, folder)
-    series = charts.series_json(inputs.spread_reviews, inputs.rules)
-    return new_warehouse(spark, chart_export=series).read("chart_export")
+    return export_charts(new_warehouse(spark), inputs.spread_reviews, inputs.rules)
 
 
 SERIES_JSON_SQL = f"""

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starsift.operators import topics, vocabulary
 from starsift.plans import retag
-from starsift.plans.load import stage_topic_cache
 from starsift.queries import shared_sql as sql
 from starsift.queries.inputs import Inputs, new_warehouse
-from starsift.schemas import REVIEW_TOPICS, TOPIC_CACHE
+from starsift.schemas import REVIEW_TOPICS
 from starsift.sources import rules
 from starsift.sources.replay import unpack_rule_documents
+from starsift.sources.topic_cache import read_topic_cache, stage_topic_cache
 from starsift.sources.warehouse import Warehouse
 
 
@@ -61,7 +61,7 @@ def merge_rule_change(spark: SparkSession, folder: str) -> DataFrame:
     """Store the installed rules' tags, merge the last valid edit in, and return what changed."""
     inputs = Inputs(spark, folder)
     warehouse = _with_topic_cache(inputs)
-    tags = topics.tag_topics(warehouse.read(TOPIC_CACHE.name), inputs.rules)
+    tags = topics.tag_topics(read_topic_cache(warehouse), inputs.rules)
     installed = retag.stage_rules(warehouse, inputs.rules)
     warehouse.commit(replace=[warehouse.stage(REVIEW_TOPICS.name, tags), installed])
     return retag.merge_rule_change(warehouse, inputs.edited_rules)

@@ -1,0 +1,14 @@
+"""Submit independent writes at the same time, so that one's last tasks do not idle the cluster."""
+
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+
+def run_together[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+    """The results of ``actions``, in order. They run in the caller's job group."""
+    with ThreadPoolExecutor(max(1, len(actions))) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]

@@ -6,12 +6,15 @@ removed. An application's ``starsift-<application id>`` folder can go once it ha
 """
 
 import tempfile
+from collections.abc import Callable
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_STEPS_BETWEEN_CUTS = 5
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a new folder that every executor can reach."""
@@ -26,6 +29,18 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
+def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], times: int) -> DataFrame:
+    """Apply ``step`` repeatedly, storing the state every few steps and at the end.
+
+    A lost executor then costs a few steps at most, and the query plan stays short.
+    """
+    for done in range(1, times + 1):
+        state = step(state)
+        if done % _STEPS_BETWEEN_CUTS == 0 or done == times:
+            state = materialize(state)
+    return state
+
+
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether this is a local session, whose tasks all see the same disk and memory."""
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -11,6 +11,7 @@ One application writes to a warehouse at a time. Any number may read it.
 import json
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from threading import Lock
 from typing import Any
 from uuid import uuid4
@@ -20,12 +21,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starsift.sources import filesystem
+from starsift.sources.concurrent import run_together
 
 _VERSION = "_version"
 _DELETED = "_deleted"
 _commit_lock = Lock()
 
 
+class MissingTable(LookupError):
+    """No commit has made this table visible."""
+
+
 @dataclass(frozen=True)
 class Staged:
     """Written rows that wait for a commit. With a ``key``, they replace rows with that key."""
@@ -92,6 +98,11 @@ class Warehouse:
         self._stamp(rows).write.parquet(self.path(staged.folder))
         return staged
 
+    def stage_all(self, tables: Mapping[str, DataFrame]) -> dict[str, Staged]:
+        """Stage several tables at the same time."""
+        writes = [partial(self.stage, table, rows) for table, rows in tables.items()]
+        return {staged.table: staged for staged in run_together(self.spark, *writes)}
+
     def stage_changes(
         self, table: str, rows: DataFrame, key: Sequence[str], deleted: Column | None = None
     ) -> Staged:
@@ -103,8 +114,8 @@ class Warehouse:
         return Staged(table, self.stage(table, flagged).folder, rows.schema, tuple(key))
 
     def stage_split(
-        self, rows: DataFrame, destination: Column, columns: Mapping[str, Sequence[str]]
-    ) -> list[Staged]:
+        self, rows: DataFrame, destination: Column, columns: Mapping[str, Iterable[str]]
+    ) -> dict[str, Staged]:
         """Stage several tables in one pass over ``rows``.
 
         ``destination`` names each row's table, and ``columns`` lists what each table keeps.
@@ -112,11 +123,11 @@ class Warehouse:
         folder = self.new_folder(next(iter(columns)))
         routed = self._stamp(rows).withColumn("destination", destination)
         routed.write.partitionBy("destination").parquet(self.path(folder))
-        staged = []
+        staged = {}
         for table, names in columns.items():
             part = f"{folder}/destination={table}"
             filesystem.make_folder(self.spark, self.path(part))
-            staged.append(Staged(table, part, StructType([rows.schema[name] for name in names])))
+            staged[table] = Staged(table, part, StructType([rows.schema[name] for name in names]))
         return staged
 
     def commit(
@@ -169,7 +180,7 @@ class Warehouse:
     def _entry(self, table: str) -> dict[str, Any]:
         tables = self._newest_commit()["tables"]
         if table not in tables:
-            raise LookupError(f"no table {table!r} in {self.location}")
+            raise MissingTable(f"no table {table!r} in {self.location}")
         return tables[table]
 
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:

@@ -13,10 +13,11 @@ from starsift.operators.reviews import clean_review_values
 from starsift.operators.rows import unnest
 from starsift.operators.search import match_searches
 from starsift.operators.skew import skew_join
-from starsift.plans.load import REJECTED_REVIEWS, stage_judged_lines
+from starsift.plans.load import REJECTED_REVIEWS, stage_parsed_lines
 from starsift.schemas import REVIEW_KEY, REVIEW_VALUES, REVIEWS, Table
 from starsift.sources.dumps import parse_review_lines
 from starsift.sources.rules import RuleEdit
+from starsift.sources.scratch import materialize
 from starsift.sources.settings import small_table
 from starsift.sources.warehouse import Staged, Warehouse
 from starsift.streaming.messages import distinct_messages
@@ -50,10 +51,11 @@ def stream_load_reviews(
     """
 
     def stage_batch(batch: DataFrame) -> list[Staged]:
-        return stage_judged_lines(warehouse, batch, REVIEWS.name, REVIEW_VALUES, REJECTED_REVIEWS)
+        staged = stage_parsed_lines(warehouse, batch, REVIEWS.name, REVIEW_VALUES, REJECTED_REVIEWS)
+        return list(staged.values())
 
-    judged = clean_review_values(parse_review_lines(lines))
-    return start_stream(judged, warehouse, [REVIEWS], stage_batch, every)
+    parsed = clean_review_values(parse_review_lines(lines))
+    return start_stream(parsed, warehouse, [REVIEWS], stage_batch, every)
 
 
 def stream_tag_topics(
@@ -77,8 +79,9 @@ def stream_tag_topics(
     found = match_keywords(F.col("review_text"), {keyword for keyword, *_ in periods})
 
     def stage_batch(batch: DataFrame) -> list[Staged]:
-        hits = skew_join(unnest(batch, found, "keyword"), history, ["keyword"], costly=True)
-        in_force = hits.where("since <= received_at and received_at < until")
+        hits = unnest(materialize(batch), found, "keyword")
+        versions = skew_join(hits, history, ["keyword"], costly=True)
+        in_force = versions.where("since <= received_at and received_at < until")
         return [warehouse.stage(FEED_TOPICS.name, in_force.select(*FEED_TOPICS.columns).distinct())]
 
     messages = distinct_messages(feed, *REVIEW_KEY, "received_at", "review_text")
@@ -95,7 +98,7 @@ def stream_search_alerts(
     """Append one alert for each message and each saved search whose ``q`` it matches."""
 
     def stage_batch(batch: DataFrame) -> list[Staged]:
-        alerts = match_searches(batch, review_search_text(), searches, analyzer)
+        alerts = match_searches(materialize(batch), review_search_text(), searches, analyzer)
         return [warehouse.stage(SEARCH_ALERTS.name, alerts.select(*SEARCH_ALERTS.columns))]
 
     messages = distinct_messages(feed, *REVIEW_KEY, "summary", "review_text")

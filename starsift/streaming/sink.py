@@ -26,6 +26,9 @@ def start_stream(
 
     A batch's number is committed together with its rows. After a stop, Spark may deliver the last
     batch a second time; it is then recognised and not applied.
+
+    Spark saves a stream's state only as a batch is read, so ``stage_batch`` must read all of it.
+    A join does not guarantee that: if its other side is empty, the batch is optimised away.
     """
     name = f"streams/{tables[0].name}"
     for table in tables:
@@ -33,7 +36,6 @@ def start_stream(
 
     def commit_batch(batch: DataFrame, number: int) -> None:
         if number <= warehouse.progress(name, -1):
-            # The batch still has to run, so that Spark saves its own state for it.
             batch.write.format("noop").mode("append").save()
             return
         staged = stage_batch(batch)

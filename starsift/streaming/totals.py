@@ -13,6 +13,7 @@ from starsift.functions.keywords import Rules, match_topics
 from starsift.operators.feed import rows_replaced_by, winning_messages
 from starsift.operators.reviews import clean_reviews, sentiment_counts, sentiment_sums
 from starsift.schemas import REVIEW_KEY, Table
+from starsift.sources.scratch import materialize
 from starsift.sources.warehouse import Staged, Warehouse
 from starsift.streaming.messages import distinct_messages
 from starsift.streaming.sink import start_stream
@@ -70,9 +71,10 @@ def stream_product_totals(
             F.max("received_at").alias("last_received"),
         )
     )
+    known = products.select("asin").distinct()
 
     def stage_batch(changed: DataFrame) -> list[Staged]:
-        catalogued = changed.join(products.select("asin").distinct(), "asin", "left_semi")
+        catalogued = materialize(changed).join(known, "asin", "left_semi")
         return [warehouse.stage_changes(FEED_TOTALS.name, catalogued, FEED_TOTALS.key)]
 
     return start_stream(totals, warehouse, [FEED_TOTALS], stage_batch, every)
