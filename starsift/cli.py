@@ -19,6 +19,7 @@ from starsift.sources.dumps import read_lines
 from starsift.sources.filesystem import read_text
 from starsift.sources.jdbc import Database
 from starsift.sources.rules import InvalidRules, collect_edits, parse_rules, rules_from_table
+from starsift.sources.scratch import temporary_tables
 from starsift.sources.warehouse import MissingTable, Warehouse
 from starsift.streaming import alerts, ingest, totals
 
@@ -36,13 +37,17 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("starsift").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"starsift {args.command}").getOrCreate()
     try:
-        if args.command == "query":
-            result = all_queries()[args.name](spark, args.folder)
-        else:
-            result = args.run(Warehouse(spark, args.warehouse), args)
-    except (InvalidRules, ChecksFailed, MissingTable) as error:
+        with temporary_tables(spark):
+            _run(spark, args)
+    except (InvalidRules, ChecksFailed, MissingTable, FileNotFoundError) as error:
         raise SystemExit(f"starsift {args.command}: {error}") from error
 
+
+def _run(spark: SparkSession, args: Namespace) -> None:
+    if args.command == "query":
+        result = all_queries()[args.name](spark, args.folder)
+    else:
+        result = args.run(Warehouse(spark, args.warehouse), args)
     if result is not None and args.output:
         result.write.parquet(args.output)
     elif result is not None:

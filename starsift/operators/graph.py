@@ -45,7 +45,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     passes: list[DataFrame] = []
     edges = materialize(edges)
     while not edges.isEmpty():
-        leaders, edges = _contract(edges, seed=len(passes))
+        leaders, edges = _merge_into_leaders(edges, seed=len(passes))
         passes.append(leaders)
 
     for leaders in reversed(passes):
@@ -117,7 +117,7 @@ def _links(products: DataFrame, relation: str) -> DataFrame:
     return materialize(edges.select("source", "target").distinct())
 
 
-def _contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+def _merge_into_leaders(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     """Choose each node's ``leader``, and return them with the edges that remain between leaders."""
 
     def rank(node: str) -> Column:

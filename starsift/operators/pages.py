@@ -13,6 +13,7 @@ from starsift.operators.charts import chart_series
 from starsift.operators.reviews import SAMPLE_SIZE, best_and_worst, review_cards
 from starsift.operators.rows import unnest
 from starsift.operators.search import anchor_term, search_reviews
+from starsift.operators.sizing import is_small
 from starsift.operators.skew import many_to_many_join, skew_join
 from starsift.operators.topics import Tagging, reviews_with_topic, with_topics
 from starsift.schemas import NEGATIVE, POSITIVE
@@ -111,24 +112,26 @@ def _passing_reviews(
 ) -> DataFrame:
     """Each filter with the reviews that pass it.
 
-    Only the reviews of requested products are tagged, and only those of searched products are
-    analysed. Filters and reviews meet on the product and a ``route``: one of the filter's words if
-    the product is crowded, and otherwise the empty string.
+    They meet on the product and a ``route``, which is normally the empty string. A filter of a
+    crowded product takes one of its words instead, and that product's reviews take all of theirs.
     """
-    demand = filters.groupBy("asin").agg(F.count_if(F.size("terms") > 0).alias("word_filters"))
-    is_crowded = F.col("word_filters") > CROWDED_FILTERS
-
-    requested = skew_join(reviews, demand, ["asin"])
-    searched_text = F.when(F.col("word_filters") > 0, review_search_text())
-    routes = F.array_append(F.when(is_crowded, F.col("lexemes")).otherwise(F.array()), "")
+    searched = filters.where(F.size("terms") > 0).groupBy("asin").count()
+    crowded = searched.where(F.col("count") > CROWDED_FILTERS).selectExpr("asin", "true as crowded")
+    crowded = materialize(crowded)
+    if is_small(filters):
+        # Leaving out unrequested products early pays only while it takes no shuffle.
+        reviews = reviews.join(F.broadcast(filters), "asin", "left_semi")
+
+    lexemes = F.array_distinct(analyzer.lexemes(F.nvl(review_search_text(), F.lit(""))))
+    routes = F.array_append(F.when(F.col("crowded"), F.col("lexemes")).otherwise(F.array()), "")
     candidates = (
-        with_topics(requested, tagging)
-        .withColumn("lexemes", F.array_distinct(analyzer.lexemes(F.nvl(searched_text, F.lit("")))))
+        with_topics(skew_join(reviews, crowded, ["asin"], "left"), tagging)
+        .withColumn("lexemes", lexemes)
         .select("asin", *_SHOWN, "sentiment", "topics", "lexemes", F.explode(routes).alias("route"))
     )
 
-    route = F.coalesce(F.when(is_crowded, anchor_term("terms")), F.lit(""))
-    routed = skew_join(filters, demand, ["asin"]).select(*filters.columns, route.alias("route"))
+    route = F.coalesce(F.when(F.col("crowded"), anchor_term("terms")), F.lit("")).alias("route")
+    routed = skew_join(filters, crowded, ["asin"], "left").select(*filters.columns, route)
     pairs = many_to_many_join(candidates, materialize(routed), ["asin", "route"])
     has_topic = (F.col("topic") == "") | F.array_contains("topics", F.col("topic"))
     passing = pairs.where(has_topic & contains_all("lexemes", "terms"))

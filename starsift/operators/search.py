@@ -16,7 +16,8 @@ from starsift.functions.stemmer import shared_beginning
 from starsift.functions.text import Analyzer, contains_all, review_search_text
 from starsift.operators.products import popularity_order
 from starsift.operators.rows import top_per_group, unnest
-from starsift.operators.skew import is_small, skew_join
+from starsift.operators.sizing import is_small
+from starsift.operators.skew import skew_join
 from starsift.schemas import REVIEW_KEY
 from starsift.sources.scratch import materialize
 

@@ -1,0 +1,50 @@
+"""Decisions that depend on how large a table is. None of them runs a job."""
+
+from pyspark.sql import DataFrame
+
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
+# The estimated size up to which a join side is broadcast, and the setting that overrides it.
+BROADCAST_BYTES = 10 << 20
+BROADCAST_SETTING = "spark.starsift.broadcastBytes"
+
+# Less compressed input than this is not worth a task of its own.
+_MIN_TASK_BYTES = 256 << 10
+
+# Spark's default for the smallest piece that it cuts a file into.
+_MIN_SPLIT_BYTES = 4 << 20
+
+
+def estimated_bytes(frame: DataFrame) -> int:
+    """The optimizer's estimate of the size of ``frame``."""
+    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def is_small(frame: DataFrame) -> bool:
+    """Whether ``frame`` is small enough to broadcast."""
+    limit = frame.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES))
+    return estimated_bytes(frame) <= int(limit)
+
+
+def shuffle_partitions(frame: DataFrame) -> int:
+    """The number of tasks that a shuffle of ``frame`` starts out with."""
+    return int(frame.sparkSession.conf.get(PARTITIONS_SETTING))
+
+
+def useful_partitions(frame: DataFrame) -> int:
+    """The session's shuffle partitions, or fewer if ``frame`` is too small to fill them.
+
+    Caches and streaming state need this, as adaptive execution does not merge their partitions.
+    """
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return min(shuffle_partitions(frame), max(cores, estimated_bytes(frame) // _MIN_TASK_BYTES))
+
+
+def spread(frame: DataFrame) -> DataFrame:
+    """Let all cores share the text work on an input that is too small for Spark to split.
+
+    Larger inputs are returned as they are, without a shuffle.
+    """
+    size, cores = estimated_bytes(frame), frame.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // _MIN_TASK_BYTES)
+    return frame.repartition(tasks) if tasks > 1 and size < cores * _MIN_SPLIT_BYTES else frame

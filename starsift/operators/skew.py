@@ -13,41 +13,15 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsift.operators.sizing import is_small, shuffle_partitions, useful_partitions
 from starsift.sources.scratch import materialize
 
-# The estimated size up to which a join side is broadcast, and the setting that overrides it.
-BROADCAST_BYTES = 10 << 20
-BROADCAST_SETTING = "spark.starsift.broadcastBytes"
+# Keys are counted in hash buckets, this many per shuffle partition, however many keys there are.
+_BUCKETS_PER_TASK = 64
 
-# Keys are counted in this many hash buckets, so the counts stay small however many keys exist.
-_BUCKETS = 4096
-
-# Less compressed input than this is not worth a task of its own.
-_MIN_TASK_BYTES = 256 << 10
-
-# Spark's default for the smallest piece that it cuts a file into.
-_MIN_SPLIT_BYTES = 4 << 20
-
-
-def estimated_bytes(frame: DataFrame) -> int:
-    """The optimizer's estimate of the size of ``frame``. Runs no job."""
-    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def is_small(frame: DataFrame) -> bool:
-    """Whether ``frame`` is small enough to broadcast."""
-    limit = frame.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES))
-    return estimated_bytes(frame) <= int(limit)
-
-
-def spread(frame: DataFrame) -> DataFrame:
-    """Let all cores share the text work on an input that is too small for Spark to split.
-
-    Larger inputs are returned as they are, without a shuffle.
-    """
-    size, cores = estimated_bytes(frame), frame.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, size // _MIN_TASK_BYTES)
-    return frame.repartition(tasks) if tasks > 1 and size < cores * _MIN_SPLIT_BYTES else frame
+# A hot key is cut into slices of a quarter of a task's fair share, but of no fewer rows than this.
+_SLICES_PER_TASK = 4
+MIN_SLICE_ROWS = 5000
 
 
 def skew_join(
@@ -98,7 +72,8 @@ def repeated_join(
     """
     hot = _HotKeys.count(facts, keys)
     salted = [*keys, *hot.salt]
-    placed = hot.split(facts).repartition(*salted).sortWithinPartitions(*salted).persist()
+    shuffled = hot.split(facts).repartition(useful_partitions(facts), *salted)
+    placed = shuffled.sortWithinPartitions(*salted).persist()
     try:
         # Spark relies on the layout of a cache only once the cache is filled.
         placed.count()
@@ -111,17 +86,20 @@ def repeated_join(
 class _HotKeys:
     """The hash buckets that hold more rows than one task should, and their numbers of slices."""
 
-    keys: Sequence[str]
+    bucket: Column
     slices: dict[int, int]
     salt_name: str
 
     @classmethod
     def count(cls, frame: DataFrame, keys: Sequence[str], salt_name: str = "_salt") -> "_HotKeys":
-        sizes = dict(frame.groupBy(_bucket(keys)).count().collect())
-        tasks = min(_shuffle_partitions(frame), _BUCKETS // 2)
-        fair_share = sum(sizes.values()) / tasks
-        slices = {b: ceil(2 * size / fair_share) for b, size in sizes.items() if size > fair_share}
-        return cls(keys, slices, salt_name)
+        tasks = shuffle_partitions(frame)
+        bucket = F.pmod(F.xxhash64(*keys), F.lit(tasks * _BUCKETS_PER_TASK)).cast("int")
+        # The null bucket is the total. Fewer than ``tasks`` others can exceed a fair share.
+        counts = frame.select(bucket.alias("bucket")).rollup("bucket").count()
+        sizes = dict(counts.orderBy(F.desc("count")).take(tasks + 1))
+        slice_rows = max(sizes.pop(None, 0) / tasks / _SLICES_PER_TASK, MIN_SLICE_ROWS)
+        slices = {number: ceil(size / slice_rows) for number, size in sizes.items()}
+        return cls(bucket, {b: n for b, n in slices.items() if n > _SLICES_PER_TASK}, salt_name)
 
     @property
     def salt(self) -> list[str]:
@@ -147,12 +125,4 @@ class _HotKeys:
 
     def _slices_of_row(self) -> Column:
         slices = F.map_from_arrays(F.lit(list(self.slices)), F.lit(list(self.slices.values())))
-        return F.coalesce(F.try_element_at(slices, _bucket(self.keys)), F.lit(1))
-
-
-def _bucket(keys: Sequence[str]) -> Column:
-    return F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS)).cast("int")
-
-
-def _shuffle_partitions(frame: DataFrame) -> int:
-    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return F.when(self.bucket.isin(*self.slices), slices[self.bucket]).otherwise(1)

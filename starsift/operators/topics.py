@@ -38,8 +38,8 @@ def tag_topics(reviews: DataFrame, rules: Rules) -> DataFrame:
 
 def tag_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The tags that only one side has: ``change`` is "added" or "removed"."""
-    sides = old.selectExpr("*", "false as is_new").unionByName(new.selectExpr("*", "true as is_new"))
-    change = F.when(F.bool_and("is_new"), "added").when(~F.bool_or("is_new"), "removed")
+    sides = old.withColumn("new", F.lit(False)).unionByName(new.withColumn("new", F.lit(True)))
+    change = F.when(F.bool_and("new"), "added").when(~F.bool_or("new"), "removed")
     return sides.groupBy(*REVIEW_TOPICS.key).agg(change.alias("change")).dropna(subset="change")
 
 

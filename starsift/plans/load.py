@@ -43,6 +43,9 @@ REJECTED_REVIEWS = "rejected_reviews"
 REJECTED_PRODUCTS = "rejected_products"
 KEY_CHECKS = "key_checks"
 
+# Searches and merges trust these to cover every review, so they must not outlive a change.
+EXACT_SUMMARIES = (REVIEW_INDEX.name, PRODUCT_TOTALS.name)
+
 _QUARANTINE_COLUMNS = ("file_name", "raw_line", "reason")
 
 
@@ -87,10 +90,10 @@ def run_batch(
 
 
 def load_reviews(warehouse: Warehouse, path: str, names: Renames | None = None) -> None:
-    """Replace the reviews and the topic cache."""
+    """Replace the reviews and the topic cache. Products and tags are left to their own jobs."""
     staged = _stage_review_dump(warehouse, path, names)
     cache = stage_topic_cache(warehouse, warehouse.read_staged(staged[REVIEWS.name]))
-    warehouse.commit(replace=[*staged.values(), cache], withdraw=[REVIEW_INDEX.name])
+    warehouse.commit(replace=[*staged.values(), cache], withdraw=EXACT_SUMMARIES)
 
 
 def load_products(warehouse: Warehouse, path: str, names: Renames | None = None) -> None:

@@ -8,7 +8,7 @@ from starsift.functions.keywords import Rules
 from starsift.functions.text import Analyzer
 from starsift.operators.products import clean_products, enrich_products, product_stats
 from starsift.operators.reviews import clean_reviews
-from starsift.operators.skew import spread
+from starsift.operators.sizing import spread
 from starsift.sources.rules import latest_valid_rules, rules_from_table
 from starsift.sources.scratch import scratch_folder
 from starsift.sources.settings import collect_setting

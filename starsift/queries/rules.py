@@ -3,6 +3,7 @@
 import json
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starsift.operators import topics, vocabulary
 from starsift.plans import retag
@@ -18,7 +19,9 @@ from starsift.sources.warehouse import Warehouse
 def read_topic_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Read every submitted rule document from a file of its own, validate it and flatten it."""
     path = unpack_rule_documents(Inputs(spark, folder).table("rule_edits"))
-    return rules.read_topic_rules(spark, path, partitions="edit_id bigint")
+    edit_id = F.regexp_extract("file_path", r"edit_id=(-?\d+)/[^/]*$", 1).cast("bigint")
+    flat = rules.read_topic_rules(spark, path)
+    return flat.select(edit_id.alias("edit_id"), "topic", "keyword", "is_valid")
 
 
 READ_TOPIC_RULES_SQL = f"""

@@ -1,11 +1,15 @@
 """Queries that replay an archived input through a streaming job and return its final table."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
+from starsift.operators.sizing import PARTITIONS_SETTING, useful_partitions
 from starsift.queries import shared_sql as sql
 from starsift.queries.inputs import Inputs, new_warehouse
 from starsift.queries.loading import LOADED_REVIEWS_SQL
-from starsift.schemas import REVIEW_VALUES, REVIEWS
+from starsift.schemas import REVIEW_VALUES, REVIEWS, Table
 from starsift.sources.replay import replay_feed, replay_lines
 from starsift.sources.rules import collect_edits
 from starsift.streaming import alerts, ingest, totals
@@ -25,10 +29,9 @@ STREAM_LOAD_REVIEWS_SQL = f"""
 
 def stream_tag_topics(spark: SparkSession, folder: str) -> DataFrame:
     """Tag arriving reviews with the rules that were in force when each was received."""
-    inputs, warehouse = Inputs(spark, folder), new_warehouse(spark)
+    inputs = Inputs(spark, folder)
     edits = collect_edits(inputs.table("rule_edits"))
-    ingest.stream_tag_topics(_feed(inputs), warehouse, inputs.rules, edits).awaitTermination()
-    return warehouse.read(ingest.FEED_TOPICS.name)
+    return _replay(inputs, ingest.FEED_TOPICS, ingest.stream_tag_topics, inputs.rules, edits)
 
 
 STREAM_TAG_TOPICS_SQL = f"""
@@ -44,11 +47,9 @@ STREAM_TAG_TOPICS_SQL = f"""
 
 def stream_search_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Match each arriving review against all saved searches, and alert once per hit."""
-    inputs, warehouse = Inputs(spark, folder), new_warehouse(spark)
-    searches = inputs.table("review_searches")
-    stream = ingest.stream_search_alerts(_feed(inputs), warehouse, searches, inputs.analyzer)
-    stream.awaitTermination()
-    return warehouse.read(ingest.SEARCH_ALERTS.name)
+    inputs = Inputs(spark, folder)
+    searches, analyzer = inputs.table("review_searches"), inputs.analyzer
+    return _replay(inputs, ingest.SEARCH_ALERTS, ingest.stream_search_alerts, searches, analyzer)
 
 
 STREAM_SEARCH_ALERTS_SQL = f"""
@@ -60,9 +61,8 @@ STREAM_SEARCH_ALERTS_SQL = f"""
 
 def stream_product_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Keep running totals of the messages received for each catalogued product."""
-    inputs, warehouse = Inputs(spark, folder), new_warehouse(spark)
-    totals.stream_product_totals(_feed(inputs), warehouse, inputs.products).awaitTermination()
-    return warehouse.read(totals.FEED_TOTALS.name)
+    inputs = Inputs(spark, folder)
+    return _replay(inputs, totals.FEED_TOTALS, totals.stream_product_totals, inputs.products)
 
 
 STREAM_PRODUCT_TOTALS_SQL = f"""
@@ -74,9 +74,7 @@ STREAM_PRODUCT_TOTALS_SQL = f"""
 
 def stream_monthly_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """Keep every product's monthly counts current, also when reviews arrive years late."""
-    warehouse = new_warehouse(spark)
-    totals.stream_monthly_sentiment(_feed(Inputs(spark, folder)), warehouse).awaitTermination()
-    return warehouse.read(totals.FEED_MONTHS.name)
+    return _replay(Inputs(spark, folder), totals.FEED_MONTHS, totals.stream_monthly_sentiment)
 
 
 STREAM_MONTHLY_SENTIMENT_SQL = f"""
@@ -85,9 +83,8 @@ STREAM_MONTHLY_SENTIMENT_SQL = f"""
 
 def stream_topic_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """Keep every product's topic chart current, taking an edited review's old counts back."""
-    inputs, warehouse = Inputs(spark, folder), new_warehouse(spark)
-    totals.stream_topic_sentiment(_feed(inputs), warehouse, inputs.rules).awaitTermination()
-    return warehouse.read(totals.FEED_TOPIC_SENTIMENT.name)
+    inputs = Inputs(spark, folder)
+    return _replay(inputs, totals.FEED_TOPIC_SENTIMENT, totals.stream_topic_sentiment, inputs.rules)
 
 
 STREAM_TOPIC_SENTIMENT_SQL = f"""
@@ -98,9 +95,7 @@ STREAM_TOPIC_SENTIMENT_SQL = f"""
 
 def stream_negative_spikes(spark: SparkSession, folder: str) -> DataFrame:
     """Alert on each sliding week in which most of a product's incoming reviews are negative."""
-    warehouse = new_warehouse(spark)
-    alerts.stream_negative_spikes(_feed(Inputs(spark, folder)), warehouse).awaitTermination()
-    return warehouse.read(alerts.NEGATIVE_SPIKES.name)
+    return _replay(Inputs(spark, folder), alerts.NEGATIVE_SPIKES, alerts.stream_negative_spikes)
 
 
 STREAM_NEGATIVE_SPIKES_SQL = f"""
@@ -113,9 +108,7 @@ STREAM_NEGATIVE_SPIKES_SQL = f"""
 
 def stream_reviewer_bursts(spark: SparkSession, folder: str) -> DataFrame:
     """Flag the authors who post many reviews in one sitting."""
-    warehouse = new_warehouse(spark)
-    alerts.stream_reviewer_bursts(_feed(Inputs(spark, folder)), warehouse).awaitTermination()
-    return warehouse.read(alerts.REVIEWER_BURSTS.name)
+    return _replay(Inputs(spark, folder), alerts.REVIEWER_BURSTS, alerts.stream_reviewer_bursts)
 
 
 STREAM_REVIEWER_BURSTS_SQL = f"""
@@ -133,5 +126,18 @@ STREAM_REVIEWER_BURSTS_SQL = f"""
     FROM numbered GROUP BY reviewer_id, sitting HAVING count(*) >= 3"""
 
 
-def _feed(inputs: Inputs) -> DataFrame:
-    return replay_feed(inputs.table("review_feed"))
+def _replay(
+    inputs: Inputs, table: Table, start: Callable[..., StreamingQuery], *arguments: object
+) -> DataFrame:
+    """Send the whole feed through ``start(feed, warehouse, *arguments)``, and read ``table``."""
+    spark, feed = inputs.spark, inputs.table("review_feed")
+    messages, warehouse = replay_feed(feed), new_warehouse(spark)
+    # A stream fixes its number of state partitions from this setting as it starts.
+    configured = spark.conf.get(PARTITIONS_SETTING)
+    spark.conf.set(PARTITIONS_SETTING, useful_partitions(feed))
+    try:
+        stream = start(messages, warehouse, *arguments)
+    finally:
+        spark.conf.set(PARTITIONS_SETTING, configured)
+    stream.awaitTermination()
+    return warehouse.read(table.name)

@@ -7,23 +7,31 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at ``location``."""
+    filesystem, path = locate(spark, location)
+    return filesystem.exists(path)
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The alphabetically last path that matches a glob pattern."""
-    filesystem, path = _locate(spark, pattern)
+    filesystem, path = locate(spark, pattern)
     matches = filesystem.globStatus(path)
     return matches[len(matches) - 1].getPath().toString() if matches else None
 
 
 def read_text(spark: SparkSession, location: str) -> str:
     """The contents of a small UTF-8 file."""
-    filesystem, path = _locate(spark, location)
+    filesystem, path = locate(spark, location)
+    if not filesystem.isFile(path):
+        raise FileNotFoundError(f"no file {location}")
     with closing(filesystem.open(path)) as stream:
         return bytes(stream.readAllBytes()).decode()
 
 
 def create_text(spark: SparkSession, location: str, text: str) -> None:
     """Create a small file that readers see whole or not at all. An existing file is an error."""
-    filesystem, path = _locate(spark, location)
+    filesystem, path = locate(spark, location)
     draft = path.suffix(f".{uuid4().hex}.draft")
     with closing(filesystem.create(draft, False)) as stream:
         stream.write(text.encode())
@@ -33,10 +41,11 @@ def create_text(spark: SparkSession, location: str, text: str) -> None:
 
 def make_folder(spark: SparkSession, location: str) -> None:
     """Create a folder and its parents, unless they exist."""
-    filesystem, path = _locate(spark, location)
+    filesystem, path = locate(spark, location)
     filesystem.mkdirs(path)
 
 
-def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+def locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's ``FileSystem`` and ``Path`` for a location."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path

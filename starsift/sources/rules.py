@@ -33,13 +33,10 @@ class RuleEdit:
     rules: Rules | None
 
 
-def read_topic_rules(spark: SparkSession, path: str, partitions: str | None = None) -> DataFrame:
-    """Flatten the rule documents at ``path``, one per file.
-
-    ``partitions`` declares columns that the folder names hold, such as "edit_id bigint".
-    """
-    schema = f"rules_json string, {partitions}" if partitions else "rules_json string"
-    return flatten_documents(spark.read.schema(schema).text(path, wholetext=True))
+def read_topic_rules(spark: SparkSession, path: str) -> DataFrame:
+    """Flatten the rule documents under ``path``. Each is a whole file, named in ``file_path``."""
+    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    return flatten_documents(files.selectExpr("_metadata.file_path", "value as rules_json"))
 
 
 def flatten_documents(documents: DataFrame) -> DataFrame:

@@ -1,19 +1,25 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder.
 
 A written table outlives the executors that computed it, cuts the lineage of iterative jobs, and
-tells the optimizer its true size. Results are read lazily from these folders, so nothing here is
-removed. An application's ``starsift-<application id>`` folder can go once it has ended.
+tells the optimizer its true size. Results are read lazily from these tables, so they stay unless
+they were written inside ``temporary_tables``. An application's ``starsift-<application id>`` folder
+is not needed once the application has ended.
 """
 
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starsift.sources.filesystem import locate
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _STEPS_BETWEEN_CUTS = 5
+_temporary_folders: ContextVar[list[str]] = ContextVar("temporary_folders")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -26,9 +32,24 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` now, once, and return it as a stored table."""
     folder = scratch_folder(frame.sparkSession, "table")
     frame.write.parquet(folder)
+    _temporary_folders.get([]).append(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """At the end of the block, remove the tables that ``materialize`` wrote inside it."""
+    written: list[str] = []
+    token = _temporary_folders.set(written)
+    try:
+        yield
+    finally:
+        _temporary_folders.reset(token)
+        for folder in written:
+            filesystem, path = locate(spark, folder)
+            filesystem.delete(path, True)
+
+
 def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], times: int) -> DataFrame:
     """Apply ``step`` repeatedly, storing the state every few steps and at the end.
 

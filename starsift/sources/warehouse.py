@@ -10,6 +10,7 @@ One application writes to a warehouse at a time. Any number may read it.
 
 import json
 from collections.abc import Iterable, Mapping, Sequence
+from copy import deepcopy
 from dataclasses import dataclass
 from functools import partial
 from threading import Lock
@@ -25,6 +26,7 @@ from starsift.sources.concurrent import run_together
 
 _VERSION = "_version"
 _DELETED = "_deleted"
+_NO_COMMIT = {"version": 0, "tables": {}, "progress": {}}
 _commit_lock = Lock()
 
 
@@ -53,6 +55,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
         self.location = str(location).rstrip("/")
+        self._last_seen: dict[str, Any] | None = None
 
     def __contains__(self, table: str) -> bool:
         return table in self._newest_commit()["tables"]
@@ -70,7 +73,11 @@ class Warehouse:
         return self._entry(table)["version"]
 
     def read(self, table: str) -> DataFrame:
-        """The current rows of ``table``."""
+        """The current rows of ``table``.
+
+        Pending changes are applied by an anti join of two plain scans. Spark broadcasts the
+        changed keys while they are few; beyond that, adaptive execution splits any hot key.
+        """
         entry = self._entry(table)
         schema = StructType.fromJson(entry["schema"])
         if not entry["changes"]:
@@ -139,18 +146,17 @@ class Warehouse:
     ) -> None:
         """In one step, show staged rows, hide outdated tables and record how far a job has come."""
         with _commit_lock:
-            state = self._newest_commit()
-            state["version"] += 1
+            state = deepcopy(self._newest_commit())
+            version = state["version"] = state["version"] + 1
             state["progress"].update(progress or {})
             tables = state["tables"]
             for table in withdraw:
                 tables.pop(table, None)
             for staged in replace:
-                tables[staged.table] = _extended(None, staged, state["version"])
+                tables[staged.table] = _extended(None, staged, version)
             for staged in add:
-                tables[staged.table] = _extended(tables.get(staged.table), staged, state["version"])
-            name = f"commits/{state['version']:012d}.json"
-            filesystem.create_text(self.spark, self.path(name), json.dumps(state))
+                tables[staged.table] = _extended(tables.get(staged.table), staged, version)
+            filesystem.create_text(self.spark, self._commit_path(version), json.dumps(state))
 
     def create(self, table: str, ddl: str) -> None:
         """Create an empty table, unless it exists."""
@@ -172,10 +178,18 @@ class Warehouse:
         return len(self._entry(table)["changes"])
 
     def _newest_commit(self) -> dict[str, Any]:
-        newest = filesystem.last_match(self.spark, self.path("commits/*.json"))
-        if newest is None:
-            return {"version": 0, "tables": {}, "progress": {}}
-        return json.loads(filesystem.read_text(self.spark, newest))
+        """Lists the commits once. They are numbered without gaps, so later ones are then probed."""
+        commit = self._last_seen
+        if commit is None:
+            newest = filesystem.last_match(self.spark, self.path("commits/*.json"))
+            commit = json.loads(filesystem.read_text(self.spark, newest)) if newest else _NO_COMMIT
+        while filesystem.exists(self.spark, following := self._commit_path(commit["version"] + 1)):
+            commit = json.loads(filesystem.read_text(self.spark, following))
+        self._last_seen = commit
+        return commit
+
+    def _commit_path(self, version: int) -> str:
+        return self.path(f"commits/{version:012d}.json")
 
     def _entry(self, table: str) -> dict[str, Any]:
         tables = self._newest_commit()["tables"]

@@ -13,8 +13,8 @@ from starsift.operators.reviews import clean_review_values
 from starsift.operators.rows import unnest
 from starsift.operators.search import match_searches
 from starsift.operators.skew import skew_join
-from starsift.plans.load import REJECTED_REVIEWS, stage_parsed_lines
-from starsift.schemas import REVIEW_KEY, REVIEW_VALUES, REVIEWS, Table
+from starsift.plans.load import EXACT_SUMMARIES, REJECTED_REVIEWS, stage_parsed_lines
+from starsift.schemas import REVIEW_KEY, REVIEW_VALUES, REVIEWS, TOPIC_CACHE, Table
 from starsift.sources.dumps import parse_review_lines
 from starsift.sources.rules import RuleEdit
 from starsift.sources.scratch import materialize
@@ -47,15 +47,18 @@ def stream_load_reviews(
 ) -> StreamingQuery:
     """Append the accepted lines of a ``dumps.read_lines`` stream to the reviews table.
 
-    Refused lines go to the quarantine table. Appended reviews have no ``id``.
+    Refused lines go to the quarantine table. Appended reviews have no ``id``; the next retag,
+    product load and ``post_load`` take them into the tags, totals and index.
     """
 
     def stage_batch(batch: DataFrame) -> list[Staged]:
         staged = stage_parsed_lines(warehouse, batch, REVIEWS.name, REVIEW_VALUES, REJECTED_REVIEWS)
-        return list(staged.values())
+        # Parquet is stored by column, so the same files can serve the narrow topic cache.
+        cache = batch.select(*TOPIC_CACHE.columns).schema
+        return [*staged.values(), Staged(TOPIC_CACHE.name, staged[REVIEWS.name].folder, cache)]
 
     parsed = clean_review_values(parse_review_lines(lines))
-    return start_stream(parsed, warehouse, [REVIEWS], stage_batch, every)
+    return start_stream(parsed, warehouse, [REVIEWS], stage_batch, every, EXACT_SUMMARIES)
 
 
 def stream_tag_topics(

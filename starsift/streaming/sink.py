@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from starsift.schemas import Table
+from starsift.sources.scratch import temporary_tables
 from starsift.sources.warehouse import Staged, Warehouse
 
 # A table that a stream upserts into is rewritten once it has this many sets of changes.
@@ -18,11 +19,13 @@ def start_stream(
     tables: Sequence[Table],
     stage_batch: Callable[[DataFrame], list[Staged]],
     every: str | None = None,
+    outdates: Sequence[str] = (),
 ) -> StreamingQuery:
     """Start a stream that maintains ``tables``, and is named after the first of them.
 
     It runs ``every`` interval, such as "1 minute". Without one, it works off the available input
-    and stops. Its checkpoint lies in the warehouse, so starting it again resumes it.
+    and stops. Its checkpoint lies in the warehouse, so starting it again resumes it. Each
+    batch withdraws the tables in ``outdates``.
 
     A batch's number is committed together with its rows. After a stop, Spark may deliver the last
     batch a second time; it is then recognised and not applied.
@@ -38,8 +41,9 @@ def start_stream(
         if number <= warehouse.progress(name, -1):
             batch.write.format("noop").mode("append").save()
             return
-        staged = stage_batch(batch)
-        warehouse.commit(add=staged, progress={name: number})
+        with temporary_tables(warehouse.spark):
+            staged = stage_batch(batch)
+        warehouse.commit(add=staged, withdraw=outdates, progress={name: number})
         for changed in staged:
             if changed.key and warehouse.pending_changes(changed.table) >= MAX_PENDING_CHANGES:
                 warehouse.compact(changed.table)

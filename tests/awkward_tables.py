@@ -16,7 +16,8 @@ from pyspark.sql.types import StructType
 
 from starsift.queries.inputs import INPUT_SCHEMAS
 
-ASINS = ["HOT"] * 8 + [f"P{n}" for n in range(12)] + [None, "", "p1", "P1 ", "X" * 16, "😀" * 15, "ｚ"]
+ASINS = ["HOT"] * 8 + [f"P{n}" for n in range(12)]
+ASINS += [None, "", "p1", "P1 ", "X" * 16, "😀" * 15, "ｚ"]
 AUTHORS = ["BOT"] * 12 + [f"U{n}" for n in range(20)] + [None, "", "u1", "U2  ", "Y" * 51]
 RATINGS = [1.0, 2.0, 3.0, 3.0, 4.0, 5.0, 5.0, None, 3.25, 0.1, 0.0, -1.0, 10.0]
 WORDS = (
@@ -147,7 +148,9 @@ def _product(random: Random) -> dict:
         "img_url": random.choice([None, "a\0.jpg"]),
         "price": random.choice(PRICES),
         "title": _text(random),
-        "related": random.choice([None, *[{"also_bought": links(), "bought_together": links()}] * 3]),
+        "related": random.choice(
+            [None, *[{"also_bought": links(), "bought_together": links()}] * 3]
+        ),
     }
 
 

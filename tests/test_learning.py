@@ -66,7 +66,7 @@ class TestCategories:
         assert learned.quality["accuracy"] > max(0.7, learned.quality["baseline_accuracy"])
 
     def test_a_products_own_categories_do_not_matter(self, awkward, analyzer, nothing_is_small):
-        moved = F.when(F.col("asin") == "HOT", F.lit([["Elsewhere"]])).otherwise(F.col("categories"))
+        moved = F.when(F.col("asin") == "HOT", F.lit([["Other"]])).otherwise(F.col("categories"))
         before, after = (
             learn_product_category(products, analyzer).rows.where("asin = 'HOT'").first()
             for products in (awkward.products, awkward.products.withColumn("categories", moved))
@@ -140,7 +140,8 @@ class TestTopics:
             return ". ".join(" ".join(random.sample(t, 3)) for t in random.sample(self.THEMES, 2))
 
         texts = [text() for _ in range(300)] + [None, "", "the"]
-        return reviews_of(spark, *[review("A", f"U{n}", review_text=t) for n, t in enumerate(texts)])
+        records = [review("A", f"U{n}", review_text=body) for n, body in enumerate(texts)]
+        return reviews_of(spark, *records)
 
     def test_planted_themes_are_found_and_proposed_as_valid_rules(self, spark, reviews, analyzer):
         themes = discover_topics(reviews, analyzer, themes=3).collect()

@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 from itertools import permutations
 from random import Random
 from statistics import fmean
+from unittest.mock import Mock
 
 import pytest
 
@@ -86,18 +87,18 @@ def test_a_long_chain_and_a_hub_are_found_in_few_passes(spark, monkeypatch):
     hub = [("hub", f"h{n}") for n in range(150)]
     edges = chain + hub + [("x", "xy"), ("xy", "x")]
     Random(2).shuffle(edges)
-    passes = []
-    contract = graph._contract
-    monkeypatch.setattr(graph, "_contract", lambda e, seed: passes.append(1) or contract(e, seed))
+    one_pass = Mock(wraps=graph._merge_into_leaders)
+    monkeypatch.setattr(graph, "_merge_into_leaders", one_pass)
 
+    links = small_table(spark, edges, "source string, target string")
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "20"}):
-        labels = graph.connected_components(small_table(spark, edges, "source string, target string"))
+        labels = graph.connected_components(links)
 
     members = defaultdict(list)
     for node, component in rows(labels):
         members[component].append(node[0])
     assert sorted(members.values()) == [["c"] * 301, ["h"] * 151, ["x"] * 2]
-    assert 1 < len(passes) <= 8
+    assert 1 < one_pass.call_count <= 8
 
 
 @pytest.mark.parametrize(

@@ -18,7 +18,7 @@ def test_agrees_with_sql_on_the_sample_tables(spark, sample, query):
 
 
 @pytest.mark.parametrize("query", QUERIES_WITH_SQL)
-def test_agrees_with_sql_on_awkward_rows_without_broadcasts(spark, awkward, nothing_is_small, query):
+def test_agrees_with_sql_on_awkward_rows_when_shuffled(spark, awkward, nothing_is_small, query):
     result = query(spark, awkward.folder)
     assert "CartesianProduct" not in plan_of(result)
     assert "NestedLoopJoin" not in plan_of(result)
@@ -27,7 +27,8 @@ def test_agrees_with_sql_on_awkward_rows_without_broadcasts(spark, awkward, noth
 
 def test_loaded_reviews_are_the_accepted_lines_with_unique_ids(spark, awkward):
     loaded = load_reviews(spark, awkward.folder)
-    size = assert_matches_sql(loaded.select(*REVIEW_VALUES), STREAM_LOAD_REVIEWS_SQL, awkward.folder)
+    values = loaded.select(*REVIEW_VALUES)
+    size = assert_matches_sql(values, STREAM_LOAD_REVIEWS_SQL, awkward.folder)
     assert loaded.select("id").dropna().distinct().count() == size
 
 

@@ -15,7 +15,8 @@ def columns_read(plan):
 
 
 def test_tagging_needs_no_python_no_shuffle_and_tests_each_keyword_once(sample):
-    plan = plan_of(topics.tag_rows(sample.reviews, {"price": ["price", "cheap"], "odor": ["smell"]}))
+    rules = {"price": ["price", "cheap"], "odor": ["smell"]}
+    plan = plan_of(topics.tag_rows(sample.reviews, rules))
     assert "Python" not in plan and "Exchange" not in plan
     assert plan.count("ByteArrayMethods.contains") == 3
     assert columns_read(plan) == [{"asin", "reviewer_id", "review_text"}]

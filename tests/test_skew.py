@@ -1,15 +1,16 @@
 """A third of the rows here are exact copies of one another. No task may get all of them."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
-from starsift.operators import skew
+from starsift.operators import sizing, skew
 from starsift.operators.reviews import assign_review_ids
 from starsift.operators.rows import number_rows, sort_into_ranges, top_per_group
 from tests.support import plan_of, rows, settings
 
 SIZE = 6000
-COPIES = SIZE // 3
 
 
 @pytest.fixture
@@ -25,8 +26,9 @@ def lookup(spark):
 
 
 def largest_share_of_copies(frame):
-    sizes = frame.where("key = 0").groupBy(F.spark_partition_id()).count().collect()
-    return max(size for _, size in sizes) / sum(size for _, size in sizes)
+    placed = frame.withColumn("task", F.spark_partition_id()).collect()
+    sizes = Counter(row.task for row in placed if row.key == 0)
+    return max(sizes.values()) / sizes.total()
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -42,7 +44,8 @@ def test_a_salted_join_splits_the_copies(facts, lookup):
 
 def test_a_lookup_is_broadcast_only_up_to_the_limit(spark, facts, lookup):
     for margin, is_broadcast in [(0, True), (-1, False)]:
-        with settings(spark, {skew.BROADCAST_SETTING: str(skew.estimated_bytes(lookup) + margin)}):
+        limit = sizing.estimated_bytes(lookup) + margin
+        with settings(spark, {sizing.BROADCAST_SETTING: str(limit)}):
             assert ("Broadcast" in plan_of(skew.skew_join(facts, lookup, ["key"]))) == is_broadcast
 
 
@@ -60,10 +63,21 @@ def test_a_repeated_join_shuffles_only_the_lookups(facts, lookup):
             assert "Exchange" not in plan_of(join(other)).split("InMemoryTableScan")[0]
 
 
+def test_reading_a_changed_table_splits_the_copies(spark, facts, warehouse):
+    warehouse.replace("facts", facts.withColumn("value", F.rand(1)))
+    change = spark.range(1, 2).select(F.col("id").alias("key"), F.lit(0.0).alias("value"))
+    warehouse.commit(add=[warehouse.stage_changes("facts", change, ["key"])])
+    scaled_down = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    with settings(spark, scaled_down):
+        assert largest_share_of_copies(warehouse.read("facts")) <= 0.5
+
+
 def test_sorting_splits_the_copies(facts):
-    ranges = sort_into_ranges(facts, ["key"]).withColumn("task", F.spark_partition_id())
-    sizes = ranges.where("key = 0").groupBy("task").count().collect()
-    assert max(size for _, size in sizes) < 0.75 * COPIES
+    assert largest_share_of_copies(sort_into_ranges(facts, ["key"])) < 0.75
 
 
 def test_rows_are_numbered_without_gaps_across_ranges(facts):
@@ -83,5 +97,5 @@ def test_each_task_applies_a_groups_limit_before_the_shuffle(lookup):
 
 
 def test_only_small_inputs_are_spread(spark):
-    assert "Exchange" in plan_of(skew.spread(spark.range(100_000, numPartitions=1)))
-    assert "Exchange" not in plan_of(skew.spread(spark.range(10**12)))
+    assert "Exchange" in plan_of(sizing.spread(spark.range(100_000, numPartitions=1)))
+    assert "Exchange" not in plan_of(sizing.spread(spark.range(10**12)))

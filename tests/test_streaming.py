@@ -54,6 +54,7 @@ def test_each_line_is_loaded_or_quarantined_exactly_once(spark, warehouse, tmp_p
 
     authors = [author for (author,) in rows(warehouse.read("reviews"), "reviewer_id")]
     assert authors == ["U1", "U1", "U1", "U2", "U2", "U3", "U4", "U5"]
+    assert warehouse.read("topic_cache").count() == len(authors)
     assert rows(warehouse.read(REJECTED_REVIEWS), "file_name") == [("second.json",)] * 3
 
 

@@ -10,7 +10,7 @@ from starsift.schemas import REVIEW_TOPICS
 from starsift.sources import filesystem, scratch
 from starsift.sources.settings import small_table
 from starsift.sources.topic_cache import read_topic_cache, write_topic_cache
-from starsift.sources.warehouse import MissingTable
+from starsift.sources.warehouse import MissingTable, Warehouse
 from tests.support import review, reviews_of, rows
 
 
@@ -65,7 +65,8 @@ def test_a_commit_file_is_never_overwritten(spark, tmp_path):
     filesystem.create_text(spark, path, "first")
     with pytest.raises(FileExistsError):
         filesystem.create_text(spark, path, "second")
-    assert filesystem.read_text(spark, filesystem.last_match(spark, f"{tmp_path}/*.json")) == "first"
+    newest = filesystem.last_match(spark, f"{tmp_path}/*.json")
+    assert filesystem.read_text(spark, newest) == "first"
 
 
 def test_a_version_with_a_bad_key_is_refused_with_reasons(spark, warehouse):
@@ -91,6 +92,22 @@ def test_the_topic_cache_is_replaced_whole_and_keeps_to_its_file_limit(spark, wa
     assert schemas == [["asin", "review_text", "reviewer_id"]] * 2
 
 
+def test_a_reader_follows_the_commits_of_another_writer(spark, warehouse, table):
+    reader = Warehouse(spark, warehouse.location)
+    assert "t" not in reader
+    for value in (1, 2, 3):
+        warehouse.replace("t", table(("a", value)))
+    assert rows(reader.read("t")) == [("a", 3)]
+
+
+def test_only_the_tables_written_inside_a_block_are_removed_after_it(spark):
+    kept = scratch.materialize(spark.range(1))
+    with scratch.temporary_tables(spark):
+        files = scratch.materialize(kept).inputFiles()
+    assert files and not any(Path.from_uri(file).exists() for file in files)
+    assert rows(kept) == [(0,)]
+
+
 def test_intermediate_results_go_to_the_sessions_checkpoint_folder():
     session = Mock(**{"conf.get.return_value": "hdfs://shared/checkpoints/"})
     assert scratch.scratch_folder(session, "table").startswith("hdfs://shared/checkpoints/starsift")
