@@ -86,7 +86,7 @@ def _replay_edits(warehouse: Warehouse, args: Namespace) -> DataFrame:
 
 def _merge(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Merge a batch of new and edited reviews into all tables."""
-    return merge.merge_feed(warehouse, warehouse.spark.read.parquet(args.feed))[REVIEWS.name]
+    return merge.merge_feed(warehouse, warehouse.spark.read.parquet(args.feed))
 
 
 def _compact(warehouse: Warehouse, args: Namespace) -> None:

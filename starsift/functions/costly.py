@@ -1,0 +1,22 @@
+"""Apply expressions that are too costly to let the optimizer repeat them."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def compute_once(frame: DataFrame, value: Column, name: str) -> DataFrame:
+    """Add a costly column in such a way that Spark cannot inline it into later expressions.
+
+    Inlined, it would be computed again by every filter on it, and without generated code inside
+    functions that take a lambda. Nothing is inlined across a generator.
+    """
+    return frame.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
+
+
+def unnest(frame: DataFrame, array: Column, name: str) -> DataFrame:
+    """One row per non-null element of a costly ``array``, which is computed only once.
+
+    For a plain ``explode``, Spark adds a filter for empty arrays that computes the array again.
+    """
+    exploded = frame.withColumn(name, array).withColumn(name, F.explode_outer(name))
+    return exploded.where(F.isnotnull(name))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.learning.results import TRAINING_ENDS, Learned
-from starsift.operators.rows import number_rows, top_per_group
+from starsift.operators.ranking import number_rows, top_per_group
 from starsift.operators.skew import skew_join
 from starsift.schemas import POSITIVE, REVIEW_KEY
 from starsift.sources.scratch import materialize

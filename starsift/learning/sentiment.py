@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from starsift.functions.text import Analyzer
 from starsift.learning.results import TRAINING_ENDS, Learned
 from starsift.operators.reviews import sentiment_counts
+from starsift.operators.sizing import spread
 from starsift.schemas import REVIEW_KEY
 from starsift.sources.scratch import materialize
 
@@ -28,7 +29,7 @@ def learn_text_sentiment(reviews: DataFrame, training_ends: date = TRAINING_ENDS
     """
     is_rated = F.isnotnull("overall")
     examples = materialize(
-        _with_features(reviews).select(
+        _with_features(spread(reviews)).select(
             *REVIEW_KEY,
             "features",
             F.when(is_rated, F.col("sentiment")).alias("sentiment"),

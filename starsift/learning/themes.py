@@ -11,10 +11,11 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsift.functions.costly import unnest
 from starsift.functions.keywords import Rules, match_topics
 from starsift.functions.text import Analyzer, split_sentences
 from starsift.operators.reviews import sentiment_counts
-from starsift.operators.rows import unnest
+from starsift.operators.sizing import spread
 from starsift.sources.rules import rules_to_table
 from starsift.sources.scratch import materialize
 from starsift.sources.settings import small_table
@@ -41,6 +42,7 @@ def discover_topics(
     ``reviews`` and ``negative_share`` tell what the topic would tag. ``rules_json`` is the whole
     proposal as a rule document, ready for ``refresh_topics``.
     """
+    reviews = spread(reviews)
     sentences = reviews.select(F.explode(split_sentences("review_text")).alias("sentence"))
     sentences = materialize(sentences.select(analyzer.words("sentence").alias("words")))
     vocabulary = _commonest_words(sentences)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starsift.functions.keywords import Rules, match_topics
 from starsift.functions.text import Analyzer, split_sentences
 from starsift.learning.results import Learned
+from starsift.operators.sizing import spread
 from starsift.operators.skew import skew_join
 from starsift.operators.topics import tag_topics
 from starsift.schemas import REVIEW_KEY, REVIEW_TOPICS
@@ -32,7 +33,9 @@ def learn_topic_tags(
     many of the held-out reviews' keyword tags it finds again from the other words alone.
     """
     sentences = materialize(
-        reviews.withColumn("sentence", F.explode(split_sentences("review_text"))).select(
+        spread(reviews)
+        .withColumn("sentence", F.explode(split_sentences("review_text")))
+        .select(
             *REVIEW_KEY,
             match_topics(F.col("sentence"), rules).alias("topics"),
             F.array_distinct(analyzer.words("sentence")).alias("words"),

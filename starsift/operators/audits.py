@@ -9,7 +9,9 @@ from pyspark.sql.types import StringType
 
 from starsift.functions.cleaning import key_too_long, price_out_of_range
 from starsift.operators.estimates import distinct_sketch
+from starsift.operators.sizing import spread
 from starsift.schemas import KEY_LENGTHS, Table
+from starsift.sources.scratch import materialize
 
 _DIGEST_BYTES = 32
 
@@ -24,6 +26,11 @@ def check_primary_key(frame: DataFrame, key: Sequence[str]) -> DataFrame:
     return frame.groupBy(*key).agg(F.count("*").alias("n")).where("n > 1")
 
 
+def repeated_keys(frame: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys that have more than one row, stored so that their true size is known."""
+    return materialize(check_primary_key(frame, key).drop("n"))
+
+
 def key_summary(frame: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row that counts a table's rows, its products and its repeated keys."""
     per_product = (
@@ -77,7 +84,7 @@ def table_statistics(frame: DataFrame) -> DataFrame:
             value = F.when(is_short, value.cast("binary")).otherwise(F.unhex(F.sha2(value, 256)))
         return F.count_distinct(value).alias("distinct_count")
 
-    return _profile(frame, distinct_count)
+    return _profile(spread(frame), distinct_count)
 
 
 def approx_table_statistics(frame: DataFrame) -> DataFrame:

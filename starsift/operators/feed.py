@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.operators.products import product_stats
-from starsift.operators.rows import top_per_group
+from starsift.operators.ranking import top_per_group
 from starsift.operators.skew import skew_join
 from starsift.schemas import NEGATIVE, REVIEW_KEY
 

@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.text import Analyzer, review_search_text
+from starsift.operators.audits import repeated_keys
+from starsift.operators.sizing import spread
 from starsift.operators.skew import skew_join
 from starsift.schemas import REVIEW_KEY
-from starsift.sources.scratch import materialize
 
 
 def build_title_index(products: DataFrame, analyzer: Analyzer) -> DataFrame:
@@ -28,10 +29,10 @@ def build_review_index(reviews: DataFrame, analyzer: Analyzer) -> DataFrame:
 
 def build_index(rows: DataFrame, key: Sequence[str], text: Column, analyzer: Analyzer) -> DataFrame:
     """Index ``text``. Rows that repeat a key are numbered separately and pool their positions."""
-    repeated = materialize(rows.groupBy(*key).count().where("count > 1").select(*key))
-    documents = rows.select(*key, text.alias("text"))
-    single = skew_join(documents, repeated, key, "left_anti")
-    shared = skew_join(documents, repeated, key, "left_semi").distinct()
+    repeated = repeated_keys(rows, key)
+    columns = [*key, text.alias("text")]
+    single = skew_join(spread(rows).select(columns), repeated, key, "left_anti")
+    shared = skew_join(rows.select(columns), repeated, key, "left_semi").distinct()
 
     # A pooled list cannot outgrow the longest of its texts.
     pooled = (

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.cleaning import trim_key
+from starsift.functions.costly import unnest
 from starsift.functions.text import Analyzer, contains_all, review_search_text
 from starsift.operators.charts import chart_series
 from starsift.operators.reviews import SAMPLE_SIZE, best_and_worst, review_cards
-from starsift.operators.rows import unnest
 from starsift.operators.search import anchor_term, search_reviews
 from starsift.operators.sizing import is_small
 from starsift.operators.skew import many_to_many_join, skew_join
@@ -125,7 +125,7 @@ def _passing_reviews(
     lexemes = F.array_distinct(analyzer.lexemes(F.nvl(review_search_text(), F.lit(""))))
     routes = F.array_append(F.when(F.col("crowded"), F.col("lexemes")).otherwise(F.array()), "")
     candidates = (
-        with_topics(skew_join(reviews, crowded, ["asin"], "left"), tagging)
+        skew_join(with_topics(reviews, tagging), crowded, ["asin"], "left")
         .withColumn("lexemes", lexemes)
         .select("asin", *_SHOWN, "sentiment", "topics", "lexemes", F.explode(routes).alias("route"))
     )

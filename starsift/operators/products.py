@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.cleaning import root_categories, strip_nul, trim_key
 from starsift.functions.display import price_label
-from starsift.operators.rows import Order, number_rows
+from starsift.operators.ranking import Order, number_rows
 from starsift.operators.skew import many_to_many_join, skew_join
 
 

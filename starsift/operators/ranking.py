@@ -1,4 +1,4 @@
-"""Order, number and unnest rows without gathering a table or a group in one task."""
+"""Order and number rows without gathering a table or a group in one task."""
 
 from collections.abc import Sequence
 
@@ -11,15 +11,6 @@ from starsift.sources.settings import small_table
 Order = Sequence[Column | str]
 
 
-def unnest(frame: DataFrame, array: Column, name: str) -> DataFrame:
-    """One row per non-null element of a costly ``array``, which is computed only once.
-
-    For a plain ``explode``, Spark adds a filter for empty arrays that computes the array again.
-    """
-    exploded = frame.withColumn(name, array).withColumn(name, F.explode_outer(name))
-    return exploded.where(F.isnotnull(name))
-
-
 def top_per_group(frame: DataFrame, group: Sequence[str], order: Order, limit: int) -> DataFrame:
     """The first ``limit`` rows of each group, numbered from 1 in ``place``.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.cleaning import label_sentiment, parse_review_date, strip_nul
 from starsift.functions.display import star_counts, text_preview
-from starsift.operators.rows import number_rows, sort_into_ranges, top_per_group, top_rows
+from starsift.operators.ranking import number_rows, sort_into_ranges, top_per_group, top_rows
 from starsift.schemas import NEGATIVE, POSITIVE, REVIEW_KEY
 
 # How many positive and how many negative reviews a product page shows.

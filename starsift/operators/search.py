@@ -11,12 +11,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsift.functions.costly import unnest
 from starsift.functions.display import price_label
 from starsift.functions.stemmer import shared_beginning
 from starsift.functions.text import Analyzer, contains_all, review_search_text
 from starsift.operators.products import popularity_order
-from starsift.operators.rows import top_per_group, unnest
-from starsift.operators.sizing import is_small
+from starsift.operators.ranking import top_per_group
+from starsift.operators.sizing import is_small, spread
 from starsift.operators.skew import skew_join
 from starsift.schemas import REVIEW_KEY
 from starsift.sources.scratch import materialize
@@ -37,7 +38,7 @@ _ROUTE_LETTERS = 3
 
 def analyze_text(frame: DataFrame, text: Column, analyzer: Analyzer) -> DataFrame:
     """Add the ``lexemes`` of ``text``, in order and with repeats."""
-    return frame.withColumn("lexemes", analyzer.lexemes(text))
+    return spread(frame).withColumn("lexemes", analyzer.lexemes(text))
 
 
 def search_text(frame: DataFrame, text: Column, q: str, analyzer: Analyzer) -> DataFrame:
@@ -49,7 +50,7 @@ def search_text(frame: DataFrame, text: Column, q: str, analyzer: Analyzer) -> D
         # A substring test in the JVM spares most rows the analysis.
         for term in terms:
             frame = frame.where(F.lower(text).contains(shared_beginning(term)))
-    return frame.where(contains_all(analyzer.lexemes(text), F.lit(terms)))
+    return spread(frame).where(contains_all(analyzer.lexemes(text), F.lit(terms)))
 
 
 def search_reviews(reviews: DataFrame, q: str | None, analyzer: Analyzer) -> DataFrame:
@@ -118,7 +119,7 @@ def search_boolean(
     ``none_of`` (none may), ``prefix`` (each must begin a lexeme) and ``phrase`` (in order, at the
     same distances). A string without lexemes sets no condition, and a search needs at least one.
     """
-    rows = frame.select(*key, analyzer.spaced_lexemes(text).alias("lexemes"))
+    rows = spread(frame).select(*key, analyzer.spaced_lexemes(text).alias("lexemes"))
     # Every row also takes the route of the empty lexeme, where searches without an anchor wait.
     routed = rows.withColumn("lexeme", F.explode(F.array_distinct(F.array_append("lexemes", ""))))
     routed = routed.withColumn("route", F.substring("lexeme", 1, _ROUTE_LETTERS))
@@ -177,7 +178,7 @@ def _search_lexemes(searches: DataFrame, analyzer: Analyzer) -> DataFrame:
 
 def _term_counts(reviews: DataFrame, lexemes: DataFrame, analyzer: Analyzer) -> DataFrame:
     """How often each review holds each of ``lexemes``. The empty lexeme stands for the review."""
-    rows = reviews.select(
+    rows = spread(reviews).select(
         *REVIEW_KEY,
         F.monotonically_increasing_id().alias("row"),
         analyzer.postings(review_search_text()).alias("postings"),

@@ -9,7 +9,7 @@ BROADCAST_BYTES = 10 << 20
 BROADCAST_SETTING = "spark.starsift.broadcastBytes"
 
 # Less compressed input than this is not worth a task of its own.
-_MIN_TASK_BYTES = 256 << 10
+_MIN_TASK_BYTES = 512 << 10
 
 # Spark's default for the smallest piece that it cuts a file into.
 _MIN_SPLIT_BYTES = 4 << 20
@@ -43,8 +43,11 @@ def useful_partitions(frame: DataFrame) -> int:
 def spread(frame: DataFrame) -> DataFrame:
     """Let all cores share the text work on an input that is too small for Spark to split.
 
-    Larger inputs are returned as they are, without a shuffle.
+    An input of more than a few megabytes per core is returned as it is, without a shuffle.
     """
     size, cores = estimated_bytes(frame), frame.sparkSession.sparkContext.defaultParallelism
+    if size >= cores * _MIN_SPLIT_BYTES:
+        return frame
     tasks = min(cores, size // _MIN_TASK_BYTES)
-    return frame.repartition(tasks) if tasks > 1 and size < cores * _MIN_SPLIT_BYTES else frame
+    splits = max(len(frame.inputFiles()), size // _MIN_SPLIT_BYTES + 1)
+    return frame.repartition(tasks) if tasks > 2 * splits else frame

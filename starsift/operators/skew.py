@@ -40,11 +40,12 @@ def skew_join(
     ``facts`` a second time would cost more than storing the rows.
     """
     if is_small(lookup):
-        return facts.join(F.broadcast(lookup), list(keys), how)
-    if costly:
-        facts = materialize(facts)
-    hot = _HotKeys.count(facts, keys)
-    return hot.split(facts).join(hot.copy(lookup), [*keys, *hot.salt], how).drop(*hot.salt)
+        joined = facts.join(F.broadcast(lookup), list(keys), how)
+    else:
+        facts = materialize(facts) if costly else facts
+        hot = _HotKeys.count(facts, keys)
+        joined = hot.split(facts).join(hot.copy(lookup), [*keys, *hot.salt], how).drop(*hot.salt)
+    return joined.select(*dict.fromkeys([*facts.columns, *joined.columns]))
 
 
 def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

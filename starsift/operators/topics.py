@@ -10,9 +10,11 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsift.functions.costly import compute_once, unnest
 from starsift.functions.keywords import Rules, all_keywords, match_keywords, match_topics
+from starsift.operators.audits import repeated_keys
 from starsift.operators.reviews import sentiment_counts, sentiment_sums
-from starsift.operators.rows import unnest
+from starsift.operators.sizing import is_small, spread
 from starsift.operators.skew import skew_join
 from starsift.schemas import REVIEW_KEY, REVIEW_TOPICS
 from starsift.sources.scratch import materialize
@@ -33,7 +35,7 @@ def tag_rows(reviews: DataFrame, rules: Rules) -> DataFrame:
 
 def tag_topics(reviews: DataFrame, rules: Rules) -> DataFrame:
     """The table of tags: each distinct ``asin``, ``reviewer_id`` and ``topic``."""
-    return tag_rows(reviews, rules).distinct()
+    return tag_rows(spread(reviews), rules).distinct()
 
 
 def tag_changes(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -46,7 +48,7 @@ def tag_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 def explain_topics(reviews: DataFrame, rules: Rules) -> DataFrame:
     """Add the ``topics`` that each review's own text matches and the ``keywords`` behind them."""
     text = F.col("review_text")
-    return reviews.withColumns(
+    return spread(reviews).withColumns(
         {"topics": match_topics(text, rules), "keywords": match_keywords(text, all_keywords(rules))}
     )
 
@@ -60,23 +62,25 @@ def topic_tallies(reviews: DataFrame, tagging: Tagging) -> DataFrame:
         counts = reviews.groupBy(*REVIEW_KEY).agg(*sentiment_counts())
         tallies = counts.join(_topic_lists(tagging), list(REVIEW_KEY), "full").fillna(0)
         return tallies.withColumn("topics", F.coalesce("topics", F.array()))
-    return _pool_matches(reviews, tagging, *sentiment_counts()).drop("rows_differ")
+    return _pool_matches(spread(reviews), tagging, *sentiment_counts())
 
 
 def with_topics(reviews: DataFrame, tagging: Tagging) -> DataFrame:
     """Add the sorted ``topics`` of its key to each review.
 
-    With rules, a row's own text decides, except for the few keys whose rows disagree. Only those
-    are joined in, so the reviews are not shuffled while there are few enough to broadcast.
+    While few keys repeat, only their topics are joined in and the reviews are not shuffled; every
+    other row's own text decides.
     """
     if isinstance(tagging, DataFrame):
-        known, otherwise = _topic_lists(tagging), F.array()
-    else:
-        disputed = _pool_matches(reviews, tagging).where("rows_differ")
-        known = materialize(disputed.select(*REVIEW_KEY, "topics"))
+        joined, otherwise = skew_join(reviews, _topic_lists(tagging), REVIEW_KEY, "left"), F.array()
+    elif is_small(repeated := repeated_keys(reviews, REVIEW_KEY)):
+        shared = _pool_matches(skew_join(reviews, repeated, REVIEW_KEY, "left_semi"), tagging)
+        joined = spread(reviews).join(F.broadcast(shared), list(REVIEW_KEY), "left")
         otherwise = match_topics(F.col("review_text"), tagging)
-    joined = skew_join(reviews.withColumn("own_topics", otherwise), known, REVIEW_KEY, "left")
-    return joined.select(*reviews.columns, F.coalesce("topics", "own_topics").alias("topics"))
+    else:
+        joined = skew_join(reviews, _pool_matches(reviews, tagging), REVIEW_KEY, "left")
+        otherwise = F.array()
+    return joined.select(*reviews.columns, F.coalesce("topics", otherwise).alias("topics"))
 
 
 def reviews_with_topic(reviews: DataFrame, tags: DataFrame, topic: str) -> DataFrame:
@@ -127,7 +131,7 @@ def keyword_hit_counts(reviews: DataFrame, keywords: DataFrame) -> DataFrame:
     for scan in range(scans):
         share = keywords.where(F.pmod(F.xxhash64("keyword"), F.lit(scans)) == scan)
         wanted = [row.keyword for row in collect_setting(share, "keywords")]
-        found = unnest(reviews, match_keywords(F.col("review_text"), wanted), "keyword")
+        found = unnest(spread(reviews), match_keywords(F.col("review_text"), wanted), "keyword")
         hits = hits.unionByName(found.select("keyword", "sentiment"))
     counts = hits.groupBy("keyword").agg(*sentiment_counts())
     return counts.selectExpr("keyword", "positive + negative as hits", "negative as negative_hits")
@@ -139,23 +143,22 @@ def _topic_lists(tags: DataFrame) -> DataFrame:
 
 
 def _pool_matches(reviews: DataFrame, rules: Rules, *aggregates: Column) -> DataFrame:
-    """Per key: the ``topics`` that any of its rows matches, and whether its ``rows_differ``.
+    """Per key: the ``topics`` that any of its rows matches, and the ``aggregates`` of its rows.
 
     Topics cross the shuffle as bit masks. These have a fixed width, so every task can combine its
     rows of a key first, however many there are.
     """
     groups = list(batched(sorted(rules), _TOPICS_PER_MASK)) or [()]
     names = {f"mask_{i}": F.lit(list(g)).cast("array<string>") for i, g in enumerate(groups)}
-    matched = reviews.withColumn("topics", match_topics(F.col("review_text"), rules))
+    matched = compute_once(reviews, match_topics(F.col("review_text"), rules), "topics")
     masks = {mask: _to_mask(F.col("topics"), group) for mask, group in names.items()}
     pooled = (
-        matched.withColumns({**masks, "matches": F.size("topics")})
+        matched.withColumns(masks)
         .groupBy(*REVIEW_KEY)
-        .agg(*[F.bit_or(m).alias(m) for m in masks], F.min("matches").alias("fewest"), *aggregates)
+        .agg(*[F.bit_or(mask).alias(mask) for mask in masks], *aggregates)
     )
     topics = F.concat(*[_from_mask(F.col(mask), group) for mask, group in names.items()])
-    rows_differ = F.col("fewest") < sum(F.bit_count(mask) for mask in masks)
-    return pooled.withColumns({"topics": topics, "rows_differ": rows_differ}).drop(*masks, "fewest")
+    return pooled.withColumn("topics", topics).drop(*masks)
 
 
 def _to_mask(topics: Column, names: Column) -> Column:

@@ -21,8 +21,7 @@ from starsift.operators.products import (
     product_stats,
 )
 from starsift.operators.reviews import clean_review_values
-from starsift.operators.topics import tag_topics
-from starsift.plans.retag import stage_rules
+from starsift.plans.retag import stage_rules, tags_to_store
 from starsift.schemas import (
     PRODUCT_CATEGORIES,
     PRODUCT_TOTALS,
@@ -74,7 +73,7 @@ def run_batch(
         partial(_stage_product_tables, warehouse, catalogue, reviews),
         partial(stage_topic_cache, warehouse, reviews),
         partial(stage_rules, warehouse, rules),
-        partial(warehouse.stage, REVIEW_TOPICS.name, tag_topics(reviews, rules)),
+        partial(warehouse.stage, REVIEW_TOPICS.name, tags_to_store(reviews, rules)),
     )
 
     staged = review_parts | product_parts | product_tables
@@ -132,7 +131,7 @@ def stage_parsed_lines(
 
 def served_products(catalogue: DataFrame, totals: DataFrame) -> dict[str, DataFrame]:
     """The products and category tables: the catalogue rows that have ``totals``."""
-    reviewed = enrich_products(catalogue, totals)
+    reviewed = enrich_products(catalogue, totals).sortWithinPartitions("asin")
     # Rounding first removes the binary noise that could tip a sum to the wrong cent. A sum that is
     # too large for its column becomes null; the count and the mean still describe the product.
     stars = F.round("sum_overall", 9).try_cast(PRODUCTS.columns["sum_overall"])

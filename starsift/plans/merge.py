@@ -1,10 +1,11 @@
 """Merge new and edited reviews into a warehouse without a full reload.
 
-Only the changed rows of each table are written. They all become visible in one commit, so totals,
-tags and index never disagree with the reviews.
+Only the rows of the merged reviews are written, and the tags and the index are not even read. All
+tables change in one commit, so totals, tags and index never disagree with the reviews.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starsift.functions.text import Analyzer, review_search_text
 from starsift.operators.feed import (
@@ -15,9 +16,8 @@ from starsift.operators.feed import (
 )
 from starsift.operators.index import index_changes, row_postings
 from starsift.operators.reviews import clean_reviews
-from starsift.operators.topics import tag_changes, tag_rows
+from starsift.operators.topics import tag_rows
 from starsift.plans.load import CATALOGUE, served_products
-from starsift.plans.retag import stage_differences
 from starsift.schemas import (
     PRODUCT_TOTALS,
     REVIEW_INDEX,
@@ -26,6 +26,7 @@ from starsift.schemas import (
     REVIEWS,
     TOPIC_CACHE,
     TOPIC_RULES,
+    Table,
 )
 from starsift.sources.rules import rules_from_table
 from starsift.sources.warehouse import Staged, Warehouse
@@ -33,8 +34,8 @@ from starsift.sources.warehouse import Staged, Warehouse
 
 def merge_feed(
     warehouse: Warehouse, feed: DataFrame, analyzer: Analyzer | None = None
-) -> dict[str, DataFrame]:
-    """Apply a batch of raw feed rows, and return the changed rows of each table by its name.
+) -> DataFrame:
+    """Apply a batch of raw feed rows, and return the reviews that it inserted or replaced.
 
     A key's winning message replaces all stored reviews with that key. Every table derived from the
     reviews follows, if the warehouse has it. ``analyzer`` must be the one the index was built with.
@@ -53,26 +54,34 @@ def merge_feed(
         cached = winners.select(*TOPIC_CACHE.columns)
         changes.append(warehouse.stage_changes(TOPIC_CACHE.name, cached, REVIEW_KEY))
     if REVIEW_TOPICS.name in warehouse:
-        changes.append(_stage_tags(warehouse, winners))
+        tags = tag_rows(winners, rules_from_table(warehouse.read(TOPIC_RULES.name)))
+        changes.append(_stage_details(warehouse, REVIEW_TOPICS, winners, tags))
     if REVIEW_INDEX.name in warehouse:
-        changes.append(_stage_postings(warehouse, winners, analyzer or Analyzer.english()))
+        analyzer = analyzer or Analyzer.english()
+        postings = row_postings(winners, REVIEW_KEY, review_search_text(), analyzer)
+        changes.append(_stage_details(warehouse, REVIEW_INDEX, winners, postings))
     if PRODUCT_TOTALS.name in warehouse:
         changes += _stage_totals(warehouse, winners, rows_replaced_by(winners, stored))
 
-    warehouse.commit(add=[staged.without("change") for staged in changes])
-    return {staged.table: warehouse.read_staged(staged) for staged in changes}
+    warehouse.commit(add=changes)
+    return winners
 
 
-def _stage_tags(warehouse: Warehouse, winners: DataFrame) -> Staged:
-    old = rows_replaced_by(winners, warehouse.read(REVIEW_TOPICS.name))
-    new = tag_rows(winners, rules_from_table(warehouse.read(TOPIC_RULES.name)))
-    return stage_differences(warehouse, REVIEW_TOPICS, tag_changes(old, new))
+def update_review_index(warehouse: Warehouse, feed: DataFrame, analyzer: Analyzer) -> DataFrame:
+    """Apply a batch like ``merge_feed``, and return the postings that it changed."""
+    before = warehouse.read(REVIEW_INDEX.name)
+    winners = merge_feed(warehouse, feed, analyzer)
+    after = warehouse.read(REVIEW_INDEX.name)
+    return index_changes(rows_replaced_by(winners, before), rows_replaced_by(winners, after))
 
 
-def _stage_postings(warehouse: Warehouse, winners: DataFrame, analyzer: Analyzer) -> Staged:
-    old = rows_replaced_by(winners, warehouse.read(REVIEW_INDEX.name))
-    new = row_postings(winners, REVIEW_KEY, review_search_text(), analyzer)
-    return stage_differences(warehouse, REVIEW_INDEX, index_changes(old, new))
+def _stage_details(
+    warehouse: Warehouse, table: Table, winners: DataFrame, new: DataFrame
+) -> Staged:
+    """Stage ``new`` in place of the winners' rows, also for a winner that now has none."""
+    (detail,) = set(table.key) - set(REVIEW_KEY)
+    rows = new.unionByName(winners.select(*REVIEW_KEY), allowMissingColumns=True)
+    return warehouse.stage_changes(table.name, rows, REVIEW_KEY, deleted=F.isnull(detail))
 
 
 def _stage_totals(warehouse: Warehouse, added: DataFrame, removed: DataFrame) -> list[Staged]:

@@ -65,7 +65,7 @@ UNMATCHED_PRODUCTS_SQL = f"""
 def category_topic_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """Praise and complaints per topic, compared across root categories."""
     inputs = Inputs(spark, folder)
-    return rollups.category_topic_sentiment(inputs.spread_reviews, inputs.products, inputs.rules)
+    return rollups.category_topic_sentiment(inputs.reviews, inputs.products, inputs.rules)
 
 
 CATEGORY_TOPIC_SENTIMENT_SQL = f"""
@@ -78,7 +78,7 @@ CATEGORY_TOPIC_SENTIMENT_SQL = f"""
 def top_complaint_products(spark: SparkSession, folder: str) -> DataFrame:
     """The ten products with the most complaints in each root category and topic."""
     inputs = Inputs(spark, folder)
-    return rollups.top_complaint_products(inputs.spread_reviews, inputs.products, inputs.rules)
+    return rollups.top_complaint_products(inputs.reviews, inputs.products, inputs.rules)
 
 
 TOP_COMPLAINT_PRODUCTS_SQL = f"""
@@ -114,7 +114,7 @@ CATEGORY_TREE_ROLLUP_SQL = f"""
 def brand_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """Each brand's review totals, and the topic that its customers complain about most."""
     inputs = Inputs(spark, folder)
-    return rollups.brand_scorecard(inputs.spread_reviews, inputs.products, inputs.rules)
+    return rollups.brand_scorecard(inputs.reviews, inputs.products, inputs.rules)
 
 
 BRAND_SCORECARD_SQL = f"""

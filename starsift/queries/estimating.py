@@ -30,7 +30,7 @@ def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def approx_frequent_terms(spark: SparkSession, folder: str) -> DataFrame:
     """The lexemes in at least 2% of each topic's praise, and of its complaints."""
     inputs = Inputs(spark, folder)
-    terms = vocabulary.frequent_terms(inputs.spread_reviews, inputs.rules, inputs.analyzer)
+    terms = vocabulary.frequent_terms(inputs.reviews, inputs.rules, inputs.analyzer)
     return terms.withColumnRenamed("reviews", "count_estimate")
 
 

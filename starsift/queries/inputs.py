@@ -8,7 +8,6 @@ from starsift.functions.keywords import Rules
 from starsift.functions.text import Analyzer
 from starsift.operators.products import clean_products, enrich_products, product_stats
 from starsift.operators.reviews import clean_reviews
-from starsift.operators.sizing import spread
 from starsift.sources.rules import latest_valid_rules, rules_from_table
 from starsift.sources.scratch import scratch_folder
 from starsift.sources.settings import collect_setting
@@ -58,11 +57,6 @@ class Inputs:
         """The clean reviews."""
         return clean_reviews(self.table("raw_reviews"))
 
-    @cached_property
-    def spread_reviews(self) -> DataFrame:
-        """The clean reviews on all cores, for queries that work through their texts."""
-        return clean_reviews(spread(self.table("raw_reviews")))
-
     @cached_property
     def products(self) -> DataFrame:
         """The clean catalogue, reviewed or not."""

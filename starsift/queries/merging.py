@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from starsift.operators.index import build_review_index
 from starsift.operators.products import product_stats
-from starsift.plans.merge import merge_feed
+from starsift.plans import merge
 from starsift.queries import shared_sql as sql
 from starsift.queries.inputs import Inputs, new_warehouse
-from starsift.schemas import PRODUCT_TOTALS, REVIEW_INDEX, REVIEW_KEY, REVIEWS
+from starsift.schemas import PRODUCT_TOTALS, REVIEW_KEY, REVIEWS
 from starsift.sources.replay import feed_batches
 
 _MERGED_SQL = f"""{sql.REVIEWS}, {sql.MESSAGES},
@@ -22,7 +22,7 @@ def upsert_reviews(spark: SparkSession, folder: str) -> DataFrame:
     values = ["overall", "sentiment", "review_date", "review_text"]
     warehouse = new_warehouse(spark, reviews=inputs.reviews.select(*REVIEW_KEY, *values))
     for batch in feed_batches(inputs.table("review_feed")):
-        merge_feed(warehouse, batch)
+        merge.merge_feed(warehouse, batch)
     return warehouse.read(REVIEWS.name).select(*REVIEW_KEY, "feed_id", *values)
 
 
@@ -38,7 +38,7 @@ def merge_product_totals(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = new_warehouse(spark, reviews=ratings, product_totals=product_stats(ratings))
     before = warehouse.read(PRODUCT_TOTALS.name).selectExpr("asin", "review_count as old_count")
     for batch in feed_batches(inputs.table("review_feed")):
-        merge_feed(warehouse, batch)
+        merge.merge_feed(warehouse, batch)
     change = (F.col("review_count") - F.zeroifnull("old_count")).alias("count_change")
     after = warehouse.read(PRODUCT_TOTALS.name).join(before, "asin", "left")
     return after.select("asin", "review_count", "sum_overall", change)
@@ -57,9 +57,9 @@ def update_review_index(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = new_warehouse(
         spark,
         reviews=inputs.reviews.select(*REVIEW_KEY, "summary", "review_text"),
-        review_index=build_review_index(inputs.spread_reviews, inputs.analyzer),
+        review_index=build_review_index(inputs.reviews, inputs.analyzer),
     )
-    return merge_feed(warehouse, inputs.table("review_feed"), inputs.analyzer)[REVIEW_INDEX.name]
+    return merge.update_review_index(warehouse, inputs.table("review_feed"), inputs.analyzer)
 
 
 UPDATE_REVIEW_INDEX_SQL = f"""

@@ -18,7 +18,7 @@ logger = logging.getLogger(__name__)
 
 def learn_text_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """Score the recent, undated and unrated reviews by their wording alone."""
-    learned = sentiment.learn_text_sentiment(Inputs(spark, folder).spread_reviews)
+    learned = sentiment.learn_text_sentiment(Inputs(spark, folder).reviews)
     return _reported("text sentiment", learned)
 
 
@@ -36,14 +36,14 @@ def recommend_products(spark: SparkSession, folder: str) -> DataFrame:
 def learn_topic_tags(spark: SparkSession, folder: str) -> DataFrame:
     """Tags for reviews that discuss a topic without using any of its keywords."""
     inputs = Inputs(spark, folder)
-    learned = topic_tags.learn_topic_tags(inputs.spread_reviews, inputs.rules, Analyzer.english())
+    learned = topic_tags.learn_topic_tags(inputs.reviews, inputs.rules, Analyzer.english())
     return _reported("topic tags", learned)
 
 
 def discover_topics(spark: SparkSession, folder: str) -> DataFrame:
     """Themes learned from the review texts, proposed with keywords as a new rule document."""
     inputs = Inputs(spark, folder)
-    return themes.discover_topics(inputs.spread_reviews, inputs.analyzer)
+    return themes.discover_topics(inputs.reviews, inputs.analyzer)
 
 
 def _reported(model: str, learned: Learned) -> DataFrame:

@@ -26,7 +26,7 @@ def product_report(
         spark,
         products=inputs.reviewed_products.select(*PRODUCTS.columns),
         reviews=inputs.reviews,
-        review_topics=tag_topics(inputs.spread_reviews, inputs.rules),
+        review_topics=tag_topics(inputs.reviews, inputs.rules),
     )
     return serving.product_report(warehouse, inputs.analyzer, asin, q, topic)
 
@@ -63,7 +63,7 @@ PRODUCT_REPORT_SQL = f"""
 def series_json(spark: SparkSession, folder: str) -> DataFrame:
     """Export every product's two chart series as JSON, and read the export back."""
     inputs = Inputs(spark, folder)
-    return export_charts(new_warehouse(spark), inputs.spread_reviews, inputs.rules)
+    return export_charts(new_warehouse(spark), inputs.reviews, inputs.rules)
 
 
 SERIES_JSON_SQL = f"""
@@ -96,7 +96,7 @@ def filter_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """For each page request, all of the product's reviews that pass its words and topic."""
     inputs = Inputs(spark, folder)
     passing = pages.filter_reviews(
-        inputs.table("page_requests"), inputs.spread_reviews, inputs.rules, inputs.analyzer
+        inputs.table("page_requests"), inputs.reviews, inputs.rules, inputs.analyzer
     )
     return passing.select("request_id", "reviewer_id", "overall")
 
@@ -123,7 +123,7 @@ def answer_page_requests(spark: SparkSession, folder: str) -> DataFrame:
     """For each page request, the ten best and ten worst reviews that pass its words and topic."""
     inputs = Inputs(spark, folder)
     return pages.answer_page_requests(
-        inputs.table("page_requests"), inputs.spread_reviews, inputs.rules, inputs.analyzer
+        inputs.table("page_requests"), inputs.reviews, inputs.rules, inputs.analyzer
     )
 
 

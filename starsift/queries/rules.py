@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.operators import topics, vocabulary
+from starsift.operators.sizing import spread
 from starsift.plans import retag
 from starsift.queries import shared_sql as sql
 from starsift.queries.inputs import Inputs, new_warehouse
@@ -80,7 +81,7 @@ def keyword_hit_counts(spark: SparkSession, folder: str) -> DataFrame:
     """How many reviews, and how many negative ones, each keyword of any valid edit matches."""
     inputs = Inputs(spark, folder)
     keywords = rules.flatten_documents(inputs.table("rule_edits"))
-    return topics.keyword_hit_counts(inputs.spread_reviews, keywords)
+    return topics.keyword_hit_counts(inputs.reviews, keywords)
 
 
 KEYWORD_HIT_COUNTS_SQL = f"""
@@ -94,7 +95,7 @@ KEYWORD_HIT_COUNTS_SQL = f"""
 def untagged_complaint_terms(spark: SparkSession, folder: str) -> DataFrame:
     """The hundred commonest lexemes of the negative reviews that no rule catches."""
     inputs = Inputs(spark, folder)
-    return vocabulary.untagged_complaint_terms(inputs.spread_reviews, inputs.rules, inputs.analyzer)
+    return vocabulary.untagged_complaint_terms(inputs.reviews, inputs.rules, inputs.analyzer)
 
 
 UNTAGGED_COMPLAINT_TERMS_SQL = f"""
@@ -111,7 +112,7 @@ UNTAGGED_COMPLAINT_TERMS_SQL = f"""
 def suggest_keywords(spark: SparkSession, folder: str) -> DataFrame:
     """Twenty words for each topic that are typical of it and would reach more reviews."""
     inputs = Inputs(spark, folder)
-    return vocabulary.suggest_keywords(inputs.spread_reviews, inputs.rules, inputs.analyzer)
+    return vocabulary.suggest_keywords(inputs.reviews, inputs.rules, inputs.analyzer)
 
 
 SUGGEST_KEYWORDS_SQL = f"""
@@ -131,5 +132,5 @@ SUGGEST_KEYWORDS_SQL = f"""
 
 def _with_topic_cache(inputs: Inputs) -> Warehouse:
     warehouse = new_warehouse(inputs.spark)
-    warehouse.commit(replace=[stage_topic_cache(warehouse, inputs.spread_reviews)])
+    warehouse.commit(replace=[stage_topic_cache(warehouse, spread(inputs.reviews))])
     return warehouse

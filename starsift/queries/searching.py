@@ -22,7 +22,7 @@ _TITLE_TERMS_SQL = f"terms AS ({sql.lexemes_of('title_searches', 'search_id', 'q
 def analyze_text(spark: SparkSession, folder: str) -> DataFrame:
     """Every review's summary and body as English search lexemes."""
     inputs = Inputs(spark, folder)
-    analysed = search.analyze_text(inputs.spread_reviews, review_search_text(), inputs.analyzer)
+    analysed = search.analyze_text(inputs.reviews, review_search_text(), inputs.analyzer)
     return analysed.select(*REVIEW_KEY, "lexemes")
 
 
@@ -84,7 +84,7 @@ TOP_PRODUCT_MATCHES_SQL = f"""
 def search_reviews(spark: SparkSession, folder: str, q: str = DEFAULT_SEARCH) -> DataFrame:
     """The reviews that hold every word of ``q``, found without an index."""
     inputs = Inputs(spark, folder)
-    found = search.search_reviews(inputs.spread_reviews, q, inputs.analyzer)
+    found = search.search_reviews(inputs.reviews, q, inputs.analyzer)
     return found.select(*REVIEW_KEY, "overall", "summary", "review_text")
 
 
@@ -114,7 +114,7 @@ def search_boolean(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     searches = inputs.table("review_searches")
     return search.search_boolean(
-        inputs.spread_reviews, REVIEW_KEY, review_search_text(), searches, inputs.analyzer
+        inputs.reviews, REVIEW_KEY, review_search_text(), searches, inputs.analyzer
     )
 
 
@@ -144,7 +144,7 @@ def ranked_review_search(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most relevant reviews for each saved search."""
     inputs = Inputs(spark, folder)
     searches = inputs.table("review_searches")
-    return search.ranked_review_search(inputs.spread_reviews, searches, inputs.analyzer)
+    return search.ranked_review_search(inputs.reviews, searches, inputs.analyzer)
 
 
 RANKED_REVIEW_SEARCH_SQL = f"""
@@ -177,5 +177,5 @@ def _stored_title_index(inputs: Inputs) -> DataFrame:
 
 
 def _stored_review_index(inputs: Inputs) -> DataFrame:
-    postings = index.build_review_index(inputs.spread_reviews, inputs.analyzer)
+    postings = index.build_review_index(inputs.reviews, inputs.analyzer)
     return new_warehouse(inputs.spark, review_index=postings).read(REVIEW_INDEX.name)

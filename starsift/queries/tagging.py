@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starsift.operators import charts, pages, topics
 from starsift.operators.reviews import clean_reviews, filter_sentiment
+from starsift.operators.sizing import spread
 from starsift.queries import shared_sql as sql
 from starsift.queries.inputs import Inputs
 from starsift.schemas import NEGATIVE, REVIEW_KEY
@@ -13,7 +14,7 @@ from starsift.sources.scratch import materialize
 def tag_topics(spark: SparkSession, folder: str) -> DataFrame:
     """The table of tags: each review key with each of its topics."""
     inputs = Inputs(spark, folder)
-    return topics.tag_topics(inputs.spread_reviews, inputs.rules)
+    return topics.tag_topics(inputs.reviews, inputs.rules)
 
 
 TAG_TOPICS_SQL = f"WITH {sql.MENTIONS} SELECT * FROM tags"
@@ -22,7 +23,7 @@ TAG_TOPICS_SQL = f"WITH {sql.MENTIONS} SELECT * FROM tags"
 def match_topics(spark: SparkSession, folder: str) -> DataFrame:
     """Each review with the topics of its own text and the keywords that caused them."""
     inputs = Inputs(spark, folder)
-    explained = topics.explain_topics(inputs.spread_reviews, inputs.rules)
+    explained = topics.explain_topics(inputs.reviews, inputs.rules)
     return explained.select(*REVIEW_KEY, "topics", "keywords")
 
 
@@ -39,7 +40,7 @@ def reviews_with_topic(
 ) -> DataFrame:
     """The reviews of one topic and sentiment, across all products."""
     inputs = Inputs(spark, folder)
-    tags = topics.tag_topics(inputs.spread_reviews, {topic: inputs.rules.get(topic, [])})
+    tags = topics.tag_topics(inputs.reviews, {topic: inputs.rules.get(topic, [])})
     found = topics.reviews_with_topic(filter_sentiment(inputs.reviews, sentiment), tags, topic)
     return found.select(*REVIEW_KEY, "overall", "summary", "review_text")
 
@@ -54,7 +55,7 @@ def topics_with_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """The tags of archive and feed, each with its archived review's sentiment if it has one."""
     inputs = Inputs(spark, folder)
     messages = clean_reviews(inputs.table("review_feed"))
-    known = inputs.spread_reviews.unionByName(messages, allowMissingColumns=True)
+    known = inputs.reviews.unionByName(messages, allowMissingColumns=True)
     tags = materialize(topics.tag_topics(known, inputs.rules))
     return topics.topics_with_sentiment(tags, inputs.reviews)
 
@@ -68,7 +69,7 @@ TOPICS_WITH_SENTIMENT_SQL = f"""
 def topic_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """For every product, which topics draw praise and which draw complaints."""
     inputs = Inputs(spark, folder)
-    return charts.topic_sentiment(inputs.spread_reviews, inputs.rules)
+    return charts.topic_sentiment(inputs.reviews, inputs.rules)
 
 
 TOPIC_SENTIMENT_SQL = f"""
@@ -78,7 +79,7 @@ TOPIC_SENTIMENT_SQL = f"""
 def topic_sentiment_pivot(spark: SparkSession, folder: str) -> DataFrame:
     """Every product's topic chart, as two aligned series."""
     inputs = Inputs(spark, folder)
-    return charts.topic_sentiment_pivot(inputs.spread_reviews, inputs.rules)
+    return charts.topic_sentiment_pivot(inputs.reviews, inputs.rules)
 
 
 TOPIC_SENTIMENT_PIVOT_SQL = f"""
@@ -89,7 +90,7 @@ TOPIC_SENTIMENT_PIVOT_SQL = f"""
 def product_topics(spark: SparkSession, folder: str) -> DataFrame:
     """The topics that each product's page offers as filters."""
     inputs = Inputs(spark, folder)
-    return charts.product_topics(topics.tag_rows(inputs.spread_reviews, inputs.rules))
+    return charts.product_topics(topics.tag_rows(spread(inputs.reviews), inputs.rules))
 
 
 PRODUCT_TOPICS_SQL = f"WITH {sql.MENTIONS} SELECT DISTINCT asin, topic FROM tags"
@@ -98,7 +99,7 @@ PRODUCT_TOPICS_SQL = f"WITH {sql.MENTIONS} SELECT DISTINCT asin, topic FROM tags
 def topic_review_samples(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best and ten worst reviews of every product under each of its topics."""
     inputs = Inputs(spark, folder)
-    return pages.topic_review_samples(inputs.spread_reviews, inputs.rules)
+    return pages.topic_review_samples(inputs.reviews, inputs.rules)
 
 
 TOPIC_REVIEW_SAMPLES_SQL = f"""
@@ -113,7 +114,7 @@ TOPIC_REVIEW_SAMPLES_SQL = f"""
 def topic_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
     """Which topics are raised together, and how often that means a complaint."""
     inputs = Inputs(spark, folder)
-    return topics.topic_cooccurrence(inputs.spread_reviews, inputs.rules)
+    return topics.topic_cooccurrence(inputs.reviews, inputs.rules)
 
 
 TOPIC_COOCCURRENCE_SQL = f"""

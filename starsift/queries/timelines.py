@@ -50,7 +50,7 @@ CATEGORY_MONTHLY_TREND_SQL = f"""
 def topic_monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
     """How often each topic is raised per month across all products, and in what mood."""
     inputs = Inputs(spark, folder)
-    return trends.topic_monthly_trend(inputs.spread_reviews, inputs.rules)
+    return trends.topic_monthly_trend(inputs.reviews, inputs.rules)
 
 
 TOPIC_MONTHLY_TREND_SQL = f"""

@@ -14,6 +14,7 @@ from operator import attrgetter
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.functions.costly import compute_once
 from starsift.functions.json_text import as_string_list, parse_object
 from starsift.functions.keywords import Rules
 from starsift.schemas import TOPIC_RULES
@@ -101,7 +102,7 @@ def _validate(documents: DataFrame) -> DataFrame:
     )
     is_valid = F.coalesce(F.forall("rules.keywords", F.isnotnull), F.lit(False))
     return (
-        documents.withColumn("entries", F.explode(F.array(last_first)))
+        compute_once(documents, last_first, "entries")
         .withColumn("rules", rules)
         .withColumn("is_valid", is_valid)
         .drop("rules_json", "entries")

@@ -84,11 +84,13 @@ class Warehouse:
             return self._scan(entry["folders"], schema)
 
         stored = StructType(list(schema)).add(_VERSION, "long").add(_DELETED, "boolean")
-        rows = self._scan(entry["folders"] + entry["changes"], stored)
-        changes = self._scan(entry["changes"], stored).select(*entry["key"], _VERSION)
-        is_replaced = [rows[name].eqNullSafe(changes[name]) for name in entry["key"]]
-        is_replaced.append(F.zeroifnull(rows[_VERSION]) < changes[_VERSION])
-        current = rows.join(changes, is_replaced, "left_anti")
+        rows = current = self._scan([*entry["folders"], *entry["changes"]], stored)
+        for key in sorted(set(map(tuple, entry["changes"].values()))):
+            folders = [folder for folder, its_key in entry["changes"].items() if its_key == [*key]]
+            changes = self._scan(folders, stored).select(*key, _VERSION)
+            same_key = [rows[name].eqNullSafe(changes[name]) for name in key]
+            is_older = F.zeroifnull(rows[_VERSION]) < changes[_VERSION]
+            current = current.join(changes, [*same_key, is_older], "left_anti")
         return current.where(~F.col(_DELETED).eqNullSafe(True)).select(schema.names)
 
     def read_staged(self, staged: Staged) -> DataFrame:
@@ -206,16 +208,11 @@ class Warehouse:
 
 def _extended(entry: dict[str, Any] | None, staged: Staged, version: int) -> dict[str, Any]:
     """A table's entry in a commit with one more folder. New columns are null in older rows."""
-    entry = entry or {"schema": StructType().jsonValue(), "key": [], "folders": [], "changes": []}
-    if entry["key"] and staged.key and set(entry["key"]) != set(staged.key):
-        raise ValueError(f"{staged.table} is changed by {entry['key']}, not by {list(staged.key)}")
+    entry = entry or {"schema": StructType().jsonValue(), "folders": [], "changes": {}}
     known = StructType.fromJson(entry["schema"])
     schema = StructType([*known, *[f for f in staged.schema if f.name not in known.names]])
-    kind = "changes" if staged.key else "folders"
-    return {
-        **entry,
-        "version": version,
-        "schema": schema.jsonValue(),
-        "key": entry["key"] or list(staged.key),
-        kind: [*entry[kind], staged.folder],
-    }
+    if staged.key:
+        added = {"changes": {**entry["changes"], staged.folder: list(staged.key)}}
+    else:
+        added = {"folders": [*entry["folders"], staged.folder]}
+    return {**entry, **added, "version": version, "schema": schema.jsonValue()}

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starsift.functions.costly import unnest
 from starsift.functions.keywords import Rules, match_keywords
 from starsift.functions.text import Analyzer, review_search_text
 from starsift.operators.reviews import clean_review_values
-from starsift.operators.rows import unnest
 from starsift.operators.search import match_searches
 from starsift.operators.skew import skew_join
 from starsift.plans.load import EXACT_SUMMARIES, REJECTED_REVIEWS, stage_parsed_lines

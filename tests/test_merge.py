@@ -6,7 +6,7 @@ from starsift.operators.index import build_review_index
 from starsift.operators.products import product_stats
 from starsift.operators.topics import tag_topics
 from starsift.plans.load import CATALOGUE, served_products
-from starsift.plans.merge import merge_feed
+from starsift.plans.merge import merge_feed, update_review_index
 from tests.shop import RULES
 from tests.support import input_table, review, rows, stopped_at_commit
 
@@ -67,5 +67,22 @@ def test_a_batch_shows_whole_or_not_at_all_and_applies_once(spark, shop):
 
     with stopped_at_commit(after=True):
         merge_feed(shop, batch)
-    assert all(changes.isEmpty() for changes in merge_feed(shop, batch).values())
+    assert merge_feed(shop, batch).isEmpty()
     assert counts() == (7, [("A1", 4), ("A2", 1), ("A3", 1)])
+
+
+def test_an_index_update_reports_its_changes_and_applies_once(spark, shop, analyzer):
+    shop.replace("review_index", build_review_index(shop.read("reviews"), analyzer))
+    edits = [message(1, 1, "A1", "U4", 1.0, "cheap, bad color"), message(2, 1, "A9", "U5", 1, None)]
+    feed = input_table(spark, "review_feed", edits)
+
+    changes = update_review_index(shop, feed, analyzer)
+    assert rows(changes.where("asin = 'A1'"), "lexeme", "change", "positions") == [
+        ("bad", "added", [3]),
+        ("color", "moved", [4]),
+        ("ok", "removed", None),
+        ("updat", "added", [1]),
+    ]
+    assert rows(changes.where("asin = 'A9'"), "change") == [("removed",)] * 4
+    assert update_review_index(shop, feed, analyzer).isEmpty()
+    assert shop.read("review_index").where("asin = 'A9'").isEmpty()

@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from starsift.operators import sizing, skew
+from starsift.operators.ranking import number_rows, sort_into_ranges, top_per_group
 from starsift.operators.reviews import assign_review_ids
-from starsift.operators.rows import number_rows, sort_into_ranges, top_per_group
 from tests.support import plan_of, rows, settings
 
 SIZE = 6000
@@ -97,5 +97,5 @@ def test_each_task_applies_a_groups_limit_before_the_shuffle(lookup):
 
 
 def test_only_small_inputs_are_spread(spark):
-    assert "Exchange" in plan_of(sizing.spread(spark.range(100_000, numPartitions=1)))
+    assert "Exchange" in plan_of(sizing.spread(spark.range(500_000, numPartitions=1)))
     assert "Exchange" not in plan_of(sizing.spread(spark.range(10**12)))

@@ -45,14 +45,19 @@ def test_changes_replace_and_delete_by_key_in_commit_order(warehouse, table):
 
     expected = [(None, 7), ("a", 6), ("b", 11), ("c", 4), ("c", 4), ("d", 9), ("d", 10)]
     assert rows(warehouse.read("t")) == expected
-    with pytest.raises(ValueError, match="is changed by"):
-        warehouse.commit(add=[warehouse.stage_changes("t", table(), ["value"])])
 
     warehouse.compact("t")
     assert warehouse.pending_changes("t") == 0
     assert rows(warehouse.read("t")) == expected
 
 
+def test_each_set_of_changes_has_its_own_key(warehouse, table):
+    warehouse.replace("t", table(("a", 1), ("b", 2), ("c", 3)))
+    warehouse.commit(add=[warehouse.stage_changes("t", table(("a", 2)), ["key"])])
+    warehouse.commit(add=[warehouse.stage_changes("t", table(("d", 2)), ["value"])])
+    assert rows(warehouse.read("t")) == [("c", 3), ("d", 2)]
+
+
 def test_one_pass_can_stage_several_tables_even_if_one_gets_no_rows(warehouse, table):
     columns = {"keys": ["key"], "values": ["value"], "unused": ["key"]}
     staged = warehouse.stage_split(table(("keys", 1), ("values", 2)), F.col("key"), columns)
