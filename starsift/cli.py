@@ -5,6 +5,7 @@ import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift import serving
@@ -29,6 +30,9 @@ _SHOWN_ROWS = 40
 _SHOWN_WIDTH = 80
 _STREAMS = ("load", "tags", "searches", "totals", "months", "topics", "spikes", "bursts")
 
+# Mistakes in the input, which get a plain message and no stack trace.
+_EXPECTED_ERRORS = (InvalidRules, ChecksFailed, MissingTable, FileNotFoundError, AnalysisException)
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command, and show its result or write it as Parquet."""
@@ -39,7 +43,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     try:
         with temporary_tables(spark):
             _run(spark, args)
-    except (InvalidRules, ChecksFailed, MissingTable, FileNotFoundError) as error:
+    except _EXPECTED_ERRORS as error:
         raise SystemExit(f"starsift {args.command}: {error}") from error
 
 

@@ -7,16 +7,17 @@ where the schema asks for one. A load has to refuse both.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_END_MARK = "end of the embedded text"
+
 
 def parse_object(text: Column, object_type: str, *, single_quotes: bool) -> Column:
     """Parse ``text`` as a struct or map type; null unless it is exactly one JSON object.
 
-    The text is embedded in a larger object, followed by an entry that is named after the text's
-    own hash. Only a single, whole value leaves that entry second and last.
+    The text is embedded in a larger object and followed by an end mark. Only a single, whole value
+    leaves that mark as the second and last entry.
     """
-    end_mark = F.xxhash64(text).cast("string")
     parsed = F.from_json(
-        F.concat(F.lit('{"entries":{"value":'), text, F.lit(',"'), end_mark, F.lit('":null}}')),
+        F.concat(F.lit('{"entries":{"value":'), text, F.lit(f',"{_END_MARK}":null}}}}')),
         f"entries map<string, {object_type}>, corrupt string",
         {
             "allowSingleQuotes": str(single_quotes).lower(),
@@ -26,7 +27,7 @@ def parse_object(text: Column, object_type: str, *, single_quotes: bool) -> Colu
     )
 
     def sole_value(outer: Column) -> Column:
-        is_whole = F.map_keys(outer["entries"]) == F.array(F.lit("value"), end_mark)
+        is_whole = F.map_keys(outer["entries"]) == F.lit(["value", _END_MARK])
         return F.when(outer["corrupt"].isNull() & is_whole, outer["entries"]["value"])
 
     # Passing the result through a lambda parses the text once, not once per mention.

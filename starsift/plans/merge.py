@@ -14,16 +14,18 @@ from starsift.operators.feed import (
     rows_replaced_by,
     winning_messages,
 )
-from starsift.operators.index import index_changes, row_postings
+from starsift.operators.index import build_title_index, index_changes, row_postings
 from starsift.operators.reviews import clean_reviews
 from starsift.operators.topics import tag_rows
 from starsift.plans.load import CATALOGUE, served_products
 from starsift.schemas import (
     PRODUCT_TOTALS,
+    PRODUCTS,
     REVIEW_INDEX,
     REVIEW_KEY,
     REVIEW_TOPICS,
     REVIEWS,
+    TITLE_INDEX,
     TOPIC_CACHE,
     TOPIC_RULES,
     Table,
@@ -41,6 +43,7 @@ def merge_feed(
     reviews follows, if the warehouse has it. ``analyzer`` must be the one the index was built with.
     Batches may come in any order, and one that is applied again changes nothing.
     """
+    analyzer = analyzer or Analyzer.english()
     stored = warehouse.read(REVIEWS.name)
     messages = clean_reviews(feed)
     kept = [name for name in messages.columns if name in (*stored.columns, *MESSAGE_ORDER)]
@@ -57,11 +60,15 @@ def merge_feed(
         tags = tag_rows(winners, rules_from_table(warehouse.read(TOPIC_RULES.name)))
         changes.append(_stage_details(warehouse, REVIEW_TOPICS, winners, tags))
     if REVIEW_INDEX.name in warehouse:
-        analyzer = analyzer or Analyzer.english()
         postings = row_postings(winners, REVIEW_KEY, review_search_text(), analyzer)
         changes.append(_stage_details(warehouse, REVIEW_INDEX, winners, postings))
     if PRODUCT_TOTALS.name in warehouse:
-        changes += _stage_totals(warehouse, winners, rows_replaced_by(winners, stored))
+        replaced = rows_replaced_by(winners, stored)
+        moved = changed_totals(warehouse.read(PRODUCT_TOTALS.name), winners, replaced)
+        totals = warehouse.stage_changes(PRODUCT_TOTALS.name, moved, ["asin"])
+        changes.append(totals)
+        if CATALOGUE in warehouse:
+            changes += _stage_products(warehouse, warehouse.read_staged(totals), analyzer)
 
     warehouse.commit(add=changes)
     return winners
@@ -84,11 +91,9 @@ def _stage_details(
     return warehouse.stage_changes(table.name, rows, REVIEW_KEY, deleted=F.isnull(detail))
 
 
-def _stage_totals(warehouse: Warehouse, added: DataFrame, removed: DataFrame) -> list[Staged]:
-    """The changed totals, and the product and category rows that show them."""
-    changed = changed_totals(warehouse.read(PRODUCT_TOTALS.name), added, removed)
-    totals = warehouse.stage_changes(PRODUCT_TOTALS.name, changed, ["asin"])
-    if CATALOGUE not in warehouse:
-        return [totals]
-    served = served_products(warehouse.read(CATALOGUE), warehouse.read_staged(totals))
-    return [totals, *[warehouse.stage_changes(t, rows, ["asin"]) for t, rows in served.items()]]
+def _stage_products(warehouse: Warehouse, totals: DataFrame, analyzer: Analyzer) -> list[Staged]:
+    """The rows of the products with changed ``totals``, some of which may be newly served."""
+    served = served_products(warehouse.read(CATALOGUE), totals)
+    if TITLE_INDEX.name in warehouse:
+        served[TITLE_INDEX.name] = build_title_index(served[PRODUCTS.name], analyzer)
+    return [warehouse.stage_changes(table, rows, ["asin"]) for table, rows in served.items()]

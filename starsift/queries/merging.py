@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from starsift.operators.index import build_review_index
 from starsift.operators.products import product_stats
+from starsift.operators.topics import tag_topics
 from starsift.plans import merge
 from starsift.queries import shared_sql as sql
 from starsift.queries.inputs import Inputs, new_warehouse
-from starsift.schemas import PRODUCT_TOTALS, REVIEW_KEY, REVIEWS
+from starsift.schemas import PRODUCT_TOTALS, REVIEW_KEY, REVIEW_TOPICS, REVIEWS
 from starsift.sources.replay import feed_batches
 
 _MERGED_SQL = f"""{sql.REVIEWS}, {sql.MESSAGES},
@@ -51,6 +52,23 @@ MERGE_PRODUCT_TOTALS_SQL = f"""
     FROM merged GROUP BY asin"""
 
 
+def merge_review_topics(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the feed into the stored tags batch by batch, and return the final tags."""
+    inputs = Inputs(spark, folder)
+    warehouse = new_warehouse(
+        spark,
+        reviews=inputs.reviews.select(*REVIEW_KEY, "review_text"),
+        topic_rules=inputs.table("topic_rules"),
+        review_topics=tag_topics(inputs.reviews, inputs.rules),
+    )
+    for batch in feed_batches(inputs.table("review_feed")):
+        merge.merge_feed(warehouse, batch)
+    return warehouse.read(REVIEW_TOPICS.name)
+
+
+MERGE_REVIEW_TOPICS_SQL = f"WITH {_MERGED_SQL}, {sql.RULES} {sql.tags_of('merged')}"
+
+
 def update_review_index(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the feed into the stored review index, and return the postings that changed."""
     inputs = Inputs(spark, folder)

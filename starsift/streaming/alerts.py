@@ -1,10 +1,12 @@
 """Streams that flag unusual activity. A late message can create, change or withdraw a flag."""
 
-from pyspark.sql import DataFrame
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starsift.operators.feed import author_activity, sittings
+from starsift.operators.feed import SITTING_GAP, author_activity, sittings
 from starsift.operators.skew import skew_join
 from starsift.schemas import NEGATIVE, REVIEW_KEY, Table
 from starsift.sources.warehouse import Staged, Warehouse
@@ -78,17 +80,44 @@ def stream_reviewer_bursts(
     """Flag the sittings in which an author sends several messages.
 
     Spark's session windows need a watermark, which would drop the late message that joins two
-    sittings. The sittings of each batch's authors are instead rebuilt from their stored activity.
+    sittings. The sittings that a batch can reach are instead rebuilt from the stored activity.
     """
 
     def stage_batch(batch: DataFrame) -> list[Staged]:
         activity = warehouse.stage(AUTHOR_ACTIVITY.name, author_activity(batch))
         recent = warehouse.read_staged(activity)
-        authors = recent.select("reviewer_id").distinct()
-        stored = warehouse.read(AUTHOR_ACTIVITY.name)
-        history = skew_join(stored, authors, ["reviewer_id"], "left_semi").unionByName(recent)
-        bursts = sittings(history).where(F.col("messages") >= MIN_BURST_MESSAGES)
-        return [warehouse.stage_changes(REVIEWER_BURSTS.name, bursts, ["reviewer_id"]), activity]
+        earliest = recent.agg(F.min("first_at")).first()[0]
+        if earliest is None:
+            return []
+        bursts = _rebuilt_bursts(warehouse, recent, horizon=earliest - SITTING_GAP)
+        name, key = REVIEWER_BURSTS.name, REVIEWER_BURSTS.key
+        return [warehouse.stage_changes(name, bursts, key, deleted=F.isnull("messages")), activity]
 
     messages = distinct_messages(feed, *REVIEW_KEY, "received_at", "sentiment")
     return start_stream(messages, warehouse, [REVIEWER_BURSTS, AUTHOR_ACTIVITY], stage_batch, every)
+
+
+def _rebuilt_bursts(warehouse: Warehouse, recent: DataFrame, horizon: datetime) -> DataFrame:
+    """The recent authors' bursts that last until ``horizon``, and the bare keys of their old ones.
+
+    Sittings that end earlier cannot change, so Parquet skips the files of older activity.
+    """
+    authors = recent.select("reviewer_id").distinct()
+
+    def stored_since(table: Table, column: str, time: datetime) -> DataFrame:
+        rows = warehouse.read(table.name).where(_not_before(column, time))
+        return skew_join(rows, authors, ["reviewer_id"], "left_semi")
+
+    outdated = stored_since(REVIEWER_BURSTS, "ended_at", horizon).select(*REVIEWER_BURSTS.key)
+    # A sitting that is no burst yet has so few messages that it cannot reach far back.
+    start = horizon - MIN_BURST_MESSAGES * SITTING_GAP
+    start = min(start, outdated.agg(F.min("started_at")).first()[0] or start)
+
+    rebuilt = sittings(stored_since(AUTHOR_ACTIVITY, "last_at", start).unionByName(recent))
+    is_burst = (F.col("messages") >= MIN_BURST_MESSAGES) & _not_before("ended_at", horizon)
+    return rebuilt.where(is_burst).unionByName(outdated, allowMissingColumns=True)
+
+
+def _not_before(column: str, time: datetime) -> Column:
+    # As a literal, a datetime would be read in the machine's time zone.
+    return F.col(column) >= F.lit(time.isoformat()).cast("timestamp_ntz")

@@ -2,7 +2,7 @@ from datetime import datetime
 
 import pytest
 
-from starsift.operators.index import build_review_index
+from starsift.operators.index import build_review_index, build_title_index
 from starsift.operators.products import product_stats
 from starsift.operators.topics import tag_topics
 from starsift.plans.load import CATALOGUE, served_products
@@ -32,6 +32,7 @@ LATE = [
 @pytest.mark.parametrize("batches", [[EARLY, LATE], [LATE, EARLY + LATE]], ids=["in order", "late"])
 def test_every_table_equals_a_rebuild_from_the_merged_reviews(spark, shop, analyzer, batches):
     shop.replace("review_index", build_review_index(shop.read("reviews"), analyzer))
+    shop.replace("title_index", build_title_index(shop.read("products"), analyzer))
     for batch in batches:
         merge_feed(shop, input_table(spark, "review_feed", batch), analyzer)
 
@@ -49,6 +50,7 @@ def test_every_table_equals_a_rebuild_from_the_merged_reviews(spark, shop, analy
         "topic_cache": reviews.select("asin", "review_text", "reviewer_id"),
         "review_topics": tag_topics(reviews, RULES),
         "review_index": build_review_index(reviews, analyzer),
+        "title_index": build_title_index(shop.read("products"), analyzer),
         "product_totals": product_stats(reviews),
         **served_products(shop.read(CATALOGUE), product_stats(reviews)),
     }

@@ -123,6 +123,19 @@ def test_a_late_message_joins_two_sittings(warehouse, deliver):
     assert rows(warehouse.read("reviewer_bursts")) == [("U", NOON, ended_at, 7, 3, 6)]
 
 
+def test_a_new_message_extends_a_long_sitting_and_leaves_earlier_ones_alone(warehouse, deliver):
+    minutes = {"long": range(0, 400, 30), "earlier": range(-300, 300, 30), "short": [360, 390]}
+    sent = [(minute, author) for author, times in minutes.items() for minute in times]
+    feed = deliver(*[message(n, minute, author=author) for n, (minute, author) in enumerate(sent)])
+    alerts.stream_reviewer_bursts(feed, warehouse).awaitTermination()
+    for authors in (minutes, [None]):
+        deliver(*[message(100 + n, 420, author=author) for n, author in enumerate(authors)])
+        alerts.stream_reviewer_bursts(feed, warehouse).awaitTermination()
+
+    bursts = rows(warehouse.read("reviewer_bursts"), "reviewer_id", "messages")
+    assert bursts == [("earlier", 20), ("long", 15), ("short", 3)]
+
+
 def test_a_late_message_is_tagged_by_the_rules_of_its_own_time(warehouse, deliver):
     edits = [
         RuleEdit(1, NOON, {"overruled": ["cheap"]}),
