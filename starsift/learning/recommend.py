@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from starsift.learning.results import TRAINING_ENDS, Learned
 from starsift.operators.ranking import number_rows, top_per_group
+from starsift.operators.reviews import drop_undated
 from starsift.operators.skew import skew_join
 from starsift.schemas import POSITIVE, REVIEW_KEY
 from starsift.sources.scratch import materialize
@@ -40,7 +41,8 @@ def recommend_products(
     """
     is_like = F.col("sentiment") == POSITIVE
     seen = materialize(
-        reviews.where(F.col("review_date") < training_ends)
+        drop_undated(reviews)
+        .where(F.col("review_date") < training_ends)
         .groupBy(*REVIEW_KEY)
         .agg(F.min(F.when(is_like, F.col("review_date"))).alias("liked_on"))
     )

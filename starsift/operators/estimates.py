@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.keywords import Rules, match_topics
 from starsift.operators.products import product_categories
+from starsift.operators.reviews import drop_undated
 from starsift.operators.skew import skew_join
 from starsift.sources.scratch import materialize
 from starsift.sources.settings import small_table
@@ -29,10 +30,9 @@ def approx_category_reviewers(reviews: DataFrame, products: DataFrame) -> DataFr
 
     One sketch is built per category and year; the running figure merges those sketches.
     """
-    dated = reviews.select("asin", "reviewer_id", F.year("review_date").alias("review_year"))
     yearly = (
-        skew_join(dated.dropna(), product_categories(products).distinct(), ["asin"])
-        .groupBy("category", "review_year")
+        skew_join(drop_undated(reviews), product_categories(products).distinct(), ["asin"])
+        .groupBy("category", F.year("review_date").alias("review_year"))
         .agg(F.count("*").alias("reviews"), distinct_sketch("reviewer_id").alias("authors"))
     )
     so_far = F.hll_union_agg("authors").over(Window.partitionBy("category").orderBy("review_year"))

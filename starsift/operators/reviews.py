@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.cleaning import label_sentiment, parse_review_date, strip_nul
+from starsift.functions.costly import compute_once
 from starsift.functions.display import star_counts, text_preview
 from starsift.operators.ranking import number_rows, sort_into_ranges, top_per_group, top_rows
 from starsift.schemas import NEGATIVE, POSITIVE, REVIEW_KEY
@@ -32,6 +33,12 @@ def clean_reviews(raw: DataFrame) -> DataFrame:
     return clean_review_values(drop_null_keys(raw))
 
 
+def drop_undated(reviews: DataFrame) -> DataFrame:
+    """Keep the reviews that have a date, without parsing it a second time for the filter."""
+    parsed = compute_once(reviews, F.col("review_date"), "review_date")
+    return parsed.where(F.isnotnull("review_date"))
+
+
 def filter_sentiment(reviews: DataFrame, sentiment: int) -> DataFrame:
     """Keep the positive or the negative reviews."""
     return reviews.where(F.col("sentiment") == sentiment)

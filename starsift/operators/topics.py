@@ -80,7 +80,8 @@ def with_topics(reviews: DataFrame, tagging: Tagging) -> DataFrame:
     else:
         joined = skew_join(reviews, _pool_matches(reviews, tagging), REVIEW_KEY, "left")
         otherwise = F.array()
-    return joined.select(*reviews.columns, F.coalesce("topics", otherwise).alias("topics"))
+    tagged = compute_once(joined, F.coalesce("topics", otherwise), "topics")
+    return tagged.select(*reviews.columns, "topics")
 
 
 def reviews_with_topic(reviews: DataFrame, tags: DataFrame, topic: str) -> DataFrame:

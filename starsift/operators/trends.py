@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starsift.operators.products import product_categories
-from starsift.operators.reviews import sentiment_counts
+from starsift.operators.reviews import drop_undated, sentiment_counts
 from starsift.operators.topics import Tagging, with_topics
 from starsift.schemas import NEGATIVE
 
@@ -63,8 +63,7 @@ def sentiment_drop_alerts(
 
 
 def _with_month(reviews: DataFrame) -> DataFrame:
-    dated = reviews.where(F.isnotnull("review_date"))
-    return dated.withColumn("month_start", F.trunc("review_date", "month"))
+    return drop_undated(reviews).withColumn("month_start", F.trunc("review_date", "month"))
 
 
 def _product_months(reviews: DataFrame) -> DataFrame:

@@ -39,8 +39,10 @@ def merge_feed(
 ) -> DataFrame:
     """Apply a batch of raw feed rows, and return the reviews that it inserted or replaced.
 
-    A key's winning message replaces all stored reviews with that key. Every table derived from the
-    reviews follows, if the warehouse has it. ``analyzer`` must be the one the index was built with.
+    A key's winning message replaces all stored reviews with that key, and has a ``feed_id`` in
+    place of an ``id``. Every table derived from the reviews follows, if the warehouse has it.
+    ``analyzer`` must be the one that the indexes were built with.
+
     Batches may come in any order, and one that is applied again changes nothing.
     """
     analyzer = analyzer or Analyzer.english()

@@ -7,13 +7,12 @@ import pytest
 from pyspark.sql import SparkSession
 
 from starsift.functions.text import Analyzer
-from starsift.operators import sizing, skew
 from starsift.plans.load import run_batch
 from starsift.queries.inputs import Inputs
 from starsift.sources.warehouse import Warehouse
 from tests.awkward_tables import write_awkward_tables
 from tests.shop import RULES, write_dumps
-from tests.support import settings
+from tests.support import as_if_large
 
 
 @pytest.fixture(scope="session")
@@ -79,9 +78,6 @@ def shop(loaded_shop: Path, warehouse: Warehouse) -> Warehouse:
 
 
 @pytest.fixture
-def nothing_is_small(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
-    """Make every join take the way that it takes on a large table: shuffled, hot keys salted."""
-    monkeypatch.setattr(skew, "MIN_SLICE_ROWS", 1)
-    limits = [sizing.BROADCAST_SETTING, "spark.sql.autoBroadcastJoinThreshold"]
-    with settings(spark, dict.fromkeys(limits, "-1")):
+def nothing_is_small(spark: SparkSession) -> Iterator[None]:
+    with as_if_large(spark):
         yield

@@ -1,7 +1,6 @@
 """Helpers that build small tables and compare results."""
 
 import contextlib
-import io
 import itertools
 import math
 from collections.abc import Iterable, Iterator, Mapping
@@ -15,6 +14,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from starsift.operators import sizing, skew
 from starsift.operators.products import clean_products
 from starsift.operators.reviews import clean_reviews
 from starsift.queries.inputs import INPUT_SCHEMAS
@@ -53,9 +53,7 @@ def evaluate(spark: SparkSession, expression: Column, values: list, kind: str =
 
 
 def plan_of(frame: DataFrame) -> str:
-    with contextlib.redirect_stdout(io.StringIO()) as text:
-        frame.explain()
-    return text.getvalue()
+    return frame._jdf.queryExecution().executedPlan().toString()
 
 
 @contextlib.contextmanager
@@ -70,6 +68,14 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.unset(key)
 
 
+@contextlib.contextmanager
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    """Make every join take the way that it takes on a large table: shuffled, hot keys salted."""
+    limits = [sizing.BROADCAST_SETTING, "spark.sql.autoBroadcastJoinThreshold"]
+    with patch.object(skew, "MIN_SLICE_ROWS", 1), settings(spark, dict.fromkeys(limits, "-1")):
+        yield
+
+
 class Stopped(Exception):
     """Stands in for a job being killed."""
 

@@ -1,5 +1,8 @@
 """Every query that SQL can state must agree with its DuckDB statement."""
 
+import re
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from starsift.queries.loading import load_reviews
@@ -7,22 +10,44 @@ from starsift.queries.maintenance import CLEAN_REVIEWS_SQL, cluster_reviews
 from starsift.queries.registry import all_queries, sql_of
 from starsift.queries.streams import STREAM_LOAD_REVIEWS_SQL
 from starsift.schemas import REVIEW_VALUES
-from tests.support import assert_matches_sql, plan_of, settings
+from tests.support import as_if_large, assert_matches_sql, plan_of, settings
 
 QUERIES_WITH_SQL = [pytest.param(q, id=name) for name, q in all_queries().items() if sql_of(q)]
 
 
+def compare_selected_queries(request, spark, folder):
+    """The finished comparison of each selected query. Small jobs mostly wait, so they overlap."""
+
+    def compare(query):
+        result = query(spark, folder)
+        assert not re.search("CartesianProduct|NestedLoopJoin", plan_of(result))
+        return assert_matches_sql(result, sql_of(query), folder)
+
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    queries = [test.callspec.params["query"] for test in tests]
+    with ThreadPoolExecutor(4) as pool:
+        return {query: pool.submit(compare, query) for query in queries}
+
+
+@pytest.fixture(scope="module")
+def on_the_sample(request, spark, sample):
+    return compare_selected_queries(request, spark, sample.folder)
+
+
+@pytest.fixture(scope="module")
+def on_awkward_rows(request, spark, awkward):
+    with as_if_large(spark):
+        return compare_selected_queries(request, spark, awkward.folder)
+
+
 @pytest.mark.parametrize("query", QUERIES_WITH_SQL)
-def test_agrees_with_sql_on_the_sample_tables(spark, sample, query):
-    assert assert_matches_sql(query(spark, sample.folder), sql_of(query), sample.folder) > 0
+def test_agrees_with_sql_on_the_sample_tables(on_the_sample, query):
+    assert on_the_sample[query].result() > 0
 
 
 @pytest.mark.parametrize("query", QUERIES_WITH_SQL)
-def test_agrees_with_sql_on_awkward_rows_when_shuffled(spark, awkward, nothing_is_small, query):
-    result = query(spark, awkward.folder)
-    assert "CartesianProduct" not in plan_of(result)
-    assert "NestedLoopJoin" not in plan_of(result)
-    assert assert_matches_sql(result, sql_of(query), awkward.folder) > 0
+def test_agrees_with_sql_on_awkward_rows_without_broadcasts(on_awkward_rows, query):
+    assert on_awkward_rows[query].result() > 0
 
 
 def test_loaded_reviews_are_the_accepted_lines_with_unique_ids(spark, awkward):

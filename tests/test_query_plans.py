@@ -5,6 +5,7 @@ import re
 from starsift.functions.text import review_search_text
 from starsift.operators import charts, index, search, topics
 from starsift.operators.products import only_product, product_stats
+from starsift.operators.reviews import drop_undated
 from starsift.schemas import REVIEW_KEY
 from starsift.sources.dumps import parse_review_lines
 from tests.support import plan_of, settings
@@ -29,6 +30,12 @@ def test_the_topic_chart_takes_one_scan_and_no_join(sample):
     assert "Join" not in plan and "ObjectHashAggregate" not in plan
 
 
+def test_a_filter_on_topics_or_dates_does_not_compute_them_again(sample):
+    tagged = drop_undated(topics.with_topics(sample.reviews, {"price": ["price"]}))
+    filters = re.findall("- Filter .*", plan_of(tagged.where("size(topics) = 0")))
+    assert filters and not any("contains" in text or "regexp" in text for text in filters)
+
+
 def test_totals_do_not_read_texts(sample):
     assert columns_read(plan_of(product_stats(sample.reviews))) == [{*REVIEW_KEY, "overall"}]
 
