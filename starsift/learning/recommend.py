@@ -6,15 +6,17 @@ products with few likes. An author's score for a product is that chance, average
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.learning.results import TRAINING_ENDS, Learned
 from starsift.operators.ranking import number_rows, top_per_group
-from starsift.operators.reviews import drop_undated
+from starsift.operators.reviews import drop_undated, filter_sentiment
 from starsift.operators.skew import skew_join
 from starsift.schemas import POSITIVE, REVIEW_KEY
+from starsift.sources.concurrent import run_together
 from starsift.sources.scratch import materialize
 
 # Likes count as close together if at most this many places apart in an author's history.
@@ -39,50 +41,56 @@ def recommend_products(
     A hit is an author who likes one of theirs later. Hits are reported beside those of simply
     recommending the most liked products.
     """
-    is_like = F.col("sentiment") == POSITIVE
-    seen = materialize(
-        drop_undated(reviews)
-        .where(F.col("review_date") < training_ends)
-        .groupBy(*REVIEW_KEY)
-        .agg(F.min(F.when(is_like, F.col("review_date"))).alias("liked_on"))
+    dated = drop_undated(reviews)
+    is_training = F.col("review_date") < training_ends
+    candidates = _scored_candidates(dated.where(is_training), limit)
+    best = top_per_group(candidates, ["reviewer_id"], [F.desc("score"), "rank"], limit)
+    rows = materialize(best.select("reviewer_id", "place", "asin", "score"))
+
+    later_likes = filter_sentiment(dated.where(~is_training), POSITIVE).select(*REVIEW_KEY)
+    later_likes = materialize(later_likes.distinct())
+    most_liked = top_per_group(candidates, ["reviewer_id"], ["rank"], limit)
+    hits, baseline_hits = run_together(
+        reviews.sparkSession, *[partial(_hits, lists, later_likes) for lists in (rows, most_liked)]
     )
+    return Learned(rows, {"hits": hits, "baseline_hits": baseline_hits})
+
+
+def _scored_candidates(training: DataFrame, limit: int) -> DataFrame:
+    """Every product that can be among an author's best ``limit``, with its ``score`` and ``rank``.
+
+    These are the neighbours of their likes and the most liked products. Any other product scores
+    by its popularity alone, and so below the most liked.
+    """
+    liked_on = F.min(F.when(F.col("sentiment") == POSITIVE, F.col("review_date")))
+    seen = materialize(training.groupBy(*REVIEW_KEY).agg(liked_on.alias("liked_on")))
     likes = seen.where(F.isnotnull("liked_on"))
-    authors = seen.groupBy("reviewer_id").agg(
-        F.count("*").alias("seen"), F.count("liked_on").alias("likes")
+    authors = materialize(
+        seen.groupBy("reviewer_id")
+        .agg(F.count("*").alias("seen"), F.count("liked_on").alias("likes"))
+        .where("likes > 0")
     )
-    authors = materialize(authors.where("likes > 0"))
-
     popularity = _popularity(likes)
     steps = skew_join(likes, _step_chances(likes, authors, popularity), ["asin"])
+
+    neighbours = steps.selectExpr("reviewer_id", "target as asin", "chance", "rank", "share")
+    favourites = _most_liked(authors, popularity, limit).withColumn("chance", F.lit(0.0))
+    candidates = materialize(_unseen_totals(neighbours.dropna().unionByName(favourites), seen))
     leftovers = steps.groupBy("reviewer_id").agg(
         F.sum("leftover").alias("leftover"), F.count("leftover").alias("likes")
     )
-    # A product that is no neighbour scores by popularity alone, so the most liked stand for all.
-    neighbours = steps.selectExpr("reviewer_id", "target as asin", "chance", "rank", "share")
-    offers = neighbours.dropna().unionByName(_most_liked(authors, popularity, limit), True)
-    candidates = materialize(
-        offers.unionByName(seen.selectExpr(*REVIEW_KEY, "true as is_seen"), True)
-        .groupBy(*REVIEW_KEY)
-        .agg(
-            F.zeroifnull(F.sum("chance")).alias("chance"),
-            *[F.max(name).alias(name) for name in ("rank", "share", "is_seen")],
-        )
-        .where(F.isnull("is_seen"))
-    )
-
     score = (F.col("chance") + F.col("leftover") * F.col("share")) / F.col("likes")
-    scored = skew_join(candidates, materialize(leftovers), ["reviewer_id"])
+    weighted = skew_join(candidates, materialize(leftovers), ["reviewer_id"])
     # Single precision hides the last bits, which depend on the order of summation.
-    scored = scored.withColumn("score", score.cast("float").cast("double"))
-    best = top_per_group(scored, ["reviewer_id"], [F.desc("score"), "rank"], limit)
-    rows = materialize(best.select("reviewer_id", "place", "asin", "score"))
+    return weighted.withColumn("score", score.cast("float").cast("double"))
+
 
-    later = reviews.where((F.col("review_date") >= training_ends) & is_like)
-    later = materialize(later.select(*REVIEW_KEY).distinct())
-    returning = later.select("reviewer_id").distinct()
-    testable = skew_join(candidates, returning, ["reviewer_id"], "left_semi")
-    baseline = top_per_group(testable, ["reviewer_id"], ["rank"], limit)
-    return Learned(rows, {"hits": _hits(rows, later), "baseline_hits": _hits(baseline, later)})
+def _unseen_totals(offers: DataFrame, seen: DataFrame) -> DataFrame:
+    """Add up the offers of a product to an author and, in the same shuffle, drop seen products."""
+    marked = offers.unionByName(seen.withColumn("is_seen", F.lit(True)), allowMissingColumns=True)
+    carried = [F.max(name).alias(name) for name in ("rank", "share", "is_seen")]
+    totals = marked.groupBy(*REVIEW_KEY).agg(F.sum("chance").alias("chance"), *carried)
+    return totals.where(F.isnull("is_seen")).drop("is_seen")
 
 
 def _popularity(likes: DataFrame) -> DataFrame:

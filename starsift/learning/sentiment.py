@@ -12,7 +12,7 @@ from starsift.functions.text import Analyzer
 from starsift.learning.results import TRAINING_ENDS, Learned
 from starsift.operators.reviews import sentiment_counts
 from starsift.operators.sizing import spread
-from starsift.schemas import REVIEW_KEY
+from starsift.schemas import POSITIVE, REVIEW_KEY
 from starsift.sources.scratch import materialize
 
 # Words are hashed, so the model has this size however large the vocabulary is.
@@ -45,7 +45,9 @@ def learn_text_sentiment(reviews: DataFrame, training_ends: date = TRAINING_ENDS
             labelCol="sentiment", maxIter=12, regParam=0.01, elasticNetParam=0.4
         )
         predictions = regression.fit(training).transform(others)
-        scored = predictions.withColumn("score", vector_to_array(F.col("probability"))[1])
+        chance = vector_to_array(F.col("probability"))[POSITIVE]
+        # Later digits depend on the order in which the training tasks finish.
+        scored = predictions.withColumn("score", F.round(chance, 6))
 
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     rows = materialize(scored.select(*REVIEW_KEY, "sentiment", "score", predicted))

@@ -72,7 +72,8 @@ def product_headers(requests: DataFrame, products: DataFrame) -> DataFrame:
     )
     found = many_to_many_join(asked, headers, ["asin"])
     missing = skew_join(asked, products.select("asin").distinct(), ["asin"], "left_anti")
-    answers = found.unionByName(missing.withColumn("is_found", F.lit(False)), True)
+    missing = missing.withColumn("is_found", F.lit(False))
+    answers = found.unionByName(missing, allowMissingColumns=True)
     return answers.select("request_id", *headers.columns)
 
 

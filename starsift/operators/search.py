@@ -29,8 +29,8 @@ RESULT_PAGE_SIZE = 15
 BM25_K1 = 1.2
 BM25_B = 0.75
 
-# The longest list of lexemes that is handed to the Parquet reader as a filter.
-MAX_PUSHED_LEXEMES = 1000
+# The longest list of values that is handed to the Parquet reader as a filter.
+MAX_PUSHED_VALUES = 1000
 
 # Boolean searches are joined on this many first letters, which also serves prefixes.
 _ROUTE_LETTERS = 3
@@ -63,14 +63,21 @@ def search_index(
 ) -> DataFrame:
     """Each ``search_id`` with the ``key`` of every indexed document that matches its ``q``."""
     terms = _search_lexemes(searches, analyzer)
-    wanted = [row.lexeme for row in terms.select("lexeme").distinct().take(MAX_PUSHED_LEXEMES + 1)]
-    if len(wanted) <= MAX_PUSHED_LEXEMES:
-        index = index.where(F.col("lexeme").isin(wanted))
-    hits = skew_join(index.select("lexeme", *key), terms, ["lexeme"])
+    postings = prefilter(index, "lexeme", terms).select("lexeme", *key)
+    hits = skew_join(postings, terms, ["lexeme"])
     complete = hits.groupBy("search_id", *key, "needed").count().where("count = needed")
     return complete.select("search_id", *key)
 
 
+def prefilter(table: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """Ahead of a join, hand the values of ``wanted`` to the Parquet reader, if they are few.
+
+    The reader then skips most of a table that is sorted by ``column``; a join alone reads it all.
+    """
+    values = [row[0] for row in wanted.select(column).distinct().take(MAX_PUSHED_VALUES + 1)]
+    return table.where(F.col(column).isin(values)) if len(values) <= MAX_PUSHED_VALUES else table
+
+
 def match_searches(
     frame: DataFrame, text: Column, searches: DataFrame, analyzer: Analyzer
 ) -> DataFrame:

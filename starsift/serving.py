@@ -23,9 +23,11 @@ def find_reviews(
     warehouse: Warehouse, q: str, analyzer: Analyzer, asin: str | None = None
 ) -> DataFrame:
     """The reviews, of one product or of all, that hold every word of ``q``."""
-    reviews = warehouse.read(REVIEWS.name)
-    candidates = _narrowed(warehouse, reviews, REVIEW_INDEX, q, analyzer, asin)
-    return search.search_reviews(candidates, q, analyzer)
+    reviews = only_product(warehouse.read(REVIEWS.name), asin)
+    # One product's reviews lie together, and are read faster than they are looked up.
+    if asin is None:
+        reviews = _narrowed(warehouse, reviews, REVIEW_INDEX, q, analyzer)
+    return search.search_reviews(reviews, q, analyzer)
 
 
 def product_report(
@@ -57,21 +59,15 @@ def page_reviews(
 
 
 def _narrowed(
-    warehouse: Warehouse,
-    rows: DataFrame,
-    index: Table,
-    q: str,
-    analyzer: Analyzer,
-    asin: str | None = None,
+    warehouse: Warehouse, rows: DataFrame, index: Table, q: str, analyzer: Analyzer
 ) -> DataFrame:
     """The rows that can match ``q`` by the stored ``index``; all of them if there is none."""
-    rows = only_product(rows, asin)
     if not q or index.name not in warehouse:
         return rows
     key = [name for name in index.key if name != "lexeme"]
-    postings = only_product(warehouse.read(index.name), asin)
-    hits = search.search_index(postings, key, _one_search(warehouse, q), analyzer)
-    return skew_join(rows, materialize(hits), key, "left_semi")
+    postings = warehouse.read(index.name)
+    hits = materialize(search.search_index(postings, key, _one_search(warehouse, q), analyzer))
+    return skew_join(search.prefilter(rows, "asin", hits), hits, key, "left_semi")
 
 
 def _one_search(warehouse: Warehouse, q: str) -> DataFrame:

@@ -63,7 +63,7 @@ def test_boolean_conditions(spark, analyzer):
 
 
 def test_an_index_lookup_with_too_many_lexemes_to_push_down(spark, awkward, monkeypatch):
-    monkeypatch.setattr(search, "MAX_PUSHED_LEXEMES", 1)
+    monkeypatch.setattr(search, "MAX_PUSHED_VALUES", 1)
     found = searching.search_products(spark, awkward.folder)
     assert_matches_sql(found, searching.SEARCH_PRODUCTS_SQL, awkward.folder)
 
