@@ -9,6 +9,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift import serving
+from starsift.common.filesystem import read_text
+from starsift.common.scratch import temporary_tables
 from starsift.functions.text import Analyzer
 from starsift.plans import export, load, merge, retag
 from starsift.plans.post_load import post_load
@@ -17,10 +19,8 @@ from starsift.queries.inputs import INPUT_SCHEMAS
 from starsift.queries.registry import all_queries
 from starsift.schemas import REVIEW_TOPICS, REVIEWS, SERVING_TABLES, TOPIC_RULES
 from starsift.sources.dumps import read_lines
-from starsift.sources.filesystem import read_text
 from starsift.sources.jdbc import Database
 from starsift.sources.rules import InvalidRules, collect_edits, parse_rules, rules_from_table
-from starsift.sources.scratch import temporary_tables
 from starsift.sources.warehouse import MissingTable, Warehouse
 from starsift.streaming import alerts, ingest, totals
 

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsift.sources.scratch import materialize
-from starsift.sources.settings import small_table
+from starsift.common.scratch import materialize
+from starsift.common.settings import small_table
 
 Order = Sequence[Column | str]
 

@@ -14,7 +14,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsift.sources.filesystem import locate
+from starsift.common.filesystem import locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

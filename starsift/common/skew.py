@@ -13,8 +13,8 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.operators.sizing import is_small, shuffle_partitions, useful_partitions
-from starsift.sources.scratch import materialize
+from starsift.common.scratch import materialize
+from starsift.common.sizing import is_small, shuffle_partitions, useful_partitions
 
 # Keys are counted in hash buckets, this many per shuffle partition, however many keys there are.
 _BUCKETS_PER_TASK = 64

@@ -8,12 +8,12 @@ product a prediction from a model that never saw its categories.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.costly import unnest
+from starsift.common.costly import unnest
+from starsift.common.scratch import materialize
+from starsift.common.skew import skew_join
 from starsift.functions.text import Analyzer
 from starsift.learning.results import Learned
 from starsift.operators.products import product_categories
-from starsift.operators.skew import skew_join
-from starsift.sources.scratch import materialize
 
 # Every word counts as seen this often in every category.
 _SMOOTHING = 0.5

@@ -11,13 +11,13 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starsift.common.concurrent import run_together
+from starsift.common.ranking import number_rows, top_per_group
+from starsift.common.scratch import materialize
+from starsift.common.skew import skew_join
 from starsift.learning.results import TRAINING_ENDS, Learned
-from starsift.operators.ranking import number_rows, top_per_group
 from starsift.operators.reviews import drop_undated, filter_sentiment
-from starsift.operators.skew import skew_join
 from starsift.schemas import POSITIVE, REVIEW_KEY
-from starsift.sources.concurrent import run_together
-from starsift.sources.scratch import materialize
 
 # Likes count as close together if at most this many places apart in an author's history.
 _REACH = 3

@@ -8,12 +8,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsift.common.scratch import materialize
+from starsift.common.sizing import spread
 from starsift.functions.text import Analyzer
 from starsift.learning.results import TRAINING_ENDS, Learned
 from starsift.operators.reviews import sentiment_counts
-from starsift.operators.sizing import spread
 from starsift.schemas import POSITIVE, REVIEW_KEY
-from starsift.sources.scratch import materialize
 
 # Words are hashed, so the model has this size however large the vocabulary is.
 _FEATURES = 1 << 16

@@ -11,14 +11,14 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.costly import unnest
+from starsift.common.costly import unnest
+from starsift.common.scratch import materialize
+from starsift.common.settings import small_table
+from starsift.common.sizing import spread
 from starsift.functions.keywords import Rules, match_topics
 from starsift.functions.text import Analyzer, split_sentences
 from starsift.operators.reviews import sentiment_counts
-from starsift.operators.sizing import spread
 from starsift.sources.rules import rules_to_table
-from starsift.sources.scratch import materialize
-from starsift.sources.settings import small_table
 
 _VOCABULARY_SIZE = 1000
 

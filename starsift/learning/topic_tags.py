@@ -7,14 +7,14 @@ so the other words of a sentence with a keyword are good evidence of that keywor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starsift.common.scratch import materialize
+from starsift.common.sizing import spread
+from starsift.common.skew import skew_join
 from starsift.functions.keywords import Rules, match_topics
 from starsift.functions.text import Analyzer, split_sentences
 from starsift.learning.results import Learned
-from starsift.operators.sizing import spread
-from starsift.operators.skew import skew_join
 from starsift.operators.topics import tag_topics
 from starsift.schemas import REVIEW_KEY, REVIEW_TOPICS
-from starsift.sources.scratch import materialize
 
 # One review key in this many is kept out of training.
 _HOLD_OUT_ONE_IN = 5

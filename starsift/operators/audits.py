@@ -7,11 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from starsift.common.scratch import materialize
+from starsift.common.sizing import spread
 from starsift.functions.cleaning import key_too_long, price_out_of_range
 from starsift.operators.estimates import distinct_sketch
-from starsift.operators.sizing import spread
 from starsift.schemas import KEY_LENGTHS, Table
-from starsift.sources.scratch import materialize
 
 _DIGEST_BYTES = 32
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsift.functions.costly import unnest
+from starsift.common.costly import unnest
 from starsift.functions.display import json_rows, month_label
 from starsift.operators.reviews import sentiment_counts, sentiment_sums
 from starsift.operators.topics import Tagging, topic_tallies

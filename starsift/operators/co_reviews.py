@@ -8,10 +8,10 @@ mask per product, and the bits that two products have in common are their shared
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.operators.ranking import top_per_group
-from starsift.operators.skew import many_to_many_join, skew_join
+from starsift.common.ranking import top_per_group
+from starsift.common.scratch import materialize
+from starsift.common.skew import many_to_many_join, skew_join
 from starsift.schemas import REVIEW_KEY
-from starsift.sources.scratch import materialize
 
 # One shared author is coincidence.
 MIN_SHARED = 2

@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starsift.common.scratch import materialize
+from starsift.common.settings import small_table
+from starsift.common.skew import skew_join
 from starsift.functions.keywords import Rules, match_topics
 from starsift.operators.products import product_categories
 from starsift.operators.reviews import drop_undated
-from starsift.operators.skew import skew_join
-from starsift.sources.scratch import materialize
-from starsift.sources.settings import small_table
 
 # HyperLogLog sketches have 2^14 registers, for a standard error of 0.8%.
 _SKETCH_BITS = 14

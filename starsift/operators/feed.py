@@ -8,9 +8,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starsift.common.pruning import split_by_keys
+from starsift.common.ranking import top_per_group
+from starsift.common.scratch import materialize
+from starsift.common.sizing import is_small
+from starsift.common.skew import skew_join
 from starsift.operators.products import product_stats
-from starsift.operators.ranking import top_per_group
-from starsift.operators.skew import skew_join
 from starsift.schemas import NEGATIVE, REVIEW_KEY
 
 MESSAGE_ORDER = ("received_at", "feed_id")
@@ -28,16 +31,20 @@ def winning_messages(messages: DataFrame, stored: DataFrame) -> DataFrame:
     latest = latest.drop("place")
     if "feed_id" not in stored.columns:
         return latest
-    known = stored.where(F.isnotnull("feed_id")).select(
-        *REVIEW_KEY, F.struct(*MESSAGE_ORDER).alias("known")
-    )
+    from_feed = stored.where(F.isnotnull("feed_id"))
+    known = from_feed.select(*REVIEW_KEY, F.struct(*MESSAGE_ORDER).alias("known"))
+    if not is_small(known):
+        latest = materialize(latest)
+        known = rows_replaced_by(latest, known)
     is_newer = F.isnull("known") | (F.struct(*MESSAGE_ORDER) > F.col("known"))
     return latest.join(known, list(REVIEW_KEY), "left").where(is_newer).select(*messages.columns)
 
 
 def rows_replaced_by(winners: DataFrame, stored: DataFrame) -> DataFrame:
     """The rows of a stored table that have the review key of one of ``winners``."""
-    return skew_join(stored, winners.select(*REVIEW_KEY), REVIEW_KEY, "left_semi")
+    keys = winners.select(*REVIEW_KEY)
+    suspects, _ = split_by_keys(stored, keys, REVIEW_KEY)
+    return skew_join(suspects, keys, REVIEW_KEY, "left_semi")
 
 
 def changed_totals(totals: DataFrame, added: DataFrame, removed: DataFrame) -> DataFrame:

@@ -9,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.operators.skew import repeated_join, skew_join
-from starsift.sources.scratch import iterate, materialize
+from starsift.common.scratch import iterate, materialize
+from starsift.common.skew import repeated_join, skew_join
 
 
 def product_families(products: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -35,7 +35,7 @@ def product_families(products: DataFrame, reviews: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label each ``node`` of the ``source``-``target`` edges with one node of its ``component``.
+    """Label each ``node`` of stored ``source``-``target`` edges with a node of its ``component``.
 
     Works by random contraction (Bögeholz, Brand and Todor, 2020). In every pass each node merges
     into a leader near it, which shrinks the graph by a constant factor. Even a single long chain
@@ -43,7 +43,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     labels = edges.limit(0).toDF("node", "component")
     passes: list[DataFrame] = []
-    edges = materialize(edges)
     while not edges.isEmpty():
         leaders, edges = _merge_into_leaders(edges, seed=len(passes))
         passes.append(leaders)

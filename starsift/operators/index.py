@@ -10,10 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsift.common.sizing import spread
+from starsift.common.skew import skew_join
 from starsift.functions.text import Analyzer, review_search_text
 from starsift.operators.audits import repeated_keys
-from starsift.operators.sizing import spread
-from starsift.operators.skew import skew_join
 from starsift.schemas import REVIEW_KEY
 
 

@@ -4,20 +4,21 @@ A request names an ``asin`` and may narrow its reviews by search words ``q`` and
 Null or empty means no condition; a ``q`` of only spaces or stop words matches nothing.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsift.common.costly import unnest
+from starsift.common.pruning import prefilter
+from starsift.common.scratch import materialize
+from starsift.common.sizing import is_small
+from starsift.common.skew import many_to_many_join, skew_join
 from starsift.functions.cleaning import trim_key
-from starsift.functions.costly import unnest
 from starsift.functions.text import Analyzer, contains_all, review_search_text
 from starsift.operators.charts import chart_series
 from starsift.operators.reviews import SAMPLE_SIZE, best_and_worst, review_cards
 from starsift.operators.search import anchor_term, search_reviews
-from starsift.operators.sizing import is_small
-from starsift.operators.skew import many_to_many_join, skew_join
 from starsift.operators.topics import Tagging, reviews_with_topic, with_topics
 from starsift.schemas import NEGATIVE, POSITIVE
-from starsift.sources.scratch import materialize
 
 # With more word filters than this, a product's reviews are looked up by word, not tried one by one.
 CROWDED_FILTERS = 64
@@ -47,23 +48,25 @@ def product_report(
     ``best`` and ``worst`` list authors, and are drawn from the reviews in ``shown``. The topics
     and both count series describe all ``reviews``.
     """
-    sides = {"best": POSITIVE, "worst": NEGATIVE}
-    entry = F.struct("place", "reviewer_id")
-    lists = [
-        F.sort_array(F.collect_list(F.when(F.col("sentiment") == sentiment, entry))).alias(side)
-        for side, sentiment in sides.items()
-    ]
-    samples = best_and_worst(shown).groupBy("asin").agg(*lists)
-    parts = chart_series(reviews, tags).join(samples, "asin", "left")
+
+    def authors(sentiment: int) -> Column:
+        entry = F.when(F.col("sentiment") == sentiment, F.struct("place", "reviewer_id"))
+        return F.sort_array(F.collect_list(entry))["reviewer_id"]
+
+    samples = (
+        best_and_worst(shown)
+        .groupBy("asin")
+        .agg(authors(POSITIVE).alias("best"), authors(NEGATIVE).alias("worst"))
+    )
+    parts = (
+        chart_series(reviews, tags)
+        .withColumn("topics", F.array_distinct("topic_counts.topic"))
+        .join(samples, "asin", "left")
+    )
     headers = products.select("asin", "title", "review_count")
-    arrays = {side: f"{side}.reviewer_id" for side in sides} | {
-        "topics": F.array_distinct("topic_counts.topic"),
-        "topic_counts": "topic_counts",
-        "month_counts": "month_counts",
-    }
+    arrays = ("best", "worst", "topics", "topic_counts", "month_counts")
     return skew_join(headers, parts, ["asin"], "left").select(
-        *headers.columns,
-        *[F.coalesce(array, F.array()).alias(name) for name, array in arrays.items()],
+        *headers.columns, *[F.coalesce(name, F.array()).alias(name) for name in arrays]
     )
 
 
@@ -100,11 +103,13 @@ def answer_page_requests(
 
 def _request_filters(requests: DataFrame, analyzer: Analyzer) -> DataFrame:
     """The requests that can match anything, with ``q`` as sorted, distinct ``terms``."""
-    analysed = requests.fillna("", ["q", "topic"]).withColumns(
-        {"asin": trim_key("asin"), "lexemes": F.sort_array(F.array_distinct(analyzer.lexemes("q")))}
+    terms = F.sort_array(F.array_distinct(analyzer.lexemes("q")))
+    return materialize(
+        requests.fillna("", ["q", "topic"])
+        .withColumns({"asin": trim_key("asin"), "terms": terms})
+        .where((F.col("q") == "") | (F.size("terms") > 0))
+        .select("request_id", *_FILTER)
     )
-    terms = F.when((F.col("q") == "") | (F.size("lexemes") > 0), F.col("lexemes"))
-    return materialize(unnest(analysed, F.array(terms), "terms").select("request_id", *_FILTER))
 
 
 def _passing_reviews(
@@ -120,7 +125,8 @@ def _passing_reviews(
     crowded = materialize(crowded)
     if is_small(filters):
         # Leaving out unrequested products early pays only while it takes no shuffle.
-        reviews = reviews.join(F.broadcast(filters), "asin", "left_semi")
+        requested = F.broadcast(filters.select("asin"))
+        reviews = prefilter(reviews, "asin", filters).join(requested, "asin", "left_semi")
 
     lexemes = F.array_distinct(analyzer.lexemes(F.nvl(review_search_text(), F.lit(""))))
     routes = F.array_append(F.when(F.col("crowded"), F.col("lexemes")).otherwise(F.array()), "")

@@ -6,10 +6,10 @@ Nothing here removes repeated product rows; ``audits.check_primary_key`` reports
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsift.common.ranking import Order, number_rows
+from starsift.common.skew import many_to_many_join, skew_join
 from starsift.functions.cleaning import root_categories, strip_nul, trim_key
 from starsift.functions.display import price_label
-from starsift.operators.ranking import Order, number_rows
-from starsift.operators.skew import many_to_many_join, skew_join
 
 
 def clean_product_values(raw: DataFrame) -> DataFrame:

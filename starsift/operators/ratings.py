@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.operators.skew import repeated_join
+from starsift.common.scratch import iterate, materialize
+from starsift.common.skew import repeated_join
 from starsift.schemas import REVIEW_KEY
-from starsift.sources.scratch import iterate, materialize
 
 
 def bias_adjusted_ratings(reviews: DataFrame, iterations: int = 10, damping: int = 5) -> DataFrame:

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsift.common.costly import compute_once
+from starsift.common.ranking import number_rows, sort_into_ranges, top_per_group, top_rows
 from starsift.functions.cleaning import label_sentiment, parse_review_date, strip_nul
-from starsift.functions.costly import compute_once
 from starsift.functions.display import star_counts, text_preview
-from starsift.operators.ranking import number_rows, sort_into_ranges, top_per_group, top_rows
 from starsift.schemas import NEGATIVE, POSITIVE, REVIEW_KEY
 
 # How many positive and how many negative reviews a product page shows.

@@ -7,11 +7,11 @@ product weighs no more in a join than any other.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsift.common.ranking import top_per_group
+from starsift.common.skew import skew_join
 from starsift.operators.charts import topic_sentiment_pivot
 from starsift.operators.products import product_categories, product_stats
-from starsift.operators.ranking import top_per_group
 from starsift.operators.reviews import sentiment_counts, sentiment_sums
-from starsift.operators.skew import skew_join
 from starsift.operators.topics import Tagging
 
 

@@ -11,16 +11,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.costly import unnest
+from starsift.common.costly import unnest
+from starsift.common.pruning import prefilter
+from starsift.common.ranking import top_per_group
+from starsift.common.scratch import materialize
+from starsift.common.sizing import is_small, spread
+from starsift.common.skew import skew_join
 from starsift.functions.display import price_label
 from starsift.functions.stemmer import shared_beginning
 from starsift.functions.text import Analyzer, contains_all, review_search_text
 from starsift.operators.products import popularity_order
-from starsift.operators.ranking import top_per_group
-from starsift.operators.sizing import is_small, spread
-from starsift.operators.skew import skew_join
 from starsift.schemas import REVIEW_KEY
-from starsift.sources.scratch import materialize
 
 # How many products a result page lists.
 RESULT_PAGE_SIZE = 15
@@ -29,9 +30,6 @@ RESULT_PAGE_SIZE = 15
 BM25_K1 = 1.2
 BM25_B = 0.75
 
-# The longest list of values that is handed to the Parquet reader as a filter.
-MAX_PUSHED_VALUES = 1000
-
 # Boolean searches are joined on this many first letters, which also serves prefixes.
 _ROUTE_LETTERS = 3
 
@@ -69,15 +67,6 @@ def search_index(
     return complete.select("search_id", *key)
 
 
-def prefilter(table: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
-    """Ahead of a join, hand the values of ``wanted`` to the Parquet reader, if they are few.
-
-    The reader then skips most of a table that is sorted by ``column``; a join alone reads it all.
-    """
-    values = [row[0] for row in wanted.select(column).distinct().take(MAX_PUSHED_VALUES + 1)]
-    return table.where(F.col(column).isin(values)) if len(values) <= MAX_PUSHED_VALUES else table
-
-
 def match_searches(
     frame: DataFrame, text: Column, searches: DataFrame, analyzer: Analyzer
 ) -> DataFrame:

@@ -10,15 +10,15 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.costly import compute_once, unnest
+from starsift.common.costly import compute_once, unnest
+from starsift.common.scratch import materialize
+from starsift.common.settings import collect_setting
+from starsift.common.sizing import is_small, spread
+from starsift.common.skew import skew_join
 from starsift.functions.keywords import Rules, all_keywords, match_keywords, match_topics
 from starsift.operators.audits import repeated_keys
 from starsift.operators.reviews import sentiment_counts, sentiment_sums
-from starsift.operators.sizing import is_small, spread
-from starsift.operators.skew import skew_join
 from starsift.schemas import REVIEW_KEY, REVIEW_TOPICS
-from starsift.sources.scratch import materialize
-from starsift.sources.settings import collect_setting
 
 # Where topics come from: keyword rules to apply now, or a table of tags made earlier.
 Tagging = Rules | DataFrame

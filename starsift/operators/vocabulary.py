@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsift.functions.costly import unnest
+from starsift.common.costly import unnest
+from starsift.common.ranking import top_per_group, top_rows
+from starsift.common.scratch import materialize
+from starsift.common.skew import skew_join
 from starsift.functions.text import Analyzer
-from starsift.operators.ranking import top_per_group, top_rows
 from starsift.operators.reviews import sentiment_counts
-from starsift.operators.skew import skew_join
 from starsift.operators.topics import Tagging, with_topics
-from starsift.sources.scratch import materialize
 
 
 def untagged_complaint_terms(

@@ -12,6 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsift.common.concurrent import run_together
 from starsift.functions.keywords import Rules
 from starsift.operators.audits import by_table, conform_types, key_summary
 from starsift.operators.products import (
@@ -20,9 +21,10 @@ from starsift.operators.products import (
     product_categories,
     product_stats,
 )
-from starsift.operators.reviews import clean_review_values
+from starsift.operators.reviews import clean_review_values, filter_sentiment
 from starsift.plans.retag import stage_rules, tags_to_store
 from starsift.schemas import (
+    POSITIVE,
     PRODUCT_CATEGORIES,
     PRODUCT_TOTALS,
     PRODUCTS,
@@ -31,7 +33,6 @@ from starsift.schemas import (
     REVIEWS,
     TITLE_INDEX,
 )
-from starsift.sources.concurrent import run_together
 from starsift.sources.dumps import Renames, read_products, read_reviews
 from starsift.sources.topic_cache import stage_topic_cache
 from starsift.sources.warehouse import Staged, Warehouse
@@ -105,9 +106,10 @@ def load_products(warehouse: Warehouse, path: str, names: Renames | None = None)
 
 def reconcile(warehouse: Warehouse) -> DataFrame:
     """For each product in the serving tables, its number of rows in each of them."""
+    reviews = warehouse.read(REVIEWS.name)
     counted = {
-        "review_rows": warehouse.read(REVIEWS.name),
-        "positive_rows": warehouse.read(REVIEWS.name).where("sentiment = 1"),
+        "review_rows": reviews,
+        "positive_rows": filter_sentiment(reviews, POSITIVE),
         "product_rows": warehouse.read(PRODUCTS.name),
         "category_rows": warehouse.read(PRODUCT_CATEGORIES.name),
         "tag_rows": warehouse.read(REVIEW_TOPICS.name),

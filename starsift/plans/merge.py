@@ -45,7 +45,19 @@ def merge_feed(
 
     Batches may come in any order, and one that is applied again changes nothing.
     """
-    analyzer = analyzer or Analyzer.english()
+    return _merge(warehouse, feed, analyzer or Analyzer.english())[REVIEWS.name]
+
+
+def update_review_index(warehouse: Warehouse, feed: DataFrame, analyzer: Analyzer) -> DataFrame:
+    """Apply a batch like ``merge_feed``, and return the postings that it changed."""
+    before = warehouse.read(REVIEW_INDEX.name)
+    written = _merge(warehouse, feed, analyzer)
+    replaced = rows_replaced_by(written[REVIEWS.name], before)
+    return index_changes(replaced, written[REVIEW_INDEX.name].where(F.isnotnull("lexeme")))
+
+
+def _merge(warehouse: Warehouse, feed: DataFrame, analyzer: Analyzer) -> dict[str, DataFrame]:
+    """Stage and commit the changes of every table, and return them by table."""
     stored = warehouse.read(REVIEWS.name)
     messages = clean_reviews(feed)
     kept = [name for name in messages.columns if name in (*stored.columns, *MESSAGE_ORDER)]
@@ -73,15 +85,7 @@ def merge_feed(
             changes += _stage_products(warehouse, warehouse.read_staged(totals), analyzer)
 
     warehouse.commit(add=changes)
-    return winners
-
-
-def update_review_index(warehouse: Warehouse, feed: DataFrame, analyzer: Analyzer) -> DataFrame:
-    """Apply a batch like ``merge_feed``, and return the postings that it changed."""
-    before = warehouse.read(REVIEW_INDEX.name)
-    winners = merge_feed(warehouse, feed, analyzer)
-    after = warehouse.read(REVIEW_INDEX.name)
-    return index_changes(rows_replaced_by(winners, before), rows_replaced_by(winners, after))
+    return {staged.table: warehouse.read_staged(staged) for staged in changes}
 
 
 def _stage_details(

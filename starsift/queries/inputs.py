@@ -4,13 +4,13 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starsift.common.scratch import scratch_folder
+from starsift.common.settings import collect_setting
 from starsift.functions.keywords import Rules
 from starsift.functions.text import Analyzer
 from starsift.operators.products import clean_products, enrich_products, product_stats
 from starsift.operators.reviews import clean_reviews
 from starsift.sources.rules import latest_valid_rules, rules_from_table
-from starsift.sources.scratch import scratch_folder
-from starsift.sources.settings import collect_setting
 from starsift.sources.warehouse import Warehouse
 
 _RAW_REVIEW = (

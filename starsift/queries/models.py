@@ -7,11 +7,11 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starsift.common.settings import small_table
 from starsift.functions.text import Analyzer
 from starsift.learning import categories, recommend, sentiment, themes, topic_tags
 from starsift.learning.results import Learned
 from starsift.queries.inputs import Inputs, new_warehouse
-from starsift.sources.settings import small_table
 
 logger = logging.getLogger(__name__)
 

@@ -5,8 +5,8 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.common.sizing import spread
 from starsift.operators import topics, vocabulary
-from starsift.operators.sizing import spread
 from starsift.plans import retag
 from starsift.queries import shared_sql as sql
 from starsift.queries.inputs import Inputs, new_warehouse

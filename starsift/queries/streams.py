@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from starsift.operators.sizing import PARTITIONS_SETTING, useful_partitions
+from starsift.common.sizing import PARTITIONS_SETTING, useful_partitions
 from starsift.queries import shared_sql as sql
 from starsift.queries.inputs import Inputs, new_warehouse
 from starsift.queries.loading import LOADED_REVIEWS_SQL

@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starsift.common.scratch import materialize
+from starsift.common.sizing import spread
 from starsift.operators import charts, pages, topics
 from starsift.operators.reviews import clean_reviews, filter_sentiment
-from starsift.operators.sizing import spread
 from starsift.queries import shared_sql as sql
 from starsift.queries.inputs import Inputs
 from starsift.schemas import NEGATIVE, REVIEW_KEY
-from starsift.sources.scratch import materialize
 
 
 def tag_topics(spark: SparkSession, folder: str) -> DataFrame:

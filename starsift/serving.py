@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame
 
+from starsift.common.pruning import prefilter
+from starsift.common.scratch import materialize
+from starsift.common.settings import small_table
+from starsift.common.skew import skew_join
 from starsift.functions.text import Analyzer
 from starsift.operators import pages, search
 from starsift.operators.products import only_product
-from starsift.operators.skew import skew_join
 from starsift.schemas import PRODUCTS, REVIEW_INDEX, REVIEW_TOPICS, REVIEWS, TITLE_INDEX, Table
-from starsift.sources.scratch import materialize
-from starsift.sources.settings import small_table
 from starsift.sources.warehouse import Warehouse
 
 
@@ -67,7 +68,7 @@ def _narrowed(
     key = [name for name in index.key if name != "lexeme"]
     postings = warehouse.read(index.name)
     hits = materialize(search.search_index(postings, key, _one_search(warehouse, q), analyzer))
-    return skew_join(search.prefilter(rows, "asin", hits), hits, key, "left_semi")
+    return skew_join(prefilter(rows, "asin", hits), hits, key, "left_semi")
 
 
 def _one_search(warehouse: Warehouse, q: str) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from starsift.common.scratch import scratch_folder
 from starsift.sources.dumps import read_lines
-from starsift.sources.scratch import scratch_folder
 
 REPLAY_BATCHES = 3
 

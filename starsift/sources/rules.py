@@ -14,11 +14,11 @@ from operator import attrgetter
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.functions.costly import compute_once
+from starsift.common.costly import compute_once
+from starsift.common.settings import collect_setting, small_table
 from starsift.functions.json_text import as_string_list, parse_object
 from starsift.functions.keywords import Rules
 from starsift.schemas import TOPIC_RULES
-from starsift.sources.settings import collect_setting, small_table
 
 
 class InvalidRules(ValueError):

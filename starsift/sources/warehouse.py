@@ -21,8 +21,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starsift.sources import filesystem
-from starsift.sources.concurrent import run_together
+from starsift.common import filesystem
+from starsift.common.concurrent import run_together
+from starsift.common.pruning import split_by_keys
 
 _VERSION = "_version"
 _DELETED = "_deleted"
@@ -73,25 +74,18 @@ class Warehouse:
         return self._entry(table)["version"]
 
     def read(self, table: str) -> DataFrame:
-        """The current rows of ``table``.
-
-        Pending changes are applied by an anti join of two plain scans. Spark broadcasts the
-        changed keys while they are few; beyond that, adaptive execution splits any hot key.
-        """
+        """The current rows of ``table``, with its pending changes applied."""
         entry = self._entry(table)
         schema = StructType.fromJson(entry["schema"])
         if not entry["changes"]:
             return self._scan(entry["folders"], schema)
 
         stored = StructType(list(schema)).add(_VERSION, "long").add(_DELETED, "boolean")
-        rows = current = self._scan([*entry["folders"], *entry["changes"]], stored)
+        rows = self._scan([*entry["folders"], *entry["changes"]], stored)
         for key in sorted(set(map(tuple, entry["changes"].values()))):
             folders = [folder for folder, its_key in entry["changes"].items() if its_key == [*key]]
-            changes = self._scan(folders, stored).select(*key, _VERSION)
-            same_key = [rows[name].eqNullSafe(changes[name]) for name in key]
-            is_older = F.zeroifnull(rows[_VERSION]) < changes[_VERSION]
-            current = current.join(changes, [*same_key, is_older], "left_anti")
-        return current.where(~F.col(_DELETED).eqNullSafe(True)).select(schema.names)
+            rows = _without_replaced(rows, self._scan(folders, stored), key)
+        return rows.where(~F.col(_DELETED).eqNullSafe(True)).select(schema.names)
 
     def read_staged(self, staged: Staged) -> DataFrame:
         """Rows that are written but perhaps not yet committed."""
@@ -206,6 +200,20 @@ class Warehouse:
         return rows.withColumn(_VERSION, F.lit(self._newest_commit()["version"] + 1).cast("long"))
 
 
+def _without_replaced(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Drop the rows whose key has a later change.
+
+    Spark broadcasts the changed keys while they are few. Beyond that, only rows that may have been
+    replaced are shuffled, and adaptive execution splits any hot key among them.
+    """
+    changed = changes.select(*key, _VERSION)
+    suspects, untouched = split_by_keys(rows, changed, key)
+    same_key = [F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")) for name in key]
+    is_older = F.zeroifnull(f"old.{_VERSION}") < F.col(f"new.{_VERSION}")
+    kept = suspects.alias("old").join(changed.alias("new"), [*same_key, is_older], "left_anti")
+    return kept.unionByName(untouched)
+
+
 def _extended(entry: dict[str, Any] | None, staged: Staged, version: int) -> dict[str, Any]:
     """A table's entry in a commit with one more folder. New columns are null in older rows."""
     entry = entry or {"schema": StructType().jsonValue(), "folders": [], "changes": {}}

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starsift.common.skew import skew_join
 from starsift.operators.feed import SITTING_GAP, author_activity, sittings
-from starsift.operators.skew import skew_join
 from starsift.schemas import NEGATIVE, REVIEW_KEY, Table
 from starsift.sources.warehouse import Staged, Warehouse
 from starsift.streaming.messages import distinct_messages

@@ -7,18 +7,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starsift.functions.costly import unnest
+from starsift.common.costly import unnest
+from starsift.common.scratch import materialize
+from starsift.common.settings import small_table
+from starsift.common.skew import skew_join
 from starsift.functions.keywords import Rules, match_keywords
 from starsift.functions.text import Analyzer, review_search_text
 from starsift.operators.reviews import clean_review_values
 from starsift.operators.search import match_searches
-from starsift.operators.skew import skew_join
 from starsift.plans.load import EXACT_SUMMARIES, REJECTED_REVIEWS, stage_parsed_lines
 from starsift.schemas import REVIEW_KEY, REVIEW_VALUES, REVIEWS, TOPIC_CACHE, Table
 from starsift.sources.dumps import parse_review_lines
 from starsift.sources.rules import RuleEdit
-from starsift.sources.scratch import materialize
-from starsift.sources.settings import small_table
 from starsift.sources.warehouse import Staged, Warehouse
 from starsift.streaming.messages import distinct_messages
 from starsift.streaming.sink import start_stream

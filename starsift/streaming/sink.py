@@ -5,8 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from starsift.common.scratch import temporary_tables
 from starsift.schemas import Table
-from starsift.sources.scratch import temporary_tables
 from starsift.sources.warehouse import Staged, Warehouse
 
 # A table that a stream upserts into is rewritten once it has this many sets of changes.

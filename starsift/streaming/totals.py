@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starsift.common.scratch import materialize
 from starsift.functions.display import month_label
 from starsift.functions.keywords import Rules, match_topics
 from starsift.operators.feed import rows_replaced_by, winning_messages
 from starsift.operators.reviews import clean_reviews, sentiment_counts, sentiment_sums
 from starsift.schemas import REVIEW_KEY, Table
-from starsift.sources.scratch import materialize
 from starsift.sources.warehouse import Staged, Warehouse
 from starsift.streaming.messages import distinct_messages
 from starsift.streaming.sink import start_stream

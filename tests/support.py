@@ -14,11 +14,11 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from starsift.operators import sizing, skew
+from starsift.common import sizing, skew
+from starsift.common.settings import small_table
 from starsift.operators.products import clean_products
 from starsift.operators.reviews import clean_reviews
 from starsift.queries.inputs import INPUT_SCHEMAS
-from starsift.sources.settings import small_table
 from starsift.sources.warehouse import Warehouse
 
 

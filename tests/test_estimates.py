@@ -5,11 +5,11 @@ from math import sqrt
 
 import pytest
 
+from starsift.common.scratch import materialize
 from starsift.operators.estimates import preview_rules, sample_stored_rows
 from starsift.queries import estimating
 from starsift.queries import shared_sql as sql
 from starsift.queries.maintenance import TABLE_STATISTICS_SQL
-from starsift.sources.scratch import materialize
 from tests.support import duckdb_over, reviews_of, rows, settings
 
 

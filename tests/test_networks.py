@@ -8,9 +8,9 @@ from unittest.mock import Mock
 
 import pytest
 
+from starsift.common.settings import small_table
 from starsift.operators import co_reviews, graph
 from starsift.operators.ratings import bias_adjusted_ratings
-from starsift.sources.settings import small_table
 from tests.support import products_of, review, reviews_of, rows, settings
 
 

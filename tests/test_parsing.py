@@ -4,7 +4,8 @@ from datetime import datetime
 
 import pytest
 
-from starsift.sources import dumps, rules, settings
+from starsift.common import settings
+from starsift.sources import dumps, rules
 from tests.support import input_table, rows
 
 KEYS = '"asin": "A", "reviewerID": "U"'

@@ -1,9 +1,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from starsift.common import pruning
+from starsift.common.settings import small_table
 from starsift.operators import pages, search
 from starsift.queries import product_pages, searching
-from starsift.sources.settings import small_table
 from tests.support import assert_matches_sql, input_table, review, reviews_of, rows
 
 TEXTS = {
@@ -63,7 +64,7 @@ def test_boolean_conditions(spark, analyzer):
 
 
 def test_an_index_lookup_with_too_many_lexemes_to_push_down(spark, awkward, monkeypatch):
-    monkeypatch.setattr(search, "MAX_PUSHED_VALUES", 1)
+    monkeypatch.setattr(pruning, "MAX_PUSHED_VALUES", 1)
     found = searching.search_products(spark, awkward.folder)
     assert_matches_sql(found, searching.SEARCH_PRODUCTS_SQL, awkward.folder)
 

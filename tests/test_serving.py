@@ -1,11 +1,12 @@
 import json
+from datetime import datetime
 
 import pytest
 
 from starsift import cli, serving
 from starsift.operators.index import build_review_index, build_title_index
 from tests.shop import RULES, write_dumps
-from tests.support import rows
+from tests.support import input_table, review, rows
 
 
 @pytest.fixture(params=["scanned", "indexed"])
@@ -68,6 +69,19 @@ def test_from_raw_json_to_a_report_after_a_rule_edit_on_the_command_line(spark,
     assert rows(spark.read.parquet(report), "asin", "topics") == [("A1", ["power"]), ("A2", [])]
 
 
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [("tags", "feed_topics"), ("totals", "feed_totals"), ("topics", "feed_topic_sentiment")],
+)
+def test_streams_on_the_command_line_use_the_stored_rules_and_catalogue(
+    spark, shop, tmp_path, job, table
+):
+    message = review("A3", "U9", review_text="cheap", feed_id=1, received_at=datetime(2024, 1, 1))
+    input_table(spark, "review_feed", [message]).write.parquet(str(tmp_path / "landing"))
+    cli.main(["stream", shop.location, job, str(tmp_path / "landing")])
+    assert rows(shop.read(table), "asin") == [("A3",)]
+
+
 def test_mistakes_on_the_command_line_end_with_a_plain_message(shop, tmp_path):
     (tmp_path / "rules.json").write_text('{"price": "cheap"}')
     with pytest.raises(SystemExit, match="one JSON object of string lists"):

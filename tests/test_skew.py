@@ -5,8 +5,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from starsift.operators import sizing, skew
-from starsift.operators.ranking import number_rows, sort_into_ranges, top_per_group
+from starsift.common import sizing, skew
+from starsift.common.pruning import split_by_keys
+from starsift.common.ranking import number_rows, sort_into_ranges, top_per_group
 from starsift.operators.reviews import assign_review_ids
 from tests.support import plan_of, rows, settings
 
@@ -64,9 +65,9 @@ def test_a_repeated_join_shuffles_only_the_lookups(facts, lookup):
 
 
 def test_reading_a_changed_table_splits_the_copies(spark, facts, warehouse):
-    warehouse.replace("facts", facts.withColumn("value", F.rand(1)))
-    change = spark.range(1, 2).select(F.col("id").alias("key"), F.lit(0.0).alias("value"))
+    change = spark.range(1).select(F.col("id").alias("key"), F.lit(0.0).alias("value"))
     warehouse.commit(add=[warehouse.stage_changes("facts", change, ["key"])])
+    warehouse.commit(add=[warehouse.stage("facts", facts.withColumn("value", F.rand(1)))])
     scaled_down = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
@@ -76,6 +77,14 @@ def test_reading_a_changed_table_splits_the_copies(spark, facts, warehouse):
         assert largest_share_of_copies(warehouse.read("facts")) <= 0.5
 
 
+def test_a_key_filter_keeps_every_match_and_few_other_rows(spark, facts):
+    wanted = facts.where("key is null or key between 1 and 20")
+    maybe, surely_not = split_by_keys(facts, wanted, ["key"])
+    assert wanted.exceptAll(maybe).isEmpty()
+    assert maybe.count() < 1.5 * wanted.count()
+    assert rows(maybe.union(surely_not)) == rows(facts)
+
+
 def test_sorting_splits_the_copies(facts):
     assert largest_share_of_copies(sort_into_ranges(facts, ["key"])) < 0.75
 

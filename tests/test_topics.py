@@ -1,9 +1,9 @@
 import pytest
 
+from starsift.common.settings import small_table
 from starsift.operators import charts, topics
 from starsift.queries import rules as rule_queries
 from starsift.schemas import REVIEW_TOPICS
-from starsift.sources.settings import small_table
 from tests.support import assert_matches_sql, review, reviews_of, rows
 
 RULES = {"price": ["price"], "odor": ["smell"]}

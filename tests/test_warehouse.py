@@ -5,10 +5,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from starsift.common import filesystem, scratch
+from starsift.common.settings import small_table
 from starsift.plans.publish import publish_table
 from starsift.schemas import REVIEW_TOPICS
-from starsift.sources import filesystem, scratch
-from starsift.sources.settings import small_table
 from starsift.sources.topic_cache import read_topic_cache, write_topic_cache
 from starsift.sources.warehouse import MissingTable, Warehouse
 from tests.support import review, reviews_of, rows
