@@ -13,7 +13,7 @@ from starsift.common.filesystem import read_text
 from starsift.common.scratch import temporary_tables
 from starsift.functions.text import Analyzer
 from starsift.plans import export, load, merge, retag
-from starsift.plans.post_load import post_load
+from starsift.plans.post_load import post_load, store_statistics
 from starsift.plans.publish import ChecksFailed
 from starsift.queries.inputs import INPUT_SCHEMAS
 from starsift.queries.registry import all_queries
@@ -75,6 +75,16 @@ def _post_load(warehouse: Warehouse, _: Namespace) -> DataFrame:
     return post_load(warehouse, Analyzer.english())
 
 
+def _profile(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Count the rows, nulls and distinct values of every column exactly."""
+    return store_statistics(warehouse, {name: warehouse.read(name) for name in args.tables})
+
+
+def _show(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Read any stored table, such as the rejected lines or a stream's alerts."""
+    return warehouse.read(args.table)
+
+
 def _retag(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Apply a new rule document to all cached reviews."""
     document = read_text(warehouse.spark, args.rules)
@@ -192,6 +202,8 @@ def _parser() -> argparse.ArgumentParser:
         )
 
     add("post-load", _post_load)
+    add("profile", _profile).add_argument("tables", nargs="+")
+    add("show", _show).add_argument("table")
     command = add("retag", _retag)
     command.add_argument("rules", help="a JSON object of topics and keywords")
     command.add_argument("--changes-only", action="store_true", help="rematch edited topics only")

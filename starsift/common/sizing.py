@@ -26,6 +26,11 @@ def is_small(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= int(limit)
 
 
+def is_tiny(frame: DataFrame) -> bool:
+    """Whether ``frame`` is small, and not even worth a second task."""
+    return is_small(frame) and estimated_bytes(frame) <= _MIN_TASK_BYTES
+
+
 def shuffle_partitions(frame: DataFrame) -> int:
     """The number of tasks that a shuffle of ``frame`` starts out with."""
     return int(frame.sparkSession.conf.get(PARTITIONS_SETTING))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.common.scratch import materialize
-from starsift.common.sizing import is_small, shuffle_partitions, useful_partitions
+from starsift.common.sizing import is_small, is_tiny, shuffle_partitions, useful_partitions
 
 # Keys are counted in hash buckets, this many per shuffle partition, however many keys there are.
 _BUCKETS_PER_TASK = 64
@@ -42,7 +42,8 @@ def skew_join(
     if is_small(lookup):
         joined = facts.join(F.broadcast(lookup), list(keys), how)
     else:
-        facts = materialize(facts) if costly else facts
+        if costly:
+            facts = materialize(facts)
         hot = _HotKeys.count(facts, keys)
         joined = hot.split(facts).join(hot.copy(lookup), [*keys, *hot.salt], how).drop(*hot.salt)
     return joined.select(*dict.fromkeys([*facts.columns, *joined.columns]))
@@ -51,11 +52,13 @@ def skew_join(
 def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join in which a key may be hot on either side, or on both.
 
-    A small ``right`` is broadcast. Otherwise ``left`` is stored, and a hot key becomes a grid of
-    tasks that each join a slice of its left rows with a slice of its right rows.
+    A small side is broadcast. Otherwise ``left`` is stored, and a hot key becomes a grid of tasks
+    that each join a slice of its left rows with a slice of its right rows.
     """
     if is_small(right):
         return left.join(F.broadcast(right), list(keys))
+    if is_small(left):
+        return F.broadcast(left).join(right, list(keys))
     left = materialize(left)
     rows, columns = _HotKeys.count(left, keys, "_row"), _HotKeys.count(right, keys, "_column")
     left, right = columns.copy(rows.split(left)), rows.copy(columns.split(right))
@@ -95,6 +98,8 @@ class _HotKeys:
     def count(cls, frame: DataFrame, keys: Sequence[str], salt_name: str = "_salt") -> "_HotKeys":
         tasks = shuffle_partitions(frame)
         bucket = F.pmod(F.xxhash64(*keys), F.lit(tasks * _BUCKETS_PER_TASK)).cast("int")
+        if is_tiny(frame):
+            return cls(bucket, {}, salt_name)
         # The null bucket is the total. Fewer than ``tasks`` others can exceed a fair share.
         counts = frame.select(bucket.alias("bucket")).rollup("bucket").count()
         sizes = dict(counts.orderBy(F.desc("count")).take(tasks + 1))

@@ -84,12 +84,13 @@ class Analyzer:
         return _analysis(partial(_spaced_lexemes, self.stop_words), postings, _to_postings)(text)
 
 
-def _all_words(text: str) -> list[str]:
+def split_words(text: str) -> list[str]:
+    """All words of one string, stop words included."""
     return _WORD.findall(text.replace("\0", "").lower())
 
 
 def _content_words(stop_words: frozenset[str], text: str) -> list[str]:
-    return [word for word in _all_words(text) if word not in stop_words]
+    return [word for word in split_words(text) if word not in stop_words]
 
 
 def _lexemes(stop_words: frozenset[str], text: str) -> list[str]:
@@ -97,7 +98,7 @@ def _lexemes(stop_words: frozenset[str], text: str) -> list[str]:
 
 
 def _spaced_lexemes(stop_words: frozenset[str], text: str) -> list[str]:
-    return ["" if word in stop_words else stemmer.stem(word) for word in _all_words(text)]
+    return ["" if word in stop_words else stemmer.stem(word) for word in split_words(text)]
 
 
 def _analysis(

@@ -3,6 +3,8 @@
 The model is multinomial naive Bayes, which is nothing but counts. Taking a product's own counts out
 leaves exactly the model that all other products would have trained. One pass therefore gives every
 product a prediction from a model that never saw its categories.
+
+Every product is scored under every root category, so the job relies on there being few of those.
 """
 
 from pyspark.sql import DataFrame

@@ -11,7 +11,7 @@ from starsift.common.scratch import materialize
 from starsift.common.sizing import spread
 from starsift.common.skew import skew_join
 from starsift.functions.keywords import Rules, match_topics
-from starsift.functions.text import Analyzer, split_sentences
+from starsift.functions.text import Analyzer, split_sentences, split_words
 from starsift.learning.results import Learned
 from starsift.operators.topics import tag_topics
 from starsift.schemas import REVIEW_KEY, REVIEW_TOPICS
@@ -66,13 +66,18 @@ def learn_topic_tags(
 
 def _cue_scores(words: DataFrame, rules: Rules) -> DataFrame:
     """The ``score`` of each ``cue`` for each ``topic`` whose keywords it is no part of."""
-    parts = {
-        topic: {part for keyword in keywords for part in keyword.lower().split() if len(part) > 2}
-        for topic, keywords in rules.items()
-    }
     # Every sentence is also counted under a null topic, which gives the word's total.
     mentions = words.withColumn("topic", F.explode(F.array_append("topics", None)))
     total = F.max("count").over(Window.partitionBy("cue"))
     counts = mentions.groupBy("cue", "topic").count()
     scores = counts.select("cue", "topic", (F.col("count") / (total + _DAMPING)).alias("score"))
-    return scores.where(~F.array_contains(match_topics(F.col("cue"), parts), F.col("topic")))
+    own_topics = match_topics(F.format_string(" %s ", "cue"), _keyword_words(rules))
+    return scores.where(~F.array_contains(own_topics, F.col("topic")))
+
+
+def _keyword_words(rules: Rules) -> Rules:
+    """Rules that find a keyword's words in a word between spaces; short ones only as the whole."""
+    return {
+        topic: {word if len(word) > 2 else f" {word} " for word in split_words(" ".join(keywords))}
+        for topic, keywords in rules.items()
+    }

@@ -186,6 +186,7 @@ def _term_counts(reviews: DataFrame, lexemes: DataFrame, analyzer: Analyzer) ->
         .select(*REVIEW_KEY, "row", "length", "lexeme", F.size("positions").alias("frequency"))
     )
     wanted = lexemes.select(F.explode(F.array("lexeme", F.lit(""))).alias("lexeme")).distinct()
+    # Storing the counts ahead of a shuffle also fixes their row numbers, should a task run again.
     return skew_join(counts, wanted, ["lexeme"], "left_semi", costly=True)
 
 

@@ -1,9 +1,16 @@
 """Make freshly loaded tables ready to serve."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from starsift.functions.text import Analyzer
-from starsift.operators.audits import approx_table_statistics, by_table, key_summary
+from starsift.operators.audits import (
+    approx_table_statistics,
+    by_table,
+    key_summary,
+    table_statistics,
+)
 from starsift.operators.index import build_review_index, build_title_index
 from starsift.operators.reviews import cluster_reviews
 from starsift.plans.load import KEY_CHECKS
@@ -11,6 +18,7 @@ from starsift.schemas import PRODUCTS, REVIEW_INDEX, REVIEWS, SERVING_TABLES, TI
 from starsift.sources.warehouse import Warehouse
 
 COLUMN_STATISTICS = "column_statistics"
+EXACT_STATISTICS = "exact_column_statistics"
 
 
 def post_load(warehouse: Warehouse, analyzer: Analyzer) -> DataFrame:
@@ -40,3 +48,10 @@ def post_load(warehouse: Warehouse, analyzer: Analyzer) -> DataFrame:
     staged |= warehouse.stage_all(reports)
     warehouse.commit(replace=staged.values())
     return warehouse.read(KEY_CHECKS)
+
+
+def store_statistics(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Count exactly what ``post_load`` only estimates, and store the result beside the tables."""
+    profiles = {name: table_statistics(rows) for name, rows in tables.items()}
+    warehouse.replace(EXACT_STATISTICS, by_table(profiles))
+    return warehouse.read(EXACT_STATISTICS)

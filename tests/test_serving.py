@@ -5,6 +5,7 @@ import pytest
 
 from starsift import cli, serving
 from starsift.operators.index import build_review_index, build_title_index
+from starsift.plans.post_load import EXACT_STATISTICS
 from tests.shop import RULES, write_dumps
 from tests.support import input_table, review, rows
 
@@ -82,6 +83,14 @@ def test_streams_on_the_command_line_use_the_stored_rules_and_catalogue(
     assert rows(shop.read(table), "asin") == [("A3",)]
 
 
+def test_exact_statistics_are_stored_beside_the_tables(shop, capsys):
+    cli.main(["profile", shop.location, "reviews", "products"])
+    assert ("reviews", "summary", 6, 1, 5) in rows(shop.read(EXACT_STATISTICS))
+    printed = capsys.readouterr().out
+    cli.main(["show", shop.location, EXACT_STATISTICS])
+    assert capsys.readouterr().out == printed
+
+
 def test_mistakes_on_the_command_line_end_with_a_plain_message(shop, tmp_path):
     (tmp_path / "rules.json").write_text('{"price": "cheap"}')
     with pytest.raises(SystemExit, match="one JSON object of string lists"):
