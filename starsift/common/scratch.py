@@ -50,6 +50,15 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
             filesystem.delete(path, True)
 
 
+def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``build`` returns, and remove the tables that it stored on the way."""
+    with temporary_tables(spark):
+        result = materialize(build())
+        folder = _temporary_folders.get().pop()
+    _temporary_folders.get([]).append(folder)
+    return result
+
+
 def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], times: int) -> DataFrame:
     """Apply ``step`` repeatedly, storing the state every few steps and at the end.
 

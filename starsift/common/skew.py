@@ -5,6 +5,7 @@ do: adaptive execution splits a skewed join only if both sides come straight fro
 is not so once one side is an aggregate on the join key.
 """
 
+import re
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -13,6 +14,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsift.common.columns import named, unused_name
 from starsift.common.scratch import materialize
 from starsift.common.sizing import is_small, is_tiny, shuffle_partitions, useful_partitions
 
@@ -23,6 +25,8 @@ _BUCKETS_PER_TASK = 64
 _SLICES_PER_TASK = 4
 MIN_SLICE_ROWS = 5000
 
+_UNHASHABLE = re.compile(r"\bmap<|\bvariant\b")
+
 
 def skew_join(
     facts: DataFrame,
@@ -44,9 +48,9 @@ def skew_join(
     else:
         if costly:
             facts = materialize(facts)
-        hot = _HotKeys.count(facts, keys)
+        hot = _HotKeys.count(facts, keys, unused_name("_salt", facts, lookup))
         joined = hot.split(facts).join(hot.copy(lookup), [*keys, *hot.salt], how).drop(*hot.salt)
-    return joined.select(*dict.fromkeys([*facts.columns, *joined.columns]))
+    return joined.select(*map(named, dict.fromkeys([*facts.columns, *joined.columns])))
 
 
 def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -115,12 +119,15 @@ class _HotKeys:
     def split(self, frame: DataFrame) -> DataFrame:
         """Send each row to one slice of its key.
 
-        The slice follows from the row's input partition. That separates even exact copies and,
-        unlike a random number, comes out the same when a lost task is run again.
+        The slice follows from the row's values, which spreads a key that lies in a single file,
+        and from its input partition, which spreads exact copies. Unlike a random number, it comes
+        out the same when a lost task is run again.
         """
         if not self.slices:
             return frame
-        return frame.withColumn(self.salt_name, F.spark_partition_id() % self._slices_of_row())
+        values = [named(name) for name, kind in frame.dtypes if not _UNHASHABLE.search(kind)]
+        digest = F.hash(F.spark_partition_id(), *values)
+        return frame.withColumn(self.salt_name, F.pmod(digest, self._slices_of_row()))
 
     def copy(self, frame: DataFrame) -> DataFrame:
         """Send each row to all slices of its key."""

@@ -3,12 +3,10 @@
 Links to unknown products, and from a product to itself, are ignored.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsift.common.components import connected_components
 from starsift.common.scratch import iterate, materialize
 from starsift.common.skew import repeated_join, skew_join
 
@@ -34,26 +32,6 @@ def product_families(products: DataFrame, reviews: DataFrame) -> DataFrame:
     return skew_join(members.drop("count"), families, ["component"]).drop("component")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Label each ``node`` of stored ``source``-``target`` edges with a node of its ``component``.
-
-    Works by random contraction (Bögeholz, Brand and Todor, 2020). In every pass each node merges
-    into a leader near it, which shrinks the graph by a constant factor. Even a single long chain
-    therefore takes a logarithmic number of passes, and all passes together take linear work.
-    """
-    labels = edges.limit(0).toDF("node", "component")
-    passes: list[DataFrame] = []
-    while not edges.isEmpty():
-        leaders, edges = _merge_into_leaders(edges, seed=len(passes))
-        passes.append(leaders)
-
-    for leaders in reversed(passes):
-        merged = skew_join(leaders, labels.toDF("leader", "component"), ["leader"], "left")
-        component = F.coalesce("component", "leader").alias("component")
-        labels = materialize(merged.select("node", component))
-    return labels
-
-
 def product_link_rank(
     products: DataFrame, iterations: int = 20, damping: float = 0.85
 ) -> DataFrame:
@@ -114,48 +92,3 @@ def _links(products: DataFrame, relation: str) -> DataFrame:
     known = products.select(F.col("asin").alias("target")).distinct()
     edges = skew_join(named, known, ["target"], "left_semi")
     return materialize(edges.select("source", "target").distinct())
-
-
-def _merge_into_leaders(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
-    """Choose each node's ``leader``, and return them with the edges that remain between leaders."""
-
-    def rank(node: str) -> Column:
-        return F.xxhash64(F.lit(seed), node).alias(f"{node}_rank")
-
-    ranked = edges.select(rank("source"), "source", rank("target"), "target")
-    stars = materialize(_local_stars(ranked))
-    leader = F.min(F.struct(rank("root"), "root"))["root"]
-    leaders = materialize(stars.groupBy("node").agg(leader.alias("leader")))
-
-    ends = skew_join(stars, leaders.toDF("root", "target"), ["root"])
-    ends = skew_join(ends, leaders.toDF("node", "source"), ["node"], costly=True)
-    remaining = ends.where("source != target").select(
-        F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target")
-    )
-    return leaders, materialize(remaining.distinct())
-
-
-def _local_stars(ranked_edges: DataFrame) -> DataFrame:
-    """Within each Arrow batch, link every ``node`` to the first-ranked ``root`` it can reach.
-
-    Like a partial aggregate, this does what a task can do alone before anything is shuffled.
-    """
-
-    def link_to_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parents: dict[tuple[int, str], tuple[int, str]] = {}
-
-        def root_of(node: tuple[int, str]) -> tuple[int, str]:
-            while parents.setdefault(node, node) != node:
-                parents[node] = parents[parents[node]]
-                node = parents[node]
-            return node
-
-        for batch in batches:
-            parents.clear()
-            for edge in zip(*batch.to_pydict().values(), strict=True):
-                first, second = sorted([root_of(edge[:2]), root_of(edge[2:])])
-                parents[second] = first
-            roots = {name: root_of((rank, name))[1] for rank, name in parents}
-            yield pa.record_batch({"node": list(roots), "root": list(roots.values())})
-
-    return ranked_edges.mapInArrow(link_to_roots, "node string, root string")

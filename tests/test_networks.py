@@ -8,6 +8,7 @@ from unittest.mock import Mock
 
 import pytest
 
+from starsift.common import components
 from starsift.common.settings import small_table
 from starsift.operators import co_reviews, graph
 from starsift.operators.ratings import bias_adjusted_ratings
@@ -87,12 +88,13 @@ def test_a_long_chain_and_a_hub_are_found_in_few_passes(spark, monkeypatch):
     hub = [("hub", f"h{n}") for n in range(150)]
     edges = chain + hub + [("x", "xy"), ("xy", "x")]
     Random(2).shuffle(edges)
-    one_pass = Mock(wraps=graph._merge_into_leaders)
-    monkeypatch.setattr(graph, "_merge_into_leaders", one_pass)
+    one_pass = Mock(wraps=components._merge_into_leaders)
+    monkeypatch.setattr(components, "_merge_into_leaders", one_pass)
+    monkeypatch.setattr(components, "MAX_TASK_NODES", 20)
 
     links = small_table(spark, edges, "source string, target string")
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "20"}):
-        labels = graph.connected_components(links)
+        labels = components.connected_components(links)
 
     members = defaultdict(list)
     for node, component in rows(labels):
