@@ -44,9 +44,9 @@ def scan_licenses(
 
     ``templates`` maps a licence to its wordings. Coverage is the share of a wording's words that
     the text has in order; punctuation and the case of A to Z do not matter, and the text may drift
-    from the wording by ``band`` words. Positions count code points from 0, and ``end`` is
-    exclusive. Of overlapping notices the best aligned wins, and then the first by name. Null and
-    empty texts have no notices.
+    from the wording by ``band`` words, or half its length if that is less. Positions count code
+    points from 0, and ``end`` is exclusive. Of overlapping notices the best aligned wins, and then
+    the first by name. Null and empty texts have no notices.
     """
     index = docs.sparkSession.sparkContext.broadcast(_TemplateIndex.of(templates))
     result_type = to_arrow_type(DataType.fromDDL(_MATCHES))
@@ -163,9 +163,11 @@ class _TemplateIndex:
         found: dict[int, list[tuple[Alignment, int]]] = {}
         for text, wording, diagonal in self._candidates(terms, hashes, min_coverage, band):
             words = self.wordings[wording]
-            low = max(diagonal - band, terms.offsets[text])
-            high = min(diagonal + len(words) + band, terms.offsets[text + 1])
-            aligned = align(words, hashes[low:high].tolist(), diagonal - low, band)
+            # A wider band would let a neighbouring copy of a short notice hide this one.
+            drift = min(band, len(words) // 2)
+            low = max(diagonal - drift, terms.offsets[text])
+            high = min(diagonal + len(words) + drift, terms.offsets[text + 1])
+            aligned = align(words, hashes[low:high].tolist(), diagonal - low, drift)
             if aligned.matched / len(words) >= min_coverage:
                 placed = aligned._replace(first=aligned.first + low, last=aligned.last + low)
                 found.setdefault(text, []).append((placed, wording))
