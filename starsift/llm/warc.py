@@ -20,6 +20,7 @@ PAGE_FIELD = "Page-ID"
 # The standard's name for a revisit of an identical payload.
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _UNKNOWN_DATE = datetime(1970, 1, 1, tzinfo=UTC)
+_BASE32_DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
 
 def page_records(
@@ -110,7 +111,7 @@ def base32_sha1(payload: Column) -> Column:
     """The SHA-1 in the upper-case base 32 of RFC 4648; ten hex digits make eight of its digits."""
     groups = (F.substring(F.sha1(payload), start, 10) for start in range(1, 41, 10))
     digits = F.concat(*(F.lpad(F.conv(group, 16, 32), 8, "0") for group in groups))
-    return F.translate(digits, "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
+    return F.translate(digits, "0123456789ABCDEFGHIJKLMNOPQRSTUV", _BASE32_DIGITS)
 
 
 def _header(first_line: str, fields: dict[str, Column]) -> Column:
