@@ -81,12 +81,46 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return describe_pages(restore_records(spark, archive))
 
 
+ARCHIVED_PAGES_SQL = """
+    SELECT page_id, strlen(payload) AS payload_bytes,
+           array_to_string([
+               'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[
+                   1 + ((('0x' || substr(sha1(payload), n // 8 * 10 + 1, 10))::BIGINT
+                         >> (35 - n % 8 * 5)) & 31)]
+               FOR n IN range(32)], '') AS payload_digest,
+           if(page_id = first_id, 'response', 'revisit') AS record_type,
+           nullif(first_id, page_id) AS refers_to
+    FROM (SELECT page_id, coalesce(html, '') AS payload,
+                 min(page_id) OVER (PARTITION BY coalesce(html, '')) AS first_id FROM pages)"""
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its group of texts that share at least 85% of their five-word shingles."""
     found = find_near_duplicates(read_table(spark, folder, "documents"), threshold=0.85)
     return found.select("doc_id", "n_shingles", "component_id", "kept")
 
 
+NEAR_DUPLICATE_GROUPS_SQL = r"""
+    WITH RECURSIVE sets AS (
+        SELECT doc_id, list_distinct([
+                   array_to_string(words[n + 1:n + 5], ' ')
+                   FOR n IN range(greatest(len(words) - 4, least(len(words), 1)))]) AS shingles
+        FROM (SELECT doc_id, regexp_extract_all(translate(coalesce(text, ''),
+                         'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+                         '[^\x20\x09-\x0D]+') AS words FROM documents)),
+    postings AS (SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
+    links AS MATERIALIZED (
+        SELECT a.doc_id, b.doc_id AS other FROM postings AS a JOIN postings AS b USING (shingle)
+        GROUP BY a.doc_id, b.doc_id, a.size, b.size
+        HAVING 100 * count(*) >= 85 * (a.size + b.size - count(*))),
+    reached(doc_id, origin) AS (
+        SELECT doc_id, doc_id FROM sets
+        UNION SELECT other, origin FROM reached JOIN links USING (doc_id))
+    SELECT doc_id, any_value(len(shingles)) AS n_shingles, min(origin) AS component_id,
+           doc_id = min(origin) AS kept
+    FROM sets JOIN reached USING (doc_id) GROUP BY doc_id"""
+
+
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its licence notices, and the licence and coverage of the first."""
     first = F.get("licenses", 0)

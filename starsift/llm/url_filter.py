@@ -74,7 +74,8 @@ def filter_urls(
     """
     url = F.col("url")
     located = pages.withColumns({"host": url_host(url), "path": url_path(url)})
-    shape = F.struct(url_host(url).alias("host"), _segments(url_path(url), levels).alias("segments"))
+    segments = _segments(url_path(url), levels)
+    shape = F.struct(url_host(url).alias("host"), segments.alias("segments"))
 
     def templates() -> DataFrame:
         labelled = pages.select(shape.alias("key"), is_bad.alias("is_bad"))
