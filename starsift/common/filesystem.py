@@ -16,8 +16,20 @@ def exists(spark: SparkSession, location: str) -> bool:
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The alphabetically last path that matches a glob pattern."""
     filesystem, path = locate(spark, pattern)
-    matches = filesystem.globStatus(path)
-    return matches[len(matches) - 1].getPath().toString() if matches else None
+    found = filesystem.globStatus(path)
+    return found[len(found) - 1].getPath().toString() if found else None
+
+
+def matches(spark: SparkSession, pattern: str) -> list[str]:
+    """All paths that match a glob pattern, in alphabetical order."""
+    filesystem, path = locate(spark, pattern)
+    return [status.getPath().toString() for status in filesystem.globStatus(path) or ()]
+
+
+def size(spark: SparkSession, location: str) -> int:
+    """The bytes in a folder and all below it."""
+    filesystem, path = locate(spark, location)
+    return filesystem.getContentSummary(path).getLength()
 
 
 def read_text(spark: SparkSession, location: str) -> str:
@@ -45,6 +57,12 @@ def make_folder(spark: SparkSession, location: str) -> None:
     filesystem.mkdirs(path)
 
 
+def remove(spark: SparkSession, location: str) -> None:
+    """Remove a file or folder. Only for those that this run of the library has made."""
+    filesystem, path = locate(spark, location)
+    filesystem.delete(path, True)
+
+
 def locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's ``FileSystem`` and ``Path`` for a location."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)

@@ -5,18 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.common.sizing import estimated_bytes, is_small
+from starsift.common.sizing import broadcast_limit, estimated_bytes, is_small
 
 # The longest list of values that is handed to the Parquet reader as a filter.
 MAX_PUSHED_VALUES = 1000
 
-# A Bloom filter is a table of 64-bit words: one per so many bytes of keys, within these limits.
+# A Bloom filter is a table of 64-bit words: one per so many bytes of keys, if a broadcast has room.
 _KEY_BYTES_PER_WORD = 32
+_ROW_BYTES = 16
 _MIN_WORDS = 1 << 10
-_MAX_WORDS = 1 << 22
 
-# More keys than this would set most bits of even the largest filter.
-_MAX_KEY_BYTES = 1 << 30
+# More keys than this would set most bits of a word.
+_MAX_KEY_BYTES_PER_WORD = 256
 
 
 def prefilter(table: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
@@ -39,10 +39,10 @@ def split_by_keys(
     All rows are in the first part if ``other`` needs no filter, or is too large for one.
     """
     size = estimated_bytes(other)
-    if is_small(other) or size > _MAX_KEY_BYTES:
+    words = max(min(size // _KEY_BYTES_PER_WORD, broadcast_limit(other) // _ROW_BYTES), _MIN_WORDS)
+    if is_small(other) or size > words * _MAX_KEY_BYTES_PER_WORD:
         return table, table.limit(0)
 
-    words = min(max(size // _KEY_BYTES_PER_WORD, _MIN_WORDS), _MAX_WORDS)
     digest = F.xxhash64(*keys)
     word = F.pmod(F.shiftright(digest, 18), F.lit(words))
     bits = _bit(digest, 0).bitwiseOR(_bit(digest, 6)).bitwiseOR(_bit(digest, 12))

@@ -6,6 +6,8 @@ they were written inside ``temporary_tables``. An application's ``starsift-<appl
 is not needed once the application has ended.
 """
 
+import atexit
+import shutil
 import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -14,7 +16,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsift.common.filesystem import locate
+from starsift.common import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -46,8 +48,7 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
     finally:
         _temporary_folders.reset(token)
         for folder in written:
-            filesystem, path = locate(spark, folder)
-            filesystem.delete(path, True)
+            filesystem.remove(spark, folder)
 
 
 def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
@@ -83,5 +84,7 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if not runs_in_one_process(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="starsift-"))
+    own_folder = tempfile.mkdtemp(prefix="starsift-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()

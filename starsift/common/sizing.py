@@ -20,10 +20,17 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def broadcast_limit(frame: DataFrame) -> int:
+    """The bytes up to which the session of ``frame`` broadcasts."""
+    return int(frame.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
+
+
 def is_small(frame: DataFrame) -> bool:
-    """Whether ``frame`` is small enough to broadcast."""
-    limit = frame.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES))
-    return estimated_bytes(frame) <= int(limit)
+    """Whether ``frame`` is small enough to broadcast.
+
+    The estimate does not grow with an ``explode``, so store an exploded table before asking.
+    """
+    return estimated_bytes(frame) <= broadcast_limit(frame)
 
 
 def is_tiny(frame: DataFrame) -> bool:

@@ -30,8 +30,9 @@ def approx_category_reviewers(reviews: DataFrame, products: DataFrame) -> DataFr
 
     One sketch is built per category and year; the running figure merges those sketches.
     """
+    categories = materialize(product_categories(products).distinct())
     yearly = (
-        skew_join(drop_undated(reviews), product_categories(products).distinct(), ["asin"])
+        skew_join(drop_undated(reviews), categories, ["asin"])
         .groupBy("category", F.year("review_date").alias("review_year"))
         .agg(F.count("*").alias("reviews"), distinct_sketch("reviewer_id").alias("authors"))
     )

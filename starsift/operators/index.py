@@ -10,7 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.common.sizing import spread
+from starsift.common.pruning import split_by_keys
+from starsift.common.scratch import materialize
+from starsift.common.sizing import is_small, spread
 from starsift.common.skew import skew_join
 from starsift.functions.text import Analyzer, review_search_text
 from starsift.operators.audits import repeated_keys
@@ -31,8 +33,15 @@ def build_index(rows: DataFrame, key: Sequence[str], text: Column, analyzer: Ana
     """Index ``text``. Rows that repeat a key are numbered separately and pool their positions."""
     repeated = repeated_keys(rows, key)
     columns = [*key, text.alias("text")]
-    single = skew_join(spread(rows).select(columns), repeated, key, "left_anti")
-    shared = skew_join(rows.select(columns), repeated, key, "left_semi").distinct()
+    texts = rows.select(columns)
+    if is_small(repeated):
+        single = skew_join(spread(rows).select(columns), repeated, key, "left_anti")
+    else:
+        # Only the texts that may repeat a key are shuffled; the others keep their clustering.
+        suspects, others = split_by_keys(texts, repeated, key)
+        texts = materialize(suspects)
+        single = others.union(skew_join(texts, repeated, key, "left_anti"))
+    shared = skew_join(texts, repeated, key, "left_semi").distinct()
 
     # A pooled list cannot outgrow the longest of its texts.
     pooled = (

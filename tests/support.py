@@ -3,7 +3,7 @@
 import contextlib
 import itertools
 import math
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from pathlib import Path
 from typing import Any
 from unittest.mock import patch
@@ -28,6 +28,11 @@ def input_table(spark: SparkSession, name: str, records: Iterable[Mapping]) -> D
     return small_table(spark, [[r.get(c) for c in columns] for r in records], INPUT_SCHEMAS[name])
 
 
+def rule_edits(spark: SparkSession, *edits: tuple) -> DataFrame:
+    """A queue of edits, each given as id, time and document."""
+    return small_table(spark, edits, INPUT_SCHEMAS["rule_edits"])
+
+
 def review(asin: str | None, author: str | None, overall: float | None = 5.0, **more: Any) -> dict:
     return {"asin": asin, "reviewer_id": author, "overall": overall, **more}
 
@@ -52,6 +57,19 @@ def evaluate(spark: SparkSession, expression: Column, values: list, kind: str =
     return [row[0] for row in table.select(expression).collect()]
 
 
+def shuffled_bytes(spark: SparkSession, job: Callable[[], DataFrame]) -> int:
+    """The bytes that building and running a query write to shuffles."""
+
+    def written() -> int:
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = written()
+    job().write.format("noop").mode("append").save()
+    return written() - before
+
+
 def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
@@ -98,10 +116,10 @@ def stopped_at_commit(number: int = 1, *, after: bool = False) -> Iterator[None]
 
 
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with a view for every input table."""
+    """An in-process DuckDB with a view for every table of the folder."""
     connection = duckdb.connect()
-    for name in INPUT_SCHEMAS:
-        connection.read_parquet(str(Path(folder) / f"{name}.parquet")).create_view(name)
+    for file in Path(folder).glob("*.parquet"):
+        connection.read_parquet(str(file)).create_view(file.stem)
     return connection
 
 

@@ -43,6 +43,11 @@ def test_a_salted_join_splits_the_copies(facts, lookup):
     assert largest_share_of_copies(joined) <= 0.5
 
 
+def test_a_hot_key_within_one_partition_is_split_too(spark, facts, lookup):
+    clustered = spark.range(SIZE, numPartitions=1).withColumn("key", F.col("id") % 3 * F.col("id"))
+    assert largest_share_of_copies(skew.skew_join(clustered, lookup, ["key"])) <= 0.5
+
+
 def test_a_lookup_is_broadcast_only_up_to_the_limit(spark, facts, lookup):
     for margin, is_broadcast in [(0, True), (-1, False)]:
         limit = sizing.estimated_bytes(lookup) + margin
