@@ -4,10 +4,13 @@ On its own, ``from_json`` ignores text that follows the first value and turns nu
 where the schema asks for one. A load has to refuse both.
 """
 
+from uuid import uuid4
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_END_MARK = "end of the embedded text"
+# No input can hold this mark, as it is drawn anew for every run.
+_END_MARK = uuid4().hex
 
 
 def parse_object(text: Column, object_type: str, *, single_quotes: bool) -> Column:

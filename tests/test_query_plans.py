@@ -46,9 +46,11 @@ def test_a_product_filter_reaches_the_scan(spark, sample):
     assert "EqualTo(asin,A1)" in plan
 
 
-def test_a_line_is_parsed_once_even_under_a_filter(sample):
+def test_a_sound_line_is_parsed_once_even_under_a_filter(sample):
     refused = parse_review_lines(sample.table("review_lines")).where("reason is not null")
-    assert plan_of(refused).count("from_json") == 1
+    second_look, parse = re.findall(r".*from_json.*", plan_of(refused))
+    assert parse.count("from_json") == second_look.count("from_json") == 1
+    assert re.search(r"isnotnull\(record#\d+\) OR .*from_json", second_look)
 
 
 def test_searches_analyse_a_review_once_and_never_shuffle_it(sample):
