@@ -13,17 +13,17 @@ from starsift.common.scratch import materialize
 from starsift.common.sizing import is_small
 from starsift.common.skew import many_to_many_join, skew_join
 from starsift.functions.cleaning import trim_key
-from starsift.functions.text import Analyzer, contains_all, review_search_text
+from starsift.functions.text import Analyzer, review_search_text
 from starsift.operators.charts import chart_series
 from starsift.operators.reviews import SAMPLE_SIZE, best_and_worst, review_cards
-from starsift.operators.search import anchor_term, search_reviews
+from starsift.operators.search import search_reviews
 from starsift.operators.topics import Tagging, reviews_with_topic, with_topics
 from starsift.schemas import NEGATIVE, POSITIVE
 
-# With more word filters than this, a product's reviews are looked up by word, not tried one by one.
-CROWDED_FILTERS = 64
+# The token that every review has.
+_ANY_REVIEW = ""
 
-_FILTER = ("asin", "terms", "topic")
+_ROUTE = ("asin", "token")
 _SHOWN = ("reviewer_id", "overall", "review_date")
 
 
@@ -83,8 +83,10 @@ def filter_reviews(
     requests: DataFrame, reviews: DataFrame, tagging: Tagging, analyzer: Analyzer
 ) -> DataFrame:
     """Each ``request_id`` with every review of its product that passes its conditions."""
-    passing = _passing_reviews(_request_filters(requests, analyzer), reviews, tagging, analyzer)
-    return passing.select("request_id", *_SHOWN, "sentiment")
+    asked = _request_filters(requests, analyzer)
+    passing = materialize(_passing_reviews(asked, reviews, tagging, analyzer))
+    answered = many_to_many_join(asked.select("request_id", "filter"), passing, ["filter"])
+    return answered.select("request_id", *_SHOWN, "sentiment")
 
 
 def answer_page_requests(
@@ -96,49 +98,69 @@ def answer_page_requests(
 ) -> DataFrame:
     """The best and worst passing reviews of each request. Equal requests are answered once."""
     asked = _request_filters(requests, analyzer)
-    passing = _passing_reviews(asked.select(*_FILTER).distinct(), reviews, tagging, analyzer)
-    answers = best_and_worst(passing, _FILTER, limit)
-    return skew_join(asked, answers, _FILTER).select("request_id", "sentiment", "place", *_SHOWN)
+    answers = best_and_worst(_passing_reviews(asked, reviews, tagging, analyzer), ["filter"], limit)
+    answered = skew_join(asked.select("request_id", "filter"), materialize(answers), ["filter"])
+    return answered.select("request_id", "sentiment", "place", *_SHOWN)
 
 
 def _request_filters(requests: DataFrame, analyzer: Analyzer) -> DataFrame:
-    """The requests that can match anything, with ``q`` as sorted, distinct ``terms``."""
+    """The requests that can match anything, each with the ``tokens`` that a review must have.
+
+    Equal requests get the same ``filter``, a digest of product and tokens.
+    """
+    topic = F.when(F.col("topic") != "", _topic_token(F.col("topic")))
+    conditions = F.array_compact(F.array_append("terms", topic))
+    tokens = F.when(F.size(conditions) > 0, conditions).otherwise(F.array(F.lit(_ANY_REVIEW)))
+    digest = F.unhex(F.sha2(F.to_json(F.struct("asin", "tokens")), 224)).alias("filter")
     terms = F.sort_array(F.array_distinct(analyzer.lexemes("q")))
     return materialize(
         requests.fillna("", ["q", "topic"])
         .withColumns({"asin": trim_key("asin"), "terms": terms})
         .where((F.col("q") == "") | (F.size("terms") > 0))
-        .select("request_id", *_FILTER)
+        .withColumn("tokens", tokens)
+        .select("request_id", "asin", "tokens", digest, (F.col("q") != "").alias("has_words"))
     )
 
 
+def _topic_token(topic: Column) -> Column:
+    """A token for a topic, which no lexeme can equal."""
+    return F.concat(F.lit("#"), topic)
+
+
 def _passing_reviews(
-    filters: DataFrame, reviews: DataFrame, tagging: Tagging, analyzer: Analyzer
+    asked: DataFrame, reviews: DataFrame, tagging: Tagging, analyzer: Analyzer
 ) -> DataFrame:
-    """Each filter with the reviews that pass it.
+    """Each ``filter`` with the reviews that have all its tokens.
 
-    They meet on the product and a ``route``, which is normally the empty string. A filter of a
-    crowded product takes one of its words instead, and that product's reviews take all of theirs.
+    They meet on product and token, in narrow rows. A filter of one token needs no counting.
     """
-    searched = filters.where(F.size("terms") > 0).groupBy("asin").count()
-    crowded = searched.where(F.col("count") > CROWDED_FILTERS).selectExpr("asin", "true as crowded")
-    crowded = materialize(crowded)
-    if is_small(filters):
-        # Leaving out unrequested products early pays only while it takes no shuffle.
-        requested = F.broadcast(filters.select("asin"))
-        reviews = prefilter(reviews, "asin", filters).join(requested, "asin", "left_semi")
-
-    lexemes = F.array_distinct(analyzer.lexemes(F.nvl(review_search_text(), F.lit(""))))
-    routes = F.array_append(F.when(F.col("crowded"), F.col("lexemes")).otherwise(F.array()), "")
-    candidates = (
-        skew_join(with_topics(reviews, tagging), crowded, ["asin"], "left")
-        .withColumn("lexemes", lexemes)
-        .select("asin", *_SHOWN, "sentiment", "topics", "lexemes", F.explode(routes).alias("route"))
-    )
+    needed, token = F.size("tokens").alias("needed"), F.explode("tokens").alias("token")
+    conditions = materialize(asked.select("filter", "asin", needed, token).distinct())
+    postings = _review_tokens(asked, reviews, tagging, analyzer)
+    wanted = conditions.select(*_ROUTE).distinct()
+    postings = materialize(skew_join(postings, wanted, _ROUTE, "left_semi", costly=True))
+
+    columns = ["filter", *_SHOWN, "sentiment"]
+    simple = many_to_many_join(postings, conditions.where("needed = 1"), _ROUTE)
+    hits = many_to_many_join(postings, conditions.where("needed > 1"), _ROUTE)
+    complete = hits.groupBy(*columns, "row", "needed").count().where("count = needed")
+    return simple.select(columns).union(complete.select(columns))
+
 
-    route = F.coalesce(F.when(F.col("crowded"), anchor_term("terms")), F.lit("")).alias("route")
-    routed = skew_join(filters, crowded, ["asin"], "left").select(*filters.columns, route)
-    pairs = many_to_many_join(candidates, materialize(routed), ["asin", "route"])
-    has_topic = (F.col("topic") == "") | F.array_contains("topics", F.col("topic"))
-    passing = pairs.where(has_topic & contains_all("lexemes", "terms"))
-    return passing.select(*filters.columns, *_SHOWN, "sentiment")
+def _review_tokens(
+    asked: DataFrame, reviews: DataFrame, tagging: Tagging, analyzer: Analyzer
+) -> DataFrame:
+    """One narrow row per review and ``token``. Only searched products have their texts analysed."""
+    if is_small(asked):
+        # Leaving out unrequested products early pays only while it takes no shuffle.
+        products = asked.groupBy("asin").agg(F.bool_or("has_words").alias("is_searched"))
+        reviews = prefilter(reviews, "asin", asked).join(F.broadcast(products), "asin")
+    else:
+        reviews = reviews.withColumn("is_searched", F.lit(True))
+
+    text = F.nvl(F.when(F.col("is_searched"), review_search_text()), F.lit(""))
+    analysed = {"row": F.monotonically_increasing_id(), "lexemes": analyzer.lexemes(text)}
+    topics = F.array_append(F.transform("topics", _topic_token), _ANY_REVIEW)
+    token = F.explode(F.array_union("lexemes", topics)).alias("token")
+    rows = with_topics(reviews, tagging).withColumns(analysed)
+    return rows.select("asin", "row", *_SHOWN, "sentiment", token)

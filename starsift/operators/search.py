@@ -3,20 +3,23 @@
 A search string is plain words, analysed like the documents. A document matches if it has all of
 the string's lexemes, in any order. A string without lexemes matches nothing.
 
-Tables of searches meet the documents in a join on a lexeme, never in a cross join.
+Tables of searches meet the documents in a join on a lexeme. Only narrow postings are ever shuffled,
+so the work grows in proportion to the text.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsift.common.columns import unused_name
 from starsift.common.costly import unnest
 from starsift.common.pruning import prefilter
 from starsift.common.ranking import top_per_group
 from starsift.common.scratch import materialize
 from starsift.common.sizing import is_small, spread
-from starsift.common.skew import skew_join
+from starsift.common.skew import many_to_many_join, skew_join
+from starsift.functions.cleaning import strip_nul
 from starsift.functions.display import price_label
 from starsift.functions.stemmer import shared_beginning
 from starsift.functions.text import Analyzer, contains_all, review_search_text
@@ -30,7 +33,9 @@ RESULT_PAGE_SIZE = 15
 BM25_K1 = 1.2
 BM25_B = 0.75
 
-# Boolean searches are joined on this many first letters, which also serves prefixes.
+_CONDITIONS = ("q", "any_of", "none_of", "prefix", "phrase")
+
+# A prefix is joined on at most this many letters, and then compared in full.
 _ROUTE_LETTERS = 3
 
 
@@ -44,10 +49,9 @@ def search_text(frame: DataFrame, text: Column, q: str, analyzer: Analyzer) -> D
     terms = sorted(set(analyzer.terms(q)))
     if not terms:
         return frame.where(F.lit(False))
-    if not is_small(frame):
-        # A substring test in the JVM spares most rows the analysis.
-        for term in terms:
-            frame = frame.where(F.lower(text).contains(shared_beginning(term)))
+    # A substring test in the JVM spares most rows the analysis.
+    for term in terms:
+        frame = frame.where(F.lower(strip_nul(text)).contains(shared_beginning(term)))
     return spread(frame).where(contains_all(analyzer.lexemes(text), F.lit(terms)))
 
 
@@ -72,22 +76,25 @@ def match_searches(
 ) -> DataFrame:
     """Each ``search_id`` with every row whose own ``text`` matches its ``q``.
 
-    A search meets only the rows that hold one chosen lexeme of it, and is then checked in full.
+    A few searches go to every task, where each meets only the rows that hold its longest lexeme,
+    which tends to be its rarest. Many searches are joined with postings instead.
     """
+    searches = searches.select("search_id", "q")
+    if not is_small(searches):
+        row = unused_name("row", frame)
+        numbered = materialize(frame.withColumn(row, F.monotonically_increasing_id()))
+        hits = search_boolean(numbered, [row], text, searches, analyzer)
+        return skew_join(hits, numbered, [row], costly=True).drop(row)
+
     with_terms = searches.select("search_id", analyzer.lexemes("q").alias("terms"))
-    anchored = unnest(with_terms, F.array(anchor_term("terms")), "lexeme")
+    sized = F.transform("terms", lambda term: F.struct(F.length(term), term.alias("term")))
+    anchored = unnest(with_terms, F.array(F.array_max(sized)["term"]), "lexeme")
     rows = analyze_text(frame, text, analyzer)
     routed = rows.withColumn("lexeme", F.explode(F.array_distinct("lexemes")))
-    candidates = skew_join(routed, anchored, ["lexeme"], costly=True)
+    candidates = routed.join(F.broadcast(anchored), "lexeme")
     return candidates.where(contains_all("lexemes", "terms")).select("search_id", *frame.columns)
 
 
-def anchor_term(terms: Column | str) -> Column:
-    """The term to look a search up by: its longest, which tends to be its rarest."""
-    sized = F.transform(terms, lambda term: F.struct(F.length(term), term.alias("term")))
-    return F.array_max(sized)["term"]
-
-
 def top_product_matches(
     products: DataFrame, searches: DataFrame, analyzer: Analyzer, limit: int = RESULT_PAGE_SIZE
 ) -> DataFrame:
@@ -113,25 +120,27 @@ def search_boolean(
 
     The conditions are five strings of words: ``q`` (all must occur), ``any_of`` (one must),
     ``none_of`` (none may), ``prefix`` (each must begin a lexeme) and ``phrase`` (in order, at the
-    same distances). A string without lexemes sets no condition, and a search needs at least one.
+    same distances). A string that is absent or has no lexemes sets no condition, and a search needs
+    at least one. Only a search with nothing but ``none_of`` meets every row, as it returns most.
     """
-    rows = spread(frame).select(*key, analyzer.spaced_lexemes(text).alias("lexemes"))
-    # Every row also takes the route of the empty lexeme, where searches without an anchor wait.
-    routed = rows.withColumn("lexeme", F.explode(F.array_distinct(F.array_append("lexemes", ""))))
-    routed = routed.withColumn("route", F.substring("lexeme", 1, _ROUTE_LETTERS))
-    conditions = _boolean_conditions(searches, analyzer)
-    candidates = skew_join(routed, conditions, ["route"], costly=True).where(
-        F.startswith("lexeme", "anchor")
-        & contains_all("lexemes", "required")
-        & ((F.size("any_of") == 0) | F.arrays_overlap("any_of", "lexemes"))
-        & ~F.arrays_overlap("none_of", "lexemes")
-    )
-    has_prefixes = F.forall(
-        "prefix", lambda prefix: F.exists("lexemes", lambda lexeme: lexeme.startswith(prefix))
+    terms = _boolean_terms(searches, analyzer)
+    postings = _routed_postings(spread(frame), key, text, analyzer, terms)
+    if not is_small(terms):
+        routes = materialize(terms.select("route").distinct())
+        postings = skew_join(postings, routes, ["route"], "left_semi", costly=True)
+    hits = many_to_many_join(postings, terms, ["route"]).where(F.startswith("lexeme", "term"))
+
+    # Each word of a phrase tells where the phrase would have to start.
+    starts = F.transform("positions", lambda position: position - F.col("offset"))
+    evidence = hits.groupBy("search_id", *key, "digest", "needed").agg(
+        F.collect_set("condition").alias("met"),
+        F.bool_or(F.isnull("condition")).alias("is_excluded"),
+        F.collect_set(F.when(F.isnotnull("offset"), starts)).alias("starts"),
     )
-    matches = F.bool_or(has_prefixes & _has_phrase(F.col("lexemes"), F.col("phrase")))
-    checked = candidates.groupBy("search_id", *key).agg(matches.alias("matches"))
-    return checked.where("matches").drop("matches")
+    common_starts = F.aggregate("starts", F.get("starts", 0), lambda a, b: F.array_intersect(a, b))
+    has_phrase = (F.size("starts") == 0) | (F.size(common_starts) > 0)
+    matches = (F.size("met") == F.col("needed")) & ~F.col("is_excluded") & has_phrase
+    return evidence.where(matches).select("search_id", *key).distinct()
 
 
 def ranked_review_search(
@@ -169,7 +178,7 @@ def _search_lexemes(searches: DataFrame, analyzer: Analyzer) -> DataFrame:
     """Each ``search_id`` with each of its distinct lexemes, of which it has ``needed``."""
     terms = searches.select("search_id", F.array_distinct(analyzer.lexemes("q")).alias("terms"))
     sized = terms.withColumn("needed", F.array_size("terms"))
-    return unnest(sized, F.col("terms"), "lexeme").drop("terms")
+    return materialize(unnest(sized, F.col("terms"), "lexeme").drop("terms"))
 
 
 def _term_counts(reviews: DataFrame, lexemes: DataFrame, analyzer: Analyzer) -> DataFrame:
@@ -179,10 +188,9 @@ def _term_counts(reviews: DataFrame, lexemes: DataFrame, analyzer: Analyzer) ->
         F.monotonically_increasing_id().alias("row"),
         analyzer.postings(review_search_text()).alias("postings"),
     )
-    whole = F.struct(F.lit("").alias("lexeme"), F.array().cast("array<int>").alias("positions"))
     counts = (
         rows.withColumn("length", F.size(F.flatten("postings.positions")))
-        .select("*", F.inline(F.array_append("postings", whole)))
+        .select("*", F.inline(F.array_append("postings", _whole_text())))
         .select(*REVIEW_KEY, "row", "length", "lexeme", F.size("positions").alias("frequency"))
     )
     wanted = lexemes.select(F.explode(F.array("lexeme", F.lit(""))).alias("lexeme")).distinct()
@@ -190,40 +198,62 @@ def _term_counts(reviews: DataFrame, lexemes: DataFrame, analyzer: Analyzer) ->
     return skew_join(counts, wanted, ["lexeme"], "left_semi", costly=True)
 
 
-def _boolean_conditions(searches: DataFrame, analyzer: Analyzer) -> DataFrame:
-    """The analysed searches, once per ``anchor``. Every match has a lexeme that starts with one."""
-    placed = F.transform(
-        "spaced_phrase", lambda term, offset: F.struct(term.alias("term"), offset.alias("offset"))
-    )
-    analysed = (
-        searches.select(
-            "search_id",
-            *[analyzer.lexemes(name).alias(name) for name in ("q", "any_of", "none_of", "prefix")],
-            analyzer.spaced_lexemes("phrase").alias("spaced_phrase"),
-        )
-        .withColumns(
-            {
-                name: F.coalesce(name, F.array())
-                for name in ("q", "any_of", "none_of", "prefix", "spaced_phrase")
-            }
-        )
-        .withColumn("phrase", F.filter(placed, lambda word: word["term"] != ""))
-        .withColumn("required", F.array_union("q", "phrase.term"))
-    )
-    longest_prefix = anchor_term("prefix")
-    anchors = (
-        F.when(F.size("required") > 0, F.array(anchor_term("required")))
-        .when(F.size("any_of") > 0, F.array_distinct("any_of"))
-        .when(F.length(longest_prefix) >= _ROUTE_LETTERS, F.array(longest_prefix))
-        .when(F.size("prefix") + F.size("none_of") > 0, F.array(F.lit("")))
+def _boolean_terms(searches: DataFrame, analyzer: Analyzer) -> DataFrame:
+    """Each ``term`` of each search, with the ``route`` on which it meets postings.
+
+    A term satisfies a ``condition``, of which its search has ``needed``; one without excludes.
+    """
+
+    def terms_of(name: str, condition: Callable[[Column], Column]) -> Column:
+        def describe(term: Column, place: Column) -> Column:
+            return F.struct(
+                term.alias("term"),
+                (_prefix_route(term, _ROUTE_LETTERS) if name == "prefix" else term).alias("route"),
+                condition(place).cast("string").alias("condition"),
+                F.when(F.lit(name == "phrase"), place).alias("offset"),
+            )
+
+        return F.filter(F.transform(name, describe), lambda entry: entry["term"] != "")
+
+    def lexemes_of(name: str) -> Column:
+        words = F.coalesce(name, F.lit("")) if name in searches.columns else F.lit("")
+        return analyzer.spaced_lexemes(words).alias(name)
+
+    def each_needed(name: str) -> Column:
+        return terms_of(name, lambda place: F.concat_ws(" ", F.lit(name), place))
+
+    any_of = terms_of("any_of", lambda _: F.lit("any_of"))
+    analysed = searches.select("search_id", *map(lexemes_of, _CONDITIONS)).select(
+        "search_id",
+        F.concat(*map(each_needed, ("q", "prefix", "phrase")), any_of).alias("wanted"),
+        terms_of("none_of", lambda _: F.lit(None)).alias("unwanted"),
     )
-    anchored = unnest(analysed, anchors, "anchor").drop("q", "spaced_phrase")
-    return anchored.withColumn("route", F.substring("anchor", 1, _ROUTE_LETTERS))
+    any_text = F.expr("array(struct('' term, '' route, 'any text' condition, int(null) offset))")
+    only_excludes = (F.size("wanted") == 0) & (F.size("unwanted") > 0)
+    wanted = F.when(only_excludes, any_text).otherwise(F.col("wanted"))
+    needed = F.size(F.array_distinct(wanted["condition"])).alias("needed")
+    return materialize(analysed.select("search_id", needed, F.inline(F.concat(wanted, "unwanted"))))
+
+
+def _routed_postings(
+    frame: DataFrame, key: Sequence[str], text: Column, analyzer: Analyzer, terms: DataFrame
+) -> DataFrame:
+    """Each row's postings, under their lexeme and under the beginnings that ``terms`` ask for.
+
+    A ``digest`` of the text tells apart rows that share a key.
+    """
+    prefixes = terms.where(F.col("route").endswith("*")).select(F.length("route") - 1).distinct()
+    lexeme = F.col("lexeme")
+    routes = [lexeme, *(_prefix_route(lexeme, letters) for (letters,) in prefixes.collect())]
+    rows = frame.withColumns({"digest": F.xxhash64(text), "all": analyzer.postings(text)})
+    postings = rows.select(*key, "digest", F.inline(F.array_append("all", _whole_text())))
+    return postings.withColumn("route", F.explode(F.array(*routes)))
+
 
+def _prefix_route(term: Column, letters: int) -> Column:
+    return F.concat(F.left(term, F.lit(letters)), F.lit("*"))
 
-def _has_phrase(lexemes: Column, phrase: Column) -> Column:
-    def starts_phrase(_: Column, index: Column) -> Column:
-        origin = index - F.get(phrase, 0)["offset"]
-        return F.forall(phrase, lambda w: F.get(lexemes, origin + w["offset"]) == w["term"])
 
-    return (F.size(phrase) == 0) | (F.size(F.filter(lexemes, starts_phrase)) > 0)
+def _whole_text() -> Column:
+    """A posting of the empty lexeme, which every text has."""
+    return F.struct(F.lit("").alias("lexeme"), F.array().cast("array<int>").alias("positions"))

@@ -3,9 +3,19 @@ from pyspark.sql import functions as F
 
 from starsift.common import pruning
 from starsift.common.settings import small_table
+from starsift.functions.text import review_search_text
 from starsift.operators import pages, search
-from starsift.queries import product_pages, searching
-from tests.support import assert_matches_sql, input_table, review, reviews_of, rows
+from starsift.queries import searching
+from starsift.schemas import REVIEW_KEY
+from tests.support import (
+    as_if_large,
+    assert_matches_sql,
+    input_table,
+    review,
+    reviews_of,
+    rows,
+    shuffled_bytes,
+)
 
 TEXTS = {
     "a": "A waste of money",
@@ -69,10 +79,34 @@ def test_an_index_lookup_with_too_many_lexemes_to_push_down(spark, awkward, monk
     assert_matches_sql(found, searching.SEARCH_PRODUCTS_SQL, awkward.folder)
 
 
-@pytest.mark.parametrize("crowded_from", [0, 3])
-def test_requests_for_crowded_products_get_the_same_reviews(
-    spark, awkward, monkeypatch, crowded_from
-):
-    monkeypatch.setattr(pages, "CROWDED_FILTERS", crowded_from)
-    passing = product_pages.filter_reviews(spark, awkward.folder)
-    assert_matches_sql(passing, product_pages.FILTER_REVIEWS_SQL, awkward.folder)
+def test_a_word_with_a_nul_inside_is_found_in_tables_of_any_size(spark, analyzer):
+    reviews = small_table(spark, [["bat\0tery"], ["battery"], ["bat"]], "text string")
+    assert search.search_text(reviews, F.col("text"), "batteries", analyzer).count() == 2
+    with as_if_large(spark):
+        assert search.search_text(reviews, F.col("text"), "batteries", analyzer).count() == 2
+
+
+def boolean_search(spark, reviews, analyzer):
+    searches = input_table(spark, "review_searches", [{"search_id": 1, "phrase": "w1 w2"}])
+    return search.search_boolean(reviews, REVIEW_KEY, review_search_text(), searches, analyzer)
+
+
+def saved_searches(spark, reviews, analyzer):
+    searches = input_table(spark, "title_searches", [{"search_id": 1, "q": "w1 w2"}])
+    return search.match_searches(reviews, review_search_text(), searches, analyzer)
+
+
+def page_requests(spark, reviews, analyzer):
+    asked = [{"request_id": n, "asin": "A", "q": f"w{n} w{n + 1}"} for n in range(100)]
+    return pages.filter_reviews(input_table(spark, "page_requests", asked), reviews, {}, analyzer)
+
+
+@pytest.mark.parametrize("query", [boolean_search, saved_searches, page_requests])
+def test_the_shuffle_grows_no_faster_than_the_texts(spark, analyzer, nothing_is_small, query):
+    def shuffle_for(words):
+        texts = [" ".join(f"w{n * step}" for n in range(words)) for step in (1, 2, 3)]
+        records = [review("A", text[-9:], summary="", review_text=text) for text in texts]
+        return shuffled_bytes(spark, lambda: query(spark, reviews_of(spark, *records), analyzer))
+
+    # 4,400 of these words make about 25,000 characters.
+    assert 0 < shuffle_for(4400) <= 4.5 * shuffle_for(1100)
