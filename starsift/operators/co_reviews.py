@@ -5,12 +5,15 @@ would outweigh everyone else. They are not dropped, but counted another way: eac
 mask per product, and the bits that two products have in common are their shared prolific authors.
 """
 
+from math import ceil, sqrt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.common.ranking import top_per_group
 from starsift.common.scratch import materialize
-from starsift.common.skew import many_to_many_join, skew_join
+from starsift.common.sizing import shuffle_partitions
+from starsift.common.skew import skew_join
 from starsift.schemas import REVIEW_KEY
 
 # One shared author is coincidence.
@@ -20,6 +23,9 @@ MIN_SHARED = 2
 # this size, each of which can run in a task of its own.
 BLOCK_SIZE = 256
 
+# Joins get one task for this many pairs that they produce, however few bytes they read.
+PAIRS_PER_TASK = 2_000_000
+
 _MASK_BITS = 63
 
 
@@ -53,8 +59,9 @@ def _count_pairs(links: DataFrame, authors: DataFrame, block_size: int) -> DataF
         F.col("asin").alias("other_asin"),
         F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
     )
-    # The hint forces the shuffle that spreads an author's blocks over the cluster.
-    ordered = left.join(right.hint("merge"), ["reviewer_id", "block"]).where("asin < other_asin")
+    pairs = authors.agg(F.sum(F.pow("count", 2))).first()[0] or 0
+    paired = _join_for_pairs(left, right, ["reviewer_id", "block"], pairs)
+    ordered = paired.where("asin < other_asin")
     counts = ordered.groupBy("asin", "other_asin").agg(F.count("*").alias("shared"))
     mirrored = F.struct(F.col("other_asin").alias("asin"), F.col("asin").alias("other_asin"))
     return counts.select(F.inline(F.array(F.struct("asin", "other_asin"), mirrored)), "shared")
@@ -87,23 +94,37 @@ def _best_partners_by_mask(masks: DataFrame, limit: int) -> DataFrame:
     """
     # One more than the limit, because a product may turn up in its own list.
     wanted = limit + 1
-    heads = top_per_group(masks, ["mask"], ["asin"], wanted).drop("place")
-    heads = materialize(_with_bit(heads).toDF("other_asin", "other_mask", "bit"))
-    meetings = many_to_many_join(_with_bit(masks.select("mask").distinct()), heads, ["bit"])
-    is_highest_common_bit = F.call_function("shiftright", _common_bits(), F.col("bit")) == 1
+    masks = masks.where(F.bit_count("mask") >= MIN_SHARED)
+    heads = materialize(top_per_group(masks, ["mask"], ["asin"], wanted))
     shared = F.bit_count(_common_bits())
-    partners = meetings.where(is_highest_common_bit & (shared >= MIN_SHARED))
+    partners = _meet_in_grid(heads).where(shared >= MIN_SHARED)
     best = top_per_group(partners, ["mask"], [shared.desc(), "other_asin"], wanted)
-    pairs = skew_join(masks, best.select("mask", "other_asin"), ["mask"])
+    pairs = skew_join(masks, materialize(best.select("mask", "other_asin")), ["mask"])
     return pairs.where("asin != other_asin").select("asin", "other_asin")
 
 
-def _with_bit(masked: DataFrame) -> DataFrame:
-    """One row per set ``bit`` but the lowest: masks that share two bits meet on a higher one."""
-    higher = F.col("mask").bitwiseAND(F.col("mask") - 1)
-    positions = F.sequence(F.lit(0), F.lit(_MASK_BITS - 1))
-    bits = F.filter(positions, lambda position: F.bit_get(higher, position) == 1)
-    return masked.withColumn("bit", F.explode(bits))
+def _meet_in_grid(heads: DataFrame) -> DataFrame:
+    """Let each distinct mask meet each of ``heads`` once, in a cell of a grid of hash blocks."""
+    masks = heads.where("place = 1").select("mask")
+    pairs = masks.count() * heads.count()
+    blocks = 2 * ceil(sqrt(_tasks_for(pairs, heads)))
+    every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    left = masks.select("mask", F.pmod(F.hash("mask"), blocks), every_block)
+    right = heads.select("asin", "mask", every_block, F.pmod(F.hash("asin"), blocks))
+    cell = ["row", "column"]
+    sides = left.toDF("mask", *cell), right.toDF("other_asin", "other_mask", *cell)
+    return _join_for_pairs(*sides, cell, pairs)
+
+
+def _tasks_for(pairs: float, frame: DataFrame) -> int:
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return min(shuffle_partitions(frame), max(cores, ceil(pairs / PAIRS_PER_TASK)))
+
+
+def _join_for_pairs(left: DataFrame, right: DataFrame, keys: list[str], pairs: float) -> DataFrame:
+    """A join that is neither broadcast nor merged into few tasks because its input is small."""
+    tasks = _tasks_for(pairs, left)
+    return left.repartition(tasks, *keys).join(right.repartition(tasks, *keys).hint("merge"), keys)
 
 
 def _common_bits() -> Column:

@@ -7,6 +7,7 @@ from statistics import fmean
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from starsift.common import components
 from starsift.common.settings import small_table
@@ -124,3 +125,12 @@ def test_co_reviews_are_exact_with_prolific_authors(spark, nothing_is_small, pro
 
     reviews = reviews_of(spark, *records, *records[:30], review(None, "U0"), review("P00", None))
     assert rows(co_reviews.co_reviewed_products(reviews, limit=3, block_size=8)) == expected
+
+
+def test_the_masks_of_63_prolific_authors_meet_once_and_in_many_tasks(spark):
+    mask = F.shiftrightunsigned(F.xxhash64("id"), 1).alias("mask")
+    heads = spark.range(2000).select(F.hex("id").alias("asin"), mask, F.lit(1).alias("place"))
+    met = co_reviews._meet_in_grid(heads)
+    sizes = [size for _, size in met.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 2000 * 2000
+    assert max(sizes) < 3 * sum(sizes) / min(8, spark.sparkContext.defaultParallelism)
