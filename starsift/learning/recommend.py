@@ -2,13 +2,14 @@
 
 The model is the chance of one step from a liked product to another. It is estimated from how often
 the two were liked close together, and smoothed towards overall popularity, which matters most for
-products with few likes. An author's score for a product is that chance, averaged over their likes.
+products with few likes. Every like and every link counts, however rare. An author's score for a
+product is the best such chance from any of their likes.
 """
 
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.common.concurrent import run_together
@@ -19,31 +20,25 @@ from starsift.learning.results import TRAINING_ENDS, Learned
 from starsift.operators.reviews import drop_undated, filter_sentiment
 from starsift.schemas import POSITIVE, REVIEW_KEY
 
-# Likes count as close together if at most this many places apart in an author's history.
-_REACH = 3
-
-# A product's neighbours: the strongest few of those that more than one author links it to.
-_NEIGHBOURS = 10
-_MIN_SUPPORT = 2
-
-# Popularity weighs as much as this many observed steps.
+# Popularity weighs as much as this many observed steps, plus what the links are discounted by.
 _SMOOTHING = 50
 
-# A long history is handled in pieces of this many products, so that no task gets all of it.
-_PIECE = 10_000
+# A long run of numbers is listed in pieces of this size, so that no task gets all of it.
+PIECE = 10_000
 
 
 def recommend_products(
-    reviews: DataFrame, limit: int = 10, training_ends: date = TRAINING_ENDS
+    reviews: DataFrame, limit: int = 10, training_ends: date = TRAINING_ENDS, reach: int = 3
 ) -> Learned:
     """The best ``limit`` unreviewed products for each author who liked one before the cut-off.
 
-    A hit is an author who likes one of theirs later. Hits are reported beside those of simply
+    Likes are close together if at most ``reach`` places apart in an author's whole history. A hit
+    is an author who likes one of theirs later. Hits are reported beside those of simply
     recommending the most liked products.
     """
     dated = drop_undated(reviews)
     is_training = F.col("review_date") < training_ends
-    candidates = _scored_candidates(dated.where(is_training), limit)
+    candidates = _scored_candidates(dated.where(is_training), limit, reach)
     best = top_per_group(candidates, ["reviewer_id"], [F.desc("score"), "rank"], limit)
     rows = materialize(best.select("reviewer_id", "place", "asin", "score"))
 
@@ -56,41 +51,38 @@ def recommend_products(
     return Learned(rows, {"hits": hits, "baseline_hits": baseline_hits})
 
 
-def _scored_candidates(training: DataFrame, limit: int) -> DataFrame:
+def _scored_candidates(training: DataFrame, limit: int, reach: int) -> DataFrame:
     """Every product that can be among an author's best ``limit``, with its ``score`` and ``rank``.
 
-    These are the neighbours of their likes and the most liked products. Any other product scores
-    by its popularity alone, and so below the most liked.
+    These are the first of the most liked products, and of each like's links: so many that ``limit``
+    of them must be unseen. Whatever comes later in a list scores below all of those.
     """
     liked_on = F.min(F.when(F.col("sentiment") == POSITIVE, F.col("review_date")))
     seen = materialize(training.groupBy(*REVIEW_KEY).agg(liked_on.alias("liked_on")))
     likes = seen.where(F.isnotnull("liked_on"))
-    authors = materialize(
-        seen.groupBy("reviewer_id")
-        .agg(F.count("*").alias("seen"), F.count("liked_on").alias("likes"))
-        .where("likes > 0")
-    )
+    authors = materialize(seen.groupBy("reviewer_id").agg((F.count("*") + limit).alias("wanted")))
     popularity = _popularity(likes)
-    steps = skew_join(likes, _step_chances(likes, authors, popularity), ["asin"])
-
-    neighbours = steps.selectExpr("reviewer_id", "target as asin", "chance", "rank", "share")
-    favourites = _most_liked(authors, popularity, limit).withColumn("chance", F.lit(0.0))
-    candidates = materialize(_unseen_totals(neighbours.dropna().unionByName(favourites), seen))
-    leftovers = steps.groupBy("reviewer_id").agg(
-        F.sum("leftover").alias("leftover"), F.count("leftover").alias("likes")
+    links, products = _step_chances(_count_links(likes, reach), popularity)
+
+    starts = skew_join(likes, authors, ["reviewer_id"])
+    starts = materialize(skew_join(starts, products, ["asin"], "left").fillna({"leftover": 1.0}))
+    last = F.least("last", F.col("first") + F.col("wanted") - 1)
+    linked = skew_join(_numbers(starts, F.col("first"), last, "link"), links, ["link"])
+
+    leftovers = starts.groupBy("reviewer_id", "wanted").agg(F.max("leftover").alias("leftover"))
+    favourites = _numbers(materialize(leftovers), F.lit(1), F.col("wanted"), "rank")
+    favourites = skew_join(favourites, popularity, ["rank"]).withColumn("score", _by_popularity())
+
+    # Seen products are dropped in the same shuffle that picks each product's best offer.
+    offers = linked.selectExpr("reviewer_id", "target as asin", "score", "rank")
+    offers = offers.union(favourites.select(offers.columns))
+    marked = offers.unionByName(seen.select(*REVIEW_KEY), allowMissingColumns=True)
+    best = marked.groupBy(*REVIEW_KEY).agg(
+        F.max("score").alias("score"),
+        F.max("rank").alias("rank"),
+        F.bool_or(F.isnull("rank")).alias("is_seen"),
     )
-    score = (F.col("chance") + F.col("leftover") * F.col("share")) / F.col("likes")
-    weighted = skew_join(candidates, materialize(leftovers), ["reviewer_id"])
-    # Single precision hides the last bits, which depend on the order of summation.
-    return weighted.withColumn("score", score.cast("float").cast("double"))
-
-
-def _unseen_totals(offers: DataFrame, seen: DataFrame) -> DataFrame:
-    """Add up the offers of a product to an author and, in the same shuffle, drop seen products."""
-    marked = offers.unionByName(seen.withColumn("is_seen", F.lit(True)), allowMissingColumns=True)
-    carried = [F.max(name).alias(name) for name in ("rank", "share", "is_seen")]
-    totals = marked.groupBy(*REVIEW_KEY).agg(F.sum("chance").alias("chance"), *carried)
-    return totals.where(F.isnull("is_seen")).drop("is_seen")
+    return materialize(best.where("not is_seen").drop("is_seen"))
 
 
 def _popularity(likes: DataFrame) -> DataFrame:
@@ -99,40 +91,49 @@ def _popularity(likes: DataFrame) -> DataFrame:
     return materialize(number_rows(shares, [F.desc("share"), "asin"], "rank"))
 
 
-def _step_chances(likes: DataFrame, authors: DataFrame, popularity: DataFrame) -> DataFrame:
-    """Each product's ``chance`` of a step to each ``target``, and one row for its ``leftover``."""
-    piece = F.pmod(F.xxhash64("asin"), F.ceil(F.col("likes") / _PIECE))
-    history = Window.partitionBy("reviewer_id", piece).orderBy("liked_on", "asin")
-    following = F.array(*[F.lead("asin", n + 1).over(history) for n in range(_REACH)])
-    links = (
-        skew_join(likes, authors.where("likes > 1"), ["reviewer_id"])
-        .select("asin", following.alias("following"))
-        .select("asin", F.explode(F.array_compact("following")).alias("target"))
-    )
+def _by_popularity() -> Column:
+    return F.col("leftover") * F.col("share")
+
+
+def _count_links(likes: DataFrame, reach: int) -> DataFrame:
+    """How often each ``asin`` and ``target`` were liked close together, in both directions.
+
+    Likes are numbered through all histories and paired by number, so a history may span any tasks.
+    """
+    numbered = number_rows(likes, ["reviewer_id", "liked_on", "asin"], "place").drop("liked_on")
+    later_places = F.explode(F.sequence(F.col("place") + 1, F.col("place") + reach))
+    targets = numbered.withColumnRenamed("asin", "target")
+    pairs = numbered.withColumn("place", later_places).join(targets, ["place", "reviewer_id"])
     backwards = F.struct(F.col("target").alias("asin"), F.col("asin").alias("target"))
-    both_ways = links.select(F.inline(F.array(F.struct("asin", "target"), backwards)))
-    support = both_ways.groupBy("asin", "target").count().where(F.col("count") >= _MIN_SUPPORT)
-    strongest = top_per_group(support, ["asin"], [F.desc("count"), "target"], _NEIGHBOURS)
-    strongest = skew_join(
-        strongest, popularity.withColumnRenamed("asin", "target"), ["target"], costly=True
-    )
+    both_ways = pairs.select(F.inline(F.array(F.struct("asin", "target"), backwards)))
+    return materialize(both_ways.groupBy("asin", "target").count())
 
-    prior = popularity.select("asin", F.lit(_SMOOTHING).alias("count"))
-    weight = F.col("count") / F.sum("count").over(Window.partitionBy("asin"))
-    chance = F.when(F.isnotnull("target"), weight).alias("chance")
-    leftover = F.when(F.isnull("target"), weight).alias("leftover")
-    steps = strongest.unionByName(prior, allowMissingColumns=True)
-    return materialize(steps.select("asin", "target", "rank", "share", chance, leftover))
-
-
-def _most_liked(authors: DataFrame, popularity: DataFrame, limit: int) -> DataFrame:
-    """For each author, enough of the most liked products that ``limit`` of them are unseen."""
-    wanted = F.col("seen") + limit
-    starts = F.sequence(F.lit(1), wanted, F.lit(_PIECE))
-    pieces = authors.withColumn("start", F.explode(starts)).repartition("reviewer_id", "start")
-    ranks = F.sequence("start", F.least(F.col("start") + _PIECE - 1, wanted))
-    wishes = pieces.select("reviewer_id", F.explode(ranks).alias("rank"))
-    return skew_join(wishes, popularity, ["rank"])
+
+def _step_chances(counts: DataFrame, popularity: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All links, numbered best first by product; and each product's range of them and ``leftover``.
+
+    Counts are discounted (Ney, Essen and Kneser, 1994), the more so the more links are seen once.
+    """
+    once, twice = counts.agg(*(F.count_if(F.col("count") == n) for n in (1, 2))).first()
+    discount = once / (once + 2 * twice) if once else 0.0
+    total = F.sum("count") + _SMOOTHING
+    leftover = ((_SMOOTHING + discount * F.count("*")) / total).alias("leftover")
+    totals = materialize(counts.groupBy("asin").agg(total.alias("total"), leftover))
+
+    score = (F.col("count") - discount) / F.col("total") + _by_popularity()
+    links = skew_join(counts, totals, ["asin"])
+    links = skew_join(links, popularity.withColumnRenamed("asin", "target"), ["target"])
+    links = number_rows(links.withColumn("score", score), ["asin", F.desc("score"), "rank"], "link")
+    ranges = F.min("link").alias("first"), F.max("link").alias("last")
+    products = materialize(links.groupBy("asin", "leftover").agg(*ranges))
+    return materialize(links.select("link", "target", "score", "rank")), products
+
+
+def _numbers(rows: DataFrame, first: Column, last: Column, name: str) -> DataFrame:
+    """Each row once for every number from ``first`` to ``last``; never if ``first`` is null."""
+    pieces = rows.withColumn("start", F.explode(F.sequence(first, last, F.lit(PIECE))))
+    numbers = F.sequence("start", F.least(F.col("start") + PIECE - 1, last))
+    return pieces.repartition("reviewer_id", "start").withColumn(name, F.explode(numbers))
 
 
 def _hits(recommended: DataFrame, later_likes: DataFrame) -> int:

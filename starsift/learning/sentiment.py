@@ -1,13 +1,15 @@
 """Learn sentiment from wording, to label unrated reviews and to spot ratings that contradict it."""
 
-from datetime import date
+from datetime import date, timedelta
+from functools import partial
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsift.common.concurrent import run_together
 from starsift.common.scratch import materialize
 from starsift.common.sizing import spread
 from starsift.functions.text import Analyzer
@@ -20,38 +22,70 @@ _FEATURES = 1 << 16
 
 _SCORE_BINS = 10_000
 
+# The penalties that are tried. The first wins ties, and serves if there is nothing to test on.
+_PENALTIES = (0.01, 0.003, 0.03)
+
+# Fitting ends when the loss changes by less than this share. The limit is only a safeguard.
+_TOLERANCE = 1e-4
+_MAX_ITERATIONS = 500
+
 
 def learn_text_sentiment(reviews: DataFrame, training_ends: date = TRAINING_ENDS) -> Learned:
     """Train on the rated reviews before ``training_ends``, and ``score`` all the others.
 
-    The model is a sparse logistic regression on the words that a review holds. ``sentiment`` is
-    the review's own label, null if it is unrated.
+    The model is a sparse logistic regression on the words that a review holds. Its penalty is
+    chosen within the training rows, by fitting on their earlier years and testing on the last.
+    ``sentiment`` is the review's own label, null if it is unrated.
     """
     is_rated = F.isnotnull("overall")
     examples = materialize(
         _with_features(spread(reviews)).select(
             *REVIEW_KEY,
             "features",
+            "review_date",
             F.when(is_rated, F.col("sentiment")).alias("sentiment"),
             (is_rated & (F.col("review_date") < training_ends)).eqNullSafe(True).alias("trains"),
         )
     )
     training, others = examples.where("trains"), examples.where("not trains")
 
+    fit: dict[str, float | None] = {}
     if training.isEmpty():
         scored = others.withColumn("score", F.lit(0.5))
     else:
-        regression = LogisticRegression(
-            labelCol="sentiment", maxIter=12, regParam=0.01, elasticNetParam=0.4
-        )
-        predictions = regression.fit(training).transform(others)
+        penalty = _best_penalty(training, last_year_begins=training_ends - timedelta(days=365))
+        model = _fit(training, penalty)
+        steps = model.summary.totalIterations
+        fit = {"penalty": penalty, "iterations": steps, "converged": float(steps < _MAX_ITERATIONS)}
+        predictions = model.transform(others)
         chance = vector_to_array(F.col("probability"))[POSITIVE]
         # Later digits depend on the order in which the training tasks finish.
         scored = predictions.withColumn("score", F.round(chance, 6))
 
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     rows = materialize(scored.select(*REVIEW_KEY, "sentiment", "score", predicted))
-    return Learned(rows, _quality(rows))
+    return Learned(rows, _quality(rows) | fit)
+
+
+def _fit(examples: DataFrame, penalty: float) -> LogisticRegressionModel:
+    limits = {"maxIter": _MAX_ITERATIONS, "tol": _TOLERANCE}
+    mixed_penalty = {"regParam": penalty, "elasticNetParam": 0.4}
+    return LogisticRegression(labelCol="sentiment", **limits, **mixed_penalty).fit(examples)
+
+
+def _best_penalty(training: DataFrame, last_year_begins: date) -> float:
+    is_earlier = F.col("review_date") < last_year_begins
+    earlier, last_year = training.where(is_earlier), training.where(~is_earlier)
+    if earlier.isEmpty() or last_year.isEmpty():
+        return _PENALTIES[0]
+
+    def roc_area(penalty: float) -> float:
+        predictions = _fit(earlier, penalty).transform(last_year)
+        chance = vector_to_array(F.col("probability"))[POSITIVE]
+        return _quality(predictions.withColumn("score", chance))["roc_area"] or 0.0
+
+    areas = run_together(training.sparkSession, *(partial(roc_area, one) for one in _PENALTIES))
+    return _PENALTIES[areas.index(max(areas))]
 
 
 def _with_features(reviews: DataFrame) -> DataFrame:

@@ -1,41 +1,43 @@
 """Find the themes of reviews without any rules, and propose them as a rule document.
 
-Spark counts how often the commonest words stand near each other in a sentence, over all reviews.
-Themes are the factors of that word-by-word matrix, whose size is fixed (Yan et al., 2013, "Learning
-topics in short texts by non-negative matrix factorization on term correlation matrix").
+Every word of every review counts. Words are linked if they stand near each other more often than
+chance explains, and themes are the factors of that sparse word-by-word matrix (Yan et al., 2013).
+The factors are kept orthogonal, so that a word has one theme. Matrix and factors are both tables.
 """
 
 import json
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.common.costly import unnest
-from starsift.common.scratch import materialize
+from starsift.common.ranking import top_per_group
+from starsift.common.scratch import materialize, temporary_tables
 from starsift.common.settings import small_table
 from starsift.common.sizing import spread
+from starsift.common.skew import skew_join
 from starsift.functions.keywords import Rules, match_topics
 from starsift.functions.text import Analyzer, split_sentences
 from starsift.operators.reviews import sentiment_counts
 from starsift.sources.rules import rules_to_table
 
-_VOCABULARY_SIZE = 1000
-
-# Keywords match inside other words too, so very short ones would tag almost anything.
-_MIN_WORD_LENGTH = 4
+# Keywords match inside other words too, so shorter ones than this are proposed between spaces.
+_SAFE_WORD_LENGTH = 3
 
 # Words are near each other if at most this many places apart, not counting stop words.
 _REACH = 3
 
-_FACTORISATION_STEPS = 100
+# Only the part of a pair's count that lies this many standard errors above chance is a link.
+_STANDARD_ERRORS = 2
+
+_FACTORISATION_STEPS = 6
 
 # A keyword weighs at least this share of its theme's heaviest word.
 _MIN_WEIGHT = 0.1
 
 
 def discover_topics(
-    reviews: DataFrame, analyzer: Analyzer, themes: int = 20, keywords: int = 8, seed: int = 7
+    reviews: DataFrame, analyzer: Analyzer, themes: int = 20, keywords: int = 8
 ) -> DataFrame:
     """One row per proposed ``topic``, with its ``keywords``, the most typical first.
 
@@ -43,11 +45,9 @@ def discover_topics(
     proposal as a rule document, ready for ``refresh_topics``.
     """
     reviews = spread(reviews)
-    sentences = reviews.select(F.explode(split_sentences("review_text")).alias("sentence"))
-    sentences = materialize(sentences.select(analyzer.words("sentence").alias("words")))
-    vocabulary = _commonest_words(sentences)
-    weights = _factorise(_nearness(sentences, vocabulary), themes, seed)
-    rules = _propose_rules(weights, vocabulary, keywords)
+    with temporary_tables(reviews.sparkSession):
+        links = _links(reviews, analyzer)
+        rules = _propose_rules(_factorise(links, _starting_words(links, themes)), keywords)
 
     proposal = rules_to_table(reviews.sparkSession, rules)
     tags = unnest(reviews, match_topics(F.col("review_text"), rules), "topic")
@@ -61,51 +61,81 @@ def discover_topics(
     )
 
 
-def _commonest_words(sentences: DataFrame) -> list[str]:
-    counts = sentences.select(F.explode("words").alias("word")).groupBy("word").count()
-    ranked = counts.where(F.length("word") >= _MIN_WORD_LENGTH).orderBy(F.desc("count"), "word")
-    return [row.word for row in ranked.take(_VOCABULARY_SIZE)]
-
-
-def _nearness(sentences: DataFrame, vocabulary: list[str]) -> np.ndarray:
-    """How often each two different words of ``vocabulary`` stand near each other."""
-    numbers = small_table(sentences.sparkSession, enumerate(vocabulary), "row int, word string")
+def _links(reviews: DataFrame, analyzer: Analyzer) -> DataFrame:
+    """The ``affinity`` of each ``word`` to each ``other`` that it is linked with, both ways."""
     following = F.array(*[F.get("words", F.col("index") + n + 1) for n in range(_REACH)])
-    cells = (
-        sentences.select("words", F.posexplode("words").alias("index", "word"))
-        .join(F.broadcast(numbers), "word")
-        .select("row", F.explode(following).alias("other"))
-        .join(F.broadcast(numbers.toDF("column", "other")), "other")
-        .groupBy("row", "column")
+    pairs = materialize(
+        reviews.select(F.explode(split_sentences("review_text")).alias("sentence"))
+        .select(analyzer.words("sentence").alias("words"))
+        .select("words", F.posexplode("words").alias("index", "first"))
+        .select("first", F.explode(following).alias("second"))
+        .where("first != second")
+        .selectExpr("least(first, second) as word", "greatest(first, second) as other")
+        .groupBy("word", "other")
         .count()
     )
-    rows, columns, counts = (values.to_numpy() for values in cells.toArrow().columns)
-    matrix = np.zeros((len(vocabulary), len(vocabulary)))
-    matrix[rows, columns] = counts
-    np.fill_diagonal(matrix, 0)
-    return matrix + matrix.T
-
-
-def _factorise(nearness: np.ndarray, themes: int, seed: int) -> np.ndarray:
-    """Each word's weight in each theme, such that shared themes explain nearness beyond chance."""
-    totals = nearness.sum(axis=1) + 1
-    scale = np.sqrt(np.outer(totals, totals))
-    affinity = np.maximum(nearness / scale - scale / totals.sum(), 0)
-    weights = np.random.default_rng(seed).random((len(nearness), themes)) / themes
-    weights[~affinity.any(axis=1)] = 0
+    pairs = pairs.union(pairs.select("other", "word", "count"))
+    totals = materialize(pairs.groupBy("word").agg(F.sum("count").cast("double").alias("total")))
+    everything = totals.agg(F.sum("total")).first()[0] or 1
+
+    sure_count = F.col("count") - _STANDARD_ERRORS * F.sqrt("count")
+    both = F.col("total") * F.col("other_total")
+    affinity = ((sure_count - both / everything) / F.sqrt(both)).alias("affinity")
+    pairs = skew_join(pairs.where(sure_count > 0), totals, ["word"])
+    pairs = skew_join(pairs, totals.toDF("other", "other_total"), ["other"], costly=True)
+    return materialize(pairs.select("word", "other", affinity).where("affinity > 0"))
+
+
+def _starting_words(links: DataFrame, themes: int) -> list[str]:
+    """Strongly linked words of which no two are linked with each other.
+
+    Each pass takes the words that outweigh all their free neighbours, and sets those aside.
+    """
+    strength = F.round(F.sum("affinity"), 9).alias("strength")
+    free, chosen = materialize(links.groupBy("word").agg(strength)), []
+    while len(chosen) < themes:
+        rivals = skew_join(links, free.toDF("other", "strength"), ["other"])
+        rivals = rivals.groupBy("word").agg(F.max(F.struct("strength", "other")).alias("rival"))
+        leaders = free.join(rivals, "word", "left").where(
+            "rival is null or (strength, word) > (rival.strength, rival.other)"
+        )
+        found = leaders.orderBy(F.desc("strength"), "word").take(themes - len(chosen))
+        if not found:
+            break
+        chosen += [row.word for row in found]
+        near = links.where(F.col("other").isin(chosen)).select(F.explode(F.array("word", "other")))
+        free = materialize(free.join(near.distinct().toDF("word"), "word", "left_anti"))
+    return chosen
+
+
+def _factorise(links: DataFrame, starting_words: list[str]) -> DataFrame:
+    """Each ``word`` with its ``theme`` and its ``weight`` in it.
+
+    In a step, every theme pulls on the words linked to its own, and each word goes to the theme
+    that pulls hardest. A word also pulls on itself, which keeps two from swapping for ever.
+    """
+    spark, start = links.sparkSession, [(word, word, 1.0) for word in starting_words]
+    weights = small_table(spark, start, "word string, theme string, weight double")
     for _ in range(_FACTORISATION_STEPS):
-        explained = weights @ (weights.T @ weights) + np.finfo(float).tiny
-        weights *= (1 + affinity @ weights / explained) / 2
+        pulled = skew_join(links, weights.withColumnRenamed("word", "other"), ["other"])
+        shares = F.inline(F.expr("array((word, 1D as share), (other as word, affinity as share))"))
+        pulls = pulled.select("theme", shares, (F.col("affinity") * F.col("weight")).alias("pull"))
+        pull = F.round(F.sum(F.col("pull") * F.col("share")), 9).alias("weight")
+        strongest = F.max(F.struct("weight", "theme")).alias("best")
+        moved = pulls.groupBy("word", "theme").agg(pull).groupBy("word").agg(strongest)
+        moved = materialize(moved.select("word", "best.theme", "best.weight"))
+        norms = moved.groupBy("theme").agg(F.sqrt(F.sum(F.pow("weight", 2)))).collect()
+        scaled = skew_join(moved, small_table(spark, norms, "theme string, norm double"), ["theme"])
+        weights = scaled.select("word", "theme", F.try_divide("weight", "norm").alias("weight"))
     return weights
 
 
-def _propose_rules(weights: np.ndarray, vocabulary: list[str], keywords: int) -> Rules:
-    """Give every word to its strongest theme, and name a theme after its two heaviest words."""
-    owned = weights * (weights == weights.max(axis=1, keepdims=True))
+def _propose_rules(weights: DataFrame, keywords: int) -> Rules:
+    """Each theme's heaviest words, under a name made of the first two."""
+    heaviest = top_per_group(weights, ["theme"], [F.desc("weight"), "word"], keywords)
+    ranked = F.sort_array(F.collect_list(F.struct("place", "word", "weight")))
     rules = {}
-    for theme in owned.T:
-        heaviest = np.argsort(-theme)[:keywords]
-        chosen = [vocabulary[word] for word in heaviest if theme[word] > _MIN_WEIGHT * theme.max()]
-        if chosen:
-            rules[" ".join(chosen[:2])] = chosen
+    for _, entries in heaviest.dropna().groupBy("theme").agg(ranked).collect():
+        words = [word for _, word, weight in entries if weight >= _MIN_WEIGHT * entries[0].weight]
+        rules[" ".join(words[:2])] = [w if len(w) >= _SAFE_WORD_LENGTH else f" {w} " for w in words]
     return dict(sorted(rules.items()))

@@ -16,21 +16,23 @@ from starsift.learning.results import Learned
 from starsift.operators.topics import tag_topics
 from starsift.schemas import REVIEW_KEY, REVIEW_TOPICS
 
-# One review key in this many is kept out of training.
-_HOLD_OUT_ONE_IN = 5
-
 # Every word counts as seen in this many more sentences without a topic.
 _DAMPING = 10
 
 
 def learn_topic_tags(
-    reviews: DataFrame, rules: Rules, analyzer: Analyzer, min_score: float = 0.45
+    reviews: DataFrame,
+    rules: Rules,
+    analyzer: Analyzer,
+    min_score: float = 0.45,
+    hold_out_one_in: int = 5,
 ) -> Learned:
     """Tags that the rules miss, each with its ``score`` and the ``cue`` word that suggests it.
 
     A word's score for a topic is the share of its sentences that the rules tag with that topic,
     damped for rare words. Keywords themselves are never cues, so the model can be tested by how
-    many of the held-out reviews' keyword tags it finds again from the other words alone.
+    many keyword tags of held-out reviews it finds again from the other words alone. After that
+    test, it is fitted again on all reviews.
     """
     sentences = materialize(
         spread(reviews)
@@ -42,26 +44,24 @@ def learn_topic_tags(
         )
     )
     words = sentences.withColumn("cue", F.explode("words"))
-    is_held_out = F.pmod(F.xxhash64(*REVIEW_KEY), F.lit(_HOLD_OUT_ONE_IN)) == 0
-    cues = _cue_scores(words.where(~is_held_out), rules).where(F.col("score") >= min_score)
+    is_held_out = F.pmod(F.xxhash64(*REVIEW_KEY), F.lit(hold_out_one_in)) == 0
+    keyword_tags = materialize(tag_topics(reviews, rules).withColumn("by_keyword", F.lit(True)))
 
-    strongest = F.max(F.struct("score", "cue")).alias("evidence")
-    suggested = skew_join(words.select(*REVIEW_KEY, "cue"), materialize(cues), ["cue"])
-    keyword_tags = tag_topics(reviews, rules).withColumn("by_keyword", F.lit(True))
-    tags = materialize(
-        suggested.groupBy(*REVIEW_TOPICS.key)
-        .agg(strongest)
-        .join(keyword_tags, list(REVIEW_TOPICS.key), "full")
-    )
+    def suggest(trained_on: DataFrame, applied_to: DataFrame) -> DataFrame:
+        cues = materialize(_cue_scores(trained_on, rules).where(F.col("score") >= min_score))
+        suggested = skew_join(applied_to.select(*REVIEW_KEY, "cue"), cues, ["cue"])
+        strongest = F.max(F.struct("score", "cue")).alias("evidence")
+        return suggested.groupBy(*REVIEW_TOPICS.key).agg(strongest)
 
+    trial = suggest(words.where(~is_held_out), words.where(is_held_out))
     found_again = F.count_if(F.isnotnull("evidence") & F.col("by_keyword"))
-    quality = tags.where(is_held_out).agg(
+    quality = trial.join(keyword_tags.where(is_held_out), list(REVIEW_TOPICS.key), "full").agg(
         F.count("by_keyword").alias("held_out_tags"),
         F.try_divide(found_again, F.count("by_keyword")).alias("recall"),
         F.try_divide(found_again, F.count("evidence")).alias("agreement"),
     )
-    learned = tags.where(F.isnull("by_keyword")).select(*REVIEW_TOPICS.key, "evidence.*")
-    return Learned(learned, quality.first().asDict())
+    learned = suggest(words, words).join(keyword_tags, list(REVIEW_TOPICS.key), "left_anti")
+    return Learned(learned.select(*REVIEW_TOPICS.key, "evidence.*"), quality.first().asDict())
 
 
 def _cue_scores(words: DataFrame, rules: Rules) -> DataFrame:

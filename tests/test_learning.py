@@ -6,6 +6,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from starsift.learning import recommend
 from starsift.learning.categories import learn_product_category
 from starsift.learning.recommend import recommend_products
 from starsift.learning.results import TRAINING_ENDS
@@ -14,7 +15,7 @@ from starsift.learning.themes import discover_topics
 from starsift.learning.topic_tags import learn_topic_tags
 from starsift.operators.topics import tag_topics
 from starsift.sources.rules import parse_rules
-from tests.support import products_of, review, reviews_of, rows
+from tests.support import products_of, review, reviews_of, rows, settings
 
 BEFORE, AFTER = "12 31, 2022", "1 1, 2023"
 
@@ -28,6 +29,7 @@ class TestSentiment:
         area = (rank_sum - positives * (positives + 1) / 2) / (positives * negatives)
 
         assert area > 0.85
+        assert learned.quality["converged"]
         assert learned.quality["roc_area"] == pytest.approx(area, abs=1e-3)
         assert learned.quality["accuracy"] == (rated.predicted == rated.sentiment).mean()
 
@@ -114,6 +116,12 @@ class TestRecommendations:
     def test_lists_are_complete_on_awkward_rows(self, awkward, nothing_is_small):
         self.check_lists(awkward.reviews)
 
+    def test_the_way_that_histories_are_split_does_not_matter(self, spark, awkward, monkeypatch):
+        whole = rows(recommend_products(awkward.reviews.coalesce(1)).rows)
+        monkeypatch.setattr(recommend, "PIECE", 3)
+        with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+            assert rows(recommend_products(awkward.reviews.repartition(5)).rows) == whole
+
     def test_shared_likes_outweigh_popularity(self, spark):
         baskets = [["tent", "tarp"]] * 30 + [["kettle"]] * 40 + [["tent"]]
         records = [
@@ -149,6 +157,14 @@ class TestTopics:
         assert parse_rules(spark, themes[0].rules_json) == {r.topic: r.keywords for r in themes}
         assert sum(row.reviews for row in themes) == 600
 
+    def test_a_theme_of_rare_and_short_words_is_found(self, spark, analyzer):
+        random, common = Random(5), [f"word{n}" for n in range(1200)]
+        texts = [" ".join(random.sample(common, len(common))) for _ in range(60)]
+        texts += [" ".join(random.sample(["box", "dented", "crushed", "tv"], 4)) for _ in range(40)]
+        reviews = reviews_of(spark, *[review("A", "U", review_text=text) for text in texts])
+        (theme,) = discover_topics(reviews, analyzer, themes=1).collect()
+        assert sorted(theme.keywords) == [" tv ", "box", "crushed", "dented"]
+
     @pytest.mark.parametrize("texts", [[], [None, "the"], ["lonely"]])
     def test_texts_without_word_pairs_have_no_themes(self, spark, analyzer, texts):
         reviews = reviews_of(spark, *[review("A", "U", review_text=text) for text in texts])
