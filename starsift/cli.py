@@ -1,6 +1,7 @@
 """The command line: one command per job. Cluster settings come from ``spark-submit``."""
 
 import argparse
+import dataclasses
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
@@ -11,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from starsift import serving
 from starsift.common.filesystem import read_text
 from starsift.common.scratch import temporary_tables
+from starsift.common.settings import small_table
 from starsift.functions.text import Analyzer
-from starsift.plans import export, load, merge, retag
+from starsift.plans import export, load, merge, reclaim, retag, takeover
 from starsift.plans.post_load import post_load, store_statistics
 from starsift.plans.publish import ChecksFailed
 from starsift.queries.inputs import INPUT_SCHEMAS
@@ -20,18 +22,18 @@ from starsift.queries.registry import all_queries
 from starsift.schemas import REVIEW_TOPICS, REVIEWS, SERVING_TABLES, TOPIC_RULES
 from starsift.sources.dumps import read_lines
 from starsift.sources.jdbc import Database
-from starsift.sources.rules import InvalidRules, collect_edits, parse_rules, rules_from_table
-from starsift.sources.warehouse import MissingTable, Warehouse
+from starsift.sources.rules import InvalidRules, parse_rules, rules_from_table
+from starsift.sources.warehouse import Conflict, MissingTable, Warehouse
 from starsift.streaming import alerts, ingest, totals
 
 Command = Callable[[Warehouse, Namespace], DataFrame | None]
 
 _SHOWN_ROWS = 40
 _SHOWN_WIDTH = 80
-_STREAMS = ("load", "tags", "searches", "totals", "months", "topics", "spikes", "bursts")
+_STREAMS = ("load", "merge", "tags", "searches", "totals", "months", "topics", "spikes", "bursts")
 
 # Mistakes in the input, which get a plain message and no stack trace.
-_EXPECTED_ERRORS = (InvalidRules, ChecksFailed, MissingTable, FileNotFoundError, AnalysisException)
+_EXPECTED_ERRORS = (InvalidRules, ChecksFailed, MissingTable, Conflict, OSError, AnalysisException)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -109,19 +111,38 @@ def _compact(warehouse: Warehouse, args: Namespace) -> None:
         warehouse.compact(table)
 
 
-def _export(warehouse: Warehouse, _: Namespace) -> None:
-    """Copy the serving tables to the database in STARSIFT_JDBC_URL."""
+def _reclaim(warehouse: Warehouse, _: Namespace) -> DataFrame:
+    """Compact all tables, and list the folders that none of them needs any more."""
+    return reclaim.reclaim_storage(warehouse)
+
+
+def _database(args: Namespace) -> Database:
     database = Database.from_environment()
     if database is None:
-        raise SystemExit("starsift export: STARSIFT_JDBC_URL is not set")
+        raise SystemExit(f"starsift {args.command}: STARSIFT_JDBC_URL is not set")
+    return dataclasses.replace(database, connections=args.connections or database.connections)
+
+
+def _export(warehouse: Warehouse, args: Namespace) -> None:
+    """Copy the serving tables, or only the tags, to the database in STARSIFT_JDBC_URL."""
+    database = _database(args)
     for table in SERVING_TABLES:
-        export.export_table(warehouse, table, warehouse.read(table.name), database)
+        if table == REVIEW_TOPICS:
+            export.swap_database_topics(warehouse, database)
+        elif not args.tags_only:
+            rows = warehouse.read(table.name).select(*table.columns)
+            export.export_table(warehouse, table, rows, database)
 
 
-def _charts(warehouse: Warehouse, _: Namespace) -> DataFrame:
-    """Export every product's chart series as JSON."""
+def _import(warehouse: Warehouse, args: Namespace) -> None:
+    """Take over the serving tables from the database in STARSIFT_JDBC_URL."""
+    takeover.import_from_database(warehouse, _database(args))
+
+
+def _charts(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Export every product's chart series as JSON, to a Parquet folder."""
     reviews, tags = warehouse.read(REVIEWS.name), warehouse.read(REVIEW_TOPICS.name)
-    return export.export_charts(warehouse, reviews, tags)
+    return export.export_charts(reviews, tags, args.folder)
 
 
 def _find_products(warehouse: Warehouse, args: Namespace) -> DataFrame:
@@ -151,9 +172,13 @@ def _stream(warehouse: Warehouse, args: Namespace) -> None:
     match args.job:
         case "load":
             stream = ingest.stream_load_reviews(source, warehouse, every)
+        case "merge":
+            stream = ingest.stream_serving_tables(source, warehouse, every)
         case "tags":
-            rules = rules_from_table(warehouse.read(TOPIC_RULES.name))
-            edits = collect_edits(spark.read.parquet(args.edits)) if args.edits else []
+            first_rules = load.INSTALLED_RULES if args.edits else TOPIC_RULES.name
+            rules = rules_from_table(warehouse.read(first_rules))
+            no_edits = small_table(spark, [], INPUT_SCHEMAS["rule_edits"])
+            edits = spark.read.parquet(args.edits) if args.edits else no_edits
             stream = ingest.stream_tag_topics(source, warehouse, rules, edits, every)
         case "searches":
             if not args.searches:
@@ -210,8 +235,12 @@ def _parser() -> argparse.ArgumentParser:
     add("replay-edits", _replay_edits).add_argument("edits", help="a Parquet table of rule edits")
     add("merge", _merge).add_argument("feed", help="a Parquet table of feed messages")
     add("compact", _compact).add_argument("tables", nargs="+")
-    add("export", _export)
-    add("charts", _charts)
+    add("reclaim", _reclaim)
+    exporting = add("export", _export)
+    exporting.add_argument("--tags-only", action="store_true", help="swap in new tags only")
+    for command in (exporting, add("import", _import)):
+        command.add_argument("--connections", type=int, help="how many to use per table")
+    add("charts", _charts).add_argument("folder", help="a new or empty folder")
 
     add("find-products", _find_products).add_argument("words")
     command = add("find-reviews", _find_reviews)

@@ -5,10 +5,10 @@ Of all messages about one review key, the latest wins, then the one with the hig
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsift.common.pruning import split_by_keys
+from starsift.common.pruning import prefilter, split_by_keys
 from starsift.common.ranking import top_per_group
 from starsift.common.scratch import materialize
 from starsift.common.sizing import is_small
@@ -47,18 +47,32 @@ def rows_replaced_by(winners: DataFrame, stored: DataFrame) -> DataFrame:
     return skew_join(suspects, keys, REVIEW_KEY, "left_semi")
 
 
-def changed_totals(totals: DataFrame, added: DataFrame, removed: DataFrame) -> DataFrame:
-    """The new ``product_stats`` of the products that gain ``added`` and lose ``removed`` rows."""
-    sums = ("review_count", "rating_count", "sum_overall")
-    before = totals.join(added.select("asin").distinct(), "asin", "left_semi").select("asin", *sums)
-    gained = product_stats(added).select("asin", *sums)
-    lost = product_stats(removed).select("asin", *[(-F.col(name)).alias(name) for name in sums])
-    parts = before.unionByName(gained).unionByName(lost)
-    after = parts.groupBy("asin").agg(*[F.sum(name).alias(name) for name in sums])
-    stars = F.when(F.col("rating_count") > 0, F.col("sum_overall"))
-    return after.withColumns(
-        {"sum_overall": stars, "avg_overall": F.try_divide(stars, "rating_count")}
-    )
+def with_lasting_ids(winners: DataFrame, stored: DataFrame) -> DataFrame:
+    """Give an edit the ``id`` of the review that it replaces, and a new review an unused one.
+
+    Of several replaced ids the highest lives on, so the highest of all is never given out again.
+    """
+    replaced = rows_replaced_by(winners, stored.select(*REVIEW_KEY, "id"))
+    known = materialize(replaced.groupBy(*REVIEW_KEY).agg(F.max("id").alias("id")))
+    numbered = skew_join(winners, known, REVIEW_KEY, "left")
+    return numbered.withColumn("id", F.coalesce("id", unused_ids(stored)))
+
+
+def unused_ids(stored: DataFrame) -> Column:
+    """A different id for every row, above all those in ``stored``."""
+    return F.monotonically_increasing_id() + (stored.agg(F.max("id")).first()[0] or 0) + 1
+
+
+def recounted_totals(reviews: DataFrame, touched: DataFrame) -> DataFrame:
+    """The ``product_stats`` of the products in ``touched``.
+
+    They are counted afresh, because taking a rating back out of a floating-point sum is not exact.
+    """
+    products = touched.select("asin").distinct()
+    ratings = prefilter(reviews, "asin", products)
+    if is_small(products):
+        return product_stats(skew_join(ratings, products, ["asin"], "left_semi"))
+    return product_stats(ratings).join(products, "asin", "left_semi")
 
 
 def author_activity(messages: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ A tag belongs to a review's key, ``(asin, reviewer_id)``. Rows that repeat a key
 their topics, although each keeps its own rating.
 """
 
+from functools import reduce
 from itertools import batched
 from math import ceil
 
@@ -75,7 +76,7 @@ def with_topics(reviews: DataFrame, tagging: Tagging) -> DataFrame:
         joined, otherwise = skew_join(reviews, _topic_lists(tagging), REVIEW_KEY, "left"), F.array()
     elif is_small(repeated := repeated_keys(reviews, REVIEW_KEY)):
         shared = _pool_matches(skew_join(reviews, repeated, REVIEW_KEY, "left_semi"), tagging)
-        joined = spread(reviews).join(F.broadcast(shared), list(REVIEW_KEY), "left")
+        joined = skew_join(spread(reviews), materialize(shared), REVIEW_KEY, "left")
         otherwise = match_topics(F.col("review_text"), tagging)
     else:
         joined = skew_join(reviews, _pool_matches(reviews, tagging), REVIEW_KEY, "left")
@@ -121,19 +122,26 @@ def topic_cooccurrence(reviews: DataFrame, tagging: Tagging) -> DataFrame:
     return sized.select("topic_a", "topic_b", "n", "negative", lift.alias("lift"))
 
 
-def keyword_hit_counts(reviews: DataFrame, keywords: DataFrame) -> DataFrame:
-    """For each distinct ``keyword``: the reviews that hold it, and the negative ones among them.
+def keyword_hits(reviews: DataFrame, keywords: DataFrame) -> DataFrame:
+    """Each review once for every ``keyword`` of a stored, distinct list that its text holds.
 
-    A very long list of keywords is worked through in several scans, to bound a task's memory.
+    A very long list is worked through in several scans, to bound a task's memory.
     """
-    keywords = materialize(keywords.select("keyword").dropna().distinct())
     scans = max(1, ceil(keywords.count() / KEYWORDS_PER_SCAN))
-    hits = keywords.withColumn("sentiment", F.lit(None).cast("int"))
-    for scan in range(scans):
-        share = keywords.where(F.pmod(F.xxhash64("keyword"), F.lit(scans)) == scan)
+
+    def scan(number: int) -> DataFrame:
+        share = keywords.where(F.pmod(F.xxhash64("keyword"), F.lit(scans)) == number)
         wanted = [row.keyword for row in collect_setting(share, "keywords")]
-        found = unnest(spread(reviews), match_keywords(F.col("review_text"), wanted), "keyword")
-        hits = hits.unionByName(found.select("keyword", "sentiment"))
+        return unnest(reviews, match_keywords(F.col("review_text"), wanted), "keyword")
+
+    return reduce(DataFrame.union, map(scan, range(scans)))
+
+
+def keyword_hit_counts(reviews: DataFrame, keywords: DataFrame) -> DataFrame:
+    """For each distinct ``keyword``: the reviews that hold it, and the negative ones among them."""
+    keywords = materialize(keywords.select("keyword").dropna().distinct())
+    found = keyword_hits(spread(reviews), keywords).select("keyword", "sentiment")
+    hits = found.unionByName(keywords, allowMissingColumns=True)
     counts = hits.groupBy("keyword").agg(*sentiment_counts())
     return counts.selectExpr("keyword", "positive + negative as hits", "negative as negative_hits")
 

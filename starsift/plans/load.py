@@ -6,10 +6,11 @@ readers never see half of it, and running it again doubles nothing. Search index
 are withdrawn; ``post_load`` builds new ones.
 """
 
+import logging
 from collections.abc import Iterable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.common.concurrent import run_together
@@ -32,16 +33,23 @@ from starsift.schemas import (
     REVIEW_TOPICS,
     REVIEWS,
     TITLE_INDEX,
+    Table,
 )
 from starsift.sources.dumps import Renames, read_products, read_reviews
 from starsift.sources.topic_cache import stage_topic_cache
 from starsift.sources.warehouse import Staged, Warehouse
 
+logger = logging.getLogger(__name__)
+
 # All accepted product lines, reviewed or not.
 CATALOGUE = "catalogue"
 REJECTED_REVIEWS = "rejected_reviews"
 REJECTED_PRODUCTS = "rejected_products"
 KEY_CHECKS = "key_checks"
+OVERSIZED_SUMS = "oversized_sums"
+
+# The rules that a load began with. Retags leave them alone.
+INSTALLED_RULES = "installed_rules"
 
 # Searches and merges trust these to cover every review, so they must not outlive a change.
 EXACT_SUMMARIES = (REVIEW_INDEX.name, PRODUCT_TOTALS.name)
@@ -74,6 +82,7 @@ def run_batch(
         partial(_stage_product_tables, warehouse, catalogue, reviews),
         partial(stage_topic_cache, warehouse, reviews),
         partial(stage_rules, warehouse, rules),
+        partial(stage_rules, warehouse, rules, INSTALLED_RULES),
         partial(warehouse.stage, REVIEW_TOPICS.name, tags_to_store(reviews, rules)),
     )
 
@@ -131,18 +140,31 @@ def stage_parsed_lines(
     )
 
 
-def served_products(catalogue: DataFrame, totals: DataFrame) -> dict[str, DataFrame]:
-    """The products and category tables: the catalogue rows that have ``totals``."""
+def served_products(
+    catalogue: DataFrame, totals: DataFrame, table: Table = PRODUCTS
+) -> dict[str, DataFrame]:
+    """The products and category tables: the catalogue rows that have ``totals``.
+
+    A sum of stars that is too large for its column is null here. It is listed in the table
+    ``oversized_sums``, from which ``serving`` takes it.
+    """
     reviewed = enrich_products(catalogue, totals).sortWithinPartitions("asin")
-    # Rounding first removes the binary noise that could tip a sum to the wrong cent. A sum that is
-    # too large for its column becomes null; the count and the mean still describe the product.
-    stars = F.round("sum_overall", 9).try_cast(PRODUCTS.columns["sum_overall"])
     return {
-        PRODUCTS.name: conform_types(reviewed.withColumn("sum_overall", stars), PRODUCTS),
+        PRODUCTS.name: conform_types(reviewed.withColumn("sum_overall", _stars(table)), table),
         PRODUCT_CATEGORIES.name: product_categories(reviewed),
     }
 
 
+def sum_is_oversized() -> Column:
+    """Whether a product's ``sum_overall`` does not fit the products table."""
+    return F.isnotnull("sum_overall") & F.isnull(_stars(PRODUCTS))
+
+
+def _stars(table: Table) -> Column:
+    # Rounding first removes the binary noise that could tip a sum to the wrong cent.
+    return F.round("sum_overall", 9).try_cast(table.columns["sum_overall"])
+
+
 def _stage_review_dump(warehouse: Warehouse, path: str, names: Renames | None) -> dict[str, Staged]:
     lines = clean_review_values(read_reviews(warehouse.spark, path, names))
     numbered = lines.withColumn("id", F.monotonically_increasing_id())
@@ -161,5 +183,9 @@ def _stage_product_tables(
     warehouse: Warehouse, catalogue: DataFrame, reviews: DataFrame
 ) -> dict[str, Staged]:
     totals = warehouse.stage(PRODUCT_TOTALS.name, product_stats(reviews))
-    served = served_products(catalogue, warehouse.read_staged(totals))
-    return {PRODUCT_TOTALS.name: totals, **warehouse.stage_all(served)}
+    counted = warehouse.read_staged(totals)
+    audit = {OVERSIZED_SUMS: counted.where(sum_is_oversized())}
+    staged = warehouse.stage_all(served_products(catalogue, counted) | audit)
+    if not warehouse.read_staged(staged[OVERSIZED_SUMS]).isEmpty():
+        logger.warning("some sums of stars do not fit the products table; see %s", OVERSIZED_SUMS)
+    return {PRODUCT_TOTALS.name: totals, **staged}

@@ -7,17 +7,20 @@ tables change in one commit, so totals, tags and index never disagree with the r
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.text import Analyzer, review_search_text
+from starsift.common.concurrent import run_together
+from starsift.common.scratch import materialize, temporary_tables
+from starsift.functions.text import Analyzer
 from starsift.operators.feed import (
     MESSAGE_ORDER,
-    changed_totals,
+    recounted_totals,
     rows_replaced_by,
     winning_messages,
+    with_lasting_ids,
 )
-from starsift.operators.index import build_title_index, index_changes, row_postings
+from starsift.operators.index import build_review_index, build_title_index, index_changes
 from starsift.operators.reviews import clean_reviews
-from starsift.operators.topics import tag_rows
-from starsift.plans.load import CATALOGUE, served_products
+from starsift.operators.topics import tag_topics
+from starsift.plans.load import CATALOGUE, OVERSIZED_SUMS, served_products, sum_is_oversized
 from starsift.schemas import (
     PRODUCT_TOTALS,
     PRODUCTS,
@@ -39,8 +42,8 @@ def merge_feed(
 ) -> DataFrame:
     """Apply a batch of raw feed rows, and return the reviews that it inserted or replaced.
 
-    A key's winning message replaces all stored reviews with that key, and has a ``feed_id`` in
-    place of an ``id``. Every table derived from the reviews follows, if the warehouse has it.
+    A key's winning message replaces all stored reviews with that key, takes over an ``id`` of
+    theirs and adds its ``feed_id``. Every derived table follows, if the warehouse has it.
     ``analyzer`` must be the one that the indexes were built with.
 
     Batches may come in any order, and one that is applied again changes nothing.
@@ -56,35 +59,60 @@ def update_review_index(warehouse: Warehouse, feed: DataFrame, analyzer: Analyze
     return index_changes(replaced, written[REVIEW_INDEX.name].where(F.isnotnull("lexeme")))
 
 
-def _merge(warehouse: Warehouse, feed: DataFrame, analyzer: Analyzer) -> dict[str, DataFrame]:
-    """Stage and commit the changes of every table, and return them by table."""
+def stage_merge(warehouse: Warehouse, feed: DataFrame, analyzer: Analyzer) -> list[Staged]:
+    """Stage what a batch of raw feed rows changes in the reviews and in all derived tables."""
     stored = warehouse.read(REVIEWS.name)
     messages = clean_reviews(feed)
     kept = [name for name in messages.columns if name in (*stored.columns, *MESSAGE_ORDER)]
-    reviews = warehouse.stage_changes(
-        REVIEWS.name, winning_messages(messages.select(*kept), stored), REVIEW_KEY
-    )
+    winners = winning_messages(messages.select(*kept).drop("id"), stored)
+    if "id" in stored.columns:
+        winners = with_lasting_ids(materialize(winners), stored)
+    reviews = warehouse.stage_changes(REVIEWS.name, winners, REVIEW_KEY)
     winners = warehouse.read_staged(reviews)
 
-    changes = [reviews]
+    changes = [reviews, *stage_derived(warehouse, reviews, winners, analyzer)]
     if TOPIC_CACHE.name in warehouse:
         cached = winners.select(*TOPIC_CACHE.columns)
         changes.append(warehouse.stage_changes(TOPIC_CACHE.name, cached, REVIEW_KEY))
-    if REVIEW_TOPICS.name in warehouse:
-        tags = tag_rows(winners, rules_from_table(warehouse.read(TOPIC_RULES.name)))
-        changes.append(_stage_details(warehouse, REVIEW_TOPICS, winners, tags))
-    if REVIEW_INDEX.name in warehouse:
-        postings = row_postings(winners, REVIEW_KEY, review_search_text(), analyzer)
-        changes.append(_stage_details(warehouse, REVIEW_INDEX, winners, postings))
-    if PRODUCT_TOTALS.name in warehouse:
-        replaced = rows_replaced_by(winners, stored)
-        moved = changed_totals(warehouse.read(PRODUCT_TOTALS.name), winners, replaced)
-        totals = warehouse.stage_changes(PRODUCT_TOTALS.name, moved, ["asin"])
-        changes.append(totals)
-        if CATALOGUE in warehouse:
-            changes += _stage_products(warehouse, warehouse.read_staged(totals), analyzer)
-
-    warehouse.commit(add=changes)
+    return changes
+
+
+def stage_derived(
+    warehouse: Warehouse, reviews: Staged, touched: DataFrame, analyzer: Analyzer
+) -> list[Staged]:
+    """Stage the tags, postings, totals and products that follow from staged ``reviews``.
+
+    ``touched`` holds all reviews that their keys will have. Absent tables stay absent.
+    """
+
+    def tags() -> list[Staged]:
+        new = tag_topics(touched, rules_from_table(warehouse.read(TOPIC_RULES.name)))
+        return [_stage_details(warehouse, REVIEW_TOPICS, touched, new)]
+
+    def totals() -> list[Staged]:
+        merged = warehouse.snapshot(reviews).read(REVIEWS.name)
+        recounted = recounted_totals(merged, warehouse.read_staged(reviews))
+        staged = warehouse.stage_changes(PRODUCT_TOTALS.name, recounted, ["asin"])
+        return [staged, *_stage_products(warehouse, warehouse.read_staged(staged), analyzer)]
+
+    def postings() -> list[Staged]:
+        return [stage_postings(warehouse, touched, analyzer)]
+
+    steps = {REVIEW_TOPICS.name: tags, PRODUCT_TOTALS.name: totals, REVIEW_INDEX.name: postings}
+    needed = [step for table, step in steps.items() if table in warehouse]
+    return [staged for result in run_together(warehouse.spark, *needed) for staged in result]
+
+
+def stage_postings(warehouse: Warehouse, touched: DataFrame, analyzer: Analyzer) -> Staged:
+    """Stage the postings of ``touched`` in place of all that their keys have in the index."""
+    return _stage_details(warehouse, REVIEW_INDEX, touched, build_review_index(touched, analyzer))
+
+
+def _merge(warehouse: Warehouse, feed: DataFrame, analyzer: Analyzer) -> dict[str, DataFrame]:
+    """Stage and commit the changes of every table, and return them by table."""
+    with warehouse.writer.turn, temporary_tables(warehouse.spark):
+        changes = stage_merge(warehouse, feed, analyzer)
+        warehouse.commit(add=changes)
     return {staged.table: warehouse.read_staged(staged) for staged in changes}
 
 
@@ -99,7 +127,14 @@ def _stage_details(
 
 def _stage_products(warehouse: Warehouse, totals: DataFrame, analyzer: Analyzer) -> list[Staged]:
     """The rows of the products with changed ``totals``, some of which may be newly served."""
-    served = served_products(warehouse.read(CATALOGUE), totals)
+    if CATALOGUE not in warehouse:
+        return []
+    stored_as = Table(PRODUCTS.name, PRODUCTS.key, dict(warehouse.read(PRODUCTS.name).dtypes))
+    served = served_products(warehouse.read(CATALOGUE), totals, stored_as)
     if TITLE_INDEX.name in warehouse:
         served[TITLE_INDEX.name] = build_title_index(served[PRODUCTS.name], analyzer)
-    return [warehouse.stage_changes(table, rows, ["asin"]) for table, rows in served.items()]
+    changes = [warehouse.stage_changes(table, rows, ["asin"]) for table, rows in served.items()]
+    if OVERSIZED_SUMS in warehouse:
+        fits = ~sum_is_oversized()
+        changes.append(warehouse.stage_changes(OVERSIZED_SUMS, totals, ["asin"], deleted=fits))
+    return changes

@@ -1,9 +1,12 @@
 """Make freshly loaded tables ready to serve."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from starsift.common.concurrent import run_together
+from starsift.common.scratch import materialize
 from starsift.functions.text import Analyzer
 from starsift.operators.audits import (
     approx_table_statistics,
@@ -11,11 +14,13 @@ from starsift.operators.audits import (
     key_summary,
     table_statistics,
 )
+from starsift.operators.feed import rows_replaced_by
 from starsift.operators.index import build_review_index, build_title_index
 from starsift.operators.reviews import cluster_reviews
 from starsift.plans.load import KEY_CHECKS
+from starsift.plans.merge import stage_postings
 from starsift.schemas import PRODUCTS, REVIEW_INDEX, REVIEWS, SERVING_TABLES, TITLE_INDEX
-from starsift.sources.warehouse import Warehouse
+from starsift.sources.warehouse import Staged, Warehouse
 
 COLUMN_STATISTICS = "column_statistics"
 EXACT_STATISTICS = "exact_column_statistics"
@@ -24,29 +29,40 @@ EXACT_STATISTICS = "exact_column_statistics"
 def post_load(warehouse: Warehouse, analyzer: Analyzer) -> DataFrame:
     """Cluster the reviews, build both search indexes, profile all columns and check all keys.
 
-    Returns the key checks. One that fails stops nothing and removes nothing.
+    Returns the key checks. One that fails stops nothing and removes nothing. Reviews that streams
+    or merges add meanwhile are kept and indexed, but not checked. If the reviews are reloaded or
+    compacted meanwhile, ``Conflict`` is raised and nothing changes.
     """
-    clustered = warehouse.stage(REVIEWS.name, cluster_reviews(warehouse.read(REVIEWS.name)))
+    before = warehouse.snapshot()
+    ordered = cluster_reviews(before.read(REVIEWS.name))
+    clustered = before.stage_rewrite(REVIEWS.name, ordered, before.folders(REVIEWS.name))
     # Indexing the clustered reviews gives every index file a narrow range of products too.
     review_index = build_review_index(warehouse.read_staged(clustered), analyzer)
-    title_index = build_title_index(warehouse.read(PRODUCTS.name), analyzer)
-    staged = warehouse.stage_all({REVIEW_INDEX.name: review_index, TITLE_INDEX.name: title_index})
-    staged[REVIEWS.name] = clustered
+    index, titles = run_together(
+        warehouse.spark,
+        partial(warehouse.stage_rewrite, REVIEW_INDEX.name, review_index, []),
+        partial(_stage_title_index, before, analyzer),
+    )
+    staged = {REVIEWS.name: clustered, REVIEW_INDEX.name: index, TITLE_INDEX.name: titles}
 
     checks, profiles = {}, {}
     for table in (*SERVING_TABLES, TITLE_INDEX, REVIEW_INDEX):
         if table.name in staged:
             rows = warehouse.read_staged(staged[table.name])
-        elif table.name in warehouse:
-            rows = warehouse.read(table.name)
+        elif table.name in before:
+            rows = before.read(table.name)
         else:
             continue
         checks[table.name] = key_summary(rows, table.key)
         profiles[table.name] = approx_table_statistics(rows)
 
     reports = {KEY_CHECKS: by_table(checks), COLUMN_STATISTICS: by_table(profiles)}
-    staged |= warehouse.stage_all(reports)
-    warehouse.commit(replace=staged.values())
+    reports = warehouse.stage_all(reports).values()
+    with warehouse.writer.turn:
+        if warehouse.version(PRODUCTS.name) != before.version(PRODUCTS.name):
+            titles = _stage_title_index(warehouse, analyzer)
+        late = _stage_late_postings(warehouse, clustered, analyzer)
+        warehouse.commit(replace=[index, titles, *reports], add=[clustered, *late])
     return warehouse.read(KEY_CHECKS)
 
 
@@ -55,3 +71,22 @@ def store_statistics(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> D
     profiles = {name: table_statistics(rows) for name, rows in tables.items()}
     warehouse.replace(EXACT_STATISTICS, by_table(profiles))
     return warehouse.read(EXACT_STATISTICS)
+
+
+def _stage_title_index(warehouse: Warehouse, analyzer: Analyzer) -> Staged:
+    postings = build_title_index(warehouse.read(PRODUCTS.name), analyzer)
+    return warehouse.stage_rewrite(TITLE_INDEX.name, postings, [])
+
+
+def _stage_late_postings(
+    warehouse: Warehouse, clustered: Staged, analyzer: Analyzer
+) -> list[Staged]:
+    """The postings of the keys that have got reviews since ``clustered`` was read."""
+    merged = warehouse.snapshot(clustered)
+    late = [merged.path(name) for name in merged.folders(REVIEWS.name) if name != clustered.folder]
+    if not late:
+        return []
+    arrived = warehouse.spark.read.schema(clustered.schema).parquet(*late)
+    keys = arrived.select(*REVIEWS.key).distinct()
+    touched = materialize(rows_replaced_by(keys, merged.read(REVIEWS.name)))
+    return [stage_postings(warehouse, touched, analyzer)]

@@ -1,15 +1,17 @@
 """The input tables of the ready-made queries: one Parquet table each, named ``<table>.parquet``."""
 
 from functools import cached_property
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsift.common.scratch import scratch_folder
+from starsift.common.scratch import runs_in_one_process, scratch_folder
 from starsift.common.settings import collect_setting
 from starsift.functions.keywords import Rules
 from starsift.functions.text import Analyzer
 from starsift.operators.products import clean_products, enrich_products, product_stats
 from starsift.operators.reviews import clean_reviews
+from starsift.sources.jdbc import Database
 from starsift.sources.rules import latest_valid_rules, rules_from_table
 from starsift.sources.warehouse import Warehouse
 
@@ -91,3 +93,15 @@ def new_warehouse(spark: SparkSession, **tables: DataFrame) -> Warehouse:
     if tables:
         warehouse.commit(replace=warehouse.stage_all(tables).values())
     return warehouse
+
+
+def query_database(spark: SparkSession) -> Database:
+    """The database that the environment names (see ``Database.from_environment``).
+
+    If it names none, a local session gets an embedded Derby database that only its process sees.
+    """
+    if database := Database.from_environment():
+        return database
+    if not runs_in_one_process(spark):
+        raise RuntimeError("set STARSIFT_JDBC_URL to a database that all executors can reach")
+    return Database(f"jdbc:derby:memory:{uuid4().hex};create=true")

@@ -12,7 +12,7 @@ from starsift.queries.inputs import Inputs, new_warehouse
 from starsift.schemas import PRODUCT_TOTALS, REVIEW_KEY, REVIEW_TOPICS, REVIEWS
 from starsift.sources.replay import feed_batches
 
-_MERGED_SQL = f"""{sql.REVIEWS}, {sql.MESSAGES},
+MERGED_SQL = f"""{sql.REVIEWS}, {sql.MESSAGES},
     merged AS (
         FROM winners UNION ALL BY NAME FROM reviews ANTI JOIN winners USING (asin, reviewer_id))"""
 
@@ -28,7 +28,7 @@ def upsert_reviews(spark: SparkSession, folder: str) -> DataFrame:
 
 
 UPSERT_REVIEWS_SQL = f"""
-    WITH {_MERGED_SQL}
+    WITH {MERGED_SQL}
     SELECT asin, reviewer_id, feed_id, overall, sentiment, review_date, review_text FROM merged"""
 
 
@@ -46,7 +46,7 @@ def merge_product_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 MERGE_PRODUCT_TOTALS_SQL = f"""
-    WITH {_MERGED_SQL}
+    WITH {MERGED_SQL}
     SELECT asin, count(*) AS review_count, sum(overall) AS sum_overall,
            count(*) - (SELECT count(*) FROM reviews WHERE asin = merged.asin) AS count_change
     FROM merged GROUP BY asin"""
@@ -66,7 +66,7 @@ def merge_review_topics(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read(REVIEW_TOPICS.name)
 
 
-MERGE_REVIEW_TOPICS_SQL = f"WITH {_MERGED_SQL}, {sql.RULES} {sql.tags_of('merged')}"
+MERGE_REVIEW_TOPICS_SQL = f"WITH {MERGED_SQL}, {sql.RULES} {sql.tags_of('merged')}"
 
 
 def update_review_index(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,7 +81,7 @@ def update_review_index(spark: SparkSession, folder: str) -> DataFrame:
 
 
 UPDATE_REVIEW_INDEX_SQL = f"""
-    WITH {_MERGED_SQL},
+    WITH {MERGED_SQL},
     earlier AS ({sql.postings_of('reviews', 'asin, reviewer_id', sql.SEARCH_TEXT)}),
     later AS ({sql.postings_of('merged', 'asin, reviewer_id', sql.SEARCH_TEXT)})
     SELECT lexeme, asin, reviewer_id,

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift import serving
+from starsift.common.scratch import scratch_folder
 from starsift.operators import pages, reviews
-from starsift.operators.products import product_headers
+from starsift.operators.products import only_product, product_headers
 from starsift.operators.topics import tag_topics
 from starsift.plans.export import export_charts
 from starsift.queries import shared_sql as sql
@@ -20,13 +21,14 @@ def product_report(
     q: str | None = None,
     topic: str | None = None,
 ) -> DataFrame:
-    """Store the serving tables, and build every reviewed product's page from them."""
+    """Store what the pages of all reviewed products need, or that of one, and build them."""
     inputs = Inputs(spark, folder)
+    wanted = only_product(inputs.reviews, asin).drop("reviewer_name")
     warehouse = new_warehouse(
         spark,
-        products=inputs.reviewed_products.select(*PRODUCTS.columns),
-        reviews=inputs.reviews,
-        review_topics=tag_topics(inputs.reviews, inputs.rules),
+        products=only_product(inputs.reviewed_products, asin).select(*PRODUCTS.columns),
+        reviews=wanted if q else wanted.drop("summary", "review_text"),
+        review_topics=tag_topics(wanted, inputs.rules),
     )
     return serving.product_report(warehouse, inputs.analyzer, asin, q, topic)
 
@@ -63,7 +65,7 @@ PRODUCT_REPORT_SQL = f"""
 def series_json(spark: SparkSession, folder: str) -> DataFrame:
     """Export every product's two chart series as JSON, and read the export back."""
     inputs = Inputs(spark, folder)
-    return export_charts(new_warehouse(spark), inputs.reviews, inputs.rules)
+    return export_charts(inputs.reviews, inputs.rules, scratch_folder(spark, "charts"))
 
 
 SERIES_JSON_SQL = f"""

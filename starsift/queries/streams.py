@@ -5,13 +5,17 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from starsift import serving
 from starsift.common.sizing import PARTITIONS_SETTING, useful_partitions
+from starsift.operators.products import product_categories, product_stats
+from starsift.operators.reviews import assign_review_ids
+from starsift.operators.topics import tag_topics
 from starsift.queries import shared_sql as sql
 from starsift.queries.inputs import Inputs, new_warehouse
 from starsift.queries.loading import LOADED_REVIEWS_SQL
-from starsift.schemas import REVIEW_VALUES, REVIEWS, Table
+from starsift.queries.merging import MERGED_SQL
+from starsift.schemas import PRODUCTS, REVIEW_VALUES, REVIEWS, Table
 from starsift.sources.replay import replay_feed, replay_lines
-from starsift.sources.rules import collect_edits
 from starsift.streaming import alerts, ingest, totals
 
 
@@ -27,10 +31,43 @@ STREAM_LOAD_REVIEWS_SQL = f"""
     WITH {LOADED_REVIEWS_SQL} SELECT {', '.join(REVIEW_VALUES)} FROM reviews"""
 
 
+def stream_serving_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep all four serving tables in step with the feed, and list each review with its context."""
+    inputs = Inputs(spark, folder)
+    warehouse = new_warehouse(
+        spark,
+        reviews=assign_review_ids(inputs.reviews),
+        products=inputs.reviewed_products.select(*PRODUCTS.columns),
+        product_categories=product_categories(inputs.reviewed_products),
+        review_topics=tag_topics(inputs.reviews, inputs.rules),
+        product_totals=product_stats(inputs.reviews),
+        catalogue=inputs.products.drop("related"),
+        topic_rules=inputs.table("topic_rules"),
+    )
+    feed = replay_feed(inputs.table("review_feed"))
+    ingest.stream_serving_tables(feed, warehouse).awaitTermination()
+    return serving.reviews_in_context(warehouse)
+
+
+# All columns of ``stream_serving_tables`` but the ids, which depend on the order of arrival.
+REVIEWS_IN_CONTEXT_SQL = f"""
+    WITH {MERGED_SQL}, {sql.RULES}
+    SELECT asin, reviewer_id, feed_id, sentiment, coalesce(topics, []) AS topics,
+           review_count, sum_overall, coalesce(roots, []) AS categories
+    FROM merged
+    LEFT JOIN (SELECT asin, reviewer_id, list(topic ORDER BY topic) AS topics
+               FROM ({sql.tags_of('merged')}) GROUP BY ALL) USING (asin, reviewer_id)
+    LEFT JOIN (SELECT asin, count(*) AS review_count, sum(overall) AS sum_overall
+               FROM merged SEMI JOIN raw_products USING (asin) GROUP BY asin) USING (asin)
+    LEFT JOIN (SELECT asin, list(DISTINCT root ORDER BY root) AS roots
+               FROM (SELECT asin, {sql.ROOTS} AS root FROM raw_products) GROUP BY asin)
+        USING (asin)"""
+
+
 def stream_tag_topics(spark: SparkSession, folder: str) -> DataFrame:
     """Tag arriving reviews with the rules that were in force when each was received."""
     inputs = Inputs(spark, folder)
-    edits = collect_edits(inputs.table("rule_edits"))
+    edits = inputs.table("rule_edits")
     return _replay(inputs, ingest.FEED_TOPICS, ingest.stream_tag_topics, inputs.rules, edits)
 
 

@@ -1,6 +1,7 @@
 """Answer a shop's questions from a loaded warehouse: searches and product pages."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starsift.common.pruning import prefilter
 from starsift.common.scratch import materialize
@@ -9,7 +10,17 @@ from starsift.common.skew import skew_join
 from starsift.functions.text import Analyzer
 from starsift.operators import pages, search
 from starsift.operators.products import only_product
-from starsift.schemas import PRODUCTS, REVIEW_INDEX, REVIEW_TOPICS, REVIEWS, TITLE_INDEX, Table
+from starsift.operators.topics import with_topics
+from starsift.plans.load import OVERSIZED_SUMS
+from starsift.schemas import (
+    PRODUCTS,
+    REVIEW_INDEX,
+    REVIEW_TOPICS,
+    REVIEWS,
+    SERVING_TABLES,
+    TITLE_INDEX,
+    Table,
+)
 from starsift.sources.warehouse import Warehouse
 
 
@@ -17,7 +28,11 @@ def find_products(warehouse: Warehouse, q: str, analyzer: Analyzer) -> DataFrame
     """The result page of a product search: the most reviewed title matches, numbered."""
     products = _narrowed(warehouse, warehouse.read(PRODUCTS.name), TITLE_INDEX, q, analyzer)
     page = search.top_product_matches(products, _one_search(warehouse, q), analyzer)
-    return page.drop("search_id").orderBy("place")
+    if OVERSIZED_SUMS in warehouse:
+        oversized = warehouse.read(OVERSIZED_SUMS).selectExpr("asin", "sum_overall as oversized")
+        stars = F.coalesce("sum_overall", F.col("oversized").try_cast("decimal(38,2)"))
+        page = skew_join(page, oversized, ["asin"], "left").withColumn("sum_overall", stars)
+    return page.drop("search_id", "oversized").orderBy("place")
 
 
 def find_reviews(
@@ -39,9 +54,9 @@ def product_report(
     topic: str | None = None,
 ) -> DataFrame:
     """The page of every product, or of one. ``q`` and ``topic`` narrow only its review lists."""
+    tables = warehouse.snapshot()
     products, reviews, tags = (
-        only_product(warehouse.read(table.name), asin)
-        for table in (PRODUCTS, REVIEWS, REVIEW_TOPICS)
+        only_product(tables.read(table.name), asin) for table in (PRODUCTS, REVIEWS, REVIEW_TOPICS)
     )
     shown = pages.narrow_reviews(reviews, tags, q, topic, analyzer)
     return pages.product_report(products, reviews, tags, shown)
@@ -59,6 +74,19 @@ def page_reviews(
     return pages.page_reviews(pages.narrow_reviews(reviews, tags, q, topic, analyzer))
 
 
+def reviews_in_context(warehouse: Warehouse) -> DataFrame:
+    """Each merged review with its ``topics``, and its product's totals and ``categories``."""
+    tables = warehouse.snapshot()
+    reviews, products, categories, tags = (tables.read(table.name) for table in SERVING_TABLES)
+    roots = F.sort_array(F.collect_set("category")).alias("categories")
+    totals = [F.max(name).alias(name) for name in ("review_count", "sum_overall")]
+    context = products.groupBy("asin").agg(*totals)
+    context = context.join(categories.groupBy("asin").agg(roots), "asin", "left")
+    tagged = with_topics(reviews.select("id", *REVIEWS.key, "feed_id", "sentiment"), tags)
+    joined = skew_join(tagged, materialize(context), ["asin"], "left", costly=True)
+    return joined.withColumn("categories", F.coalesce("categories", F.array()))
+
+
 def _narrowed(
     warehouse: Warehouse, rows: DataFrame, index: Table, q: str, analyzer: Analyzer
 ) -> DataFrame:

@@ -6,15 +6,12 @@ as "no rules" would erase every tag.
 """
 
 from collections.abc import Iterable
-from dataclasses import dataclass
-from datetime import datetime
-from itertools import groupby
-from operator import attrgetter
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starsift.common.costly import compute_once
+from starsift.common.scratch import materialize
 from starsift.common.settings import collect_setting, small_table
 from starsift.functions.json_text import as_string_list, parse_object
 from starsift.functions.keywords import Rules
@@ -25,15 +22,6 @@ class InvalidRules(ValueError):
     """A rule document is not one JSON object of string lists."""
 
 
-@dataclass(frozen=True)
-class RuleEdit:
-    """One submitted rule document. ``rules`` is None if it is invalid."""
-
-    edit_id: int
-    saved_at: datetime
-    rules: Rules | None
-
-
 def read_topic_rules(spark: SparkSession, path: str) -> DataFrame:
     """Flatten the rule documents under ``path``. Each is a whole file, named in ``file_path``."""
     files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
@@ -57,14 +45,19 @@ def parse_rules(spark: SparkSession, document: str) -> Rules:
     return _rules_of(rows)
 
 
-def collect_edits(edits: DataFrame) -> list[RuleEdit]:
-    """The rows of a table of ``edit_id``, ``saved_at`` and ``rules_json``, oldest first."""
-    edit_of = attrgetter("saved_at", "edit_id", "is_valid")
-    rows = sorted(collect_setting(flatten_documents(edits), "keywords in edits"), key=edit_of)
-    return [
-        RuleEdit(edit_id, saved_at, _rules_of(group) if is_valid else None)
-        for (saved_at, edit_id, is_valid), group in groupby(rows, edit_of)
-    ]
+def rule_history(installed: Rules, edits: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The versions of the rules, as two stored tables: their times, and their keywords.
+
+    A version has the ``edit_id`` of a valid edit, or null for the ``installed`` rules, and applies
+    from ``since`` ``until`` the next; null is no limit. Keywords come with their ``topic``.
+    """
+    original = rules_to_table(edits.sparkSession, installed)
+    original = original.select("topic", F.explode("keywords").alias("keyword"))
+    valid = flatten_documents(edits.select("edit_id", "saved_at", "rules_json")).where("is_valid")
+    keywords = materialize(valid.unionByName(original, allowMissingColumns=True))
+    versions = keywords.select("edit_id", F.col("saved_at").alias("since")).distinct()
+    until = F.lead("since").over(Window.orderBy("since", "edit_id"))
+    return materialize(versions.withColumn("until", until)), keywords.drop("saved_at", "is_valid")
 
 
 def latest_valid_rules(edits: DataFrame) -> Rules | None:

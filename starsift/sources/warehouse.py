@@ -3,17 +3,19 @@
 Data is first *staged* in a new folder, where no reader looks. A *commit* then writes one small,
 numbered JSON file that names the folders of every table. Readers follow the newest commit, so a
 job that stops half-way leaves nothing behind that matters, and a DataFrame keeps showing the
-version it was read from. Stored files are never changed or removed.
+version it was read from, until ``plans.reclaim`` frees that. Stored files are never changed.
 
-One application writes to a warehouse at a time. Any number may read it.
+One application writes to a warehouse at a time, from any number of threads. Any number may read.
 """
 
 import json
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
-from copy import deepcopy
-from dataclasses import dataclass
+from contextlib import suppress
+from copy import copy, deepcopy
+from dataclasses import dataclass, field
 from functools import partial
-from threading import Lock
+from threading import Lock, RLock
 from typing import Any
 from uuid import uuid4
 
@@ -25,24 +27,56 @@ from starsift.common import filesystem
 from starsift.common.concurrent import run_together
 from starsift.common.pruning import split_by_keys
 
+# A growing table is rewritten at this many sets of changes, and its newest folders are merged at
+# this many folders of appended rows.
+MAX_PENDING_CHANGES = 50
+MAX_APPENDED_FOLDERS = 30
+
 _VERSION = "_version"
 _DELETED = "_deleted"
 _NO_COMMIT = {"version": 0, "tables": {}, "progress": {}}
 _commit_lock = Lock()
 
+# A rewritten table gets about one file for this many bytes.
+_FILE_BYTES = 64 << 20
+
 
 class MissingTable(LookupError):
     """No commit has made this table visible."""
 
 
+class Conflict(RuntimeError):
+    """A table was replaced while it was being rewritten. Nothing was committed."""
+
+
+@dataclass
+class Writer:
+    """What this run of the application knows about its own work on one warehouse.
+
+    A job holds ``turn`` from reading the serving tables until it has committed what it derives from
+    them. ``made`` lists the folders that this run wrote, and ``shown`` those that it committed.
+    """
+
+    turn: RLock = field(default_factory=RLock)
+    made: set[str] = field(default_factory=set)
+    shown: set[str] = field(default_factory=set)
+
+
+_writers: dict[str, Writer] = defaultdict(Writer)
+
+
 @dataclass(frozen=True)
 class Staged:
-    """Written rows that wait for a commit. With a ``key``, they replace rows with that key."""
+    """Written rows that wait for a commit.
+
+    Added to a table, they replace its rows with the same ``key`` and its folders in ``supersedes``.
+    """
 
     table: str
     folder: str
     schema: StructType
     key: tuple[str, ...] = ()
+    supersedes: tuple[str, ...] = ()
 
     def without(self, column: str) -> "Staged":
         """The same rows, with a column that is not meant for the table left out."""
@@ -56,11 +90,29 @@ class Warehouse:
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
         self.location = str(location).rstrip("/")
+        with _commit_lock:
+            self.writer = _writers[self.location]
         self._last_seen: dict[str, Any] | None = None
+        self._is_snapshot = False
 
     def __contains__(self, table: str) -> bool:
         return table in self._newest_commit()["tables"]
 
+    def snapshot(self, *pending: Staged) -> "Warehouse":
+        """A view for reading that ignores later commits, with ``pending`` rows already added."""
+        view = copy(self)
+        view._last_seen, view._is_snapshot = _following(self._newest_commit(), add=pending), True
+        return view
+
+    def tables(self) -> list[str]:
+        """The names of all visible tables."""
+        return sorted(self._newest_commit()["tables"])
+
+    def folders(self, table: str) -> list[str]:
+        """The folders of ``table``: those with plain rows, oldest first, and then its changes."""
+        entry = self._entry(table)
+        return [*entry["folders"], *entry["changes"]]
+
     def path(self, folder: str) -> str:
         """The full path of a folder inside the warehouse."""
         return f"{self.location}/{folder}"
@@ -93,7 +145,9 @@ class Warehouse:
 
     def new_folder(self, table: str) -> str:
         """An unused folder, relative to the warehouse, in which to stage rows of ``table``."""
-        return f"tables/{table}/{uuid4().hex}"
+        folder = f"tables/{table}/{uuid4().hex}"
+        self.writer.made.add(folder)
+        return folder
 
     def stage(self, table: str, rows: DataFrame) -> Staged:
         """Write rows that a commit can add to ``table``, or put in its place."""
@@ -116,6 +170,15 @@ class Warehouse:
         flagged = rows if deleted is None else rows.withColumn(_DELETED, deleted)
         return Staged(table, self.stage(table, flagged).folder, rows.schema, tuple(key))
 
+    def stage_rewrite(self, table: str, rows: DataFrame, folders: Sequence[str]) -> Staged:
+        """Write ``rows`` to take the place of the ``folders`` that they were read from.
+
+        Whatever is added to the table in the meantime stays, and counts as newer.
+        """
+        staged = Staged(table, self.new_folder(table), rows.drop(_VERSION).schema, (), (*folders,))
+        rows.write.parquet(self.path(staged.folder))
+        return staged
+
     def stage_split(
         self, rows: DataFrame, destination: Column, columns: Mapping[str, Iterable[str]]
     ) -> dict[str, Staged]:
@@ -141,18 +204,14 @@ class Warehouse:
         progress: Mapping[str, Any] | None = None,
     ) -> None:
         """In one step, show staged rows, hide outdated tables and record how far a job has come."""
+        replace, add = list(replace), list(add)
         with _commit_lock:
-            state = deepcopy(self._newest_commit())
-            version = state["version"] = state["version"] + 1
+            outdated = [*withdraw, *(staged.table for staged in replace)]
+            state = _following(self._newest_commit(), outdated, [*replace, *add])
             state["progress"].update(progress or {})
-            tables = state["tables"]
-            for table in withdraw:
-                tables.pop(table, None)
-            for staged in replace:
-                tables[staged.table] = _extended(None, staged, version)
-            for staged in add:
-                tables[staged.table] = _extended(tables.get(staged.table), staged, version)
-            filesystem.create_text(self.spark, self._commit_path(version), json.dumps(state))
+            path = self._commit_path(state["version"])
+            filesystem.create_text(self.spark, path, json.dumps(state))
+            self.writer.shown.update(staged.folder for staged in [*replace, *add])
 
     def create(self, table: str, ddl: str) -> None:
         """Create an empty table, unless it exists."""
@@ -167,15 +226,38 @@ class Warehouse:
 
     def compact(self, table: str) -> None:
         """Rewrite ``table`` with its changes applied, so that reading it is a plain scan again."""
-        self.replace(table, self.read(table))
+        before = self.snapshot()
+        rows = _in_few_files(before.read(table), self._bytes(before.folders(table)))
+        self.commit(add=[self.stage_rewrite(table, rows, before.folders(table))])
+
+    def keep_compact(self, table: str) -> None:
+        """Bound the folders of a growing table, unless another job rewrites them first."""
+        with suppress(Conflict):
+            if self.pending_changes(table) >= MAX_PENDING_CHANGES:
+                self.compact(table)
+            elif len(self._entry(table)["folders"]) >= MAX_APPENDED_FOLDERS:
+                self._merge_newest_folders(table)
 
     def pending_changes(self, table: str) -> int:
         """How many sets of changes every reader of ``table`` has to apply."""
         return len(self._entry(table)["changes"])
 
+    def _merge_newest_folders(self, table: str) -> None:
+        """Spare each folder that outweighs all later ones, so a row is rewritten but seldom."""
+        entry = self._entry(table)
+        sizes = [self._bytes([folder]) for folder in entry["folders"]]
+        first = next((n for n, size in enumerate(sizes[:-1]) if size <= sum(sizes[n + 1 :])), None)
+        if first is not None:
+            folders = entry["folders"][first:]
+            rows = self._scan(folders, StructType.fromJson(entry["schema"]).add(_VERSION, "long"))
+            rows = _in_few_files(rows, sum(sizes[first:]))
+            self.commit(add=[self.stage_rewrite(table, rows, folders)])
+
     def _newest_commit(self) -> dict[str, Any]:
         """Lists the commits once. They are numbered without gaps, so later ones are then probed."""
         commit = self._last_seen
+        if self._is_snapshot:
+            return commit
         if commit is None:
             newest = filesystem.last_match(self.spark, self.path("commits/*.json"))
             commit = json.loads(filesystem.read_text(self.spark, newest)) if newest else _NO_COMMIT
@@ -193,6 +275,9 @@ class Warehouse:
             raise MissingTable(f"no table {table!r} in {self.location}")
         return tables[table]
 
+    def _bytes(self, folders: Iterable[str]) -> int:
+        return sum(filesystem.size(self.spark, self.path(folder)) for folder in folders)
+
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*map(self.path, folders))
 
@@ -214,13 +299,37 @@ def _without_replaced(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -
     return kept.unionByName(untouched)
 
 
+def _in_few_files(rows: DataFrame, size: int) -> DataFrame:
+    return rows.coalesce(size // _FILE_BYTES + 1)
+
+
+def _following(
+    commit: dict[str, Any], withdraw: Iterable[str] = (), add: Iterable[Staged] = ()
+) -> dict[str, Any]:
+    """The commit after ``commit``."""
+    state = deepcopy(commit)
+    state["version"] += 1
+    tables = state["tables"]
+    for table in withdraw:
+        tables.pop(table, None)
+    for staged in add:
+        tables[staged.table] = _extended(tables.get(staged.table), staged, state["version"])
+    return state
+
+
 def _extended(entry: dict[str, Any] | None, staged: Staged, version: int) -> dict[str, Any]:
     """A table's entry in a commit with one more folder. New columns are null in older rows."""
     entry = entry or {"schema": StructType().jsonValue(), "folders": [], "changes": {}}
-    known = StructType.fromJson(entry["schema"])
-    schema = StructType([*known, *[f for f in staged.schema if f.name not in known.names]])
+    gone = set(staged.supersedes)
+    if not gone <= {*entry["folders"], *entry["changes"]}:
+        raise Conflict(f"{staged.table} was replaced while it was being rewritten")
+    folders = [folder for folder in entry["folders"] if folder not in gone]
+    changes = {folder: key for folder, key in entry["changes"].items() if folder not in gone}
     if staged.key:
-        added = {"changes": {**entry["changes"], staged.folder: list(staged.key)}}
+        changes[staged.folder] = list(staged.key)
     else:
-        added = {"folders": [*entry["folders"], staged.folder]}
-    return {**entry, **added, "version": version, "schema": schema.jsonValue()}
+        places = (n for n, folder in enumerate(entry["folders"]) if folder in gone)
+        folders.insert(next(places, len(folders)), staged.folder)
+    known = StructType.fromJson(entry["schema"])
+    schema = StructType([*known, *[f for f in staged.schema if f.name not in known.names]])
+    return dict(schema=schema.jsonValue(), folders=folders, changes=changes, version=version)

@@ -1,24 +1,23 @@
-"""Streams that append a result for each arriving review."""
-
-from collections.abc import Sequence
-from datetime import datetime
+"""Streams that store each arriving review, or a result for it."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starsift.common.costly import unnest
+from starsift.common.pruning import prefilter
 from starsift.common.scratch import materialize
-from starsift.common.settings import small_table
 from starsift.common.skew import skew_join
-from starsift.functions.keywords import Rules, match_keywords
+from starsift.functions.keywords import Rules
 from starsift.functions.text import Analyzer, review_search_text
+from starsift.operators.feed import rows_replaced_by, unused_ids
 from starsift.operators.reviews import clean_review_values
 from starsift.operators.search import match_searches
-from starsift.plans.load import EXACT_SUMMARIES, REJECTED_REVIEWS, stage_parsed_lines
-from starsift.schemas import REVIEW_KEY, REVIEW_VALUES, REVIEWS, TOPIC_CACHE, Table
+from starsift.operators.topics import keyword_hits
+from starsift.plans.load import REJECTED_REVIEWS, stage_parsed_lines
+from starsift.plans.merge import stage_derived, stage_merge
+from starsift.schemas import REVIEW_INDEX, REVIEW_KEY, REVIEW_TOPICS, REVIEWS, TOPIC_CACHE, Table
 from starsift.sources.dumps import parse_review_lines
-from starsift.sources.rules import RuleEdit
+from starsift.sources.rules import rule_history
 from starsift.sources.warehouse import Staged, Warehouse
 from starsift.streaming.messages import distinct_messages
 from starsift.streaming.sink import start_stream
@@ -43,49 +42,77 @@ SEARCH_ALERTS = Table(
 
 
 def stream_load_reviews(
-    lines: DataFrame, warehouse: Warehouse, every: str | None = None
+    lines: DataFrame,
+    warehouse: Warehouse,
+    every: str | None = None,
+    analyzer: Analyzer | None = None,
 ) -> StreamingQuery:
-    """Append the accepted lines of a ``dumps.read_lines`` stream to the reviews table.
+    """Append the accepted lines of a ``dumps.read_lines`` stream to the reviews, with new ids.
 
-    Refused lines go to the quarantine table. Appended reviews have no ``id``; the next retag,
-    product load and ``post_load`` take them into the tags, totals and index.
+    Refused lines go to the quarantine table. Tags, totals, products and indexes, as far as the
+    warehouse has them, follow in the same commit.
     """
+    analyzer = analyzer or Analyzer.english()
 
     def stage_batch(batch: DataFrame) -> list[Staged]:
-        staged = stage_parsed_lines(warehouse, batch, REVIEWS.name, REVIEW_VALUES, REJECTED_REVIEWS)
+        numbered = batch.withColumn("id", unused_ids(warehouse.read(REVIEWS.name)))
+        parts = stage_parsed_lines(
+            warehouse, numbered, REVIEWS.name, REVIEWS.columns, REJECTED_REVIEWS
+        )
+        reviews = parts[REVIEWS.name]
         # Parquet is stored by column, so the same files can serve the narrow topic cache.
-        cache = batch.select(*TOPIC_CACHE.columns).schema
-        return [*staged.values(), Staged(TOPIC_CACHE.name, staged[REVIEWS.name].folder, cache)]
+        cache = Staged(TOPIC_CACHE.name, reviews.folder, batch.select(*TOPIC_CACHE.columns).schema)
+        touched = warehouse.read_staged(reviews)
+        if REVIEW_TOPICS.name in warehouse or REVIEW_INDEX.name in warehouse:
+            merged = warehouse.snapshot(reviews).read(REVIEWS.name)
+            keys = touched.select(*REVIEW_KEY).distinct()
+            touched = materialize(rows_replaced_by(keys, prefilter(merged, "asin", keys)))
+        return [*parts.values(), cache, *stage_derived(warehouse, reviews, touched, analyzer)]
 
     parsed = clean_review_values(parse_review_lines(lines))
-    return start_stream(parsed, warehouse, [REVIEWS], stage_batch, every, EXACT_SUMMARIES)
+    return start_stream(parsed, warehouse, [REVIEWS], stage_batch, every, serving=True)
+
+
+def stream_serving_tables(
+    feed: DataFrame,
+    warehouse: Warehouse,
+    every: str | None = None,
+    analyzer: Analyzer | None = None,
+) -> StreamingQuery:
+    """Apply each batch of new and edited reviews to all stored tables, as ``merge_feed`` does.
+
+    The stored reviews remember their last message, so the stream needs no state of its own.
+    """
+    analyzer = analyzer or Analyzer.english()
+
+    def stage_batch(batch: DataFrame) -> list[Staged]:
+        return stage_merge(warehouse, materialize(batch), analyzer)
+
+    return start_stream(feed, warehouse, [REVIEWS], stage_batch, every, serving=True, name="feed")
 
 
 def stream_tag_topics(
     feed: DataFrame,
     warehouse: Warehouse,
     installed: Rules,
-    edits: Sequence[RuleEdit],
+    edits: DataFrame,
     every: str | None = None,
 ) -> StreamingQuery:
     """Tag each message by the rules that were in force when it was received.
 
-    ``installed`` applies until the first valid edit. Restart the stream to pick up new edits.
-    A text is searched once for the keywords of all versions, and the hits are joined in time.
+    ``installed`` applies until the first valid one of ``edits``. Restart the stream to pick up new
+    edits. A batch is searched only for the keywords of the versions that its messages fall in.
     """
-    periods = _keyword_periods(installed, edits)
-    history = small_table(
-        warehouse.spark,
-        periods,
-        "keyword string, topic string, edit_id bigint, since timestamp_ntz, until timestamp_ntz",
-    )
-    found = match_keywords(F.col("review_text"), {keyword for keyword, *_ in periods})
+    versions, keywords = rule_history(installed, edits)
+    version = F.struct("edit_id").alias("version")
+    keywords = keywords.dropna(subset="keyword").select(version, "topic", "keyword")
 
     def stage_batch(batch: DataFrame) -> list[Staged]:
-        hits = unnest(materialize(batch), found, "keyword")
-        versions = skew_join(hits, history, ["keyword"], costly=True)
-        in_force = versions.where("since <= received_at and received_at < until")
-        return [warehouse.stage(FEED_TOPICS.name, in_force.select(*FEED_TOPICS.columns).distinct())]
+        dated = materialize(_with_edit_in_force(materialize(batch), versions).select("*", version))
+        in_force = skew_join(keywords, dated.select("version").distinct(), ["version"], "left_semi")
+        hits = keyword_hits(dated, materialize(in_force.select("keyword").distinct()))
+        tags = skew_join(hits.drop("review_text"), keywords, ["version", "keyword"], costly=True)
+        return [warehouse.stage(FEED_TOPICS.name, tags.select(*FEED_TOPICS.columns).distinct())]
 
     messages = distinct_messages(feed, *REVIEW_KEY, "received_at", "review_text")
     return start_stream(messages, warehouse, [FEED_TOPICS], stage_batch, every)
@@ -108,14 +135,12 @@ def stream_search_alerts(
     return start_stream(messages, warehouse, [SEARCH_ALERTS], stage_batch, every)
 
 
-def _keyword_periods(installed: Rules, edits: Sequence[RuleEdit]) -> list[tuple]:
-    """Every keyword with its topic, its edit, and the time from and until which it applies."""
-    versions = [(None, datetime.min, installed)]
-    versions += [(e.edit_id, e.saved_at, e.rules) for e in edits if e.rules is not None]
-    ends = [since for _, since, _ in versions[1:]] + [datetime.max]
-    return [
-        (keyword, topic, edit_id, since, until)
-        for (edit_id, since, rules), until in zip(versions, ends, strict=True)
-        for topic, keywords in rules.items()
-        for keyword in keywords
-    ]
+def _with_edit_in_force(messages: DataFrame, versions: DataFrame) -> DataFrame:
+    """Add the ``edit_id`` of each message's version of the rules. The two meet on the day."""
+    dated = messages.withColumn("day", F.to_date("received_at"))
+    first, last = (F.lit(day).cast("date") for day in dated.agg(F.min("day"), F.max("day")).first())
+    start, end = F.greatest(F.to_date("since"), first), F.least(F.to_date("until"), last)
+    days = F.when(first.isNotNull() & (start <= end), F.sequence(start, end))
+    met = skew_join(dated, materialize(versions.withColumn("day", F.explode(days))), ["day"])
+    is_outside = F.expr("received_at < since OR received_at >= until").eqNullSafe(True)
+    return met.where(~is_outside).select(*messages.columns, "edit_id")

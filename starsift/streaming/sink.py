@@ -1,6 +1,7 @@
 """Commit each micro-batch of a stream to a warehouse exactly once."""
 
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -9,9 +10,6 @@ from starsift.common.scratch import temporary_tables
 from starsift.schemas import Table
 from starsift.sources.warehouse import Staged, Warehouse
 
-# A table that a stream upserts into is rewritten once it has this many sets of changes.
-MAX_PENDING_CHANGES = 50
-
 
 def start_stream(
     rows: DataFrame,
@@ -19,13 +17,15 @@ def start_stream(
     tables: Sequence[Table],
     stage_batch: Callable[[DataFrame], list[Staged]],
     every: str | None = None,
-    outdates: Sequence[str] = (),
+    *,
+    serving: bool = False,
+    name: str | None = None,
 ) -> StreamingQuery:
-    """Start a stream that maintains ``tables``, and is named after the first of them.
+    """Start a stream that maintains ``tables``, by default named after the first of them.
 
     It runs ``every`` interval, such as "1 minute". Without one, it works off the available input
-    and stops. Its checkpoint lies in the warehouse, so starting it again resumes it. Each
-    batch withdraws the tables in ``outdates``.
+    and stops. Its checkpoint lies in the warehouse, so starting it again resumes it. The
+    batches of a ``serving`` stream take turns with the other jobs that change the serving tables.
 
     A batch's number is committed together with its rows. After a stop, Spark may deliver the last
     batch a second time; it is then recognised and not applied.
@@ -33,7 +33,7 @@ def start_stream(
     Spark saves a stream's state only as a batch is read, so ``stage_batch`` must read all of it.
     A join does not guarantee that: if its other side is empty, the batch is optimised away.
     """
-    name = f"streams/{tables[0].name}"
+    name = f"streams/{name or tables[0].name}"
     for table in tables:
         warehouse.create(table.name, table.ddl)
 
@@ -41,12 +41,11 @@ def start_stream(
         if number <= warehouse.progress(name, -1):
             batch.write.format("noop").mode("append").save()
             return
-        with temporary_tables(warehouse.spark):
+        with warehouse.writer.turn if serving else nullcontext(), temporary_tables(warehouse.spark):
             staged = stage_batch(batch)
-        warehouse.commit(add=staged, withdraw=outdates, progress={name: number})
+            warehouse.commit(add=staged, progress={name: number})
         for changed in staged:
-            if changed.key and warehouse.pending_changes(changed.table) >= MAX_PENDING_CHANGES:
-                warehouse.compact(changed.table)
+            warehouse.keep_compact(changed.table)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (

@@ -3,6 +3,14 @@
 import json
 from pathlib import Path
 
+from starsift.functions.text import Analyzer
+from starsift.operators.index import build_review_index, build_title_index
+from starsift.operators.products import product_stats
+from starsift.operators.topics import tag_topics
+from starsift.plans.load import CATALOGUE, served_products
+from starsift.sources.warehouse import Warehouse
+from tests.support import rows
+
 _FIELDS = ("asin", "reviewerID", "overall", "reviewText", "summary", "reviewTime")
 _REVIEWS = [
     ("A1", "U1", 5.0, "Great price and fast shipping", "Works well", "09 13, 2009"),
@@ -52,3 +60,19 @@ def write_dumps(folder: Path, copies: int = 1) -> tuple[str, str]:
     reviews.write_text("\n".join(REVIEW_LINES * copies))
     products.write_text("\n".join(PRODUCT_LINES * copies))
     return str(reviews), str(products)
+
+
+def assert_tables_agree(shop: Warehouse, analyzer: Analyzer) -> None:
+    """Every derived table must equal a rebuild from the stored reviews. Indexes may be absent."""
+    reviews = shop.read("reviews")
+    rebuilt = {
+        "topic_cache": reviews.select("asin", "review_text", "reviewer_id"),
+        "review_topics": tag_topics(reviews, RULES),
+        "product_totals": product_stats(reviews),
+        **served_products(shop.read(CATALOGUE), product_stats(reviews)),
+    }
+    if "title_index" in shop:
+        rebuilt["review_index"] = build_review_index(reviews, analyzer)
+        rebuilt["title_index"] = build_title_index(shop.read("products"), analyzer)
+    for table, expected in rebuilt.items():
+        assert rows(shop.read(table)) == rows(expected), table

@@ -1,9 +1,14 @@
 from datetime import date
 from decimal import Decimal
 
+import pytest
+
 from starsift.plans import load
 from starsift.plans.post_load import COLUMN_STATISTICS, post_load
-from tests.shop import RULES, TAGS, write_dumps
+from starsift.sources.dumps import read_lines
+from starsift.sources.warehouse import Conflict, Warehouse
+from starsift.streaming.ingest import stream_load_reviews
+from tests.shop import REVIEW_LINES, RULES, TAGS, assert_tables_agree, write_dumps
 from tests.support import rows, stopped_at_commit
 
 RECONCILED = [("A1", 4, 2, 1, 2, 7), ("A2", 1, 1, 1, 0, 0), ("A9", 1, 0, 0, 0, 2)]
@@ -71,3 +76,40 @@ def test_post_load_can_be_repeated_and_a_reload_withdraws_its_indexes(shop, anal
     load.load_reviews(shop, write_dumps(tmp_path)[0])
     assert "review_index" not in shop and "title_index" in shop
     assert rows(load.reconcile(shop)) == RECONCILED
+
+
+def after_first_rewrite(monkeypatch, interruption):
+    """Run ``interruption`` between the staging of the next rewrite and its commit."""
+    stage_rewrite = Warehouse.stage_rewrite
+
+    def interrupted(*arguments):
+        monkeypatch.setattr(Warehouse, "stage_rewrite", stage_rewrite)
+        staged = stage_rewrite(*arguments)
+        interruption()
+        return staged
+
+    monkeypatch.setattr(Warehouse, "stage_rewrite", interrupted)
+
+
+def test_rows_streamed_during_a_rewrite_are_kept(spark, shop, analyzer, tmp_path, monkeypatch):
+    def stream(name):
+        (landing / name).write_text(REVIEW_LINES[0].replace("fast", name))
+        stream_load_reviews(read_lines(spark.readStream, str(landing)), shop).awaitTermination()
+
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    after_first_rewrite(monkeypatch, lambda: stream("swift"))
+    post_load(shop, analyzer)
+    after_first_rewrite(monkeypatch, lambda: stream("rapid"))
+    shop.compact("reviews")
+
+    assert shop.read("reviews").count() == 8
+    assert shop.read("review_index").where("lexeme in ('fast', 'swift', 'rapid')").count() == 3
+    assert_tables_agree(shop, analyzer)
+
+
+def test_a_rewrite_never_undoes_a_reload(shop, tmp_path, monkeypatch):
+    after_first_rewrite(monkeypatch, lambda: load.load_reviews(shop, write_dumps(tmp_path, 2)[0]))
+    with pytest.raises(Conflict):
+        shop.compact("reviews")
+    assert shop.read("reviews").count() == 12

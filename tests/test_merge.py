@@ -3,11 +3,10 @@ from datetime import datetime
 import pytest
 
 from starsift.operators.index import build_review_index, build_title_index
-from starsift.operators.products import product_stats
-from starsift.operators.topics import tag_topics
-from starsift.plans.load import CATALOGUE, served_products
+from starsift.plans.load import OVERSIZED_SUMS
 from starsift.plans.merge import merge_feed, update_review_index
-from tests.shop import RULES
+from starsift.serving import find_products
+from tests.shop import assert_tables_agree
 from tests.support import input_table, review, rows, stopped_at_commit
 
 
@@ -46,16 +45,20 @@ def test_every_table_equals_a_rebuild_from_the_merged_reviews(spark, shop, analy
         ("A3", "U8", 5, 5.0),
         ("A9", "U5", None, 1.0),
     ]
-    rebuilt = {
-        "topic_cache": reviews.select("asin", "review_text", "reviewer_id"),
-        "review_topics": tag_topics(reviews, RULES),
-        "review_index": build_review_index(reviews, analyzer),
-        "title_index": build_title_index(shop.read("products"), analyzer),
-        "product_totals": product_stats(reviews),
-        **served_products(shop.read(CATALOGUE), product_stats(reviews)),
-    }
-    for table, expected in rebuilt.items():
-        assert rows(shop.read(table)) == rows(expected), table
+    assert_tables_agree(shop, analyzer)
+
+
+def test_a_huge_sum_is_reported_and_served_and_an_edit_takes_it_back(spark, shop, analyzer):
+    def served_sum():
+        return rows(find_products(shop, "rack", analyzer), "sum_overall")
+
+    merge_feed(shop, input_table(spark, "review_feed", [message(1, 1, "A2", "U2", 1e17, "")]))
+    assert rows(shop.read(OVERSIZED_SUMS), "asin") == [("A2",)]
+    assert served_sum() == [(10**17,)]
+
+    merge_feed(shop, input_table(spark, "review_feed", [message(2, 2, "A2", "U2", 5.0, "")]))
+    assert shop.read(OVERSIZED_SUMS).isEmpty()
+    assert served_sum() == [(8.5,)]
 
 
 def test_a_batch_shows_whole_or_not_at_all_and_applies_once(spark, shop):

@@ -35,6 +35,8 @@ def test_review_lines_get_the_first_reason_that_applies(spark):
         f'{{{KEYS}, "note": "caf\\xe9"}}': "syntax",
         f'{{"summary": "a\\x, {KEYS}}}': "syntax",
         f'{{{KEYS}, "overall": NaN}}': "syntax",
+        f'{{{KEYS}}},"end of the embedded text":null}}}} junk': "syntax",
+        f'{{{KEYS}, "overall": {{"a": 1, "a": 2}}}}': "type",
         f'{{{KEYS}, "overall": "4"}}': "type",
         f'{{{KEYS}, "overall": "NaN"}}': "type",
         '{"overall": true}': "type",
@@ -100,7 +102,9 @@ def test_the_latest_valid_edit_goes_by_time_and_then_by_id(spark):
 
     queue = edits((9, 1, '{"old": []}'), (2, 5, '{"new": []}'), (1, 5, "{}"), (3, 6, "broken"))
     assert rules.latest_valid_rules(queue) == {"new": []}
-    assert [edit.edit_id for edit in rules.collect_edits(queue)] == [9, 1, 2, 3]
+    versions, _ = rules.rule_history({}, queue)
+    fifth = datetime(2024, 1, 5)
+    assert rows(versions, "edit_id", "until") == [(1, fifth), (2, None), (9, fifth)]
     assert rules.latest_valid_rules(edits((1, 1, "{}"))) == {}
     assert rules.latest_valid_rules(edits((1, 1, "broken"))) is None
 

@@ -8,7 +8,11 @@ import pytest
 from starsift.queries.loading import load_reviews
 from starsift.queries.maintenance import CLEAN_REVIEWS_SQL, cluster_reviews
 from starsift.queries.registry import all_queries, sql_of
-from starsift.queries.streams import STREAM_LOAD_REVIEWS_SQL
+from starsift.queries.streams import (
+    REVIEWS_IN_CONTEXT_SQL,
+    STREAM_LOAD_REVIEWS_SQL,
+    stream_serving_tables,
+)
 from starsift.schemas import REVIEW_VALUES
 from tests.support import as_if_large, assert_matches_sql, plan_of, settings
 
@@ -57,6 +61,12 @@ def test_loaded_reviews_are_the_accepted_lines_with_unique_ids(spark, awkward):
     assert loaded.select("id").dropna().distinct().count() == size
 
 
+def test_streamed_serving_tables_agree_with_sql_and_have_unique_ids(spark, awkward):
+    served = stream_serving_tables(spark, awkward.folder)
+    size = assert_matches_sql(served.drop("id"), REVIEWS_IN_CONTEXT_SQL, awkward.folder)
+    assert served.select("id").dropna().distinct().count() == size
+
+
 def test_clustered_files_are_sorted_and_do_not_overlap(spark, awkward):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         clustered = cluster_reviews(spark, awkward.folder)

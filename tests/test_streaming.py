@@ -1,16 +1,20 @@
 """Every stream gets a first delivery, is stopped around a commit, and then gets late messages."""
 
+import json
 from datetime import date, datetime, timedelta
 
 import pytest
 
+from starsift import cli, serving
+from starsift.common import settings
 from starsift.plans.load import REJECTED_REVIEWS
+from starsift.plans.retag import refresh_topics
 from starsift.queries.inputs import INPUT_SCHEMAS
+from starsift.sources import warehouse as storage
 from starsift.sources.dumps import read_lines
-from starsift.sources.rules import RuleEdit
-from starsift.streaming import alerts, ingest, sink, totals
-from tests.shop import REVIEW_LINES
-from tests.support import input_table, products_of, review, rows, stopped_at_commit
+from starsift.streaming import alerts, ingest, totals
+from tests.shop import REVIEW_LINES, assert_tables_agree
+from tests.support import input_table, products_of, review, rows, rule_edits, stopped_at_commit
 
 NOON = datetime(2024, 2, 10, 12)
 RULES = {"price": ["cheap"], "odor": ["smell"]}
@@ -73,7 +77,7 @@ def test_totals_ignore_redeliveries_and_carry_on_after_a_replayed_batch(spark, w
 
 
 def test_months_take_reviews_of_any_age_and_are_compacted(warehouse, deliver, monkeypatch):
-    monkeypatch.setattr(sink, "MAX_PENDING_CHANGES", 2)
+    monkeypatch.setattr(storage, "MAX_PENDING_CHANGES", 2)
     feed = deliver(message(1, review_time="2 1, 2024"), message(2))
     totals.stream_monthly_sentiment(feed, warehouse).awaitTermination()
     deliver(message(3, review_time="9 1, 2009"), message(4, review_time="never"), message(2))
@@ -136,12 +140,13 @@ def test_a_new_message_extends_a_long_sitting_and_leaves_earlier_ones_alone(ware
     assert bursts == [("earlier", 20), ("long", 15), ("short", 3)]
 
 
-def test_a_late_message_is_tagged_by_the_rules_of_its_own_time(warehouse, deliver):
-    edits = [
-        RuleEdit(1, NOON, {"overruled": ["cheap"]}),
-        RuleEdit(2, NOON, {"cost": ["cheap", "eap"]}),
-        RuleEdit(3, NOON + timedelta(minutes=1), None),
-    ]
+def test_a_late_message_is_tagged_by_the_rules_of_its_own_time(spark, warehouse, deliver):
+    edits = rule_edits(
+        spark,
+        (1, NOON, '{"overruled": ["cheap"]}'),
+        (2, NOON, '{"cost": ["cheap", "eap"]}'),
+        (3, NOON + timedelta(minutes=1), "broken"),
+    )
     feed = deliver(message(1, 5, review_text="cheap"))
     ingest.stream_tag_topics(feed, warehouse, RULES, edits).awaitTermination()
     deliver(*[message(n, minute, review_text="cheap") for n, minute in [(1, 5), (2, 0), (3, -1)]])
@@ -168,7 +173,46 @@ def test_streams_without_rules_or_searches_keep_running(spark, warehouse, delive
     searches = input_table(spark, "review_searches", [{"search_id": 1, "q": "the"}])
     for feed_id in (1, 2):
         feed = deliver(message(feed_id, summary="the", review_text="cheap"))
-        ingest.stream_tag_topics(feed, warehouse, {}, []).awaitTermination()
+        ingest.stream_tag_topics(feed, warehouse, {}, rule_edits(spark)).awaitTermination()
         ingest.stream_search_alerts(feed, warehouse, searches, analyzer).awaitTermination()
         totals.stream_product_totals(feed, warehouse, products_of(spark)).awaitTermination()
     assert all(warehouse.read(t).isEmpty() for t in ("feed_topics", "search_alerts", "feed_totals"))
+
+
+def test_the_edit_history_may_outgrow_what_a_task_can_hold(spark, warehouse, deliver, monkeypatch):
+    monkeypatch.setattr(settings, "MAX_SETTING_ROWS", 100)
+    documents = [json.dumps({f"t{n}": [f"k{n}-{k}." for k in range(30)]}) for n in range(50)]
+    edits = rule_edits(spark, *[(n, NOON + timedelta(n), text) for n, text in enumerate(documents)])
+    feed = deliver(message(1, 7 * 24 * 60, review_text="k6-1. k7-2. k8-3."))
+    ingest.stream_tag_topics(feed, warehouse, RULES, edits).awaitTermination()
+    assert rows(warehouse.read("feed_topics"), "topic", "edit_id") == [("t7", 7)]
+
+
+def test_messages_before_the_first_edit_get_the_rules_of_the_load(spark, shop, deliver, tmp_path):
+    document = '{"cost": ["cheap"]}'
+    refresh_topics(shop, document)
+    rule_edits(spark, (1, NOON, document)).write.parquet(str(tmp_path / "edits"))
+    deliver(message(1, -1, review_text="cheap"), message(2, 1, review_text="cheap"))
+    cli.main(["stream", shop.location, "tags", f"{tmp_path}/landing", f"--edits={tmp_path}/edits"])
+    assert rows(shop.read("feed_topics"), "feed_id", "topic") == [(1, "price"), (2, "cost")]
+
+
+def test_tables_and_ids_stay_right_through_both_streams(spark, shop, deliver, tmp_path, analyzer):
+    loaded_ids = {id_ for (id_,) in rows(shop.read("reviews"), "id")}
+    lines = [REVIEW_LINES[0], REVIEW_LINES[0].replace("A1", "A3")]
+    (tmp_path / "lines").mkdir()
+    (tmp_path / "lines" / "new.json").write_text("\n".join(lines))
+    landing = read_lines(spark.readStream, str(tmp_path / "lines"))
+    ingest.stream_load_reviews(landing, shop).awaitTermination()
+    assert_tables_agree(shop, analyzer)
+
+    ((streamed_id,),) = rows(shop.read("reviews").where("asin = 'A3'"), "id")
+    feed = deliver(*[message(n, asin="A3", author=f"U{n}", review_text="cheap") for n in (1, 2, 3)])
+    run_with_stops(lambda: ingest.stream_serving_tables(feed, shop))
+    assert_tables_agree(shop, analyzer)
+
+    ids = dict(rows(shop.read("reviews").where("asin = 'A3'"), "reviewer_id", "id"))
+    assert ids["U1"] == streamed_id and min(ids.values()) > max(loaded_ids)
+    assert shop.read("reviews").select("id").dropna().distinct().count() == 10
+    (report,) = serving.product_report(shop, analyzer, "A3").collect()
+    assert report.review_count == report.topic_counts[0].n == report.month_counts[0].n == 3

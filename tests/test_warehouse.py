@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from starsift.common import filesystem, scratch
 from starsift.common.settings import small_table
 from starsift.plans.publish import publish_table
+from starsift.plans.reclaim import reclaim_storage, storage_audit
 from starsift.schemas import REVIEW_TOPICS
+from starsift.sources import warehouse as storage
 from starsift.sources.topic_cache import read_topic_cache, write_topic_cache
 from starsift.sources.warehouse import MissingTable, Warehouse
 from tests.support import review, reviews_of, rows
@@ -123,3 +125,29 @@ def test_a_cluster_without_a_checkpoint_folder_never_falls_back_to_a_local_one()
     session.sparkContext.configure_mock(master="yarn", **{"getCheckpointDir.return_value": None})
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):
         scratch.scratch_folder(session, "table")
+
+
+def test_appends_keep_few_folders_and_their_place_among_changes(warehouse, table, monkeypatch):
+    monkeypatch.setattr(storage, "MAX_APPENDED_FOLDERS", 4)
+    for value in range(12):
+        warehouse.commit(add=[warehouse.stage("t", table(("a", value)))])
+        if value == 5:
+            warehouse.commit(add=[warehouse.stage_changes("t", table(("a", -1)), ["key"])])
+        warehouse.keep_compact("t")
+        assert len(warehouse.folders("t")) <= 4
+    assert rows(warehouse.read("t")) == [("a", value) for value in (-1, *range(6, 12))]
+
+
+def test_reclaiming_frees_only_superseded_folders_of_this_run(spark, shop):
+    inherited = Path(shop.path(shop.folders("review_topics")[0]))
+    tags = shop.read("review_topics")
+    shop.replace("review_topics", tags.where("asin = 'A1'"))
+    shop.commit(add=[shop.stage_changes("review_topics", tags.where("topic = 'price'"), ["asin"])])
+    waiting, live = shop.stage("other", tags), rows(shop.read("review_topics"))
+
+    assert rows(reclaim_storage(shop), "freed") == [(False,), (False,), (True,), (True,)]
+    assert inherited.exists() and shop.read_staged(waiting).count() == 9
+    assert rows(shop.read("review_topics")) == live
+    assert rows(reclaim_storage(shop), "freed") == [(False,), (False,)]
+    counts = rows(storage_audit(shop, ["review_topics"]), "asin", "live_rows", "stored_rows")
+    assert counts == [("A1", 3, 3 + 7), ("A9", 1, 1 + 2)]
