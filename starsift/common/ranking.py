@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starsift.common.columns import unused_name
 from starsift.common.scratch import materialize
 from starsift.common.settings import small_table
 
@@ -29,9 +30,9 @@ def top_rows(frame: DataFrame, order: Order, limit: int) -> DataFrame:
 
 def sort_into_ranges(frame: DataFrame, order: Order) -> DataFrame:
     """Sort into partitions of similar size. Rows that tie may span several partitions."""
-    with_origin = frame.withColumn("_origin", F.spark_partition_id())
-    ranges = with_origin.repartitionByRange(*order, "_origin")
-    return ranges.sortWithinPartitions(*order).drop("_origin")
+    origin = unused_name("_origin", frame)
+    ranges = frame.withColumn(origin, F.spark_partition_id()).repartitionByRange(*order, origin)
+    return ranges.sortWithinPartitions(*order).drop(origin)
 
 
 def number_rows(frame: DataFrame, order: Order, name: str) -> DataFrame:

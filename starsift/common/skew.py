@@ -25,7 +25,8 @@ _BUCKETS_PER_TASK = 64
 _SLICES_PER_TASK = 4
 MIN_SLICE_ROWS = 5000
 
-_UNHASHABLE = re.compile(r"\bmap<|\bvariant\b")
+# Types that cannot be hashed, or whose value may depend on the order in which rows were aggregated.
+_UNSTABLE_TYPES = re.compile(r"\b(map|array|variant|double|float)\b")
 
 
 def skew_join(
@@ -125,7 +126,7 @@ class _HotKeys:
         """
         if not self.slices:
             return frame
-        values = [named(name) for name, kind in frame.dtypes if not _UNHASHABLE.search(kind)]
+        values = [named(name) for name, kind in frame.dtypes if not _UNSTABLE_TYPES.search(kind)]
         digest = F.hash(F.spark_partition_id(), *values)
         return frame.withColumn(self.salt_name, F.pmod(digest, self._slices_of_row()))
 
