@@ -83,13 +83,14 @@ def with_log_perplexity(texts: DataFrame, model: LanguageModel) -> DataFrame:
     begun = map_texts(
         rows,
         lambda block: shared.value.score(block, order),
-        "n_tokens bigint, hot_score bigint, pending array<bigint>",
+        "n_tokens bigint, hot_score bigint, pending array<struct<gram: bigint, times: bigint>>",
     )
     begun = materialize(begun.withColumn("row", F.monotonically_increasing_id()))
 
-    pending = begun.select("row", F.explode("pending").alias("gram"))
+    # Both sides come straight from tables, so adaptive execution splits whatever is still hot.
+    pending = begun.select("row", F.inline("pending"))
     found = pending.join(known.select("gram", "score").hint("merge"), "gram")
-    sums = found.groupBy("row").agg(F.sum("score").alias("joined_score"))
+    sums = found.groupBy("row").agg(F.sum(F.col("times") * F.col("score")).alias("joined_score"))
     unknown_word = model.ngrams.where("order = 0").select(F.col("gram").alias("language"), "score")
     scored = skew_join(begun.drop("pending"), materialize(unknown_word), ["language"], "left")
 
@@ -233,7 +234,7 @@ class _TaskModel:
         return cls(pd.Index(hot["gram"].to_numpy()), hot["score"].to_numpy(), bloom)
 
     def score(self, block: pa.RecordBatch, order: int) -> dict[str, object]:
-        """Sum the scores of each text's hot n-grams, and list its other possible ones."""
+        """Sum the scores of each text's hot n-grams, and count its other possible ones."""
         tokens, owners = _tokens(block, order)
         grams = np.empty((len(owners), order), np.uint64)
         gram = block["language"].to_numpy().view(np.uint64)[owners]
@@ -251,9 +252,12 @@ class _TaskModel:
         hot = entry >= 0
         hot_score = np.zeros(len(block), np.int64)
         np.add.at(hot_score, texts[hot], self.hot_scores[entry[hot]])
-        offsets = np.searchsorted(texts[~hot], np.arange(len(block) + 1))
+        counts = pd.DataFrame({"text": texts[~hot], "gram": grams[~hot]}).groupby(["text", "gram"])
+        texts, grams, times = counts.size().reset_index().to_numpy(np.int64).T
+        offsets = np.searchsorted(texts, np.arange(len(block) + 1))
+        pending = pa.StructArray.from_arrays([grams, times], ["gram", "times"])
         return {
             "n_tokens": np.bincount(owners, minlength=len(block)),
             "hot_score": hot_score,
-            "pending": pa.ListArray.from_arrays(offsets, grams[~hot]),
+            "pending": pa.ListArray.from_arrays(offsets, pending),
         }

@@ -32,7 +32,8 @@ def classify_by_perplexity(
     text: half of them, or about ``max_training_bytes`` per language if that is less (``None`` for
     no bound). Every document is then scored in full. A language's threshold is the ``quantile`` of
     all its trusted documents that the model has not seen, so about that share of good text is kept,
-    however much junk the corpus holds.
+    however much junk the corpus holds. Text that merely repeats common words is not perplexing;
+    ``quality_rules`` catches that.
 
     A document without words has no perplexity and is rejected. A language with fewer than
     ``min_held_out`` unseen trusted documents has no threshold, and its documents are kept. Null is
