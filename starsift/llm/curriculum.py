@@ -11,6 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starsift.common.ranking import sort_into_ranges
 from starsift.common.scratch import materialize, materialize_result
 from starsift.common.settings import collect_setting, small_table
 from starsift.common.skew import skew_join
@@ -75,7 +76,7 @@ def plan_curriculum(
 def order_curriculum(planned: DataFrame) -> DataFrame:
     """One row for each ``position`` of a planned document, range-sorted into training order."""
     rows = planned.withColumn("position", F.explode("positions")).drop("positions")
-    return rows.orderBy("position", "doc_id")
+    return sort_into_ranges(rows, ["position", "doc_id"])
 
 
 def share_with_limits(total: float, weights: np.ndarray, limits: np.ndarray) -> np.ndarray:
