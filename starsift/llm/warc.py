@@ -36,11 +36,13 @@ def page_records(
     payload = F.coalesce("html", F.lit("")).cast("binary")
     url = F.regexp_replace(F.regexp_replace(F.coalesce("url", F.lit("")), "\r", "%0D"), "\n", "%0A")
     rows = pages.select("page_id", url.alias("url"), payload.alias("payload"))
-    rows = rows.withColumn("address", payload_address(F.col("payload")))
+    # Payloads are measured ahead of the join, so that a job which needs only headers moves none.
+    measures = {"address": payload_address, "size": F.length, "digest": base32_sha1}
+    rows = rows.withColumns({name: measure(F.col("payload")) for name, measure in measures.items()})
 
     capture = F.struct(F.isnull("page_id").alias("unnamed"), "page_id", "url")
     originals = materialize(
-        rows.where(F.length("payload") >= min_revisit_bytes)
+        rows.where(F.col("size") >= min_revisit_bytes)
         .select("address", capture.alias("capture"))
         .groupBy("address")
         .agg(F.min("capture").alias("original"), F.count("*").alias("copies"))
@@ -53,7 +55,7 @@ def page_records(
     stored = F.when(is_revisit, F.lit(b"")).otherwise(F.col("payload"))
     http = _header(
         "HTTP/1.1 200 OK",
-        {"Content-Type": F.lit("text/html; charset=utf-8"), "Content-Length": F.length("payload")},
+        {"Content-Type": F.lit("text/html; charset=utf-8"), "Content-Length": F.col("size")},
     )
     date = F.lit(f"{captured_at.astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}")
     fields = {
@@ -62,12 +64,12 @@ def page_records(
         "WARC-Date": date,
         "WARC-Target-URI": F.col("url"),
         PAGE_FIELD: F.col("page_id"),
-        "WARC-Payload-Digest": F.concat(F.lit("sha1:"), base32_sha1(F.col("payload"))),
+        "WARC-Payload-Digest": F.concat(F.lit("sha1:"), "digest"),
         "WARC-Profile": F.when(is_revisit, _REVISIT_PROFILE),
         "WARC-Refers-To": F.when(is_revisit, _record_id(original.page_id, original.url, date)),
         "WARC-Refers-To-Target-URI": F.when(is_revisit, original.url),
         "Content-Type": F.lit("application/http; msgtype=response"),
-        "Content-Length": F.octet_length(http) + F.length(stored),
+        "Content-Length": F.octet_length(http) + F.when(is_revisit, 0).otherwise(F.col("size")),
     }
     header = F.concat(_header("WARC/1.1", fields), http).cast("binary")
     return rows.select(header.alias("header"), stored.alias("payload"))
