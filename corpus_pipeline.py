@@ -4,6 +4,7 @@ Every stage takes what the one before it kept, and the folder with the ``labels`
 tables. All but the last return the columns that they were given.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,11 +64,15 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``, storing each one's result for the next to read."""
-    docs = read_table(spark, sf_dir, "documents")
-    *earlier, (_, last) = STAGES
-    for _, stage in earlier:
-        docs = materialize_result(spark, partial(stage, spark, docs, sf_dir))
-    return last(spark, docs, sf_dir)
+    return _apply(STAGES, spark, sf_dir)
+
+
+def _apply(stages: list[tuple[str, Callable]], spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The last stage's result. A stage's input is removed as soon as its own result is stored."""
+    *earlier, (_, last) = stages
+    if not earlier:
+        return last(spark, read_table(spark, sf_dir, "documents"), sf_dir)
+    return last(spark, materialize_result(spark, partial(_apply, earlier, spark, sf_dir)), sf_dir)
 
 
 def _beside_row(docs: DataFrame, *more: str) -> DataFrame:
