@@ -5,8 +5,8 @@
    2002). Items are fingerprinted at every offset, so wherever a quotation starts, one window of the
    document lines up with one window of the item.
 2. Fingerprints are cut into four blocks. Two that differ in at most ``radius`` bits differ in at
-   most ``radius // 4`` bits of some block, so an index of those variants of the items' blocks finds
-   all such pairs with an equi-join (Norouzi, Punjani and Fleet, 2012).
+   most ``radius // 4`` bits of some block, so an equi-join on the blocks and those variants of
+   them finds all such pairs (Norouzi, Punjani and Fleet, 2012).
 3. Each pair names a stretch of the document as long as the item. The two are compared exactly, on
    weighted word shingles.
 
@@ -151,16 +151,21 @@ def _block_keys() -> Column:
     return F.array(*keys)
 
 
+def _flips(most_bits: int) -> list[int]:
+    """Every way to flip up to so many bits of a block, as masks."""
+    choices = (combinations(range(_BLOCK_BITS), flipped) for flipped in range(most_bits + 1))
+    return [sum(1 << bit for bit in bits) for choice in choices for bits in choice]
+
+
+def _with_variants(blocks: DataFrame, flips: list[int]) -> DataFrame:
+    variants = blocks.withColumn("flip", F.explode(F.lit(flips)))
+    return variants.withColumn("block", F.col("block").bitwiseXOR(F.col("flip"))).drop("flip")
+
+
 def _candidate_stretches(corpus: DataFrame, items: DataFrame, radius: int) -> DataFrame:
     """The item-sized stretches of ``words`` around every window that is near one of an item."""
-    flips = [
-        sum(1 << bit for bit in bits)
-        for flipped in range(radius // _BLOCKS + 1)
-        for bits in combinations(range(_BLOCK_BITS), flipped)
-    ]
     windows_by_size = items.groupBy("size").agg(F.sum(F.size("words") - F.col("size") + 1))
     occupied = dict(windows_by_size.collect()) or {1: 0}
-    parts = max(1, ceil(sum(occupied.values()) * _BLOCKS * len(flips) / MAX_INDEX_ROWS))
 
     def size_class(size: Column, stride: int) -> Column:
         return F.struct(size.alias("size"), F.lit(stride).alias("stride"))
@@ -173,12 +178,19 @@ def _candidate_stretches(corpus: DataFrame, items: DataFrame, radius: int) -> Da
         F.col("start").alias("offset"),
         F.col("simhash").alias("item_simhash"),
         F.explode(_block_keys()).alias("block"),
-    ).withColumn("flip", F.explode(F.lit(flips)))
-    index = index.withColumn("block", F.col("block").bitwiseXOR(F.col("flip"))).drop("flip")
-
+    )
     classes = F.array(*(size_class(F.lit(size), _stride(size)) for size in sorted(occupied)))
     probes = _fingerprints(corpus, classes, max(occupied))
     probes = probes.withColumn("block", F.explode(_block_keys()))
+
+    # Listing the variants in the index is quicker, as long as the index still fits in one part.
+    flips, index_rows = _flips(radius // _BLOCKS), sum(occupied.values()) * _BLOCKS
+    if index_rows * len(flips) <= MAX_INDEX_ROWS:
+        index = _with_variants(index, flips)
+    else:
+        probes = _with_variants(probes, flips)
+    parts = max(1, ceil(index_rows / MAX_INDEX_ROWS))
+
     distance = F.bit_count(F.col("simhash").bitwiseXOR(F.col("item_simhash")))
     first_word = F.greatest(F.col("start") - F.col("offset"), F.lit(0)) + 1
 

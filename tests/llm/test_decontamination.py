@@ -72,7 +72,7 @@ def test_the_blocks_find_exactly_the_fingerprints_within_the_radius(spark):
 
 
 def test_verbatim_items_of_every_size_are_found_at_any_offset(spark, monkeypatch):
-    monkeypatch.setattr(decontamination, "MAX_INDEX_ROWS", 100_000)
+    monkeypatch.setattr(decontamination, "MAX_INDEX_ROWS", 5000)
     items = [prose(size, size, stem="q") for size in [*range(5, 90), 400]]
     cases = [(n, before) for n in range(len(items)) for before in (0, 1 + n % 21, 22 - n % 5)]
     texts = [f"{prose(n, before)} {items[n].upper().replace(' ', ', ')}" for n, before in cases]
