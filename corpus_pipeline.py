@@ -2,8 +2,11 @@
 
 Every stage takes what the one before it kept, and the folder with the ``labels`` and ``benchmark``
 tables. All but the last return the columns that they were given.
+
+    spark-submit corpus_pipeline.py TABLES_FOLDER OUTPUT_FOLDER
 """
 
+import argparse
 from collections.abc import Callable
 from functools import partial
 
@@ -78,3 +81,12 @@ def _apply(stages: list[tuple[str, Callable]], spark: SparkSession, sf_dir: str)
 def _beside_row(docs: DataFrame, *more: str) -> DataFrame:
     """The columns that an operator reads, and the whole ``row``, safe from those that it adds."""
     return docs.select("doc_id", "text", *more, F.struct("*").alias("row"))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into a training corpus.")
+    parser.add_argument("tables", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for Parquet files in training order")
+    args = parser.parse_args()
+    session = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    run(session, args.tables).write.parquet(args.output)
