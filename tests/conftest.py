@@ -25,6 +25,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         .config("spark.driver.extraJavaOptions", f"-Dderby.stream.error.file={derby_log}")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # Thousands of tiny jobs spend their time on building plans and compiling code.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.ui.explainMode", "simple")
         # A zone with daylight saving time shows that no result depends on the session's zone.
         .config("spark.sql.session.timeZone", "America/New_York")
         .getOrCreate()
