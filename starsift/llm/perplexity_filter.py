@@ -1,6 +1,6 @@
 """Keep the documents that read like trusted text of their language."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.common.scratch import materialize, materialize_result
@@ -44,8 +44,7 @@ def classify_by_perplexity(
 
     def verdicts() -> DataFrame:
         rows = docs.select("doc_id", key.alias("key"), "lang", "text").where(has_words)
-        ids = materialize(trusted_ids.select("doc_id").distinct())
-        trusted = _split_trusted(skew_join(rows, ids, ["doc_id"], "left_semi"), max_training_bytes)
+        trusted = _split_trusted(rows, trusted_ids, max_training_bytes)
         drawn = materialize(trusted.where("trains").select("key"))
         training = skew_join(rows, drawn, ["key"], "left_semi").select("lang", "text").distinct()
         model = train_language_model(training, order)
@@ -64,12 +63,13 @@ def classify_by_perplexity(
     return judged.withColumn("kept", F.coalesce("kept", F.lit(False)))
 
 
-def _split_trusted(trusted: DataFrame, max_bytes: int | None) -> DataFrame:
+def _split_trusted(rows: DataFrame, trusted_ids: DataFrame, max_bytes: int | None) -> DataFrame:
     """Whether each trusted ``key`` ``trains`` the model. Copies of a text fall on the same side."""
     draw = (F.pmod(F.xxhash64("text"), 1 << 52) / (1 << 52)).alias("draw")
-    sized = trusted.select("key", "lang", draw, F.octet_length("text").alias("bytes"))
-    sized = materialize(sized.distinct())
-    share: Column = F.lit(_MIN_HELD_OUT_SHARE)
+    sized = rows.select("doc_id", "key", "lang", draw, F.octet_length("text").alias("bytes"))
+    ids = materialize(trusted_ids.select("doc_id").distinct())
+    sized = materialize(skew_join(sized, ids, ["doc_id"], "left_semi").distinct())
+    share = F.lit(1 - _MIN_HELD_OUT_SHARE)
     if max_bytes is not None:
         share = F.least(share, max_bytes / F.sum("bytes"))
     shares = materialize(sized.groupBy(F.struct("lang").alias("key")).agg(share.alias("share")))
