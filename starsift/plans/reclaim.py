@@ -25,11 +25,10 @@ def reclaim_storage(warehouse: Warehouse) -> DataFrame:
     run_together(warehouse.spark, *(partial(warehouse.compact, table) for table in scattered))
 
     # A folder that was shown before this snapshot, and is not in it, can never be shown again.
-    own = warehouse.writer.made & set(map(_data_folder, list(warehouse.writer.shown)))
+    own = warehouse.writer.made & warehouse.writer.shown
     now = warehouse.snapshot()
-    live = {_data_folder(folder) for table in now.tables() for folder in now.folders(table)}
-    paths = filesystem.matches(warehouse.spark, warehouse.path(_DATA_FOLDERS))
-    unused = {"/".join(path.split("/")[-3:]) for path in paths} - live
+    live = {folder for table in now.tables() for folder in now.folders(table)}
+    unused = _stored_folders(warehouse).keys() - live
 
     report = [
         (folder, filesystem.size(warehouse.spark, warehouse.path(folder)), folder in own)
@@ -42,11 +41,13 @@ def reclaim_storage(warehouse: Warehouse) -> DataFrame:
 
 def storage_audit(warehouse: Warehouse, tables: list[str]) -> DataFrame:
     """Per table and product, its ``live_rows`` and the ``stored_rows`` in all the table's files."""
+    owners = _stored_folders(warehouse)
 
     def both_counts(table: str) -> DataFrame:
-        files = warehouse.spark.read.schema("asin string").option("recursiveFileLookup", True)
-        stored = files.parquet(warehouse.path(f"tables/{table}")).withColumn("live", F.lit(False))
-        return stored.union(warehouse.read(table).select("asin", F.lit(True)))
+        folders = {*warehouse.folders(table), *(one for one in owners if owners[one] == table)}
+        stored = warehouse.spark.read.schema("asin string").parquet(*map(warehouse.path, folders))
+        live = warehouse.read(table).select("asin", F.lit(True).alias("live"))
+        return live.union(stored.withColumn("live", F.lit(False)))
 
     rows = by_table({table: both_counts(table) for table in tables})
     return rows.groupBy("table_name", "asin").agg(
@@ -54,6 +55,14 @@ def storage_audit(warehouse: Warehouse, tables: list[str]) -> DataFrame:
     )
 
 
-def _data_folder(folder: str) -> str:
-    """The folder of a whole write, whose parts may belong to different tables."""
-    return "/".join(folder.split("/")[:3])
+def _stored_folders(warehouse: Warehouse) -> dict[str, str]:
+    """Every data folder on disk with its table. A write for several tables counts by its parts."""
+
+    def matching(pattern: str) -> list[list[str]]:
+        paths = filesystem.matches(warehouse.spark, warehouse.path(pattern))
+        return [path.split("/")[-len(pattern.split("/")) :] for path in paths]
+
+    parts = matching(f"{_DATA_FOLDERS}/destination=*")
+    split = {write for _, _, write, _ in parts}
+    owners = {"/".join(path): path[1] for path in matching(_DATA_FOLDERS) if path[2] not in split}
+    return owners | {"/".join(path): path[3].removeprefix("destination=") for path in parts}

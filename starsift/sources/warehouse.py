@@ -193,6 +193,7 @@ class Warehouse:
         for table, names in columns.items():
             part = f"{folder}/destination={table}"
             filesystem.make_folder(self.spark, self.path(part))
+            self.writer.made.add(part)
             staged[table] = Staged(table, part, StructType([rows.schema[name] for name in names]))
         return staged
 

@@ -151,3 +151,12 @@ def test_reclaiming_frees_only_superseded_folders_of_this_run(spark, shop):
     assert rows(reclaim_storage(shop), "freed") == [(False,), (False,)]
     counts = rows(storage_audit(shop, ["review_topics"]), "asin", "live_rows", "stored_rows")
     assert counts == [("A1", 3, 3 + 7), ("A9", 1, 1 + 2)]
+
+
+def test_one_part_of_a_shared_write_is_freed_without_the_other(warehouse, table):
+    columns = {"keys": ["key"], "values": ["value"]}
+    staged = warehouse.stage_split(table(("keys", 1), ("values", 2)), F.col("key"), columns)
+    warehouse.commit(replace=staged.values())
+    warehouse.replace("keys", table())
+    assert rows(reclaim_storage(warehouse), "folder", "freed") == [(staged["keys"].folder, True)]
+    assert rows(warehouse.read("values")) == [(2,)]
