@@ -6,10 +6,12 @@ that its packed signature finds most similar, the proposals are confirmed on the
 and confirmed ones merge their groups. Pairs within a group are never looked at again, so a large
 family of copies costs a few comparisons per member.
 
-The number of proposals per node grows from pass to pass, and the last pass is the first in which
-nothing had to be put off. The groups are therefore those that confirming every candidate gives.
+A node leaves a bucket once all its candidates there are settled. When little is left, or proposals
+mostly fail, a last pass confirms all remaining candidates. The groups are therefore exactly those
+that confirming every candidate would give.
 """
 
+import sys
 from collections.abc import Iterator
 from fractions import Fraction
 
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 
 from starsift.common.components import connected_components
 from starsift.common.scratch import materialize, materialize_result
-from starsift.common.skew import skew_join
+from starsift.common.skew import many_to_many_join, skew_join
 from starsift.llm import minhash
 from starsift.llm.rows import attach, map_texts, row_key
 from starsift.llm.words import enumerate_ranges
@@ -29,8 +31,12 @@ from starsift.llm.words import enumerate_ranges
 # A bucket is compared in tiles of about this many nodes on either side.
 TILE_NODES = 256
 
-_FIRST_QUOTA = 2
-_QUOTA_GROWTH = 4
+# Before the last pass, a node visits this many tiles of a bucket and makes this many proposals.
+_QUOTA = 3
+
+# Such passes go on while they confirm a link for at least this share of the searching nodes.
+_MIN_SUCCESS = 0.1
+
 _PAIRS_AT_ONCE = 1 << 12
 
 
@@ -127,20 +133,23 @@ def _link(
     labels = active.select("node", F.col("node").alias("component"))
     members = members.withColumn("component", F.col("node"))
 
-    floor, quota = minhash.lowest_plausible_estimate(threshold, bands), _FIRST_QUOTA
-    budget = None
-    while outsiders := buckets.agg(F.sum("outsiders")).first()[0]:
-        # The fewer nodes are still searching, the more each may propose for the same total work.
-        budget = budget or outsiders * _FIRST_QUOTA
-        quota = max(quota, budget // outsiders // _QUOTA_GROWTH)
+    floor = minhash.lowest_plausible_estimate(threshold, bands)
+    affordable, is_paying = _QUOTA * members.count(), True
+    while open_pairs := buckets.agg(F.sum(F.col("outsiders") * 1.0 * F.col("size"))).first()[0]:
+        quota = _QUOTA if is_paying and open_pairs > affordable else None
         tiles = _tiles(members, buckets, active.select("node", "signature"), quota)
         proposals = materialize(_propose(tiles, floor, quota))
-        labels = _merge(labels, _confirm(proposals, texts, threshold, shingle_words))
-        if proposals.where("put_off").isEmpty():
+        edges = _confirm(proposals, texts, threshold, shingle_words)
+        labels = _merge(labels, edges)
+
+        searching = proposals.where("put_off").select("node", "put_off")
+        if not (searchers := searching.count()):
             break
-        still_open = skew_join(members.drop("component"), buckets, ["bucket"], "left_semi")
-        members = materialize(_labelled(still_open, labels))
-        buckets, quota = _mixed_buckets(members), quota * _QUOTA_GROWTH
+        is_paying = edges.count() >= _MIN_SUCCESS * searchers
+        placed = skew_join(skew_join(members, buckets, ["bucket"]), searching, ["node"], "left")
+        unsettled = placed.where("put_off OR component = main").select("node", "band", "bucket")
+        members = materialize(_labelled(unsettled, labels))
+        buckets = _mixed_buckets(members)
     return labels
 
 
@@ -155,14 +164,16 @@ def _mixed_buckets(members: DataFrame) -> DataFrame:
     return materialize(buckets.where("outsiders > 0"))
 
 
-def _tiles(members: DataFrame, buckets: DataFrame, signatures: DataFrame, quota: int) -> DataFrame:
+def _tiles(
+    members: DataFrame, buckets: DataFrame, signatures: DataFrame, quota: int | None
+) -> DataFrame:
     """Deal each bucket out to tiles of bounded size, in which its outsiders visit its members.
 
-    The members live in chunks, and an outsider visits ``quota`` of them. A chunk with many visitors
-    is copied to several lanes. A visit is ``partial`` if the bucket has further chunks.
+    The members live in chunks, and an outsider visits ``quota`` of them, or all. A chunk with many
+    visitors is copied to several lanes. A visit is ``partial`` if the bucket has further chunks.
     """
     chunks = F.ceil(F.col("size") / TILE_NODES)
-    visits = F.least(chunks, F.lit(quota))
+    visits = F.least(chunks, F.lit(quota)) if quota else chunks
     lanes = F.ceil(F.col("outsiders") / chunks * visits / TILE_NODES)
     home = F.pmod(F.xxhash64("bucket", "node"), chunks)
     own_lane = F.pmod(F.xxhash64("node", "bucket"), lanes)
@@ -179,12 +190,16 @@ def _tiles(members: DataFrame, buckets: DataFrame, signatures: DataFrame, quota:
     seats = F.when(F.col("component") == F.col("main"), at_home).otherwise(F.concat(at_home, away))
     # A node is in one bucket per band, so the join with its signature has no hot key.
     signed = skew_join(members, buckets, ["bucket"]).join(signatures, "node")
-    partial = (chunks > quota).alias("partial")
+    partial = (chunks > visits).alias("partial")
     return signed.select("node", "component", "band", "signature", partial, F.inline(seats))
 
 
-def _propose(tiles: DataFrame, floor: float, quota: int) -> DataFrame:
-    """Each node's best ``partners`` in other components, and whether any work was ``put_off``."""
+def _propose(tiles: DataFrame, floor: float, quota: int | None) -> DataFrame:
+    """Each node's best ``partners`` in other components, and whether any work was ``put_off``.
+
+    Without a quota, all plausible partners are listed, in one row for each tile.
+    """
+    per_tile = quota or sys.maxsize
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unfinished: list[pa.RecordBatch] = []
@@ -192,24 +207,23 @@ def _propose(tiles: DataFrame, floor: float, quota: int) -> DataFrame:
             rows = pa.concat_batches([*unfinished, batch])
             tile = rows["tile"].to_numpy()
             last_tile = np.searchsorted(tile, tile[-1])
-            yield from _best_partners(rows.slice(0, last_tile), floor, quota)
+            yield from _best_partners(rows.slice(0, last_tile), floor, per_tile)
             unfinished = [rows.slice(last_tile)]
         for rows in unfinished:
-            yield from _best_partners(rows, floor, quota)
+            yield from _best_partners(rows, floor, per_tile)
 
     schema = (
         "node bigint, component bigint, put_off boolean, "
         "partners array<struct<estimate: double, partner: bigint, partner_component: bigint>>"
     )
-    found = tiles.repartition("tile").sortWithinPartitions("tile", "visitor", "node")
+    in_order = tiles.repartition("tile").sortWithinPartitions("tile", "visitor", "node")
+    found = in_order.mapInArrow(compare, schema)
+    if not quota:
+        return found
     partners = F.sort_array(F.flatten(F.collect_list("partners")), asc=False)
-    return (
-        found.mapInArrow(compare, schema)
-        .groupBy("node", "component")
-        .agg(
-            F.slice(partners, 1, F.least(F.size(partners), F.lit(quota))).alias("partners"),
-            (F.bool_or("put_off") | (F.size(partners) > quota)).alias("put_off"),
-        )
+    return found.groupBy("node", "component").agg(
+        F.slice(partners, 1, quota).alias("partners"),
+        (F.bool_or("put_off") | (F.size(partners) > quota)).alias("put_off"),
     )
 
 
@@ -273,14 +287,17 @@ def _confirm(
         sides = [minhash.shingle_sets(block[side], shingle_words) for side in ("text", "other")]
         return {"linked": list(map(is_linked, *sides))}
 
-    pairs = proposals.select("node", "component", F.inline("partners")).select(
-        F.least("node", "partner").alias("node"),
-        F.greatest("node", "partner").alias("partner"),
-        F.least("component", "partner_component").alias("source"),
-        F.greatest("component", "partner_component").alias("target"),
+    pair = F.expr("struct(node, partner, component AS source, partner_component AS target)")
+    pairs = materialize(
+        proposals.select("node", "component", F.inline("partners"))
+        .groupBy(F.least("node", "partner"), F.greatest("node", "partner"))
+        .agg(F.min(pair).alias("pair"))
+        .select("pair.*")
     )
-    one_text = skew_join(materialize(pairs.distinct()), texts, ["node"])
-    both_texts = skew_join(one_text, texts.toDF("partner", "other"), ["partner"])
+    # In late passes few nodes propose, so their texts go to their partners' without a shuffle.
+    proposers = skew_join(texts, pairs.select("node").distinct(), ["node"], "left_semi")
+    one_text = many_to_many_join(pairs, texts.toDF("partner", "other"), ["partner"])
+    both_texts = skew_join(one_text, materialize(proposers), ["node"])
     compared = map_texts(both_texts, compare, "linked boolean", consumed=("text", "other"))
     return materialize(compared.where("linked").select("source", "target"))
 
