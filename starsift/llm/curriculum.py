@@ -16,7 +16,8 @@ from starsift.common.scratch import materialize, materialize_result
 from starsift.common.settings import collect_setting, small_table
 from starsift.common.skew import skew_join
 from starsift.llm.arrays import let
-from starsift.llm.rows import attach, map_texts, row_key
+from starsift.llm.blocks import map_texts
+from starsift.llm.rows import attach, row_key
 from starsift.llm.words import Texts
 
 Source = str | None

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from starsift.common.scratch import materialize, materialize_result
 from starsift.common.skew import skew_join
-from starsift.llm.rows import map_texts, text_blocks
+from starsift.llm.blocks import map_texts, text_blocks
 from starsift.llm.words import Texts
 
 # The most frequent n-grams would be the hot keys of the join. This many are sent to every task.

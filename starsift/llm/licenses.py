@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from starsift.llm.blocks import text_blocks
 from starsift.llm.license_templates import LICENSE_TEMPLATES
-from starsift.llm.rows import text_blocks
 from starsift.llm.words import Runs, Texts, enumerate_ranges, window_hashes
 
 MAX_TEMPLATE_WORDS = 2_000_000

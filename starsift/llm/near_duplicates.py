@@ -25,7 +25,8 @@ from starsift.common.components import connected_components
 from starsift.common.scratch import materialize, materialize_result
 from starsift.common.skew import many_to_many_join, skew_join
 from starsift.llm import minhash
-from starsift.llm.rows import attach, map_texts, row_key
+from starsift.llm.blocks import map_texts
+from starsift.llm.rows import attach, row_key
 from starsift.llm.words import enumerate_ranges
 
 # A bucket is compared in tiles of about this many nodes on either side.

@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.common.scratch import materialize
+from starsift.llm.blocks import map_texts
 from starsift.llm.label_model import ABSTAIN, BAD, GOOD, LabelModel
-from starsift.llm.rows import attach, map_texts, row_key
+from starsift.llm.rows import attach, row_key
 from starsift.llm.text_statistics import STATISTICS, text_statistics
 
 

@@ -3,7 +3,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from starsift.llm import rows
+from starsift.llm import blocks
 from starsift.llm.words import Texts
 from tests.llm.support import words_of
 
@@ -26,8 +26,8 @@ def test_the_order_of_a_long_words_parts_matters():
 
 
 def test_blocks_hold_whole_rows_and_lose_none(monkeypatch):
-    monkeypatch.setattr(rows, "_BLOCK_BYTES", 10)
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", 10)
     texts = ["1234", None, "x" * 50, "", "123456", "123456"]
     batch = pa.record_batch({"text": texts})
-    blocks = [block["text"].to_pylist() for block in rows.text_blocks([batch])]
-    assert sum(blocks, []) == texts and len(blocks) == 3
+    found = [block["text"].to_pylist() for block in blocks.text_blocks([batch])]
+    assert sum(found, []) == texts and len(found) == 3
