@@ -91,10 +91,9 @@ def run_batch(
         table.name: key_summary(warehouse.read_staged(staged[table.name]), table.key)
         for table in (REVIEWS, PRODUCTS, PRODUCT_CATEGORIES)
     }
-    warehouse.commit(
-        replace=[*staged.values(), *topic_tables, warehouse.stage(KEY_CHECKS, by_table(checks))],
-        withdraw=[REVIEW_INDEX.name, TITLE_INDEX.name],
-    )
+    everything = [*staged.values(), *topic_tables, warehouse.stage(KEY_CHECKS, by_table(checks))]
+    with warehouse.writer.turn:
+        warehouse.commit(replace=everything, withdraw=[REVIEW_INDEX.name, TITLE_INDEX.name])
     return warehouse.read(KEY_CHECKS)
 
 
@@ -102,15 +101,17 @@ def load_reviews(warehouse: Warehouse, path: str, names: Renames | None = None)
     """Replace the reviews and the topic cache. Products and tags are left to their own jobs."""
     staged = _stage_review_dump(warehouse, path, names)
     cache = stage_topic_cache(warehouse, warehouse.read_staged(staged[REVIEWS.name]))
-    warehouse.commit(replace=[*staged.values(), cache], withdraw=EXACT_SUMMARIES)
+    with warehouse.writer.turn:
+        warehouse.commit(replace=[*staged.values(), cache], withdraw=EXACT_SUMMARIES)
 
 
 def load_products(warehouse: Warehouse, path: str, names: Renames | None = None) -> None:
     """Replace the products and their categories, keeping those that have a stored review."""
     staged = _stage_product_dump(warehouse, path, names)
     catalogue = warehouse.read_staged(staged[CATALOGUE])
-    staged |= _stage_product_tables(warehouse, catalogue, warehouse.read(REVIEWS.name))
-    warehouse.commit(replace=staged.values(), withdraw=[TITLE_INDEX.name])
+    with warehouse.writer.turn:
+        staged |= _stage_product_tables(warehouse, catalogue, warehouse.read(REVIEWS.name))
+        warehouse.commit(replace=staged.values(), withdraw=[TITLE_INDEX.name])
 
 
 def reconcile(warehouse: Warehouse) -> DataFrame:

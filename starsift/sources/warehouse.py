@@ -80,7 +80,7 @@ class Staged:
 
     def without(self, column: str) -> "Staged":
         """The same rows, with a column that is not meant for the table left out."""
-        kept = StructType([field for field in self.schema if field.name != column])
+        kept = StructType([one for one in self.schema if one.name != column])
         return Staged(self.table, self.folder, kept, self.key)
 
 

@@ -59,15 +59,11 @@ def evaluate(spark: SparkSession, expression: Column, values: list, kind: str =
 
 def shuffled_bytes(spark: SparkSession, job: Callable[[], DataFrame]) -> int:
     """The bytes that building and running a query write to shuffles."""
-
-    def written() -> int:
-        context = spark.sparkContext._jsc.sc()
-        context.listenerBus().waitUntilEmpty()
-        return context.statusStore().executorSummary("driver").totalShuffleWrite()
-
-    before = written()
+    executor = spark.sparkContext._jsc.sc().env().metricsSystem().getSourcesByName("executor")
+    written = executor.head().metricRegistry().counter("shuffleBytesWritten")
+    before = written.getCount()
     job().write.format("noop").mode("append").save()
-    return written() - before
+    return written.getCount() - before
 
 
 def plan_of(frame: DataFrame) -> str:
