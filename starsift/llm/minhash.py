@@ -19,6 +19,7 @@ _CHANCE_AGREEMENT = 2.0**-BITS
 
 _ALL_BUT_TOP_BITS = np.uint64(0x7F7F7F7F7F7F7F7F)
 _SHINGLES_AT_ONCE = 256
+_PARITY_BITS = 1024
 
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -62,6 +63,21 @@ def estimate_similarity(differences: np.ndarray) -> np.ndarray:
     return (agreement - _CHANCE_AGREEMENT) / (1 - _CHANCE_AGREEMENT)
 
 
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """A set hashed into bins, with one packed bit per bin that tells whether its count is odd."""
+    counts = np.bincount(shingles.view(np.int64) & (_PARITY_BITS - 1), minlength=_PARITY_BITS)
+    return np.packbits(counts & 1).view(np.int64)
+
+
+def highest_possible_similarity(differences: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A sure bound, from the XOR of two sets' parities and the sum of their sizes.
+
+    Each bin whose parity differs holds a shingle that only one of the two sets has.
+    """
+    unshared = np.bitwise_count(differences.view(np.uint64)).sum(axis=1, dtype=np.int64)
+    return (sizes - unshared) / (sizes + unshared)
+
+
 def bands_needed(threshold: float, miss_rate: float) -> int:
     """The bands with which a pair at the threshold fails to be a candidate at ``miss_rate``."""
     band_misses = 1 - threshold**MINIMA_PER_BAND

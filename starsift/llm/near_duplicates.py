@@ -4,7 +4,8 @@ Documents with equal shingle sets are one *node*. Nodes that agree in a band of
 share a *bucket*. Groups then grow in passes. In each, a node proposes the few nodes of other groups
 that its packed signature finds most similar, the proposals are confirmed on the full shingle sets,
 and confirmed ones merge their groups. Pairs within a group are never looked at again, so a large
-family of copies costs a few comparisons per member.
+family of copies costs a few comparisons per member. A sure bound from one more bit count spares
+near misses the confirmation.
 
 A node leaves a bucket once all its candidates there are settled. When little is left, or proposals
 mostly fail, a last pass confirms all remaining candidates. The groups are therefore exactly those
@@ -40,6 +41,9 @@ _MIN_SUCCESS = 0.1
 
 _PAIRS_AT_ONCE = 1 << 12
 
+# What stands in for a node's shingle set until a link is confirmed.
+_SKETCH = ("n_shingles", "signature", "parities")
+
 
 def find_near_duplicates(
     docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, miss_rate: float = 1e-5
@@ -85,12 +89,12 @@ def _groups(docs: DataFrame, threshold: float, shingle_words: int, miss_rate: fl
         signed = materialize(_sign(texts, shingle_words, bands))
         nodes = materialize(
             signed.where("n_shingles > 0")
-            .groupBy("set_digest", "signature")
-            .agg(first_key.alias("key"))
+            .groupBy("set_digest")
+            .agg(first_key.alias("key"), *(F.any_value(name).alias(name) for name in _SKETCH))
             .withColumn("node", F.monotonically_increasing_id())
         )
-        labels = _link(nodes, texts, threshold, shingle_words, bands)
-        grouped = materialize(_labelled(nodes.drop("signature"), labels))
+        labels = _link(nodes, texts, threshold, shingle_words)
+        grouped = materialize(_labelled(nodes.drop(*_SKETCH), labels))
         firsts = materialize(grouped.groupBy("component").agg(first_key.alias("first")))
         by_set = skew_join(grouped, firsts, ["component"]).select("set_digest", "first")
         rows = signed.groupBy("key", "set_digest", "n_shingles").agg(F.count("*").alias("copies"))
@@ -107,9 +111,11 @@ def _sign(texts: DataFrame, shingle_words: int, bands: int) -> DataFrame:
             "n_shingles": [len(shingles) for shingles in sets],
             "set_digest": [xxhash.xxh3_128_digest(shingles) for shingles in sets],
             "signature": list(minhash.signatures(sets, bands)),
+            "parities": [minhash.parities(shingles) for shingles in sets],
         }
 
-    return map_texts(texts, sign, "n_shingles bigint, set_digest binary, signature array<bigint>")
+    added = "n_shingles bigint, set_digest binary, signature array<bigint>, parities array<bigint>"
+    return map_texts(texts, sign, added)
 
 
 def _labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
@@ -118,9 +124,7 @@ def _labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("component", "node"))
 
 
-def _link(
-    nodes: DataFrame, texts: DataFrame, threshold: float, shingle_words: int, bands: int
-) -> DataFrame:
+def _link(nodes: DataFrame, texts: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
     """The ``component`` of every ``node`` that shares a bucket."""
     members = nodes.select("node", F.posexplode("signature").alias("band", "word"))
     members = members.select("node", "band", F.xxhash64("band", "word").alias("bucket"))
@@ -134,12 +138,12 @@ def _link(
     labels = active.select("node", F.col("node").alias("component"))
     members = members.withColumn("component", F.col("node"))
 
-    floor = minhash.lowest_plausible_estimate(threshold, bands)
     affordable, is_paying = _QUOTA * members.count(), True
     while open_pairs := buckets.agg(F.sum(F.col("outsiders") * 1.0 * F.col("size"))).first()[0]:
         quota = _QUOTA if is_paying and open_pairs > affordable else None
-        tiles = _tiles(members, buckets, active.select("node", "signature"), quota)
-        proposals = materialize(_propose(tiles, floor, quota))
+        reach = quota if open_pairs > affordable * TILE_NODES else None
+        tiles = _tiles(members, buckets, active.select("node", *_SKETCH), reach)
+        proposals = materialize(_propose(tiles, threshold, quota))
         edges = _confirm(proposals, texts, threshold, shingle_words)
         labels = _merge(labels, edges)
 
@@ -166,15 +170,15 @@ def _mixed_buckets(members: DataFrame) -> DataFrame:
 
 
 def _tiles(
-    members: DataFrame, buckets: DataFrame, signatures: DataFrame, quota: int | None
+    members: DataFrame, buckets: DataFrame, sketches: DataFrame, reach: int | None
 ) -> DataFrame:
     """Deal each bucket out to tiles of bounded size, in which its outsiders visit its members.
 
-    The members live in chunks, and an outsider visits ``quota`` of them, or all. A chunk with many
+    The members live in chunks, and an outsider visits ``reach`` of them, or all. A chunk with many
     visitors is copied to several lanes. A visit is ``partial`` if the bucket has further chunks.
     """
     chunks = F.ceil(F.col("size") / TILE_NODES)
-    visits = F.least(chunks, F.lit(quota)) if quota else chunks
+    visits = F.least(chunks, F.lit(reach)) if reach else chunks
     lanes = F.ceil(F.col("outsiders") / chunks * visits / TILE_NODES)
     home = F.pmod(F.xxhash64("bucket", "node"), chunks)
     own_lane = F.pmod(F.xxhash64("node", "bucket"), lanes)
@@ -189,13 +193,13 @@ def _tiles(
     at_home = F.transform(below(lanes), lambda lane: seat(home, lane, False))
     away = F.transform(below(visits), lambda step: seat((home + step) % chunks, own_lane, True))
     seats = F.when(F.col("component") == F.col("main"), at_home).otherwise(F.concat(at_home, away))
-    # A node is in one bucket per band, so the join with its signature has no hot key.
-    signed = skew_join(members, buckets, ["bucket"]).join(signatures, "node")
+    # A node is in one bucket per band, so the join with its sketch has no hot key.
+    signed = skew_join(members, buckets, ["bucket"]).join(sketches, "node")
     partial = (chunks > visits).alias("partial")
-    return signed.select("node", "component", "band", "signature", partial, F.inline(seats))
+    return signed.select("node", "component", "band", *_SKETCH, partial, F.inline(seats))
 
 
-def _propose(tiles: DataFrame, floor: float, quota: int | None) -> DataFrame:
+def _propose(tiles: DataFrame, threshold: float, quota: int | None) -> DataFrame:
     """Each node's best ``partners`` in other components, and whether any work was ``put_off``.
 
     Without a quota, all plausible partners are listed, in one row for each tile.
@@ -208,10 +212,10 @@ def _propose(tiles: DataFrame, floor: float, quota: int | None) -> DataFrame:
             rows = pa.concat_batches([*unfinished, batch])
             tile = rows["tile"].to_numpy()
             last_tile = np.searchsorted(tile, tile[-1])
-            yield from _best_partners(rows.slice(0, last_tile), floor, per_tile)
+            yield from _best_partners(rows.slice(0, last_tile), threshold, per_tile)
             unfinished = [rows.slice(last_tile)]
         for rows in unfinished:
-            yield from _best_partners(rows, floor, per_tile)
+            yield from _best_partners(rows, threshold, per_tile)
 
     schema = (
         "node bigint, component bigint, put_off boolean, "
@@ -228,15 +232,14 @@ def _propose(tiles: DataFrame, floor: float, quota: int | None) -> DataFrame:
     )
 
 
-def _best_partners(rows: pa.RecordBatch, floor: float, quota: int) -> Iterator[pa.RecordBatch]:
+def _best_partners(rows: pa.RecordBatch, threshold: float, quota: int) -> Iterator[pa.RecordBatch]:
     """Compare the visitors of whole, sorted tiles with their residents."""
     if not len(rows):
         return
-    node, component, band, partial, tile, is_visitor = (
+    node, component, partial, tile, is_visitor = (
         rows[name].to_numpy(zero_copy_only=False)
-        for name in ("node", "component", "band", "partial", "tile", "visitor")
+        for name in ("node", "component", "partial", "tile", "visitor")
     )
-    signature = rows["signature"].flatten().to_numpy().reshape(len(rows), -1)
     visitors, residents = np.flatnonzero(is_visitor), np.flatnonzero(~is_visitor)
     first_host = np.searchsorted(tile[residents], tile[visitors])
     hosts = np.searchsorted(tile[residents], tile[visitors], "right") - first_host
@@ -248,10 +251,7 @@ def _best_partners(rows: pa.RecordBatch, floor: float, quota: int) -> Iterator[p
         left, right = visitors[part][guest], residents[first_host[part][guest] + step]
         apart = component[left] != component[right]
         guest, left, right = guest[apart], left[apart], right[apart]
-        differences = signature[left] ^ signature[right]
-        estimate = minhash.estimate_similarity(differences)
-        # A pair belongs to the first band in which it agrees.
-        fits = np.flatnonzero((estimate >= floor) & ((differences == 0).argmax(1) == band[left]))
+        estimate, fits = _screen(rows, left, right, threshold)
         ranked = fits[np.lexsort((-estimate[fits], guest[fits]))]
         found.append(np.bincount(guest[fits], minlength=len(part)))
         best = ranked[enumerate_ranges(found[-1])[1] < quota]
@@ -274,6 +274,25 @@ def _best_partners(rows: pa.RecordBatch, floor: float, quota: int) -> Iterator[p
     yield pa.record_batch(columns).filter(put_off | (counts > 0))
 
 
+def _screen(
+    rows: pa.RecordBatch, left: np.ndarray, right: np.ndarray, threshold: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The estimated similarity of some pairs of rows, and the places of those worth confirming."""
+    band, size = rows["band"].to_numpy(), rows["n_shingles"].to_numpy()
+    signature, parities = (
+        rows[name].flatten().to_numpy().reshape(len(rows), -1) for name in ("signature", "parities")
+    )
+    differences = signature[left] ^ signature[right]
+    estimate = minhash.estimate_similarity(differences)
+    is_plausible = estimate >= minhash.lowest_plausible_estimate(threshold, signature.shape[1])
+    # A pair belongs to the first band in which it agrees.
+    fits = np.flatnonzero(is_plausible & ((differences == 0).argmax(axis=1) == band[left]))
+    left, right = left[fits], right[fits]
+    sizes = size[left] + size[right]
+    bound = minhash.highest_possible_similarity(parities[left] ^ parities[right], sizes)
+    return estimate, fits[bound >= threshold]
+
+
 def _confirm(
     proposals: DataFrame, texts: DataFrame, threshold: float, shingle_words: int
 ) -> DataFrame:
