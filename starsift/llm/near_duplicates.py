@@ -139,7 +139,12 @@ def _link(nodes: DataFrame, texts: DataFrame, threshold: float, shingle_words: i
     members = members.withColumn("component", F.col("node"))
 
     affordable, is_paying = _QUOTA * members.count(), True
-    while open_pairs := buckets.agg(F.sum(F.col("outsiders") * 1.0 * F.col("size"))).first()[0]:
+    if _open_pairs(buckets) > affordable * TILE_NODES:
+        loners = _loners(texts, threshold, shingle_words)
+        members = materialize(skew_join(members, loners, ["node"], "left_anti"))
+        buckets = _mixed_buckets(members)
+
+    while open_pairs := _open_pairs(buckets):
         quota = _QUOTA if is_paying and open_pairs > affordable else None
         reach = quota if open_pairs > affordable * TILE_NODES else None
         tiles = _tiles(members, buckets, active.select("node", *_SKETCH), reach)
@@ -158,6 +163,30 @@ def _link(nodes: DataFrame, texts: DataFrame, threshold: float, shingle_words: i
     return labels
 
 
+def _open_pairs(buckets: DataFrame) -> float:
+    """How many comparisons it would take to settle all buckets at once."""
+    return buckets.agg(F.sum(F.col("outsiders").cast("double") * F.col("size"))).first()[0] or 0
+
+
+def _loners(texts: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
+    """The nodes with so many shingles of their own that no other can be similar enough.
+
+    Pages that share a long template fill huge buckets, and this empties those in linear time.
+    """
+
+    def shingle(block: pa.RecordBatch) -> dict[str, object]:
+        sets = minhash.shingle_sets(block["text"], shingle_words)
+        return {"shingles": [shingles.view(np.int64) for shingles in sets]}
+
+    sets = map_texts(texts, shingle, "shingles array<bigint>")
+    postings = sets.selectExpr("node", "size(shingles) AS size", "explode(shingles) AS shingle")
+    holder = [F.min(name).alias(name) for name in ("node", "size")]
+    own = postings.groupBy("shingle").agg(F.count("*").alias("holders"), *holder)
+    counted = own.where("holders = 1").groupBy("node", "size").count()
+    shared = (F.col("size") - F.col("count")) / F.col("size")
+    return materialize(counted.where(shared < threshold).select("node"))
+
+
 def _mixed_buckets(members: DataFrame) -> DataFrame:
     """The buckets with ``outsiders``: nodes that are not in their largest, ``main`` component."""
     shares = members.groupBy("bucket", "component").count()

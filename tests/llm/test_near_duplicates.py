@@ -1,5 +1,6 @@
 from itertools import combinations
 from random import Random
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -57,6 +58,18 @@ def test_large_loose_families_are_linked_completely_through_small_tiles(spark, m
     assert groups(spark, texts, 0.85) == all_pairs_groups(texts, 85)
 
 
+def test_pages_that_only_share_a_template_are_never_compared(spark, monkeypatch):
+    tiles = Mock(wraps=near_duplicates._tiles)
+    monkeypatch.setattr(near_duplicates, "_tiles", tiles)
+    monkeypatch.setattr(near_duplicates, "TILE_NODES", 2)
+    texts = [f"{prose(0, 160)} {prose(n, 35, stem=f'own{n}-')}" for n in range(200)]
+    assert groups(spark, texts, 0.85) == all_pairs_groups(texts, 85)
+    tiles.assert_not_called()
+
+    texts += [edited(texts[7], 170), edited(texts[7], 3)]
+    assert groups(spark, texts, 0.85) == all_pairs_groups(texts, 85)
+
+
 def test_one_row_of_each_group_stays_whatever_the_ids(spark, nothing_is_small):
     text, other = prose(1, 200), prose(2, 200)
     records = [(4, text), (4, text), (None, text), (7, edited(text, 0)), (4, other)]
@@ -72,7 +85,7 @@ def test_an_empty_table_has_no_groups(spark):
 
 
 @pytest.mark.parametrize("edits", [0, 2, 10, 200])
-def test_estimates_from_eight_bits_are_unbiased(edits):
+def test_estimates_are_unbiased_and_the_bound_is_never_too_low(edits):
     places = Random(edits).sample(range(200), edits)
     pairs = [(prose(n, 200), edited(prose(n, 200), *places)) for n in range(60)]
     sides = [minhash.shingle_sets(pa.array(side), 5) for side in zip(*pairs, strict=True)]
@@ -82,6 +95,10 @@ def test_estimates_from_eight_bits_are_unbiased(edits):
     assert abs(errors.mean()) < (0.002 if edits == 200 else 0.012)
     assert np.abs(errors).max() < 0.12
 
+    left, right = (np.array([minhash.parities(shingles) for shingles in sets]) for sets in sides)
+    sizes = np.array([len(a) + len(b) for a, b in zip(*sides, strict=True)])
+    assert (minhash.highest_possible_similarity(left ^ right, sizes) >= exact).all()
+
 
 def test_the_query_agrees_with_sql(spark, corpus_folder):
     result = queries.near_duplicate_groups(spark, corpus_folder)
