@@ -32,13 +32,16 @@ def default_rules() -> dict[str, Column]:
     plain, short = share("n_plain_words", "n_words"), share("n_short_words", "n_words")
     # Distinct words grow roughly with a power of the length, so their plain share would not do.
     variety = F.try_divide(F.log("n_distinct_words"), F.log("n_words"))
+    # The signs of prose go together, so as separate rules they would be counted several times.
+    is_prose = plain.between(0.7, 0.97) & short.between(0.2, 0.55) & (variety > 0.85)
     return {
-        "word_length": vote(good=word_length.between(4, 6.5), bad=~word_length.between(3, 10)),
+        "prose": vote(good=is_prose),
+        "word_length": vote(bad=~word_length.between(3, 10)),
         "symbols": vote(bad=symbols > 0.1),
-        "letters": vote(good=letters > 0.93, bad=letters < 0.8),
+        "letters": vote(bad=letters < 0.8),
         "capitals": vote(bad=share("n_capitals", "n_letters") > 0.2),
-        "plain_words": vote(good=plain.between(0.7, 0.97), bad=~plain.between(0.6, 0.99)),
-        "short_words": vote(good=short.between(0.2, 0.55), bad=~short.between(0.1, 0.7)),
+        "plain_words": vote(bad=~plain.between(0.6, 0.99)),
+        "short_words": vote(bad=~short.between(0.1, 0.7)),
         "variety": vote(bad=variety < 0.7),
         "repeated_lines": vote(bad=share("n_dup_lines", "n_lines") > 0.3),
         "repeated_phrases": vote(bad=share("n_repeat_words", "n_words") > 0.3),

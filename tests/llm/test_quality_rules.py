@@ -59,12 +59,13 @@ def test_odd_rows(spark):
     assert score_quality(docs.limit(0))[0].collect() == []
 
 
-def test_the_query_counts_exactly_and_agrees_with_unseen_labels(spark, corpus, corpus_folder):
-    result = quality_verdicts(spark, corpus_folder).drop("quality")
+def test_the_query_counts_exactly_and_agrees_with_the_labels(spark, corpus, corpus_folder):
+    result = quality_verdicts(spark, corpus_folder).withColumnRenamed("quality", "posterior")
     texts = rows(corpus("documents"), "doc_id", "text")
     expected = [(doc_id, *plain_counts(text)) for doc_id, text in texts]
     assert rows(result, "doc_id", *STATISTICS[:5]) == expected
     assert result.where("base_failed AND kept").isEmpty()
+    assert result.where("n_repeat_words > 0.9 * n_words AND posterior > 0.5").isEmpty()
 
     judged = result.where("NOT base_failed").join(corpus("labels"), "doc_id")
     kept = dict(judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
