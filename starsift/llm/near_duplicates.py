@@ -7,19 +7,17 @@ and confirmed ones merge their groups. Pairs within a group are never looked at
 family of copies costs a few comparisons per member. A sure bound from one more bit count spares
 near misses the confirmation.
 
-A node leaves a bucket once all its candidates there are settled. When little is left, or proposals
-mostly fail, a last pass confirms all remaining candidates. The groups are therefore exactly those
-that confirming every candidate would give.
+A node leaves a bucket once all its candidates there are settled. The search widens as less is left
+or fewer proposals succeed, until nothing is put off. The groups are therefore exactly those that
+confirming every candidate would give.
 """
 
-import sys
-from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.common.components import connected_components
@@ -27,22 +25,18 @@ from starsift.common.scratch import materialize, materialize_result
 from starsift.common.skew import many_to_many_join, skew_join
 from starsift.llm import minhash
 from starsift.llm.blocks import map_texts
+from starsift.llm.bucket_search import SKETCH, Effort, propose_partners
 from starsift.llm.rows import attach, row_key
-from starsift.llm.words import enumerate_ranges
 
-# A bucket is compared in tiles of about this many nodes on either side.
-TILE_NODES = 256
+# Passes go from a glance, which suffices for dense families, to confirming all that is left.
+EFFORTS = (Effort(16, 1, 3), Effort(256, 3, 3), Effort(256, None, 3), Effort(256, None, None))
 
-# Before the last pass, a node visits this many tiles of a bucket and makes this many proposals.
-_QUOTA = 3
-
-# Such passes go on while they confirm a link for at least this share of the searching nodes.
+# An effort is repeated while it confirms a link for at least this share of the searching nodes.
 _MIN_SUCCESS = 0.1
 
-_PAIRS_AT_ONCE = 1 << 12
-
-# What stands in for a node's shingle set until a link is confirmed.
-_SKETCH = ("n_shingles", "signature", "parities")
+# Lesser efforts are skipped once all comparisons, or all confirmations, are this few per member.
+CHEAP_COMPARISONS = 768
+_CHEAP_CONFIRMATIONS = 3
 
 
 def find_near_duplicates(
@@ -90,11 +84,11 @@ def _groups(docs: DataFrame, threshold: float, shingle_words: int, miss_rate: fl
         nodes = materialize(
             signed.where("n_shingles > 0")
             .groupBy("set_digest")
-            .agg(first_key.alias("key"), *(F.any_value(name).alias(name) for name in _SKETCH))
+            .agg(first_key.alias("key"), *(F.any_value(name).alias(name) for name in SKETCH))
             .withColumn("node", F.monotonically_increasing_id())
         )
         labels = _link(nodes, texts, threshold, shingle_words)
-        grouped = materialize(_labelled(nodes.drop(*_SKETCH), labels))
+        grouped = materialize(_labelled(nodes.drop(*SKETCH), labels))
         firsts = materialize(grouped.groupBy("component").agg(first_key.alias("first")))
         by_set = skew_join(grouped, firsts, ["component"]).select("set_digest", "first")
         rows = signed.groupBy("key", "set_digest", "n_shingles").agg(F.count("*").alias("copies"))
@@ -138,24 +132,25 @@ def _link(nodes: DataFrame, texts: DataFrame, threshold: float, shingle_words: i
     labels = active.select("node", F.col("node").alias("component"))
     members = members.withColumn("component", F.col("node"))
 
-    affordable, is_paying = _QUOTA * members.count(), True
-    if _open_pairs(buckets) > affordable * TILE_NODES:
+    size, level = members.count(), 0
+    if _open_pairs(buckets) > CHEAP_COMPARISONS * size:
         loners = _loners(texts, threshold, shingle_words)
         members = materialize(skew_join(members, loners, ["node"], "left_anti"))
         buckets = _mixed_buckets(members)
 
     while open_pairs := _open_pairs(buckets):
-        quota = _QUOTA if is_paying and open_pairs > affordable else None
-        reach = quota if open_pairs > affordable * TILE_NODES else None
-        tiles = _tiles(members, buckets, active.select("node", *_SKETCH), reach)
-        proposals = materialize(_propose(tiles, threshold, quota))
+        if open_pairs <= CHEAP_COMPARISONS * size:
+            level = max(level, 3 if open_pairs <= _CHEAP_CONFIRMATIONS * size else 2)
+        proposals = propose_partners(members, buckets, active, threshold, EFFORTS[level])
+        proposals = materialize(proposals)
         edges = _confirm(proposals, texts, threshold, shingle_words)
         labels = _merge(labels, edges)
 
         searching = proposals.where("put_off").select("node", "put_off")
         if not (searchers := searching.count()):
             break
-        is_paying = edges.count() >= _MIN_SUCCESS * searchers
+        if edges.count() < _MIN_SUCCESS * searchers:
+            level += 1
         placed = skew_join(skew_join(members, buckets, ["bucket"]), searching, ["node"], "left")
         unsettled = placed.where("put_off OR component = main").select("node", "band", "bucket")
         members = materialize(_labelled(unsettled, labels))
@@ -198,130 +193,6 @@ def _mixed_buckets(members: DataFrame) -> DataFrame:
     return materialize(buckets.where("outsiders > 0"))
 
 
-def _tiles(
-    members: DataFrame, buckets: DataFrame, sketches: DataFrame, reach: int | None
-) -> DataFrame:
-    """Deal each bucket out to tiles of bounded size, in which its outsiders visit its members.
-
-    The members live in chunks, and an outsider visits ``reach`` of them, or all. A chunk with many
-    visitors is copied to several lanes. A visit is ``partial`` if the bucket has further chunks.
-    """
-    chunks = F.ceil(F.col("size") / TILE_NODES)
-    visits = F.least(chunks, F.lit(reach)) if reach else chunks
-    lanes = F.ceil(F.col("outsiders") / chunks * visits / TILE_NODES)
-    home = F.pmod(F.xxhash64("bucket", "node"), chunks)
-    own_lane = F.pmod(F.xxhash64("node", "bucket"), lanes)
-
-    def seat(chunk: Column, lane: Column, visitor: bool) -> Column:
-        tile = F.xxhash64("bucket", chunk, lane)
-        return F.struct(tile.alias("tile"), F.lit(visitor).alias("visitor"))
-
-    def below(limit: Column) -> Column:
-        return F.sequence(F.lit(0), limit - 1)
-
-    at_home = F.transform(below(lanes), lambda lane: seat(home, lane, False))
-    away = F.transform(below(visits), lambda step: seat((home + step) % chunks, own_lane, True))
-    seats = F.when(F.col("component") == F.col("main"), at_home).otherwise(F.concat(at_home, away))
-    # A node is in one bucket per band, so the join with its sketch has no hot key.
-    signed = skew_join(members, buckets, ["bucket"]).join(sketches, "node")
-    partial = (chunks > visits).alias("partial")
-    return signed.select("node", "component", "band", *_SKETCH, partial, F.inline(seats))
-
-
-def _propose(tiles: DataFrame, threshold: float, quota: int | None) -> DataFrame:
-    """Each node's best ``partners`` in other components, and whether any work was ``put_off``.
-
-    Without a quota, all plausible partners are listed, in one row for each tile.
-    """
-    per_tile = quota or sys.maxsize
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unfinished: list[pa.RecordBatch] = []
-        for batch in batches:
-            rows = pa.concat_batches([*unfinished, batch])
-            tile = rows["tile"].to_numpy()
-            last_tile = np.searchsorted(tile, tile[-1])
-            yield from _best_partners(rows.slice(0, last_tile), threshold, per_tile)
-            unfinished = [rows.slice(last_tile)]
-        for rows in unfinished:
-            yield from _best_partners(rows, threshold, per_tile)
-
-    schema = (
-        "node bigint, component bigint, put_off boolean, "
-        "partners array<struct<estimate: double, partner: bigint, partner_component: bigint>>"
-    )
-    in_order = tiles.repartition("tile").sortWithinPartitions("tile", "visitor", "node")
-    found = in_order.mapInArrow(compare, schema)
-    if not quota:
-        return found
-    partners = F.sort_array(F.flatten(F.collect_list("partners")), asc=False)
-    return found.groupBy("node", "component").agg(
-        F.slice(partners, 1, quota).alias("partners"),
-        (F.bool_or("put_off") | (F.size(partners) > quota)).alias("put_off"),
-    )
-
-
-def _best_partners(rows: pa.RecordBatch, threshold: float, quota: int) -> Iterator[pa.RecordBatch]:
-    """Compare the visitors of whole, sorted tiles with their residents."""
-    if not len(rows):
-        return
-    node, component, partial, tile, is_visitor = (
-        rows[name].to_numpy(zero_copy_only=False)
-        for name in ("node", "component", "partial", "tile", "visitor")
-    )
-    visitors, residents = np.flatnonzero(is_visitor), np.flatnonzero(~is_visitor)
-    first_host = np.searchsorted(tile[residents], tile[visitors])
-    hosts = np.searchsorted(tile[residents], tile[visitors], "right") - first_host
-
-    cuts = np.flatnonzero(np.diff(np.cumsum(hosts) // _PAIRS_AT_ONCE)) + 1
-    found, best_hosts, best_estimates = [], [], []
-    for part in np.split(np.arange(len(visitors)), cuts):
-        guest, step = enumerate_ranges(hosts[part])
-        left, right = visitors[part][guest], residents[first_host[part][guest] + step]
-        apart = component[left] != component[right]
-        guest, left, right = guest[apart], left[apart], right[apart]
-        estimate, fits = _screen(rows, left, right, threshold)
-        ranked = fits[np.lexsort((-estimate[fits], guest[fits]))]
-        found.append(np.bincount(guest[fits], minlength=len(part)))
-        best = ranked[enumerate_ranges(found[-1])[1] < quota]
-        best_hosts.append(right[best])
-        best_estimates.append(estimate[best])
-
-    counts, chosen = np.concatenate(found), np.concatenate(best_hosts)
-    partners = pa.StructArray.from_arrays(
-        [np.concatenate(best_estimates), node[chosen], component[chosen]],
-        ["estimate", "partner", "partner_component"],
-    )
-    put_off = partial[visitors] | (counts > quota)
-    offsets = np.append(0, np.cumsum(np.minimum(counts, quota)))
-    columns = {
-        "node": node[visitors],
-        "component": component[visitors],
-        "put_off": put_off,
-        "partners": pa.ListArray.from_arrays(offsets, partners),
-    }
-    yield pa.record_batch(columns).filter(put_off | (counts > 0))
-
-
-def _screen(
-    rows: pa.RecordBatch, left: np.ndarray, right: np.ndarray, threshold: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """The estimated similarity of some pairs of rows, and the places of those worth confirming."""
-    band, size = rows["band"].to_numpy(), rows["n_shingles"].to_numpy()
-    signature, parities = (
-        rows[name].flatten().to_numpy().reshape(len(rows), -1) for name in ("signature", "parities")
-    )
-    differences = signature[left] ^ signature[right]
-    estimate = minhash.estimate_similarity(differences)
-    is_plausible = estimate >= minhash.lowest_plausible_estimate(threshold, signature.shape[1])
-    # A pair belongs to the first band in which it agrees.
-    fits = np.flatnonzero(is_plausible & ((differences == 0).argmax(axis=1) == band[left]))
-    left, right = left[fits], right[fits]
-    sizes = size[left] + size[right]
-    bound = minhash.highest_possible_similarity(parities[left] ^ parities[right], sizes)
-    return estimate, fits[bound >= threshold]
-
-
 def _confirm(
     proposals: DataFrame, texts: DataFrame, threshold: float, shingle_words: int
 ) -> DataFrame:

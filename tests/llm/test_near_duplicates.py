@@ -1,3 +1,4 @@
+from dataclasses import replace
 from itertools import combinations
 from random import Random
 from unittest.mock import Mock
@@ -52,19 +53,21 @@ def test_odd_texts_and_pairs_at_the_threshold(spark):
 
 
 def test_large_loose_families_are_linked_completely_through_small_tiles(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "TILE_NODES", 8)
+    efforts = [replace(effort, chunk_nodes=8) for effort in near_duplicates.EFFORTS]
+    monkeypatch.setattr(near_duplicates, "EFFORTS", efforts)
+    monkeypatch.setattr(near_duplicates, "CHEAP_COMPARISONS", 0)
     texts = family(1, 200, [1, 2, 3]) + family(2, 40, [0, 1]) + [prose(n, 40) for n in range(9)]
     Random(3).shuffle(texts)
     assert groups(spark, texts, 0.85) == all_pairs_groups(texts, 85)
 
 
 def test_pages_that_only_share_a_template_are_never_compared(spark, monkeypatch):
-    tiles = Mock(wraps=near_duplicates._tiles)
-    monkeypatch.setattr(near_duplicates, "_tiles", tiles)
-    monkeypatch.setattr(near_duplicates, "TILE_NODES", 2)
+    search = Mock(wraps=near_duplicates.propose_partners)
+    monkeypatch.setattr(near_duplicates, "propose_partners", search)
+    monkeypatch.setattr(near_duplicates, "CHEAP_COMPARISONS", 6)
     texts = [f"{prose(0, 160)} {prose(n, 35, stem=f'own{n}-')}" for n in range(200)]
     assert groups(spark, texts, 0.85) == all_pairs_groups(texts, 85)
-    tiles.assert_not_called()
+    search.assert_not_called()
 
     texts += [edited(texts[7], 170), edited(texts[7], 3)]
     assert groups(spark, texts, 0.85) == all_pairs_groups(texts, 85)
