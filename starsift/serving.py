@@ -75,13 +75,15 @@ def page_reviews(
 
 
 def reviews_in_context(warehouse: Warehouse) -> DataFrame:
-    """Each merged review with its ``topics``, and its product's totals and ``categories``."""
+    """Each stored review with its ``topics``, and its product's totals and ``categories``."""
     tables = warehouse.snapshot()
     reviews, products, categories, tags = (tables.read(table.name) for table in SERVING_TABLES)
     roots = F.sort_array(F.collect_set("category")).alias("categories")
     totals = [F.max(name).alias(name) for name in ("review_count", "sum_overall")]
     context = products.groupBy("asin").agg(*totals)
     context = context.join(categories.groupBy("asin").agg(roots), "asin", "left")
+    if "feed_id" not in reviews.columns:
+        reviews = reviews.withColumn("feed_id", F.lit(None).cast("bigint"))
     tagged = with_topics(reviews.select("id", *REVIEWS.key, "feed_id", "sentiment"), tags)
     joined = skew_join(tagged, materialize(context), ["asin"], "left", costly=True)
     return joined.withColumn("categories", F.coalesce("categories", F.array()))
