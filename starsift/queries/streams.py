@@ -59,9 +59,8 @@ REVIEWS_IN_CONTEXT_SQL = f"""
                FROM ({sql.tags_of('merged')}) GROUP BY ALL) USING (asin, reviewer_id)
     LEFT JOIN (SELECT asin, count(*) AS review_count, sum(overall) AS sum_overall
                FROM merged SEMI JOIN raw_products USING (asin) GROUP BY asin) USING (asin)
-    LEFT JOIN (SELECT asin, list(DISTINCT root ORDER BY root) AS roots
-               FROM (SELECT asin, {sql.ROOTS} AS root FROM raw_products) GROUP BY asin)
-        USING (asin)"""
+    LEFT JOIN (SELECT asin, list(DISTINCT category ORDER BY category) AS roots
+               FROM (SELECT asin, {sql.ROOTS} FROM raw_products) GROUP BY asin) USING (asin)"""
 
 
 def stream_tag_topics(spark: SparkSession, folder: str) -> DataFrame:
