@@ -5,13 +5,25 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # A task works on about this much text at a time, which keeps its arrays in the processor's cache.
 BLOCK_BYTES = 1 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark send Python about one block at a time, unless the session already sets a size.
+
+    Its default lets batches of long texts grow to tens of megabytes, and both the JVM and the
+    worker hold several copies outside the heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BLOCK_BYTES)
+
 
 def map_texts(
     rows: DataFrame,
@@ -20,6 +32,7 @@ def map_texts(
     consumed: Sequence[str] = ("text",),
 ) -> DataFrame:
     """Replace the ``consumed`` columns by those ``added``, which ``compute`` gives per block."""
+    use_small_batches(rows.sparkSession)
     kept, new = rows.drop(*consumed).schema, StructType.fromDDL(added)
     kept_names, new_fields = kept.names, list(to_arrow_schema(new))
 

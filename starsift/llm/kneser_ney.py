@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from starsift.common.scratch import materialize, materialize_result
 from starsift.common.skew import skew_join
-from starsift.llm.blocks import map_texts, text_blocks
+from starsift.llm.blocks import map_texts, text_blocks, use_small_batches
 from starsift.llm.words import Texts
 
 # The most frequent n-grams would be the hot keys of the join. This many are sent to every task.
@@ -128,6 +128,7 @@ def _adjusted_counts(texts: DataFrame, order: int) -> DataFrame:
             columns = [block["language"].take(owners), *(part.view(np.int64) for part in tokens)]
             yield pa.record_batch(columns, ["language", *words])
 
+    use_small_batches(texts.sparkSession)
     schema = ", ".join(f"{name} bigint" for name in ["language", *words])
     worded = texts.where(F.col("text").rlike(r"\S"))
     level = worded.select("text", F.xxhash64("lang").alias("language"))

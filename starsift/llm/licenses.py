@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from starsift.llm.blocks import text_blocks
+from starsift.llm.blocks import text_blocks, use_small_batches
 from starsift.llm.license_templates import LICENSE_TEMPLATES
 from starsift.llm.words import Runs, Texts, enumerate_ranges, window_hashes
 
@@ -48,6 +48,7 @@ def scan_licenses(
     points from 0, and ``end`` is exclusive. Of overlapping notices the best aligned wins, and then
     the first by name. Null and empty texts have no notices.
     """
+    use_small_batches(docs.sparkSession)
     index = docs.sparkSession.sparkContext.broadcast(_TemplateIndex.of(templates))
     result_type = to_arrow_type(DataType.fromDDL(_MATCHES))
 

@@ -31,3 +31,13 @@ def test_blocks_hold_whole_rows_and_lose_none(monkeypatch):
     batch = pa.record_batch({"text": texts})
     found = [block["text"].to_pylist() for block in blocks.text_blocks([batch])]
     assert sum(found, []) == texts and len(found) == 3
+
+
+def test_python_gets_long_texts_in_small_batches(spark):
+    def measure(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    blocks.use_small_batches(spark)
+    texts = spark.range(2000, numPartitions=1).selectExpr("repeat(md5(string(id)), 300) AS text")
+    sizes = [size for (size,) in texts.mapInArrow(measure, "size bigint").collect()]
+    assert max(sizes) < 2 * blocks.BLOCK_BYTES
