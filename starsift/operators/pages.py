@@ -99,7 +99,7 @@ def answer_page_requests(
     """The best and worst passing reviews of each request. Equal requests are answered once."""
     asked = _request_filters(requests, analyzer)
     answers = best_and_worst(_passing_reviews(asked, reviews, tagging, analyzer), ["filter"], limit)
-    answered = skew_join(asked.select("request_id", "filter"), materialize(answers), ["filter"])
+    answered = skew_join(asked.select("request_id", "filter"), answers, ["filter"])
     return answered.select("request_id", "sentiment", "place", *_SHOWN)
 
 
