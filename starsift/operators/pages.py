@@ -4,9 +4,12 @@ A request names an ``asin`` and may narrow its reviews by search words ``q`` and
 Null or empty means no condition; a ``q`` of only spaces or stop words matches nothing.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsift.common.concurrent import run_together
 from starsift.common.costly import unnest
 from starsift.common.pruning import prefilter
 from starsift.common.scratch import materialize
@@ -135,8 +138,11 @@ def _passing_reviews(
     They meet on product and token, in narrow rows. A filter of one token needs no counting.
     """
     needed, token = F.size("tokens").alias("needed"), F.explode("tokens").alias("token")
-    conditions = materialize(asked.select("filter", "asin", needed, token).distinct())
-    postings = _review_tokens(asked, reviews, tagging, analyzer)
+    conditions, postings = run_together(
+        asked.sparkSession,
+        partial(materialize, asked.select("filter", "asin", needed, token).distinct()),
+        partial(_review_tokens, asked, reviews, tagging, analyzer),
+    )
     wanted = conditions.select(*_ROUTE).distinct()
     postings = materialize(skew_join(postings, wanted, _ROUTE, "left_semi", costly=True))
 

@@ -8,6 +8,7 @@ are withdrawn; ``post_load`` builds new ones.
 
 import logging
 from collections.abc import Iterable
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -77,14 +78,14 @@ def run_batch(
     )
     reviews = warehouse.read_staged(review_parts[REVIEWS.name])
     catalogue = warehouse.read_staged(product_parts[CATALOGUE])
-    product_tables, *topic_tables = run_together(
+    product_tables, cache, stored_rules, tags = run_together(
         warehouse.spark,
         partial(_stage_product_tables, warehouse, catalogue, reviews),
         partial(stage_topic_cache, warehouse, reviews),
         partial(stage_rules, warehouse, rules),
-        partial(stage_rules, warehouse, rules, INSTALLED_RULES),
         partial(warehouse.stage, REVIEW_TOPICS.name, tags_to_store(reviews, rules)),
     )
+    topic_tables = [cache, stored_rules, replace(stored_rules, table=INSTALLED_RULES), tags]
 
     staged = review_parts | product_parts | product_tables
     checks = {
