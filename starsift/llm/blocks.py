@@ -25,6 +25,15 @@ def use_small_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, BLOCK_BYTES)
 
 
+def share[T](spark: SparkSession, record: T) -> Callable[[], T]:
+    """Broadcast a dataclass of bounded size, and return a function by which tasks get it.
+
+    Only the fields are broadcast, since Spark would make executors import the class by name.
+    """
+    kind, fields = type(record), spark.sparkContext.broadcast(vars(record))
+    return lambda: kind(**fields.value)
+
+
 def map_texts(
     rows: DataFrame,
     compute: Callable[[pa.RecordBatch], Mapping[str, object]],

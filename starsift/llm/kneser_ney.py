@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from starsift.common.scratch import materialize, materialize_result
 from starsift.common.skew import skew_join
-from starsift.llm.blocks import map_texts, text_blocks, use_small_batches
+from starsift.llm.blocks import map_texts, share, text_blocks, use_small_batches
 from starsift.llm.words import Texts
 
 # The most frequent n-grams would be the hot keys of the join. This many are sent to every task.
@@ -78,11 +78,11 @@ def with_log_perplexity(texts: DataFrame, model: LanguageModel) -> DataFrame:
     It is null for a text without words, and for a language that the model does not know.
     """
     order, known = model.order, model.ngrams.where("order > 0")
-    shared = texts.sparkSession.sparkContext.broadcast(_TaskModel.of(known))
+    task_model = share(texts.sparkSession, _TaskModel.of(known))
     rows = texts.select("key", "lang", "text", F.xxhash64("lang").alias("language"))
     begun = map_texts(
         rows,
-        lambda block: shared.value.score(block, order),
+        lambda block: task_model().score(block, order),
         "n_tokens bigint, hot_score bigint, pending array<struct<gram: bigint, times: bigint>>",
     )
     begun = materialize(begun.withColumn("row", F.monotonically_increasing_id()))

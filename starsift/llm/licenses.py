@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from starsift.llm.blocks import text_blocks, use_small_batches
+from starsift.llm.blocks import share, text_blocks, use_small_batches
 from starsift.llm.license_templates import LICENSE_TEMPLATES
 from starsift.llm.words import Runs, Texts, enumerate_ranges, window_hashes
 
@@ -49,14 +49,14 @@ def scan_licenses(
     the first by name. Null and empty texts have no notices.
     """
     use_small_batches(docs.sparkSession)
-    index = docs.sparkSession.sparkContext.broadcast(_TemplateIndex.of(templates))
+    index = share(docs.sparkSession, _TemplateIndex.of(templates))
     result_type = to_arrow_type(DataType.fromDDL(_MATCHES))
 
     @F.arrow_udf(_MATCHES)
     def scan(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in columns:
             blocks = text_blocks([pa.record_batch({"text": texts})])
-            found = (index.value.scan(block["text"], min_coverage, band) for block in blocks)
+            found = (index().scan(block["text"], min_coverage, band) for block in blocks)
             yield pa.array([notices for block in found for notices in block], result_type)
 
     # Otherwise the optimizer copies the call into filters on its result, and it runs twice.

@@ -1,3 +1,6 @@
+import pickle
+from unittest.mock import Mock
+
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
@@ -41,3 +44,12 @@ def test_python_gets_long_texts_in_small_batches(spark):
     texts = spark.range(2000, numPartitions=1).selectExpr("repeat(md5(string(id)), 300) AS text")
     sizes = [size for (size,) in texts.mapInArrow(measure, "size bigint").collect()]
     assert max(sizes) < 2 * blocks.BLOCK_BYTES
+
+
+def test_a_shared_record_does_not_make_executors_import_the_library():
+    def broadcast(value):
+        assert b"starsift" not in pickle.dumps(value)
+        return Mock(value=value)
+
+    session = Mock(**{"sparkContext.broadcast": broadcast})
+    assert blocks.share(session, Texts.of(pa.array(["a b"])))().words().counts.tolist() == [2]
