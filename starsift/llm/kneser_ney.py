@@ -7,11 +7,14 @@ boundary marks, and those that follow are predicted like words.
 The model is stored in additive form. The log-probability of a text is that of as many unknown
 words, plus one ``score`` for every occurrence of an n-gram, of any order, that the model holds. No
 lookup depends on another, so scoring is a single join that can be sharded by n-gram.
+
+Counting and scoring both shuffle more than the text weighs, so both run in passes: counting by the
+last word of the n-grams, and scoring by document.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from operator import and_
 
 import numpy as np
@@ -23,10 +26,14 @@ from pyspark.sql import functions as F
 from starsift.common.scratch import materialize, materialize_result
 from starsift.common.skew import skew_join
 from starsift.llm.blocks import map_texts, share, text_blocks, use_small_batches
+from starsift.llm.passes import in_passes
 from starsift.llm.words import Texts
 
-# The most frequent n-grams would be the hot keys of the join. This many are sent to every task.
-HOT_NGRAMS = 1 << 18
+# The most frequent n-grams would be the hot keys of the join. Every task gets up to this many.
+HOT_NGRAMS = 1 << 20
+
+# They are picked from a histogram of the counts, with this many steps per doubling.
+_STEPS_PER_DOUBLING = 16
 
 # A Bloom filter of at most this many 64-bit words keeps most unseen n-grams out of the join.
 MAX_FILTER_WORDS = 1 << 22
@@ -65,9 +72,10 @@ def train_language_model(texts: DataFrame, order: int = 3, min_count: int = 2) -
         raise ValueError(f"the order must be from 1 to {_MAX_ORDER}")
 
     def estimate() -> DataFrame:
-        counts = _adjusted_counts(texts, order)
-        counts = counts.withColumn("stored", (F.col("order") == 1) | (F.col("count") >= min_count))
-        return _scores(counts.where("stored"), _contexts(counts), order)
+        worded = texts.where(F.col("text").rlike(r"\S"))
+        worded = worded.select("text", F.xxhash64("lang").alias("language"))
+        counts = in_passes(worded, partial(_adjusted_counts, worded, order, min_count))
+        return _scores(counts.where("stored"), _contexts(counts, order), order)
 
     return LanguageModel(order, materialize_result(texts.sparkSession, estimate))
 
@@ -80,23 +88,28 @@ def with_log_perplexity(texts: DataFrame, model: LanguageModel) -> DataFrame:
     order, known = model.order, model.ngrams.where("order > 0")
     task_model = share(texts.sparkSession, _TaskModel.of(known))
     rows = texts.select("key", "lang", "text", F.xxhash64("lang").alias("language"))
-    begun = map_texts(
-        rows,
-        lambda block: task_model().score(block, order),
-        "n_tokens bigint, hot_score bigint, pending array<struct<gram: bigint, times: bigint>>",
-    )
-    begun = materialize(begun.withColumn("row", F.monotonically_increasing_id()))
-
-    # Both sides come straight from tables, so adaptive execution splits whatever is still hot.
-    pending = begun.select("row", F.inline("pending"))
-    found = pending.join(known.select("gram", "score").hint("merge"), "gram")
-    sums = found.groupBy("row").agg(F.sum(F.col("times") * F.col("score")).alias("joined_score"))
     unknown_word = model.ngrams.where("order = 0").select(F.col("gram").alias("language"), "score")
-    scored = skew_join(begun.drop("pending"), materialize(unknown_word), ["language"], "left")
-
+    unknown_word = materialize(unknown_word)
     total = F.col("n_tokens") * F.col("score") + F.col("hot_score") + F.zeroifnull("joined_score")
     per_token = F.when(F.col("n_tokens") >= order, -total / F.col("n_tokens") / _UNITS_PER_NAT)
-    return scored.join(sums, "row", "left").select("key", "lang", per_token.alias("log_perplexity"))
+
+    def score(part: int, parts: int) -> DataFrame:
+        begun = map_texts(
+            rows.where(F.pmod(F.xxhash64("key"), parts) == part),
+            lambda block: task_model().score(block, order),
+            "n_tokens bigint, hot_score bigint, pending array<struct<gram: bigint, times: bigint>>",
+        )
+        begun = materialize(begun.withColumn("row", F.monotonically_increasing_id()))
+
+        # Both sides come straight from tables, so adaptive execution splits whatever is still hot.
+        pending = begun.select("row", F.inline("pending"))
+        found = pending.join(known.select("gram", "score").hint("merge"), "gram")
+        sums = found.groupBy("row").agg(F.expr("sum(times * score) AS joined_score"))
+        scored = skew_join(begun.drop("pending"), unknown_word, ["language"], "left")
+        scored = scored.join(sums, "row", "left")
+        return scored.select("key", "lang", per_token.alias("log_perplexity"))
+
+    return in_passes(rows, score)
 
 
 def _tokens(block: pa.RecordBatch, order: int) -> tuple[list[np.ndarray], np.ndarray]:
@@ -118,35 +131,48 @@ def _gram(words: list[str]) -> Column:
     return gram
 
 
-def _adjusted_counts(texts: DataFrame, order: int) -> DataFrame:
-    """The n-grams of all orders. Below the highest, ``adjusted`` counts the words seen before."""
+def _adjusted_counts(
+    texts: DataFrame, order: int, min_count: int, part: int, parts: int
+) -> DataFrame:
+    """The n-grams of all orders whose last word falls in one ``part`` of the vocabulary.
+
+    Below the highest order, ``adjusted`` counts the words seen before. The n-grams that are not
+    ``stored`` are pooled into rows that stand for so many ``kinds``.
+    """
     words = [f"word_{distance}" for distance in range(order)]
 
     def longest_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             tokens, owners = _tokens(block, order)
-            columns = [block["language"].take(owners), *(part.view(np.int64) for part in tokens)]
-            yield pa.record_batch(columns, ["language", *words])
+            own = tokens[0] % parts == part
+            columns = [word[own].view(np.int64) for word in tokens]
+            language = block["language"].take(owners[own])
+            yield pa.record_batch([language, *columns], ["language", *words])
 
     use_small_batches(texts.sparkSession)
     schema = ", ".join(f"{name} bigint" for name in ["language", *words])
-    worded = texts.where(F.col("text").rlike(r"\S"))
-    level = worded.select("text", F.xxhash64("lang").alias("language"))
-    level = level.mapInArrow(longest_ngrams, schema).withColumn("count", F.lit(1))
+    level = texts.mapInArrow(longest_ngrams, schema).withColumn("count", F.lit(1))
     levels = []
     for size in range(order, 0, -1):
         totals = F.sum("count").alias("count"), F.count("*").alias("adjusted")
         level = materialize(level.groupBy("language", *words[:size]).agg(*totals))
         keys = {"gram": words[:size], "context": words[1:size], "suffix": words[: size - 1]}
-        hashed = [_gram(part).alias(name) for name, part in keys.items()]
+        hashed = [_gram(key).alias(name) for name, key in keys.items()]
         order_of = F.lit(size).alias("order")
         levels.append(level.select("language", order_of, *hashed, "count", "adjusted"))
-    return reduce(DataFrame.union, levels)
+
+    is_stored = (F.col("order") == 1) | (F.col("count") >= min_count)
+    counts = reduce(DataFrame.union, levels).withColumns({"stored": is_stored, "kinds": F.lit(1)})
+    # Most n-grams are rare ones of the highest order, and ``_contexts`` does without theirs.
+    context = F.when(F.col("order") < order, F.col("context")).alias("context")
+    rare = counts.where("NOT stored").groupBy("language", "order", context, "adjusted", "stored")
+    pooled = rare.agg(F.count("*").alias("kinds"))
+    return counts.where("stored").unionByName(pooled, allowMissingColumns=True)
 
 
 def _discounts(counts: DataFrame) -> DataFrame:
     """The three ``discounts`` of each language and order, from its counts of counts."""
-    seen = {times: F.count_if(F.col("adjusted") == times) for times in (1, 2, 3, 4)}
+    seen = {times: F.expr(f"sum(if(adjusted = {times}, kinds, 0))") for times in (1, 2, 3, 4)}
     scale = F.try_divide(seen[1], seen[1] + 2 * seen[2])
     estimates = {k: k - (k + 1) * scale * F.try_divide(seen[k + 1], seen[k]) for k in (1, 2, 3)}
     usable = reduce(and_, [(value > 0) & (value < k) for k, value in estimates.items()])
@@ -155,18 +181,22 @@ def _discounts(counts: DataFrame) -> DataFrame:
     return materialize(counts.groupBy("language", "order").agg(discounts.alias("discounts")))
 
 
-def _contexts(counts: DataFrame) -> DataFrame:
+def _contexts(counts: DataFrame, order: int) -> DataFrame:
     """The ``total`` count of each context, and the ``backoff`` weight that it leaves over.
 
-    A context without stored n-grams leaves everything over, and needs no row.
+    A context without stored n-grams leaves everything over, and needs no row. Counts of the highest
+    order are not adjusted, so their total is how often the context itself occurs.
     """
     band = F.when(F.col("stored"), F.least("adjusted", F.lit(3)))
     contexts = counts.groupBy("language", "order", "context").agg(
-        F.sum("adjusted").alias("total"),
+        F.sum(F.col("adjusted") * F.col("kinds")).alias("total"),
         F.sum(F.when(F.col("stored"), F.col("adjusted"))).alias("stored_total"),
         F.array(*(F.count_if(band == k) for k in (1, 2, 3))).alias("bands"),
     )
-    used = materialize(contexts.where(F.isnotnull("stored_total")))
+    longest = counts.where(F.col("stored") & (F.col("order") == order - 1))
+    longest = longest.select(F.col("gram").alias("context"), "count").hint("merge")
+    used = contexts.where(F.isnotnull("stored_total")).join(longest, "context", "left")
+    used = materialize(used.withColumn("total", F.coalesce("count", "total")).drop("count"))
     discounted = sum(F.col("bands")[k] * F.col("discounts")[k] for k in range(3))
     backoff = (F.col("total") - F.col("stored_total") + discounted) / F.col("total")
     followers = sum(F.col("bands")[k] for k in range(3))
@@ -224,10 +254,15 @@ class _TaskModel:
 
     @classmethod
     def of(cls, ngrams: DataFrame) -> "_TaskModel":
-        hot = ngrams.orderBy(F.desc("count"), "gram").limit(HOT_NGRAMS)
-        hot = hot.select("gram", "score").toArrow()
-
-        bloom = np.zeros(min(1 << (ngrams.count() // 2).bit_length(), MAX_FILTER_WORDS), np.int64)
+        step = F.floor(F.log2("count") * _STEPS_PER_DOUBLING)
+        size, first_cold_step = 0, -1
+        for value, members in sorted(ngrams.groupBy(step).count().collect(), reverse=True):
+            size += members
+            if size > HOT_NGRAMS:
+                first_cold_step = max(first_cold_step, value)
+        hot = ngrams.where(step > first_cold_step).select("gram", "score").toArrow()
+
+        bloom = np.zeros(min(1 << (size // 2).bit_length(), MAX_FILTER_WORDS), np.int64)
         word = F.shiftright("gram", _FILTER_WORD_SHIFT).bitwiseAND(len(bloom) - 1)
         bits = " | ".join(f"shiftleft(1L, int((gram >> {by}) & 63))" for by in _FILTER_BIT_SHIFTS)
         filled = ngrams.groupBy(word).agg(F.bit_or(F.expr(bits))).toArrow()

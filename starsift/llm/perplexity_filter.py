@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from starsift.common.scratch import materialize, materialize_result
 from starsift.common.skew import skew_join
 from starsift.llm.kneser_ney import train_language_model, with_log_perplexity
+from starsift.llm.passes import shuffles_freed
 from starsift.llm.rows import attach, row_key
 
 # At least this share of the trusted documents is held out to set the thresholds.
@@ -22,16 +23,16 @@ def classify_by_perplexity(
     *,
     order: int = 3,
     quantile: float = 0.995,
-    max_training_bytes: int | None = 6_000_000,
+    max_training_bytes: int | None = None,
     min_held_out: int = 10,
 ) -> DataFrame:
     """Add each document's ``perplexity``, its language's ``max_perplexity``, and ``kept``.
 
     ``docs`` also has ``lang``, and ``trusted_ids`` lists the ``doc_id`` of those known to be good.
-    A Kneser-Ney model per language is fitted on whole trusted documents, drawn by a hash of their
-    text: half of them, or about ``max_training_bytes`` per language if that is less (``None`` for
-    no bound). Every document is then scored in full. A language's threshold is the ``quantile`` of
-    all its trusted documents that the model has not seen, so about that share of good text is kept,
+    A Kneser-Ney model per language is fitted on half of all trusted documents, drawn by a hash of
+    their text, so it grows with the corpus; ``max_training_bytes`` per language asks for a smaller
+    one. Every document is then scored in full. A language's threshold is the ``quantile`` of all
+    its trusted documents that the model has not seen, so about that share of good text is kept,
     however much junk the corpus holds. Text that merely repeats common words is not perplexing;
     ``quality_rules`` catches that.
 
@@ -47,7 +48,7 @@ def classify_by_perplexity(
         trusted = _split_trusted(rows, trusted_ids, max_training_bytes)
         drawn = materialize(trusted.where("trains").select("key"))
         training = skew_join(rows, drawn, ["key"], "left_semi").select("lang", "text").distinct()
-        model = train_language_model(training, order)
+        model = train_language_model(materialize(training), order)
 
         scores = materialize(with_log_perplexity(rows, model).distinct())
         held_out = scores.join(trusted.where("NOT trains"), "key", "left_semi")
@@ -59,7 +60,8 @@ def classify_by_perplexity(
             F.coalesce(F.col("log_perplexity") <= F.col("threshold"), F.lit(True)).alias("kept"),
         )
 
-    judged = attach(docs, key, materialize_result(docs.sparkSession, verdicts))
+    with shuffles_freed(docs.sparkSession):
+        judged = attach(docs, key, materialize_result(docs.sparkSession, verdicts))
     return judged.withColumn("kept", F.coalesce("kept", F.lit(False)))
 
 

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starsift.common.settings import small_table
-from starsift.llm import kneser_ney
+from starsift.llm import kneser_ney, passes
 from starsift.llm.perplexity_filter import classify_by_perplexity
 from starsift.llm.queries import perplexity_verdicts
 from tests.llm.support import collect_intact, prose, with_clashes, words_of
@@ -66,8 +66,12 @@ def test_the_plain_model_is_a_distribution():
         assert sum(model.probability((*context, word)) for word in vocabulary) == pytest.approx(1)
 
 
-@pytest.mark.parametrize(("order", "min_count"), [(1, 1), (3, 2), (4, 1)])
-def test_sharded_scores_equal_the_textbook_recursion(spark, monkeypatch, order, min_count):
+@pytest.mark.parametrize(
+    ("order", "min_count", "parts"), [(1, 1, 1), (2, 3, 1), (3, 2, 3), (4, 1, 1)]
+)
+def test_sharded_scores_equal_the_textbook_recursion(spark, monkeypatch, order, min_count, parts):
+    monkeypatch.setattr(passes, "is_small", lambda source: False)
+    monkeypatch.setattr(passes, "PASSES", parts)
     monkeypatch.setattr(kneser_ney, "HOT_NGRAMS", 20)
     monkeypatch.setattr(kneser_ney, "MAX_FILTER_WORDS", 64)
     training = {"en": [prose(n, 60, 300) for n in range(30)], None: ["w1 w2", "w1", "w1"]}
