@@ -29,12 +29,10 @@ from starsift.llm.blocks import map_texts, share, text_blocks, use_small_batches
 from starsift.llm.passes import in_passes
 from starsift.llm.words import Texts
 
-# The most frequent n-grams would be the hot keys of the join. Every task gets up to this many.
+# Frequent n-grams would be the hot keys of the join. Every task gets a table of at most this many
+# slots, each with the most frequent n-gram that hashes to it.
 HOT_NGRAMS = 1 << 20
 
-# They are picked from a histogram of the counts, with this many steps per doubling.
-_STEPS_PER_DOUBLING = 16
-
 # A Bloom filter of at most this many 64-bit words keeps most unseen n-grams out of the join.
 MAX_FILTER_WORDS = 1 << 22
 _FILTER_BIT_SHIFTS = (0, 6, 12)
@@ -248,47 +246,51 @@ def _scores(ngrams: DataFrame, contexts: DataFrame, order: int) -> DataFrame:
 class _TaskModel:
     """The bounded part of a model that every task gets: hot n-grams, and a filter of all."""
 
-    hot_grams: pd.Index
-    hot_scores: np.ndarray
+    hot: np.ndarray
     bloom: np.ndarray
 
     @classmethod
     def of(cls, ngrams: DataFrame) -> "_TaskModel":
-        step = F.floor(F.log2("count") * _STEPS_PER_DOUBLING)
-        size, first_cold_step = 0, -1
-        for value, members in sorted(ngrams.groupBy(step).count().collect(), reverse=True):
-            size += members
-            if size > HOT_NGRAMS:
-                first_cold_step = max(first_cold_step, value)
-        hot = ngrams.where(step > first_cold_step).select("gram", "score").toArrow()
-
-        bloom = np.zeros(min(1 << (size // 2).bit_length(), MAX_FILTER_WORDS), np.int64)
+        size = 1 << (ngrams.count() // 2).bit_length()
+        hot = np.zeros((min(size, HOT_NGRAMS), 2), np.int64)
+        slot = F.col("gram").bitwiseAND(len(hot) - 1).alias("slot")
+        best = ngrams.groupBy(slot).agg(F.max(F.struct("count", "gram", "score")).alias("best"))
+        slots, *entries = best.select("slot", "best.gram", "best.score").toArrow().columns
+        hot[slots.to_numpy()] = np.column_stack(entries)
+
+        bloom = np.zeros(min(size, MAX_FILTER_WORDS), np.int64)
         word = F.shiftright("gram", _FILTER_WORD_SHIFT).bitwiseAND(len(bloom) - 1)
         bits = " | ".join(f"shiftleft(1L, int((gram >> {by}) & 63))" for by in _FILTER_BIT_SHIFTS)
         filled = ngrams.groupBy(word).agg(F.bit_or(F.expr(bits))).toArrow()
         bloom[filled[0].to_numpy()] = filled[1].to_numpy()
-        return cls(pd.Index(hot["gram"].to_numpy()), hot["score"].to_numpy(), bloom)
+        return cls(hot, bloom)
+
+    def may_hold(self, grams: np.ndarray) -> np.ndarray:
+        """Which ``grams`` pass the filter, as all of the model's do."""
+        words = self.bloom[(grams >> _FILTER_WORD_SHIFT) & (len(self.bloom) - 1)]
+        tests = (words >> ((grams >> by) & 63) for by in _FILTER_BIT_SHIFTS)
+        return reduce(np.bitwise_and, tests, 1) == 1
 
     def score(self, block: pa.RecordBatch, order: int) -> dict[str, object]:
         """Sum the scores of each text's hot n-grams, and count its other possible ones."""
         tokens, owners = _tokens(block, order)
-        grams = np.empty((len(owners), order), np.uint64)
-        gram = block["language"].to_numpy().view(np.uint64)[owners]
-        for distance, word in enumerate(tokens):
-            turn = _ROTATION * distance
-            gram = grams[:, distance] = gram ^ (word << turn | word >> -turn % 64)
-
-        grams = grams.ravel().view(np.int64)
-        possible = self.bloom[(grams >> _FILTER_WORD_SHIFT) & (len(self.bloom) - 1)]
-        tests = (possible >> ((grams >> by) & 63) for by in _FILTER_BIT_SHIFTS)
-        places = np.flatnonzero(reduce(np.bitwise_and, tests, 1))
-        grams, texts = grams[places], owners[places // order]
-
-        entry = self.hot_grams.get_indexer(grams)
-        hot = entry >= 0
-        hot_score = np.zeros(len(block), np.int64)
-        np.add.at(hot_score, texts[hot], self.hot_scores[entry[hot]])
-        counts = pd.DataFrame({"text": texts[~hot], "gram": grams[~hot]}).groupby(["text", "gram"])
+        places, grams = np.arange(len(owners)), block["language"].to_numpy()[owners]
+        hot_score, cold = np.zeros(len(block), np.int64), []
+        for distance, words in enumerate(tokens):
+            word, turn, texts = words[places], _ROTATION * distance, owners[places]
+            grams = grams ^ (word << turn | word >> -turn % 64).view(np.int64)
+            held, scores = self.hot.take(grams & (len(self.hot) - 1), axis=0).T
+            known = held == grams
+            np.add.at(hot_score, texts, scores * known)
+
+            others = np.flatnonzero(~known)
+            others = others[self.may_hold(grams[others])]
+            cold.append(pd.DataFrame({"text": texts[others], "gram": grams[others]}))
+            # The model holds an n-gram only if it also holds it without its first word.
+            known[others] = True
+            places, grams = places[known], grams[known]
+
+        counts = pd.concat(cold).groupby(["text", "gram"])
         texts, grams, times = counts.size().reset_index().to_numpy(np.int64).T
         offsets = np.searchsorted(texts, np.arange(len(block) + 1))
         pending = pa.StructArray.from_arrays([grams, times], ["gram", "times"])
