@@ -1,50 +1,35 @@
 """Find the documents that quote an item of a benchmark, with built-in Spark functions only.
 
-1. Items are sorted into size classes. For each class that has items, every document is cut into
-   overlapping windows of that size, and each window gets a 64-bit SimHash of its words (Charikar,
-   2002). Items are fingerprinted at every offset, so wherever a quotation starts, one window of the
-   document lines up with one window of the item.
-2. Fingerprints are cut into four blocks. Two that differ in at most ``radius`` bits differ in at
-   most ``radius // 4`` bits of some block, so an equi-join on the blocks and those variants of
-   them finds all such pairs (Norouzi, Punjani and Fleet, 2012).
-3. Each pair names a stretch of the document as long as the item. The two are compared exactly, on
-   weighted word shingles.
-
-A verbatim quotation is always found, in any case and with any punctuation. An edited one is found
-if one of its windows stays within the radius. The corpus is scanned, but never shuffled.
+1. Every document is fingerprinted at every offset, one shingle of words at a time. The places of
+   the shingles that some item has are kept.
+2. An item's heaviest shingles are its anchors: so many that the rest cannot reach the threshold
+   (Chaudhuri, Ganti and Kaushik, 2006). A document is paired with each item whose anchor it has.
+3. For each pair, a stretch as long as the item slides over the whole document, and the weight of
+   the item's shingles in it is summed.
+
+So every quotation that reaches the threshold is found, verbatim or edited, in any case and with any
+punctuation. The corpus is scanned; only the shingles that it shares with items are shuffled.
 """
 
 from functools import reduce
-from itertools import combinations, count
-from math import ceil
+from math import ceil, lcm
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.common.scratch import materialize, materialize_result
-from starsift.common.skew import skew_join
+from starsift.common.skew import many_to_many_join, skew_join
 from starsift.llm.rows import attach, row_key
 
-# Words per window in each size class. Odd numbers, so that no bit of a SimHash is ever tied.
-# Several windows of the largest class cover an item that is longer still.
-WINDOW_SIZES = (1, 3, 5, 7, 11, 15, 23, 31, 47, 63)
-
 # The index is broadcast in parts of about this many rows; each part costs one scan of the corpus.
 MAX_INDEX_ROWS = 2_000_000
 
-_BLOCKS = 4
-_BLOCK_BITS = 16
-
-# The JVM does not compile methods of over 8,000 bytes; adding this many votes stays below that.
-_VOTES_PER_METHOD = 16
+# Weights are whole numbers, so that running sums do not drift. Small counts divide this evenly.
+_FULL_WEIGHT = lcm(*range(1, 29))
 
 
 def flag_contaminated(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    threshold: float = 0.8,
-    shingle_words: int = 5,
-    radius: int = 7,
+    docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8, shingle_words: int = 5
 ) -> DataFrame:
     """Add ``contaminated``, ``n_items`` quoted, and the best one's ``item_id`` and ``similarity``.
 
@@ -60,15 +45,15 @@ def flag_contaminated(
 
     def verdicts() -> DataFrame:
         corpus = docs.select(key.alias("key"), _words().alias("words"))
-        items = _distinct_items(benchmark, shingle_words)
-        candidates = _candidate_stretches(corpus, items, radius)
-        compared = _compare(candidates, _weighted_shingles(items, shingle_words), shingle_words)
+        shingles = _weighted_shingles(_distinct_items(benchmark, shingle_words))
+        places = _shared_places(corpus, shingles)
+        compared = _compare(_candidates(places, shingles, threshold), places, shingles)
         best_first = F.struct(-F.col("similarity"), F.isnull("item_id"), "item_id")
         return (
             compared.where(F.col("similarity") >= threshold)
             .groupBy("key")
             .agg(
-                F.count_distinct("item").alias("n_items"),
+                F.count("item").alias("n_items"),
                 F.min_by("item_id", best_first).alias("item_id"),
                 F.max("similarity").alias("similarity"),
             )
@@ -80,155 +65,87 @@ def flag_contaminated(
     )
 
 
-def with_simhash(windows: DataFrame, width: int) -> DataFrame:
-    """Replace ``votes``, an odd number of hashes up to ``width``, by their bitwise majority.
-
-    All 64 bits are counted at once. A column holds one binary digit of the 64 counts, and a full
-    adder turns three columns of one digit into one of that digit and one of the next. The votes are
-    padded to one less than a power of two, so the highest digit is the majority.
-    """
-    digits: list[list[str]] = [[] for _ in range(width.bit_length())]
-    padded_width = 2 ** len(digits) - 1
-    cancelling_pairs = F.lit([0, -1] * (padded_width // 2)).cast("array<bigint>")
-    frame = windows.withColumn("votes", F.concat("votes", cancelling_pairs))
-    names = (f"digit_{number}" for number in count())
-
-    def define(digit: int, expression: str) -> str:
-        digits[digit].append(next(names))
-        return f"{expression} AS {digits[digit][-1]}"
-
-    for first in range(0, padded_width, _VOTES_PER_METHOD):
-        places = range(first, min(first + _VOTES_PER_METHOD, padded_width))
-        layer = [define(0, f"coalesce(get(votes, {place}), 0)") for place in places]
-        while layer:
-            frame, layer = frame.selectExpr("*", *layer), []
-            for digit, ready in enumerate([len(columns) // 3 for columns in digits]):
-                for _ in range(ready):
-                    a, b, c, *digits[digit] = digits[digit]
-                    layer.append(define(digit, f"{a} ^ {b} ^ {c}"))
-                    layer.append(define(digit + 1, f"({a} & {b}) | ({c} & ({a} | {b}))"))
-        # A generator over all columns makes Spark begin a new method in its generated code.
-        live = [*windows.columns, *(column for columns in digits for column in columns)]
-        frame = frame.select(F.inline(F.array(F.struct(*live))))
-    return frame.select(*windows.drop("votes").columns, F.col(digits[-1][0]).alias("simhash"))
-
-
 def _words() -> Column:
     """Runs of letters and digits, in upper case, which also makes ß equal to SS."""
     text = F.upper(F.coalesce("text", F.lit("")))
     return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
-def _stride(size: int) -> int:
-    return max(1, (size + 1) // 3)
-
-
-def _distinct_items(benchmark: DataFrame, min_words: int) -> DataFrame:
-    """Each text as a numbered ``item``, in the largest class whose windows cannot miss it."""
+def _distinct_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
+    """Each text as a numbered ``item``, with the ``width`` of its shingles in words."""
     length = F.size("words")
-    fitting = [F.when(length >= size + _stride(size) - 1, size) for size in WINDOW_SIZES]
     texts = benchmark.groupBy(_words().alias("words")).agg(F.min("item_id").alias("item_id"))
-    numbered = {"item": F.monotonically_increasing_id(), "size": F.greatest(*fitting)}
-    return materialize(texts.where(length >= min_words).withColumns(numbered))
-
-
-def _fingerprints(texts: DataFrame, classes: Column, width: int) -> DataFrame:
-    """The ``simhash`` of the windows of ``words``, for an array of (size, stride) ``classes``."""
-    hashed = texts.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
-    last_start = F.size("hashes") - F.col("size")
-    starts = F.when(last_start >= 0, F.sequence(F.lit(0), last_start, "stride"))
-    windows = hashed.select("*", F.inline(classes)).withColumn("start", F.explode(starts))
-    votes = F.slice("hashes", F.col("start") + 1, F.col("size")).alias("votes")
-    return with_simhash(windows.select(*texts.columns, "size", "start", votes), width)
-
-
-def _block_keys() -> Column:
-    """One join key per block of ``simhash``, made of the size class, the block and its bits."""
-    keys = []
-    for block in range(_BLOCKS):
-        bits = F.shiftright("simhash", block * _BLOCK_BITS).bitwiseAND(2**_BLOCK_BITS - 1)
-        keys.append(F.shiftleft(F.col("size") * _BLOCKS + block, _BLOCK_BITS) + bits)
-    return F.array(*keys)
+    numbered = {"item": F.monotonically_increasing_id(), "width": F.lit(shingle_words)}
+    return materialize(texts.where(length >= shingle_words).withColumns(numbered))
 
 
-def _flips(most_bits: int) -> list[int]:
-    """Every way to flip up to so many bits of a block, as masks."""
-    choices = (combinations(range(_BLOCK_BITS), flipped) for flipped in range(most_bits + 1))
-    return [sum(1 << bit for bit in bits) for choice in choices for bits in choice]
+def _with_starts(texts: DataFrame) -> DataFrame:
+    """One row for each ``start``, from 1, of ``width`` consecutive ``words``."""
+    last = F.size("words") - F.col("width") + 1
+    return texts.withColumn("start", F.explode(F.when(last > 0, F.sequence(F.lit(1), last))))
 
 
-def _with_variants(blocks: DataFrame, flips: list[int]) -> DataFrame:
-    variants = blocks.withColumn("flip", F.explode(F.lit(flips)))
-    return variants.withColumn("block", F.col("block").bitwiseXOR(F.col("flip"))).drop("flip")
+def _shingle() -> Column:
+    return F.array_join(F.slice("words", F.col("start"), F.col("width")), " ")
 
 
-def _candidate_stretches(corpus: DataFrame, items: DataFrame, radius: int) -> DataFrame:
-    """The item-sized stretches of ``words`` around every window that is near one of an item."""
-    windows_by_size = items.groupBy("size").agg(F.sum(F.size("words") - F.col("size") + 1))
-    occupied = dict(windows_by_size.collect()) or {1: 0}
+def _weighted_shingles(items: DataFrame) -> DataFrame:
+    """Each item's distinct shingles, with their ``weight`` and the item's ``total``.
 
-    def size_class(size: Column, stride: int) -> Column:
-        return F.struct(size.alias("size"), F.lit(stride).alias("stride"))
-
-    own_class = F.array(size_class(F.col("own_size"), 1))
-    index = _fingerprints(items.withColumnRenamed("size", "own_size"), own_class, max(occupied))
-    index = index.select(
-        "item",
-        F.size("words").alias("length"),
-        F.col("start").alias("offset"),
-        F.col("simhash").alias("item_simhash"),
-        F.explode(_block_keys()).alias("block"),
-    )
-    classes = F.array(*(size_class(F.lit(size), _stride(size)) for size in sorted(occupied)))
-    probes = _fingerprints(corpus, classes, max(occupied))
-    probes = probes.withColumn("block", F.explode(_block_keys()))
-
-    # Listing the variants in the index is quicker, as long as the index still fits in one part.
-    flips, index_rows = _flips(radius // _BLOCKS), sum(occupied.values()) * _BLOCKS
-    if index_rows * len(flips) <= MAX_INDEX_ROWS:
-        index = _with_variants(index, flips)
-    else:
-        probes = _with_variants(probes, flips)
-    parts = max(1, ceil(index_rows / MAX_INDEX_ROWS))
-
-    distance = F.bit_count(F.col("simhash").bitwiseXOR(F.col("item_simhash")))
-    first_word = F.greatest(F.col("start") - F.col("offset"), F.lit(0)) + 1
+    ``rest`` is the weight of a shingle and all that follow it, heaviest first. ``span`` is the
+    number of places where a shingle starts in a stretch as long as the item.
+    """
+    span = (F.size("words") - F.col("width") + 1).alias("span")
+    columns = ["item", "item_id", "width", span, _shingle().alias("shingle")]
+    shingles = materialize(_with_starts(items).select(columns).distinct())
+    shared = materialize(shingles.groupBy("shingle").count().where("count > 1"))
+    weight = F.ceil(_FULL_WEIGHT / F.coalesce("count", F.lit(1)))
+    weighted = skew_join(shingles, shared, ["shingle"], "left").withColumn("weight", weight)
+    item = Window.partitionBy("item")
+    sums = {
+        "total": F.sum("weight").over(item),
+        "rest": F.sum("weight").over(item.orderBy("weight", "shingle")),
+    }
+    return materialize(weighted.drop("count").withColumns(sums))
+
+
+def _shared_places(corpus: DataFrame, shingles: DataFrame) -> DataFrame:
+    """The ``key``, ``start`` and ``shingle`` wherever a document has the fingerprint of an item."""
+    rows_by_width = dict(shingles.groupBy("width").count().collect()) or {1: 0}
+    parts = max(1, ceil(sum(rows_by_width.values()) / MAX_INDEX_ROWS))
+    index = shingles.select(F.xxhash64("shingle").alias("fingerprint")).distinct()
+    probes = _with_starts(corpus.withColumn("width", F.explode(F.lit(sorted(rows_by_width)))))
 
     def search(part: int) -> DataFrame:
-        entries = index.where(F.pmod(F.xxhash64("item", "offset"), parts) == part)
-        near = probes.join(F.broadcast(entries), "block").where(distance <= radius)
-        stretch = F.slice("words", first_word, F.col("length")).alias("words")
-        return materialize(near.select("key", "item", stretch))
+        entries = F.broadcast(index.where(F.pmod("fingerprint", parts) == part))
+        found = probes.join(entries, F.xxhash64(_shingle()) == F.col("fingerprint"), "left_semi")
+        return materialize(found.select("key", "start", _shingle().alias("shingle")).distinct())
 
-    return reduce(DataFrame.union, map(search, range(parts))).distinct()
+    return reduce(DataFrame.union, map(search, range(parts)))
 
 
-def _shingles(size: int) -> Column:
-    """The distinct shingles of ``words``; fewer words than ``size`` are one shingle."""
-    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - size + 1, F.lit(1)))
-    shingles = F.transform(starts, lambda start: F.array_join(F.slice("words", start, size), " "))
-    return F.array_distinct(shingles)
+def _candidates(places: DataFrame, shingles: DataFrame, threshold: float) -> DataFrame:
+    """Each ``key`` with each ``item`` of which it has an anchor."""
+    anchors = shingles.where(F.col("rest") / F.col("total") >= threshold).select("shingle", "item")
+    pairs = many_to_many_join(places.select("key", "shingle").distinct(), anchors, ["shingle"])
+    return materialize(pairs.select("key", "item").distinct())
 
 
-def _weighted_shingles(items: DataFrame, size: int) -> DataFrame:
-    """Each item's ``shingles`` with their weights."""
-    shingles = items.select("item", "item_id", F.explode(_shingles(size)).alias("shingle"))
-    shared = materialize(shingles.groupBy("shingle").count().where("count > 1"))
-    weighted = F.struct("shingle", (1 / F.coalesce("count", F.lit(1))).alias("weight"))
-    return materialize(
-        skew_join(shingles, shared, ["shingle"], "left")
-        .groupBy("item", "item_id")
-        .agg(F.sort_array(F.collect_list(weighted)).alias("shingles"))
-    )
-
+def _compare(pairs: DataFrame, places: DataFrame, shingles: DataFrame) -> DataFrame:
+    """The ``similarity`` of each pair: that of the document's best stretch.
 
-def _compare(stretches: DataFrame, items: DataFrame, size: int) -> DataFrame:
-    """The ``similarity`` of each stretch with its item."""
-
-    def weight(shingles: Column) -> Column:
-        return F.aggregate(shingles, F.lit(0.0), lambda total, shingle: total + shingle.weight)
-
-    present = stretches.select("key", "item", _shingles(size).alias("present"))
-    found = F.filter("shingles", lambda entry: F.array_contains("present", entry.shingle))
-    similarity = (weight(found) / weight(F.col("shingles"))).alias("similarity")
-    return skew_join(present, items, ["item"]).select("key", "item", "item_id", similarity)
+    A shingle's weight is added where the sliding stretch first holds it, and taken off once the
+    stretch has passed it. A repeat takes over from the place before it, so a shingle counts once.
+    """
+    wanted = many_to_many_join(pairs, shingles.drop("width", "rest"), ["item"])
+    matches = wanted.join(places.hint("merge"), ["key", "shingle"])
+    pair = Window.partitionBy("key", "item")
+    before = F.lag(F.struct("shingle", "start")).over(pair.orderBy("shingle", "start"))
+    repeats = F.when(before.shingle == F.col("shingle"), before.start)
+    held = matches.withColumn("after", F.greatest(F.col("start") - F.col("span"), repeats))
+    enters = F.struct(F.col("after").alias("place"), F.col("weight").alias("change"))
+    leaves = F.struct(F.col("start").alias("place"), (-F.col("weight")).alias("change"))
+    changes = held.select("key", "item", "item_id", "total", F.inline(F.array(enters, leaves)))
+    share = F.sum("change").over(pair.orderBy("place")) / F.col("total")
+    stretches = changes.withColumn("share", share).groupBy("key", "item", "item_id")
+    return stretches.agg(F.max("share").alias("similarity"))

@@ -5,11 +5,10 @@ from collections import Counter
 from random import Random
 
 import pytest
-from pyspark.sql import functions as F
 
 from starsift.common.settings import small_table
 from starsift.llm import decontamination
-from starsift.llm.decontamination import flag_contaminated, with_simhash
+from starsift.llm.decontamination import flag_contaminated
 from starsift.llm.queries import benchmark_overlap
 from tests.llm.support import assert_native, collect_intact, documents, edited, prose
 from tests.support import rows
@@ -40,35 +39,34 @@ def best_similarity(text, items):
     return best
 
 
-@pytest.mark.parametrize("width", [1, 5, 31, 63])
-def test_the_adders_take_the_majority_of_every_bit(spark, width):
-    random = Random(width)
-    votes = [[random.getrandbits(64) - 2**63 for _ in range(n)] for n in range(1, width + 1, 2)]
-    table = small_table(spark, enumerate(votes), "n int, votes array<bigint>")
-    for number, simhash in with_simhash(table, width).collect():
-        ones = [sum(vote >> bit & 1 for vote in votes[number]) for bit in range(64)]
-        assert [simhash >> bit & 1 for bit in range(64)] == [n > number for n in ones]
+def assert_exact(found, texts, items, threshold=0.8):
+    exact = [best_similarity(text, items) for text in texts]
+    quoting = [n for n, best in enumerate(exact) if best >= threshold - 1e-12]
+    missed = [n for n in quoting if not found[n].contaminated]
+    assert quoting and not missed, f"missed {len(missed)} of {len(quoting)}"
+    expected = [pytest.approx(best) if n in quoting else None for n, best in enumerate(exact)]
+    assert [row.similarity for row in found] == expected
 
 
-def test_the_blocks_find_exactly_the_fingerprints_within_the_radius(spark):
-    item = prose(1, 60)
-    texts = documents(spark, [edited(item, *Random(n).sample(range(60), n % 9)) for n in range(90)])
-    corpus = texts.select(F.col("doc_id").alias("key"), decontamination._words().alias("words"))
-    items = decontamination._distinct_items(texts.limit(1).withColumn("item_id", F.lit(0)), 5)
+@pytest.mark.parametrize("replaced", [1, 2, 3])
+def test_no_quotation_with_adjacent_edits_in_its_middle_is_missed(spark, replaced):
+    items = [prose(size, size, stem=f"q{size}x") for size in range(40, 60, 2)]
+    texts = []
+    for number, item in enumerate(items * 30):
+        size = len(item.split())
+        first = Random(number).randrange(size // 3, 2 * size // 3)
+        quotation = edited(item, *range(first, first + replaced))
+        texts.append(f"{prose(number, number % 23)} {quotation} {prose(999, 9)}")
+    assert_exact(flagged(spark, texts, items), texts, items)
 
-    def fingerprints(table, stride):
-        classes = F.expr(f"array(struct(31 as size, {stride} as stride))")
-        return decontamination._fingerprints(table, classes, 31).collect()
 
-    own_windows = fingerprints(items.select("words"), 1)
-    expected = {
-        (window.key, *window.words[max(window.start - own.start, 0) :][:60])
-        for window in fingerprints(corpus, 10)
-        for own in own_windows
-        if ((window.simhash ^ own.simhash) % 2**64).bit_count() <= 7
-    }
-    found = decontamination._candidate_stretches(corpus, items, radius=7).collect()
-    assert {(row.key, *row.words) for row in found} == expected
+@pytest.mark.parametrize("threshold", [0.3, 0.8])
+def test_repeated_shared_and_scattered_shingles_weigh_exactly(spark, nothing_is_small, threshold):
+    apart = prose(1, 40, stem="q").split()
+    items = [*(prose(n, 8 + 3 * n, 3) for n in range(8)), " ".join(apart)]
+    texts = [prose(100 + n, 5 + 3 * n, 3) for n in range(40)]
+    texts += [" ".join([*apart[:22], prose(2, gap), *apart[18:]]) for gap in (0, 3, 50)]
+    assert_exact(flagged(spark, texts, items, threshold=threshold), texts, items, threshold)
 
 
 def test_verbatim_items_of_every_size_are_found_at_any_offset(spark, monkeypatch):
@@ -95,7 +93,7 @@ def test_recall_of_edited_items_against_every_offset(spark):
     exact = [best_similarity(text, items) for text in texts]
     found = [row for row in flagged(spark, texts, items) if row.contaminated]
     assert all(0.8 <= row.similarity <= exact[row.doc_id] + 1e-9 for row in found)
-    assert len(found) >= 0.9 * sum(best >= 0.8 for best in exact)
+    assert len(found) == sum(best >= 0.8 for best in exact)
 
 
 def test_odd_documents_and_items(spark, nothing_is_small):
