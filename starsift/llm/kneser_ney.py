@@ -60,7 +60,7 @@ class LanguageModel:
     ngrams: DataFrame
 
 
-def train_language_model(texts: DataFrame, order: int = 3, min_count: int = 2) -> LanguageModel:
+def train_language_model(texts: DataFrame, order: int = 3, min_count: int = 1) -> LanguageModel:
     """Estimate a model from all of ``text``, for each ``lang``; null is a language like any other.
 
     N-grams of two or more words that occur fewer than ``min_count`` times take part in all counts,

@@ -91,6 +91,16 @@ def test_sharded_scores_equal_the_textbook_recursion(spark, monkeypatch, order,
     assert [score for _, score in scores] == [*expected, None, None, None]
 
 
+def test_ngrams_seen_once_are_part_of_the_default_model(spark):
+    texts = [prose(n, 60, 300) for n in range(5)]
+    records = [(n, "en", text) for n, text in enumerate(texts)]
+    table = small_table(spark, records, "key int, lang string, text string")
+    scores = kneser_ney.with_log_perplexity(table, kneser_ney.train_language_model(table))
+    expected = [*map(PlainKneserNey(texts, 3, 1).log_perplexity, texts)]
+    found = [score for _, score in rows(scores, "key", "log_perplexity")]
+    assert found == pytest.approx(expected, abs=1e-5)
+
+
 def test_each_language_has_its_own_threshold(spark, nothing_is_small):
     trusted = [("plain", prose(n, 100, 20)) for n in range(80)]
     trusted += [("rich", prose(n, 100, 5000)) for n in range(80)]
