@@ -27,6 +27,13 @@ MAX_INDEX_ROWS = 2_000_000
 # Weights are whole numbers, so that running sums do not drift. Small counts divide this evenly.
 _FULL_WEIGHT = lcm(*range(1, 29))
 
+# The blocks of scripts without spaces between words, which are quicker to test than script names.
+_UNSPACED = (
+    r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF"  # Thai, Lao, Myanmar, Khmer
+    r"\u1950-\u19DF\u1A20-\u1AAF\u1B00-\u1B7F\uA980-\uA9FF"  # Tai scripts, Balinese, Javanese
+    r"\u3000-\uA4CF\uF900-\uFAFF\uFF66-\uFF9F\x{20000}-\x{3FFFF}"  # Chinese, Japanese, Yi
+)
+
 
 def flag_contaminated(
     docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8, shingle_words: int = 5
@@ -37,9 +44,10 @@ def flag_contaminated(
     weight that an item-sized stretch of the document holds. A shingle weighs one over the number of
     different item texts that have it, so instructions that many items repeat count for little.
 
-    Null and empty documents are clean. Items of fewer than ``shingle_words`` words, null ones among
-    them, cannot be told from chance and match nothing. Items with the same words count once, under
-    their smallest id, and the smallest id also wins among equally similar items.
+    Null and empty documents are clean, and items without words match nothing. An item of fewer than
+    ``shingle_words`` words is one shingle, and flags every document that has it whole. Items with
+    the same words count once, under their smallest id, and the smallest id also wins among equally
+    similar items.
     """
     key = row_key("text")
 
@@ -66,17 +74,22 @@ def flag_contaminated(
 
 
 def _words() -> Column:
-    """Runs of letters and digits, in upper case, which also makes ß equal to SS."""
+    """Runs of letters and digits, in upper case, which also makes ß equal to SS.
+
+    In a script without spaces, each letter or digit is a word.
+    """
     text = F.upper(F.coalesce("text", F.lit("")))
-    return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0)
+    word = r"[A-Z[\p{L}\p{N}&&[^" + _UNSPACED + r"]]]+|[\p{L}\p{N}]"
+    return F.regexp_extract_all(text, F.lit(word), 0)
 
 
 def _distinct_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
     """Each text as a numbered ``item``, with the ``width`` of its shingles in words."""
     length = F.size("words")
     texts = benchmark.groupBy(_words().alias("words")).agg(F.min("item_id").alias("item_id"))
-    numbered = {"item": F.monotonically_increasing_id(), "width": F.lit(shingle_words)}
-    return materialize(texts.where(length >= shingle_words).withColumns(numbered))
+    width = F.least(length, F.lit(shingle_words))
+    numbered = {"item": F.monotonically_increasing_id(), "width": width}
+    return materialize(texts.where(length > 0).withColumns(numbered))
 
 
 def _with_starts(texts: DataFrame) -> DataFrame:

@@ -101,12 +101,29 @@ def test_odd_documents_and_items(spark, nothing_is_small):
     texts = [None, "", "w1 w2", f"{prose(2, 100_000)} {item.upper()}", f"{other} {item}"]
     found = flagged(spark, texts + texts[-1:], [None, "w1 w2", item, item.lower(), other])
     assert [(row.contaminated, row.n_items, row.item_id) for row in found] == [
-        *[(False, 0, None)] * 3,
-        (True, 1, 2),
+        *[(False, 0, None)] * 2,
+        (True, 1, 1),
+        (True, 2, 1),
         *[(True, 2, 2)] * 2,
     ]
 
 
+def test_short_items_and_unspaced_scripts_are_found(spark):
+    chinese = "小明有三个苹果，他又从市场买了五个，然后送给妹妹两个，请问他现在一共还剩下多少个苹果"
+    items = ["Define entropy.", chinese, "日本で一番高い山は何ですか", "แมวกินปลากี่ตัว", "?!"]
+    expected = {
+        "Now define: ENTROPY, please": 0,
+        "define the entropy": None,
+        f"题目如下{chinese}答案是六个": 1,
+        f"题目如下{chinese.replace('市场', '商店')}答案是六个": 1,
+        chinese[:12]: None,
+        "では日本で一番高い山は何ですかと聞いた": 2,
+        "ถามว่าแมวกินปลากี่ตัวนะ": 3,
+        "?!": None,
+    }
+    assert [row.item_id for row in flagged(spark, [*expected], items)] == [*expected.values()]
+
+
 def test_empty_tables(spark):
     assert [row.contaminated for row in flagged(spark, ["some text"], [])] == [False]
     assert flagged(spark, [], [prose(1, 20)]) == []
