@@ -36,9 +36,13 @@ def classify_by_perplexity(
     however much junk the corpus holds. Text that merely repeats common words is not perplexing;
     ``quality_rules`` catches that.
 
-    A document without words has no perplexity and is rejected. A language with fewer than
-    ``min_held_out`` unseen trusted documents has no threshold, and its documents are kept. Null is
-    a language of its own. Null and repeated trusted ids are ignored.
+    A language with fewer than ``min_held_out`` unseen trusted documents is judged by a model and
+    threshold pooled over all languages; its own unseen documents can raise that threshold. So a
+    language without trusted text is rejected, unless it reads like another. Only if one half of
+    all trusted text is empty is there no ``max_perplexity``, and documents are kept unjudged.
+
+    A document without words has no perplexity and is rejected. Null is a language of its own. Null
+    and repeated trusted ids are ignored.
     """
     key, language = row_key("text", "lang"), F.struct("lang")
     has_words = F.col("text").rlike(r"\S")
@@ -48,11 +52,16 @@ def classify_by_perplexity(
         trusted = _split_trusted(rows, trusted_ids, max_training_bytes)
         drawn = materialize(trusted.where("trains").select("key"))
         training = skew_join(rows, drawn, ["key"], "left_semi").select("lang", "text").distinct()
-        model = train_language_model(materialize(training), order)
+        training, unseen = materialize(training), trusted.where("NOT trains").select("key")
+        model = train_language_model(training, order)
 
         scores = materialize(with_log_perplexity(rows, model).distinct())
-        held_out = scores.join(trusted.where("NOT trains"), "key", "left_semi")
+        held_out = scores.join(unseen, "key", "left_semi")
         judged = attach(scores, language, _thresholds(held_out, quantile, min_held_out))
+        thin = judged.where(F.isnull("threshold")).select("key", "lang")
+        if not (thin.isEmpty() or unseen.isEmpty()):
+            pooled = _judge_pooled(thin, rows, training, unseen, order, quantile)
+            judged = judged.where(F.isnotnull("threshold")).unionByName(pooled)
         return judged.select(
             "key",
             F.exp("log_perplexity").alias("perplexity"),
@@ -79,6 +88,28 @@ def _split_trusted(rows: DataFrame, trusted_ids: DataFrame, max_bytes: int | Non
     return attach(sized, F.struct("lang"), shares).select("key", trains)
 
 
+def _judge_pooled(
+    thin: DataFrame,
+    rows: DataFrame,
+    training: DataFrame,
+    unseen: DataFrame,
+    order: int,
+    quantile: float,
+) -> DataFrame:
+    """Add ``log_perplexity`` and ``threshold`` to ``thin``, from one model of all languages."""
+    pool = F.lit("all")
+    model = train_language_model(training.withColumn("lang", pool), order)
+    needed = materialize(thin.select("key").union(unseen).distinct())
+    texts = materialize(skew_join(rows, needed, ["key"], "left_semi").withColumn("lang", pool))
+    scores = materialize(with_log_perplexity(texts, model).distinct())
+    overall = _thresholds(scores.join(unseen, "key", "left_semi"), quantile, 1).first().threshold
+
+    scores = materialize(thin.join(scores.drop("lang"), "key"))
+    own = _thresholds(scores.join(unseen, "key", "left_semi"), quantile, 1)
+    judged = attach(scores, F.struct("lang"), own)
+    return judged.withColumn("threshold", F.greatest("threshold", F.lit(overall)))
+
+
 def _thresholds(held_out: DataFrame, quantile: float, min_documents: int) -> DataFrame:
     """The ``threshold`` on the log-perplexity for each language that has enough documents."""
     step = F.percentile(F.ceil(F.col("log_perplexity") * _STEPS_PER_NAT), quantile)

@@ -111,7 +111,10 @@ def test_each_language_has_its_own_threshold(spark, nothing_is_small):
         ("rich", prose(1002, 100, stem="junk"), False),
         ("rich", None, False),
         ("rich", " ", False),
-        (None, "no model to judge by", True),
+        ("rare", prose(1003, 100, 20), True),
+        ("rare", prose(1004, 100, stem="junk"), False),
+        (None, "no model to judge by", False),
+        (None, prose(1005, 100, 20), True),
     ]
     records = [(n, *row[:2]) for n, row in enumerate(trusted + expected)]
     records += [records[-1], (None, "plain", "w1 w1 w2 w1")]
@@ -123,6 +126,16 @@ def test_each_language_has_its_own_threshold(spark, nothing_is_small):
     assert kept[len(trusted) :] == [*(verdict for *_, verdict in expected), True, True]
 
 
+def test_junk_is_rejected_when_no_language_has_enough_trusted_text(spark):
+    trusted = [(lang, prose(n, 100, 20, lang)) for lang in ("a", "b") for n in range(8)]
+    junk = [(lang, prose(99, 100, stem="junk")) for lang in ("a", "b", None)]
+    records = [(n, *row) for n, row in enumerate(trusted + junk)]
+    docs = with_clashes(small_table(spark, records, "doc_id bigint, lang string, text string"))
+    found = collect_intact(classify_by_perplexity(docs, docs.where(docs.doc_id < len(trusted))))
+    assert sum(row.kept for row in found[: len(trusted)]) >= len(trusted) - 1
+    assert [row.kept for row in found[len(trusted) :]] == [False] * len(junk)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     docs = small_table(spark, [], "doc_id bigint, lang string, text string")
     assert classify_by_perplexity(docs, docs).collect() == []
