@@ -81,3 +81,33 @@ LICENSE_TEMPLATES: dict[str, tuple[str, ...]] = {
         "Todos los derechos reservados.",
     ),
 }
+
+# The phrases that name a licence and its version, or tell it from its relatives. However much else
+# a notice leaves out, it must have those that occur in its wording.
+LICENSE_NAMES: dict[str, tuple[str, ...]] = {
+    "MIT": ("MIT",),
+    "Apache-2.0": ("Apache", "2.0"),
+    "BSD-2-Clause": ("BSD 2",),
+    "BSD-3-Clause": ("BSD 3", "endorse"),
+    "ISC": ("ISC",),
+    "MPL-2.0": ("Mozilla", "2.0"),
+    "GPL-2.0": ("GNU General", "2"),
+    "GPL-3.0": ("GNU General", "3"),
+    "LGPL-2.1": ("Lesser", "2.1"),
+    "LGPL-3.0": ("Lesser", "3"),
+    "AGPL-3.0": ("Affero", "3"),
+    "CC-BY-4.0": ("CC BY 4.0", "Attribution 4.0"),
+    "CC-BY-SA-4.0": ("CC BY-SA 4.0", "Attribution-ShareAlike 4.0"),
+    "CC-BY-ND-4.0": ("CC BY-ND 4.0", "Attribution-NoDerivatives 4.0"),
+    "CC-BY-NC-4.0": ("CC BY-NC 4.0", "Attribution-NonCommercial 4.0"),
+    "CC-BY-NC-SA-4.0": ("CC BY-NC-SA 4.0", "Attribution-NonCommercial-ShareAlike 4.0"),
+    "CC-BY-NC-ND-4.0": ("CC BY-NC-ND 4.0", "Attribution-NonCommercial-NoDerivatives 4.0"),
+    "CC0-1.0": ("CC0 1.0",),
+    "Unlicense": ("unencumbered",),
+    "LicenseRef-All-Rights-Reserved": (
+        "rights reserved",
+        "Rechte vorbehalten",
+        "droits réservés",
+        "derechos reservados",
+    ),
+}

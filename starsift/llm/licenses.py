@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from starsift.llm.blocks import share, text_blocks, use_small_batches
-from starsift.llm.license_templates import LICENSE_TEMPLATES
+from starsift.llm.license_templates import LICENSE_NAMES, LICENSE_TEMPLATES
 from starsift.llm.words import Runs, Texts, enumerate_ranges, window_hashes
 
 MAX_TEMPLATE_WORDS = 2_000_000
@@ -37,8 +37,9 @@ _EDIT_COST = 1
 def scan_licenses(
     docs: DataFrame,
     templates: Mapping[str, Sequence[str]] = LICENSE_TEMPLATES,
-    min_coverage: float = 0.9,
+    min_coverage: float = 0.7,
     band: int = 16,
+    names: Mapping[str, Sequence[str]] = LICENSE_NAMES,
 ) -> DataFrame:
     """Add ``licenses``: each notice's ``license``, ``coverage``, ``start`` and ``end``, in order.
 
@@ -47,9 +48,12 @@ def scan_licenses(
     from the wording by ``band`` words, or half its length if that is less. Positions count code
     points from 0, and ``end`` is exclusive. Of overlapping notices the best aligned wins, and then
     the first by name. Null and empty texts have no notices.
+
+    ``names`` maps a licence to the phrases that name it and its version; if it is not listed,
+    they are the parts of its identifier. A notice must have all of them that its wording has.
     """
     use_small_batches(docs.sparkSession)
-    index = share(docs.sparkSession, _TemplateIndex.of(templates))
+    index = share(docs.sparkSession, _TemplateIndex.of(templates, names, min_coverage))
     result_type = to_arrow_type(DataType.fromDDL(_MATCHES))
 
     @F.arrow_udf(_MATCHES)
@@ -116,12 +120,25 @@ def _terms(texts: Texts) -> Runs:
     return lower.runs(inside)
 
 
+def _phrases(texts: Sequence[str]) -> list[list[int]]:
+    """The hashed terms of each text."""
+    if not texts:
+        return []
+    terms = _terms(Texts.of(pa.array(texts, pa.string())))
+    return [words.tolist() for words in np.split(terms.hashes(), terms.offsets[1:-1])]
+
+
+def _contains(words: list[int], phrase: list[int]) -> bool:
+    return any(words[start : start + len(phrase)] == phrase for start in range(len(words)))
+
+
 @dataclass(frozen=True)
 class _TemplateIndex:
     """The wordings, and for each fingerprint the wordings and places where it occurs."""
 
     licenses: list[str]
     wordings: list[list[int]]
+    required: list[list[list[int]]]
     window: int
     fingerprints: pd.Index
     posting_offsets: np.ndarray
@@ -129,7 +146,12 @@ class _TemplateIndex:
     posting_place: np.ndarray
 
     @classmethod
-    def of(cls, templates: Mapping[str, Sequence[str]]) -> "_TemplateIndex":
+    def of(
+        cls,
+        templates: Mapping[str, Sequence[str]],
+        names: Mapping[str, Sequence[str]],
+        min_coverage: float,
+    ) -> "_TemplateIndex":
         named = [(name, text) for name in sorted(templates) for text in templates[name]]
         terms = _terms(Texts.of(pa.array([text for _, text in named], pa.string())))
         if not named or terms.counts.min() < _GRAM_WORDS:
@@ -137,9 +159,16 @@ class _TemplateIndex:
         if terms.counts.sum() > MAX_TEMPLATE_WORDS:
             raise ValueError(f"the templates have more than {MAX_TEMPLATE_WORDS:,} words")
 
-        # Even the shortest wording must fill a window, or it could be winnowed away.
-        window = int(min(_MAX_WINDOW, terms.counts.min() - _GRAM_WORDS + 1))
+        # The longest intact run of a partial notice must fill a window, or it may be winnowed away.
+        matched = np.ceil(np.round(terms.counts * min_coverage, 9))
+        run = np.ceil(matched / (terms.counts - matched + 1)).min()
+        window = int(np.clip(run - _GRAM_WORDS + 1, 1, _MAX_WINDOW))
         wordings = np.split(terms.hashes(), terms.offsets[1:-1])
+        phrases = {name: _phrases(names.get(name, name.split("-"))) for name in templates}
+        required = [
+            [phrase for phrase in phrases[name] if _contains(words.tolist(), phrase)]
+            for (name, _), words in zip(named, wordings, strict=True)
+        ]
         grams = [window_hashes(wording, _GRAM_WORDS) for wording in wordings]
         places = [winnow(hashes, window) for hashes in grams]
         hashes = np.concatenate([own[chosen] for own, chosen in zip(grams, places, strict=True)])
@@ -149,6 +178,7 @@ class _TemplateIndex:
         return cls(
             [name for name, _ in named],
             [words.tolist() for words in wordings],
+            required,
             window,
             pd.Index(fingerprints),
             np.append(firsts, len(order)),
@@ -168,8 +198,13 @@ class _TemplateIndex:
             drift = min(band, len(words) // 2)
             low = max(diagonal - drift, terms.offsets[text])
             high = min(diagonal + len(words) + drift, terms.offsets[text + 1])
-            aligned = align(words, hashes[low:high].tolist(), diagonal - low, drift)
-            if aligned.matched / len(words) >= min_coverage:
+            nearby = hashes[low:high].tolist()
+            if sum(map(set(nearby).__contains__, words)) / len(words) < min_coverage:
+                continue
+            aligned = align(words, nearby, diagonal - low, drift)
+            notice = nearby[aligned.first : aligned.last + 1]
+            is_named = all(_contains(notice, phrase) for phrase in self.required[wording])
+            if is_named and aligned.matched / len(words) >= min_coverage:
                 placed = aligned._replace(first=aligned.first + low, last=aligned.last + low)
                 found.setdefault(text, []).append((placed, wording))
 

@@ -60,6 +60,34 @@ def test_edits_lower_the_coverage_until_the_notice_is_lost(spark):
     assert found[2] == []
 
 
+def test_partial_notices_are_reported_with_their_coverage(spark):
+    expected = {
+        "Licensed under the Apache License 2.0": ("Apache-2.0", 7 / 8),
+        "Distributed under the MIT License": ("MIT", 4 / 5),
+        "Released under an ISC License": ("ISC", 4 / 5),
+        MIT_TEXT.partition(" The above")[0]: ("MIT", 67 / 87),
+        "Offered under the GNU Lesser General Public License, version 3": ("LGPL-3.0", 9 / 10),
+        "Shared under CC BY-NC-SA 4.0": ("CC-BY-NC-SA-4.0", 7 / 8),
+    }
+    found = notices(spark, [f"{prose(1, 9)} {text} {prose(2, 9)}" for text in expected])
+    assert [[notice[:2] for notice in own] for own in found] == [[e] for e in expected.values()]
+
+
+def test_a_notice_must_name_its_licence_and_version(spark):
+    others = [
+        "Licensed under the Artistic License",
+        "Licensed under the Apache License, Version 1.1",
+        "Licensed under the BSD 4-Clause License",
+        "Licensed under the GNU Lesser General Public License, version 2",
+        "Licensed under CC BY 3.0",
+        "todos los derechos humanos",
+    ]
+    assert notices(spark, others) == [[]] * len(others)
+    own = {"Zlib": ["Licensed under the zlib License"]}
+    found = notices(spark, ["Offered under the zlib License", others[0]], templates=own)
+    assert found == [[("Zlib", 0.8, "under the zlib License")], []]
+
+
 def test_odd_texts(spark):
     far_down = f"{prose(1, 300_000)} Licensed under CC BY-NC 4.0"
     texts = [None, "", "All", "rights reserved", far_down, far_down, "All rights reserved. " * 500]
