@@ -7,6 +7,7 @@ The factors are kept orthogonal, so that a word has one theme. Matrix and factor
 
 import json
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from starsift.common.costly import unnest
 from starsift.common.ranking import top_per_group
 from starsift.common.scratch import materialize, temporary_tables
 from starsift.common.settings import small_table
-from starsift.common.sizing import spread
+from starsift.common.sizing import is_small, spread
 from starsift.common.skew import skew_join
 from starsift.functions.keywords import Rules, match_topics
 from starsift.functions.text import Analyzer, split_sentences
@@ -30,7 +31,12 @@ _REACH = 3
 # Only the part of a pair's count that lies this many standard errors above chance is a link.
 _STANDARD_ERRORS = 2
 
-_FACTORISATION_STEPS = 6
+# Factors have settled once a step changes no word's theme, and no weight by more than this.
+_TOLERANCE = 1e-6
+
+# Factors that still move after this many steps are an error, not a result.
+_MAX_STEPS = 10_000
+_UNSETTLED = f"the themes did not settle in {_MAX_STEPS:,} steps"
 
 # A keyword weighs at least this share of its theme's heaviest word.
 _MIN_WEIGHT = 0.1
@@ -113,10 +119,15 @@ def _factorise(links: DataFrame, starting_words: list[str]) -> DataFrame:
 
     In a step, every theme pulls on the words linked to its own, and each word goes to the theme
     that pulls hardest. A word also pulls on itself, which keeps two from swapping for ever.
+    Settling can take hundreds of steps, so links that fit in a broadcast take them in memory.
     """
-    spark, start = links.sparkSession, [(word, word, 1.0) for word in starting_words]
-    weights = small_table(spark, start, "word string, theme string, weight double")
-    for _ in range(_FACTORISATION_STEPS):
+    spark, schema = links.sparkSession, "word string, theme string, weight double"
+    if starting_words and is_small(links):
+        return small_table(spark, _factorise_in_memory(links, starting_words), schema)
+
+    weights = small_table(spark, [(word, word, 1.0) for word in starting_words], schema)
+    for _ in range(_MAX_STEPS):
+        before = weights.toDF("word", "old_theme", "old_weight")
         pulled = skew_join(links, weights.withColumnRenamed("word", "other"), ["other"])
         shares = F.inline(F.expr("array((word, 1D as share), (other as word, affinity as share))"))
         pulls = pulled.select("theme", shares, (F.col("affinity") * F.col("weight")).alias("pull"))
@@ -127,7 +138,39 @@ def _factorise(links: DataFrame, starting_words: list[str]) -> DataFrame:
         norms = moved.groupBy("theme").agg(F.sqrt(F.sum(F.pow("weight", 2)))).collect()
         scaled = skew_join(moved, small_table(spark, norms, "theme string, norm double"), ["theme"])
         weights = scaled.select("word", "theme", F.try_divide("weight", "norm").alias("weight"))
-    return weights
+        shift = F.abs(F.zeroifnull("weight") - F.zeroifnull("old_weight"))
+        changed = ~F.col("theme").eqNullSafe(F.col("old_theme")) | (shift > _TOLERANCE)
+        if weights.join(before, "word", "left").where(changed).isEmpty():
+            return weights
+    raise RuntimeError(_UNSETTLED)
+
+
+def _factorise_in_memory(links: DataFrame, starting_words: list[str]) -> list[tuple]:
+    """The rows of ``_factorise``, by the same steps. Theme -1 holds the words not yet reached."""
+    table = links.toArrow()
+    words, word = np.unique(table["word"].to_numpy(), return_inverse=True)
+    other, affinity = words.searchsorted(table["other"].to_numpy()), table["affinity"].to_numpy()
+    # The last name wins among themes that pull equally hard.
+    names = sorted(starting_words, reverse=True)
+    themes, weights = np.full(len(words), -1), np.zeros(len(words))
+    starts = words.searchsorted(names)
+    themes[starts], weights[starts] = range(len(names)), 1
+    for _ in range(_MAX_STEPS):
+        old_themes, old_weights = themes, weights
+        pulls = np.zeros((len(words), len(names) + 1))
+        reached = np.zeros(pulls.shape, bool)
+        for target, share in ((word, 1), (other, affinity)):
+            np.add.at(pulls, (target, themes[other]), affinity * weights[other] * share)
+            reached[target, themes[other]] = True
+        pulls = np.where(reached, pulls.round(9), -1)[:, :-1]
+        themes = np.where(pulls.max(axis=1) >= 0, pulls.argmax(axis=1), -1)
+        weights = pulls.max(axis=1).clip(0)
+        norms = np.sqrt(np.bincount(themes + 1, weights**2))[themes + 1]
+        weights = weights / np.where(norms > 0, norms, 1)
+        if (themes == old_themes).all() and np.abs(weights - old_weights).max() <= _TOLERANCE:
+            placed = np.flatnonzero(themes >= 0)
+            return [(words[n], names[themes[n]], float(weights[n])) for n in placed]
+    raise RuntimeError(_UNSETTLED)
 
 
 def _propose_rules(weights: DataFrame, keywords: int) -> Rules:
