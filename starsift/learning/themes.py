@@ -6,6 +6,7 @@ The factors are kept orthogonal, so that a word has one theme. Matrix and factor
 """
 
 import json
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -34,6 +35,10 @@ _STANDARD_ERRORS = 2
 # Factors have settled once a step changes no word's theme, and no weight by more than this.
 _TOLERANCE = 1e-6
 
+# Words may swap back and forth for this many steps. Each further such step adds this much inertia.
+_FREE_SWAPS = 30
+_INERTIA_STEP = 0.01
+
 # Factors that still move after this many steps are an error, not a result.
 _MAX_STEPS = 10_000
 _UNSETTLED = f"the themes did not settle in {_MAX_STEPS:,} steps"
@@ -114,11 +119,28 @@ def _starting_words(links: DataFrame, themes: int) -> list[str]:
     return chosen
 
 
+@dataclass
+class _Inertia:
+    """The extra pull of a word's own theme, per unit of its weight.
+
+    All words move at once, so two groups that pull on each other can trade themes for ever. No
+    eigenvalue of the affinities is below -1. At an inertia of 1 at the latest, every step therefore
+    improves the fit, and no state comes back.
+    """
+
+    swaps: int = 0
+
+    @property
+    def pull(self) -> float:
+        """Nothing at first, and then more with every step in which a word has swapped back."""
+        return max(0, self.swaps - _FREE_SWAPS) * _INERTIA_STEP
+
+
 def _factorise(links: DataFrame, starting_words: list[str]) -> DataFrame:
     """Each ``word`` with its ``theme`` and its ``weight`` in it.
 
     In a step, every theme pulls on the words linked to its own, and each word goes to the theme
-    that pulls hardest. A word also pulls on itself, which keeps two from swapping for ever.
+    that pulls hardest. A word also pulls on itself, the harder the longer words keep swapping.
     Settling can take hundreds of steps, so links that fit in a broadcast take them in memory.
     """
     spark, schema = links.sparkSession, "word string, theme string, weight double"
@@ -126,25 +148,48 @@ def _factorise(links: DataFrame, starting_words: list[str]) -> DataFrame:
         return small_table(spark, _factorise_in_memory(links, starting_words), schema)
 
     weights = small_table(spark, [(word, word, 1.0) for word in starting_words], schema)
+    weights, inertia = weights.withColumn("old_theme", F.col("theme")), _Inertia()
+    has_moved = ~F.col("theme").eqNullSafe(F.col("old_theme"))
     for _ in range(_MAX_STEPS):
-        before = weights.toDF("word", "old_theme", "old_weight")
-        pulled = skew_join(links, weights.withColumnRenamed("word", "other"), ["other"])
-        shares = F.inline(F.expr("array((word, 1D as share), (other as word, affinity as share))"))
-        pulls = pulled.select("theme", shares, (F.col("affinity") * F.col("weight")).alias("pull"))
-        pull = F.round(F.sum(F.col("pull") * F.col("share")), 9).alias("weight")
-        strongest = F.max(F.struct("weight", "theme")).alias("best")
-        moved = pulls.groupBy("word", "theme").agg(pull).groupBy("word").agg(strongest)
-        moved = materialize(moved.select("word", "best.theme", "best.weight"))
-        norms = moved.groupBy("theme").agg(F.sqrt(F.sum(F.pow("weight", 2)))).collect()
-        scaled = skew_join(moved, small_table(spark, norms, "theme string, norm double"), ["theme"])
-        weights = scaled.select("word", "theme", F.try_divide("weight", "norm").alias("weight"))
+        moved = materialize(_strongest_pulls(links, weights, inertia.pull))
+        themes = moved.groupBy("theme").agg(
+            F.sqrt(F.sum(F.pow("weight", 2))).alias("norm"),
+            F.bool_or(has_moved).alias("gained"),
+            F.bool_or(has_moved & (F.col("theme") == F.col("older_theme"))).alias("regained"),
+        )
+        themes = themes.collect()
+        if not themes:
+            return weights.drop("old_theme")
+        norms = F.create_map(*(F.lit(value) for row in themes for value in (row.theme, row.norm)))
+        weights = moved.withColumn("weight", F.try_divide("weight", norms[F.col("theme")]))
+        inertia.swaps += any(row.regained for row in themes)
         shift = F.abs(F.zeroifnull("weight") - F.zeroifnull("old_weight"))
-        changed = ~F.col("theme").eqNullSafe(F.col("old_theme")) | (shift > _TOLERANCE)
-        if weights.join(before, "word", "left").where(changed).isEmpty():
-            return weights
+        if not any(row.gained for row in themes) and weights.where(shift > _TOLERANCE).isEmpty():
+            return weights.select("word", "theme", "weight")
     raise RuntimeError(_UNSETTLED)
 
 
+def _strongest_pulls(links: DataFrame, weights: DataFrame, inertia: float) -> DataFrame:
+    """Each word's next ``theme`` and unscaled ``weight``, beside those that it had before."""
+    pulled = skew_join(links, weights.selectExpr("word as other", "theme", "weight"), ["other"])
+    shares = F.inline(F.expr("array((word, 1D as share), (other as word, affinity as share))"))
+    pulls = pulled.select("theme", shares, (F.col("affinity") * F.col("weight")).alias("pull"))
+    past = {"old_theme": "theme", "older_theme": "old_theme", "old_weight": "weight"}
+    own = weights.select(
+        "word",
+        "theme",
+        F.lit(inertia).alias("share"),
+        F.col("weight").alias("pull"),
+        *(F.col(source).alias(name) for name, source in past.items()),
+    )
+    pull = F.round(F.sum(F.col("pull") * F.col("share")), 9).alias("weight")
+    pulls = pulls.union(own.select(pulls.columns)).groupBy("word", "theme").agg(pull)
+    offers = pulls.select("word", F.struct("weight", "theme").alias("best"))
+    offers = offers.unionByName(own.select("word", *past), allowMissingColumns=True)
+    strongest = offers.groupBy("word").agg(*(F.max(name).alias(name) for name in ["best", *past]))
+    return strongest.select("word", "best.theme", "best.weight", *past)
+
+
 def _factorise_in_memory(links: DataFrame, starting_words: list[str]) -> list[tuple]:
     """The rows of ``_factorise``, by the same steps. Theme -1 holds the words not yet reached."""
     table = links.toArrow()
@@ -155,9 +200,11 @@ def _factorise_in_memory(links: DataFrame, starting_words: list[str]) -> list[tu
     themes, weights = np.full(len(words), -1), np.zeros(len(words))
     starts = words.searchsorted(names)
     themes[starts], weights[starts] = range(len(names)), 1
+    old_themes, inertia = themes, _Inertia()
     for _ in range(_MAX_STEPS):
-        old_themes, old_weights = themes, weights
+        older_themes, old_themes, old_weights = old_themes, themes, weights
         pulls = np.zeros((len(words), len(names) + 1))
+        pulls[np.arange(len(words)), themes] = inertia.pull * weights
         reached = np.zeros(pulls.shape, bool)
         for target, share in ((word, 1), (other, affinity)):
             np.add.at(pulls, (target, themes[other]), affinity * weights[other] * share)
@@ -167,6 +214,7 @@ def _factorise_in_memory(links: DataFrame, starting_words: list[str]) -> list[tu
         weights = pulls.max(axis=1).clip(0)
         norms = np.sqrt(np.bincount(themes + 1, weights**2))[themes + 1]
         weights = weights / np.where(norms > 0, norms, 1)
+        inertia.swaps += bool(((themes != old_themes) & (themes == older_themes)).any())
         if (themes == old_themes).all() and np.abs(weights - old_weights).max() <= _TOLERANCE:
             placed = np.flatnonzero(themes >= 0)
             return [(words[n], names[themes[n]], float(weights[n])) for n in placed]

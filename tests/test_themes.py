@@ -27,3 +27,16 @@ def test_large_and_small_link_tables_settle_alike(spark, monkeypatch):
     found = factors(spark, monkeypatch, edges, ["a", "e"], in_memory=False)
     assert found == [(*row[:2], pytest.approx(row[2], abs=1e-8)) for row in expected]
     assert [theme for _, theme, _ in found] == [*"aaaee"]
+
+
+def test_words_that_keep_trading_themes_settle(spark, monkeypatch):
+    found = factors(spark, monkeypatch, [("a", "b", 0.55)], ["a", "b"], in_memory=True)
+    assert sorted(row[1:] for row in found) == [("a", 1.0), ("b", 1.0)]
+
+
+def test_large_and_small_link_tables_stop_trading_alike(spark, monkeypatch):
+    monkeypatch.setattr(themes, "_FREE_SWAPS", 1)
+    monkeypatch.setattr(themes, "_MAX_STEPS", 10)
+    edges = [("a", "b", 0.985)]
+    expected = factors(spark, monkeypatch, edges, ["a", "b"], in_memory=True)
+    assert factors(spark, monkeypatch, edges, ["a", "b"], in_memory=False) == expected
