@@ -6,6 +6,7 @@ products with few likes. Every like and every link counts, however rare. An auth
 product is the best such chance from any of their likes.
 """
 
+from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
@@ -26,6 +27,18 @@ _SMOOTHING = 50
 # A long run of numbers is listed in pieces of this size, so that no task gets all of it.
 PIECE = 10_000
 
+# A history of up to this many products is gathered in one row. Longer ones stay spread over tasks.
+GATHERED_HISTORY = 2000
+
+
+@dataclass(frozen=True)
+class _Model:
+    """The tables of ``_popularity`` and ``_step_chances``."""
+
+    popularity: DataFrame
+    links: DataFrame
+    products: DataFrame
+
 
 def recommend_products(
     reviews: DataFrame, limit: int = 10, training_ends: date = TRAINING_ENDS, reach: int = 3
@@ -38,40 +51,131 @@ def recommend_products(
     """
     dated = drop_undated(reviews)
     is_training = F.col("review_date") < training_ends
-    candidates = _scored_candidates(dated.where(is_training), limit, reach)
-    best = top_per_group(candidates, ["reviewer_id"], [F.desc("score"), "rank"], limit)
-    rows = materialize(best.select("reviewer_id", "place", "asin", "score"))
-
-    later_likes = filter_sentiment(dated.where(~is_training), POSITIVE).select(*REVIEW_KEY)
-    later_likes = materialize(later_likes.distinct())
-    most_liked = top_per_group(candidates, ["reviewer_id"], ["rank"], limit)
-    hits, baseline_hits = run_together(
-        reviews.sparkSession, *[partial(_hits, lists, later_likes) for lists in (rows, most_liked)]
-    )
+    liked_on = F.min(F.when(F.col("sentiment") == POSITIVE, F.col("review_date")))
+    reviewed = dated.groupBy(*REVIEW_KEY, is_training.alias("trains"))
+    reviewed = materialize(reviewed.agg(liked_on.alias("liked_on")))
+    seen = reviewed.where("trains").drop("trains")
+    later_likes = reviewed.where("not trains and liked_on is not null").select(*REVIEW_KEY)
+
+    likes = seen.where(F.isnotnull("liked_on"))
+    popularity = _popularity(likes)
+    # A like has links to twice ``reach`` of its author's own products, which cannot be offered.
+    chances = _step_chances(_count_links(likes, reach), popularity, limit + 2 * reach)
+    lists = _lists(seen, _Model(popularity, *chances), limit)
+
+    counts = [partial(_hits, lists, asins, later_likes) for asins in ("best.asin", "most_liked")]
+    hits, baseline_hits = run_together(reviews.sparkSession, *counts)
+    rows = lists.select("reviewer_id", F.posexplode("best"))
+    rows = rows.selectExpr("reviewer_id", "pos + 1 as place", "col.asin", "col.score")
     return Learned(rows, {"hits": hits, "baseline_hits": baseline_hits})
 
 
-def _scored_candidates(training: DataFrame, limit: int, reach: int) -> DataFrame:
-    """Every product that can be among an author's best ``limit``, with its ``score`` and ``rank``.
+def _lists(seen: DataFrame, model: _Model, limit: int) -> DataFrame:
+    """Each author's ``best`` unseen products with their scores, and the ``most_liked`` unseen ones.
 
-    These are the first of the most liked products, and of each like's links: so many that ``limit``
-    of them must be unseen. Whatever comes later in a list scores below all of those.
+    The first few links of each like nearly always decide, so the work is linear in the likes.
     """
-    liked_on = F.min(F.when(F.col("sentiment") == POSITIVE, F.col("review_date")))
-    seen = materialize(training.groupBy(*REVIEW_KEY).agg(liked_on.alias("liked_on")))
-    likes = seen.where(F.isnotnull("liked_on"))
-    authors = materialize(seen.groupBy("reviewer_id").agg((F.count("*") + limit).alias("wanted")))
-    popularity = _popularity(likes)
-    links, products = _step_chances(_count_links(likes, reach), popularity)
+    sizes = seen.groupBy("reviewer_id").count()
+    busy = materialize(sizes.where(F.col("count") > GATHERED_HISTORY).select("reviewer_id"))
+    short = skew_join(seen, busy, ["reviewer_id"], "left_anti")
+    lists = materialize(_gathered_lists(short, model, limit))
+    decided = lists.where("is_decided").drop("is_decided")
+    others = materialize(busy.union(lists.where("not is_decided").select("reviewer_id")))
+    if others.isEmpty():
+        return decided
+    rest = materialize(skew_join(seen, others, ["reviewer_id"], "left_semi"))
+    return decided.unionByName(materialize(_spread_lists(rest, model, limit)))
+
+
+def _gathered_lists(seen: DataFrame, model: _Model, limit: int) -> DataFrame:
+    """The lists by each like's ``head``. One ``is_decided`` if no later link could enter it."""
+    top = model.popularity.where(F.col("rank") <= GATHERED_HISTORY + limit)
+    top = top.agg(F.sort_array(F.collect_list(F.struct("rank", "share", "asin")))).scalar()
+    is_like = F.isnotnull("liked_on")
+    heads = model.products.select("asin", "leftover", "head", "next")
+    starts = skew_join(seen.where(is_like), heads, ["asin"], "left").fillna({"leftover": 1.0})
+    rows = starts.unionByName(seen.where(~is_like), allowMissingColumns=True)
+    # Gathering ahead of the shuffle would sort the wide rows, and hardly make them fewer.
+    histories = rows.repartition("reviewer_id").groupBy("reviewer_id")
+    histories = histories.agg(
+        F.collect_list("asin").alias("seen"),
+        F.max("leftover").alias("leftover"),
+        F.flatten(F.collect_list("head")).alias("linked"),
+        F.min("next").alias("next"),
+    )
+
+    def first_unseen(entries: str) -> Column:
+        asins = F.slice(F.array_except(f"{entries}_asins", "seen"), 1, limit)
+        place = partial(F.array_position, f"{entries}_asins")
+        return F.transform(asins, lambda asin: F.element_at(entries, place(asin).cast("int")))
+
+    def by_popularity(product: Column) -> Column:
+        return _offer(F.col("leftover") * product["share"], product["rank"], product["asin"])
+
+    def scored(offer: Column) -> Column:
+        return F.struct(offer["asin"].alias("asin"), (-offer["cost"]).alias("score"))
+
+    lists = (
+        histories.where(F.isnotnull("leftover"))
+        .withColumn("top", F.slice(top, 1, F.size("seen") + limit))
+        .withColumn("top_asins", F.col("top.asin"))
+        .withColumn("favourites", F.transform(first_unseen("top"), by_popularity))
+        .withColumn("offers", F.sort_array(F.concat("linked", "favourites")))
+        .withColumn("offers_asins", F.col("offers.asin"))
+        .withColumn("best", first_unseen("offers"))
+    )
+    beats_next = (F.get("best", limit - 1) <= F.col("next")).eqNullSafe(True)
+    return lists.select(
+        "reviewer_id",
+        F.transform("best", scored).alias("best"),
+        F.col("favourites.asin").alias("most_liked"),
+        (F.isnull("next") | beats_next).alias("is_decided"),
+    )
+
+
+def _offer(score: Column, rank: Column, asin: Column) -> Column:
+    """A struct that sorts the best offers first."""
+    return F.struct((-score).alias("cost"), rank.alias("rank"), asin.alias("asin"))
 
-    starts = skew_join(likes, authors, ["reviewer_id"])
+
+def _spread_lists(seen: DataFrame, model: _Model, limit: int) -> DataFrame:
+    """The lists for histories of any length.
+
+    The heads give a ``floor`` under an author's scores. Only links that reach it are followed on.
+    """
+    authors = materialize(seen.groupBy("reviewer_id").agg((F.count("*") + limit).alias("wanted")))
+    products = model.products.withColumn("depth", F.size("head")).drop("head")
+    starts = skew_join(seen.where(F.isnotnull("liked_on")), authors, ["reviewer_id"])
     starts = materialize(skew_join(starts, products, ["asin"], "left").fillna({"leftover": 1.0}))
-    last = F.least("last", F.col("first") + F.col("wanted") - 1)
-    linked = skew_join(_numbers(starts, F.col("first"), last, "link"), links, ["link"])
+
+    best_of = partial(top_per_group, group=["reviewer_id"], limit=limit)
+    by_score = [F.desc("score"), "rank"]
+    floors = best_of(_scored_candidates(starts, seen, model), order=by_score)
+    floors = floors.where(F.col("place") == limit).selectExpr("reviewer_id", "score as floor")
+    depth = F.when(-F.col("next.cost") < F.col("floor"), F.col("depth")).otherwise(F.col("wanted"))
+    starts = skew_join(starts, materialize(floors), ["reviewer_id"], "left")
+    candidates = _scored_candidates(starts.withColumn("depth", depth), seen, model)
+
+    entries = F.sort_array(F.collect_list(F.struct("place", "asin", "score")))
+    best = best_of(candidates, order=by_score).groupBy("reviewer_id")
+    best = best.agg(F.transform(entries, lambda entry: entry.dropFields("place")).alias("best"))
+    most_liked = best_of(candidates, order=["rank"]).groupBy("reviewer_id")
+    return best.join(most_liked.agg(F.collect_list("asin").alias("most_liked")), "reviewer_id")
+
+
+def _scored_candidates(starts: DataFrame, seen: DataFrame, model: _Model) -> DataFrame:
+    """The unseen products that are on offer to each author, with their ``score`` and ``rank``.
+
+    These are the first ``wanted`` of the most liked products, and the first ``depth`` of each
+    like's links. Whatever comes later in a list scores below all of those.
+    """
+    last = F.least("last", F.col("first") + F.col("depth") - 1)
+    linked = skew_join(_numbers(starts, F.col("first"), last, "link"), model.links, ["link"])
 
     leftovers = starts.groupBy("reviewer_id", "wanted").agg(F.max("leftover").alias("leftover"))
     favourites = _numbers(materialize(leftovers), F.lit(1), F.col("wanted"), "rank")
-    favourites = skew_join(favourites, popularity, ["rank"]).withColumn("score", _by_popularity())
+    favourites = skew_join(favourites, model.popularity, ["rank"])
+    favourites = favourites.withColumn("score", _by_popularity())
 
     # Seen products are dropped in the same shuffle that picks each product's best offer.
     offers = linked.selectExpr("reviewer_id", "target as asin", "score", "rank")
@@ -109,9 +213,12 @@ def _count_links(likes: DataFrame, reach: int) -> DataFrame:
     return materialize(both_ways.groupBy("asin", "target").count())
 
 
-def _step_chances(counts: DataFrame, popularity: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _step_chances(
+    counts: DataFrame, popularity: DataFrame, depth: int
+) -> tuple[DataFrame, DataFrame]:
     """All links, numbered best first by product; and each product's range of them and ``leftover``.
 
+    A product also lists its first ``depth`` links as its ``head``, and the ``next`` one, if any.
     Counts are discounted (Ney, Essen and Kneser, 1994), the more so the more links are seen once.
     """
     once, twice = counts.agg(*(F.count_if(F.col("count") == n) for n in (1, 2))).first()
@@ -125,8 +232,12 @@ def _step_chances(counts: DataFrame, popularity: DataFrame) -> tuple[DataFrame,
     links = skew_join(links, popularity.withColumnRenamed("asin", "target"), ["target"])
     links = number_rows(links.withColumn("score", score), ["asin", F.desc("score"), "rank"], "link")
     ranges = F.min("link").alias("first"), F.max("link").alias("last")
-    products = materialize(links.groupBy("asin", "leftover").agg(*ranges))
-    return materialize(links.select("link", "target", "score", "rank")), products
+
+    leading = top_per_group(links, ["asin"], ["link"], depth + 1).groupBy("asin", "leftover")
+    offers = F.sort_array(F.collect_list(_offer(F.col("score"), F.col("rank"), F.col("target"))))
+    heads = leading.agg(F.slice(offers, 1, depth).alias("head"), F.get(offers, depth).alias("next"))
+    products = materialize(heads.join(links.groupBy("asin").agg(*ranges), "asin"))
+    return links.select("link", "target", "score", "rank"), products
 
 
 def _numbers(rows: DataFrame, first: Column, last: Column, name: str) -> DataFrame:
@@ -136,6 +247,8 @@ def _numbers(rows: DataFrame, first: Column, last: Column, name: str) -> DataFra
     return pieces.repartition("reviewer_id", "start").withColumn(name, F.explode(numbers))
 
 
-def _hits(recommended: DataFrame, later_likes: DataFrame) -> int:
-    hits = recommended.join(later_likes, list(REVIEW_KEY), "left_semi")
+def _hits(lists: DataFrame, asins: str, later_likes: DataFrame) -> int:
+    offered = lists.select("reviewer_id", F.col(asins).alias("offered"))
+    met = skew_join(later_likes, offered, ["reviewer_id"])
+    hits = met.where(F.array_contains("offered", F.col("asin")))
     return hits.select("reviewer_id").distinct().count()

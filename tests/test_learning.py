@@ -15,7 +15,7 @@ from starsift.learning.themes import discover_topics
 from starsift.learning.topic_tags import learn_topic_tags
 from starsift.operators.topics import tag_topics
 from starsift.sources.rules import parse_rules
-from tests.support import products_of, review, reviews_of, rows, settings
+from tests.support import products_of, review, reviews_of, rows, settings, shuffled_bytes
 
 BEFORE, AFTER = "12 31, 2022", "1 1, 2023"
 
@@ -122,6 +122,36 @@ class TestRecommendations:
         with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
             assert rows(recommend_products(awkward.reviews.repartition(5)).rows) == whole
 
+    def test_links_beyond_the_first_few_are_followed_where_they_matter(self, spark, monkeypatch):
+        baskets = [["hub", f"P{n:02}"] for n in range(30) for _ in range(20)]
+        baskets += [[f"popular{n}"] for n in range(10) for _ in range(25)]
+        records = [
+            review(asin, f"U{n}", review_time=BEFORE)
+            for n, basket in enumerate(baskets)
+            for asin in basket
+        ]
+        records += [review(f"P{n:02}", "picky", 1.0, review_time=BEFORE) for n in range(18)]
+        reviews = reviews_of(spark, *records, review("hub", "picky", review_time=BEFORE))
+        gathered = rows(recommend_products(reviews).rows)
+        offered = [asin for author, _, asin, _ in gathered if author == "picky"]
+        assert offered == [f"P{n}" for n in range(18, 28)]
+        monkeypatch.setattr(recommend, "GATHERED_HISTORY", 0)
+        assert rows(recommend_products(reviews).rows) == gathered
+
+    def test_the_shuffle_grows_no_faster_than_the_histories(self, spark):
+        def shuffle_for(likes):
+            random = Random(6)
+            records = [
+                review(f"P{asin}", f"U{n}", review_time=f"1 1, {1000 + place}")
+                for n in range(150)
+                for place, asin in enumerate(random.sample(range(300), likes))
+            ]
+            reviews = reviews_of(spark, *records)
+            with settings(spark, {"spark.starsift.broadcastBytes": "20000"}):
+                return shuffled_bytes(spark, lambda: recommend_products(reviews).rows)
+
+        assert 0 < shuffle_for(160) <= 4.5 * shuffle_for(40)
+
     def test_shared_likes_outweigh_popularity(self, spark):
         baskets = [["tent", "tarp"]] * 30 + [["kettle"]] * 40 + [["tent"]]
         records = [
