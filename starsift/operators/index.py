@@ -3,21 +3,30 @@
 An index is partitioned by document and sorted by lexeme within each file. Building it therefore
 shuffles no postings, a common word is spread over all files, and Parquet's page statistics let a
 lookup skip most of each file.
+
+A file covers a bounded amount of text. Its postings are thus sorted in memory, and its keys are few
+enough for Parquet to store each once, in a dictionary.
 """
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.common.pruning import split_by_keys
 from starsift.common.scratch import materialize
-from starsift.common.sizing import is_small, spread
+from starsift.common.sizing import is_small
 from starsift.common.skew import skew_join
 from starsift.functions.text import Analyzer, review_search_text
 from starsift.operators.audits import repeated_keys
 from starsift.schemas import REVIEW_KEY
 
+# One task indexes about this many bytes of keys and text at most. Less than the minimum is not
+# worth a task of its own.
+SEGMENT_BYTES = 8 << 20
+_MIN_SEGMENT_BYTES = 1 << 20
+
 
 def build_title_index(products: DataFrame, analyzer: Analyzer) -> DataFrame:
     """The postings of every product title."""
@@ -32,16 +41,18 @@ def build_review_index(reviews: DataFrame, analyzer: Analyzer) -> DataFrame:
 def build_index(rows: DataFrame, key: Sequence[str], text: Column, analyzer: Analyzer) -> DataFrame:
     """Index ``text``. Rows that repeat a key are numbered separately and pool their positions."""
     repeated = repeated_keys(rows, key)
-    columns = [*key, text.alias("text")]
-    texts = rows.select(columns)
+    texts = rows.select(*key, text.alias("text"))
+    segments = _segments(texts)
     if is_small(repeated):
-        single = skew_join(spread(rows).select(columns), repeated, key, "left_anti")
+        single = skew_join(texts, repeated, key, "left_anti")
     else:
-        # Only the texts that may repeat a key are shuffled; the others keep their clustering.
+        # Only the texts that may repeat a key are shuffled for the join.
         suspects, others = split_by_keys(texts, repeated, key)
         texts = materialize(suspects)
         single = others.union(skew_join(texts, repeated, key, "left_anti"))
     shared = skew_join(texts, repeated, key, "left_semi").distinct()
+    if segments > 1:
+        single = single.repartitionByRange(segments, *key).sortWithinPartitions(*key)
 
     # A pooled list cannot outgrow the longest of its texts.
     pooled = (
@@ -51,7 +62,7 @@ def build_index(rows: DataFrame, key: Sequence[str], text: Column, analyzer: Ana
         .agg(F.sort_array(F.collect_set("position")).alias("positions"))
     )
     postings = row_postings(single, key, F.col("text"), analyzer).unionByName(pooled)
-    return postings.sortWithinPartitions("lexeme")
+    return postings.sortWithinPartitions("lexeme", *key)
 
 
 def row_postings(
@@ -71,3 +82,11 @@ def index_changes(old: DataFrame, new: DataFrame) -> DataFrame:
         .when(F.col("before") != F.col("positions"), "moved")
     )
     return both.select(*key, change.alias("change"), "positions").where(F.isnotnull("change"))
+
+
+def _segments(texts: DataFrame) -> int:
+    """How many tasks index ``texts``. Stored sizes would not tell, as text compresses unevenly."""
+    lengths = [F.zeroifnull(F.octet_length(F.col(name).cast("string"))) for name in texts.columns]
+    size = texts.agg(F.sum(sum(lengths))).first()[0] or 0
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    return max(ceil(size / SEGMENT_BYTES), min(cores, size // _MIN_SEGMENT_BYTES))
