@@ -1,20 +1,28 @@
 """Check keys and limits, and profile columns. Audits report; they never remove a row."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import reduce
+from itertools import batched
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructType
 
 from starsift.common.scratch import materialize
 from starsift.common.sizing import spread
+from starsift.common.skew import skew_join
 from starsift.functions.cleaning import key_too_long, price_out_of_range
 from starsift.operators.estimates import distinct_sketch
 from starsift.schemas import KEY_LENGTHS, Table
 
 _DIGEST_BYTES = 32
 
+# A task sums this many Arrow batches up at a time.
+_BATCHES_PER_CHUNK = 64
+
 
 def conform_types(frame: DataFrame, table: Table) -> DataFrame:
     """Keep the columns of ``table``, in its order and types. Decimals round half away from zero."""
@@ -33,18 +41,27 @@ def repeated_keys(frame: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def key_summary(frame: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row that counts a table's rows, its products and its repeated keys."""
-    per_product = (
-        frame.groupBy(*key)
-        .count()
-        .groupBy("asin")
-        .agg(F.sum("count").alias("rows"), F.count_if(F.col("count") > 1).alias("repeats"))
-    )
-    totals = per_product.agg(
-        F.zeroifnull(F.sum("rows")).alias("row_count"),
-        F.count("asin").alias("product_count"),
-        F.zeroifnull(F.sum("repeats")).alias("repeated_keys"),
-    )
-    return totals.withColumn("key_ok", F.col("repeated_keys") == 0)
+    return _summary(_key_counts(frame, key))
+
+
+def sorted_key_summary(frame: DataFrame, key: Sequence[str], owner: Sequence[str]) -> DataFrame:
+    """``key_summary`` for files sorted by ``key``. Shuffles a row per ``owner``, not per key.
+
+    ``owner`` is a part of the key that includes ``asin``. No key repeats within a strictly
+    ascending run of rows, so only owners with rows in several runs have their keys counted. The
+    order is tested and not assumed: unsorted files give the same result at a higher cost.
+    """
+    is_split = (F.min("run") != F.max("run")).alias("is_split")
+    owners = _ascending_runs(frame, key, owner).groupBy(*owner)
+    owners = materialize(owners.agg(F.sum("rows").alias("rows"), is_split))
+    counts = owners.where("not is_split").select("asin", "rows", F.lit(0).alias("repeats"))
+    # Structs are equal even where both have a null.
+    whole_owner = F.struct(*owner).alias("owner")
+    split = materialize(owners.where("is_split").select(whole_owner))
+    if not split.isEmpty():
+        suspects = skew_join(frame.select(*key, whole_owner), split, ["owner"], "left_semi")
+        counts = counts.union(_key_counts(suspects, key))
+    return _summary(counts)
 
 
 def key_problems(frame: DataFrame, key: Sequence[str]) -> list[str]:
@@ -100,6 +117,45 @@ def by_table(results: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named)
 
 
+def _key_counts(frame: DataFrame, key: Sequence[str]) -> DataFrame:
+    counts = frame.groupBy(*key).count()
+    return counts.selectExpr("asin", "count as rows", "int(count > 1) as repeats")
+
+
+def _ascending_runs(frame: DataFrame, key: Sequence[str], owner: Sequence[str]) -> DataFrame:
+    """Counts of each ``owner``'s ``rows`` in each ``run`` of strictly ascending keys."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last_row, last_run = None, 0
+        for chunk in batched(filter(len, batches), _BATCHES_PER_CHUNK):
+            rows = pa.Table.from_batches(chunk)
+            before = pa.concat_tables([last_row or rows[:1], rows[:-1]])
+            ascends = False
+            for name in reversed(key):
+                pair = before[name], rows[name]
+                ascends = pc.if_else(pc.equal(*pair), ascends, pc.less(*pair))
+            runs = last_run + np.cumsum(~ascends.fill_null(False).to_numpy())
+            last_row, last_run = rows[-1:], runs[-1]
+            groups = rows.append_column("run", [runs]).group_by([*owner, "run"], use_threads=False)
+            sizes = groups.aggregate([([], "count_all")]).rename_columns({"count_all": "rows"})
+            yield from sizes.select([*owner, "run", "rows"]).to_batches()
+
+    schema = StructType([frame.schema[name] for name in owner]).add("run", "long")
+    sizes = frame.select(*key).mapInArrow(count, schema.add("rows", "long"))
+    return sizes.withColumn("run", F.shiftleft("run", 24) + F.spark_partition_id())
+
+
+def _summary(counts: DataFrame) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in ("rows", "repeats")]
+    per_product = counts.groupBy("asin").agg(*sums)
+    totals = per_product.agg(
+        F.zeroifnull(F.sum("rows")).alias("row_count"),
+        F.count("asin").alias("product_count"),
+        F.zeroifnull(F.sum("repeats")).alias("repeated_keys"),
+    )
+    return totals.withColumn("key_ok", F.col("repeated_keys") == 0)
+
+
 def _profile(frame: DataFrame, distinct: Callable[[str], Column]) -> DataFrame:
     profiles = [
         F.struct(

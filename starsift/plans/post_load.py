@@ -12,6 +12,7 @@ from starsift.operators.audits import (
     approx_table_statistics,
     by_table,
     key_summary,
+    sorted_key_summary,
     table_statistics,
 )
 from starsift.operators.feed import rows_replaced_by
@@ -53,7 +54,11 @@ def post_load(warehouse: Warehouse, analyzer: Analyzer) -> DataFrame:
             rows = before.read(table.name)
         else:
             continue
-        checks[table.name] = key_summary(rows, table.key)
+        if table in SERVING_TABLES:
+            checks[table.name] = key_summary(rows, table.key)
+        else:
+            document = [name for name in table.key if name != "lexeme"]
+            checks[table.name] = sorted_key_summary(rows, table.key, document)
         profiles[table.name] = approx_table_statistics(rows)
 
     reports = {KEY_CHECKS: by_table(checks), COLUMN_STATISTICS: by_table(profiles)}
