@@ -1,7 +1,8 @@
 from pyspark.sql import functions as F
 
 from starsift.operators import index
-from tests.support import review, reviews_of, rows
+from starsift.queries import searching
+from tests.support import assert_matches_sql, review, reviews_of, rows
 
 
 def test_no_task_indexes_much_more_than_a_segment_of_text(spark, analyzer, monkeypatch):
@@ -16,3 +17,12 @@ def test_no_task_indexes_much_more_than_a_segment_of_text(spark, analyzer, monke
     tasks = postings.withColumn("task", F.spark_partition_id()).groupBy("task")
     assert max(size for _, size in rows(tasks.agg(F.count_distinct("reviewer_id")))) <= 60
     assert rows(postings) == whole
+
+
+def test_saved_searches_are_answered_from_all_segments(spark, awkward, monkeypatch):
+    texts = awkward.reviews.where(F.isnotnull("summary"))
+    size = texts.agg(F.sum(F.octet_length("review_text"))).first()[0]
+    monkeypatch.setattr(index, "SEGMENT_BYTES", size // 12, raising=False)
+    found = searching.search_reviews_indexed(spark, awkward.folder)
+    assert sum("review_index" in file for file in found.inputFiles()) >= 12
+    assert assert_matches_sql(found, searching.SEARCH_REVIEWS_INDEXED_SQL, awkward.folder) > 0
