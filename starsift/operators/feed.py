@@ -27,8 +27,7 @@ def winning_messages(messages: DataFrame, stored: DataFrame) -> DataFrame:
 
     This is what makes the cut of the feed, the order of its batches and redeliveries irrelevant.
     """
-    latest = top_per_group(messages, REVIEW_KEY, [F.desc(name) for name in MESSAGE_ORDER], 1)
-    latest = latest.drop("place")
+    latest = _latest(messages)
     if "feed_id" not in stored.columns:
         return latest
     from_feed = stored.where(F.isnotnull("feed_id"))
@@ -47,15 +46,27 @@ def rows_replaced_by(winners: DataFrame, stored: DataFrame) -> DataFrame:
     return skew_join(suspects, keys, REVIEW_KEY, "left_semi")
 
 
-def with_lasting_ids(winners: DataFrame, stored: DataFrame) -> DataFrame:
-    """Give an edit the ``id`` of the review that it replaces, and a new review an unused one.
+def winners_with_lasting_ids(messages: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ``winning_messages``, each with the ``id`` of the review it replaces or an unused one.
 
     Of several replaced ids the highest lives on, so the highest of all is never given out again.
+    One lookup in ``stored`` finds both a key's id and its last message.
     """
-    replaced = rows_replaced_by(winners, stored.select(*REVIEW_KEY, "id"))
-    known = materialize(replaced.groupBy(*REVIEW_KEY).agg(F.max("id").alias("id")))
-    numbered = skew_join(winners, known, REVIEW_KEY, "left")
-    return numbered.withColumn("id", F.coalesce("id", unused_ids(stored)))
+    latest, sent = materialize(_latest(messages)), F.struct(*MESSAGE_ORDER)
+    if "feed_id" not in stored.columns:
+        kinds = dict(messages.dtypes)
+        stored = stored.withColumns({name: F.lit(None).cast(kinds[name]) for name in MESSAGE_ORDER})
+    keys = latest.select(*REVIEW_KEY)
+    suspects, _ = split_by_keys(stored, keys, REVIEW_KEY)
+    if is_small(keys):
+        suspects = skew_join(suspects, keys, REVIEW_KEY, "left_semi")
+    last_sent = F.max(F.when(F.isnotnull("feed_id"), sent)).alias("known")
+    known = materialize(suspects.groupBy(*REVIEW_KEY).agg(F.max("id").alias("id"), last_sent))
+
+    # Both sides have one row per key, so no key is hot.
+    met = latest.join(F.broadcast(known) if is_small(known) else known, list(REVIEW_KEY), "left")
+    winners = met.where(F.isnull("known") | (sent > F.col("known")))
+    return winners.select(*messages.columns, F.coalesce("id", unused_ids(stored)).alias("id"))
 
 
 def unused_ids(stored: DataFrame) -> Column:
@@ -112,3 +123,8 @@ def sittings(activity: DataFrame) -> DataFrame:
             F.sum("negative").alias("negative"),
         )
     )
+
+
+def _latest(messages: DataFrame) -> DataFrame:
+    order = [F.desc(name) for name in MESSAGE_ORDER]
+    return top_per_group(messages, REVIEW_KEY, order, 1).drop("place")

@@ -14,8 +14,8 @@ from starsift.operators.feed import (
     MESSAGE_ORDER,
     recounted_totals,
     rows_replaced_by,
+    winners_with_lasting_ids,
     winning_messages,
-    with_lasting_ids,
 )
 from starsift.operators.index import build_review_index, build_title_index, index_changes
 from starsift.operators.reviews import clean_reviews
@@ -64,9 +64,8 @@ def stage_merge(warehouse: Warehouse, feed: DataFrame, analyzer: Analyzer) -> li
     stored = warehouse.read(REVIEWS.name)
     messages = clean_reviews(feed)
     kept = [name for name in messages.columns if name in (*stored.columns, *MESSAGE_ORDER)]
-    winners = winning_messages(messages.select(*kept).drop("id"), stored)
-    if "id" in stored.columns:
-        winners = with_lasting_ids(materialize(winners), stored)
+    choose = winners_with_lasting_ids if "id" in stored.columns else winning_messages
+    winners = choose(messages.select(*kept).drop("id"), stored)
     reviews = warehouse.stage_changes(REVIEWS.name, winners, REVIEW_KEY)
     winners = warehouse.read_staged(reviews)
 

@@ -1,8 +1,11 @@
 from datetime import datetime
+from unittest.mock import patch
 
 import pytest
 
+from starsift.common import pruning
 from starsift.operators.index import build_review_index, build_title_index
+from starsift.operators.reviews import clean_reviews
 from starsift.plans.load import OVERSIZED_SUMS
 from starsift.plans.merge import merge_feed, update_review_index
 from starsift.serving import find_products
@@ -91,3 +94,14 @@ def test_an_index_update_reports_its_changes_and_applies_once(spark, shop, analy
     assert rows(changes.where("asin = 'A9'"), "change") == [("removed",)] * 4
     assert update_review_index(shop, feed, analyzer).isEmpty()
     assert shop.read("review_index").where("asin = 'A9'").isEmpty()
+
+
+def test_one_lookup_finds_lasting_ids_and_outdated_messages(spark, warehouse, nothing_is_small):
+    stored = clean_reviews(input_table(spark, "review_feed", LATE[:2]))
+    warehouse.replace("reviews", stored.withColumn("id", stored.feed_id * 10))
+    edits = [*EARLY, message(7, 8, "A3", "U8", 1.0, "later")]
+    with patch("starsift.operators.feed.split_by_keys", wraps=pruning.split_by_keys) as lookup:
+        merge_feed(warehouse, input_table(spark, "review_feed", edits))
+    assert lookup.call_count == 1
+    kept, edited, new = rows(warehouse.read("reviews"), "id", "feed_id")
+    assert (kept, edited, new[1]) == ((40, 4), (50, 7), 3)
