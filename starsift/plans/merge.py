@@ -53,9 +53,11 @@ def merge_feed(
 
 def update_review_index(warehouse: Warehouse, feed: DataFrame, analyzer: Analyzer) -> DataFrame:
     """Apply a batch like ``merge_feed``, and return the postings that it changed."""
-    before = warehouse.read(REVIEW_INDEX.name)
+    before, reviews = warehouse.read(REVIEW_INDEX.name), warehouse.read(REVIEWS.name)
     written = _merge(warehouse, feed, analyzer)
-    replaced = rows_replaced_by(written[REVIEWS.name], before)
+    # New reviews have no old postings. Without their keys, far less of the index is shuffled.
+    edited = rows_replaced_by(written[REVIEWS.name], reviews.select(*REVIEW_KEY)).distinct()
+    replaced = rows_replaced_by(materialize(edited), before)
     return index_changes(replaced, written[REVIEW_INDEX.name].where(F.isnotnull("lexeme")))
 
 

@@ -1,16 +1,25 @@
 from datetime import datetime
+from hashlib import sha512
 from unittest.mock import patch
 
 import pytest
 
-from starsift.common import pruning
+from starsift.common import pruning, sizing
 from starsift.operators.index import build_review_index, build_title_index
 from starsift.operators.reviews import clean_reviews
 from starsift.plans.load import OVERSIZED_SUMS
 from starsift.plans.merge import merge_feed, update_review_index
 from starsift.serving import find_products
 from tests.shop import assert_tables_agree
-from tests.support import input_table, review, rows, stopped_at_commit
+from tests.support import (
+    input_table,
+    review,
+    reviews_of,
+    rows,
+    settings,
+    shuffled_bytes,
+    stopped_at_commit,
+)
 
 
 def message(feed_id, day, asin, author, overall, text):
@@ -105,3 +114,22 @@ def test_one_lookup_finds_lasting_ids_and_outdated_messages(spark, warehouse, no
     assert lookup.call_count == 1
     kept, edited, new = rows(warehouse.read("reviews"), "id", "feed_id")
     assert (kept, edited, new[1]) == ((40, 4), (50, 7), 3)
+
+
+def test_many_new_reviews_do_not_shuffle_the_stored_index(spark, warehouse, analyzer, monkeypatch):
+    authors = ["U0", *(sha512(str(n).encode()).hexdigest() for n in range(2000))]
+    messages = [message(n, 1, "A", author, 5.0, None) for n, author in enumerate(authors)]
+    feed = input_table(spark, "review_feed", messages)
+    # The feed's keys fit neither a broadcast nor a filter.
+    monkeypatch.setattr(pruning, "_MIN_WORDS", 1)
+    limits = {sizing.BROADCAST_SETTING: "2000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+    def shuffle_for(words):
+        text = " ".join(f"w{n}" for n in range(words))
+        records = [review("A", f"U{n}", summary="", review_text=text) for n in range(500)]
+        warehouse.replace("reviews", reviews_of(spark, *records))
+        warehouse.replace("review_index", build_review_index(warehouse.read("reviews"), analyzer))
+        with settings(spark, limits):
+            return shuffled_bytes(spark, lambda: update_review_index(warehouse, feed, analyzer))
+
+    assert 0 < shuffle_for(200) <= 1.2 * shuffle_for(2)
