@@ -152,6 +152,25 @@ class TestRecommendations:
 
         assert 0 < shuffle_for(160) <= 4.5 * shuffle_for(40)
 
+    def test_a_like_in_a_long_history_reads_few_links(self, spark, monkeypatch):
+        random, numbers, links_read = Random(7), recommend._numbers, []
+        records = [
+            review(f"P{asin}", f"U{n}", review_time=f"1 1, {1900 + place}")
+            for n in range(60)
+            for place, asin in enumerate(random.sample(range(300), 80))
+        ]
+
+        def counted(starts, first, last, name):
+            numbered = numbers(starts, first, last, name)
+            if name == "link":
+                links_read.append(numbered.count())
+            return numbered
+
+        monkeypatch.setattr(recommend, "_numbers", counted)
+        monkeypatch.setattr(recommend, "GATHERED_HISTORY", 50, raising=False)
+        assert recommend_products(reviews_of(spark, *records)).rows.count() == 600
+        assert 0 < sum(links_read) <= 40 * len(records)
+
     def test_shared_likes_outweigh_popularity(self, spark):
         baskets = [["tent", "tarp"]] * 30 + [["kettle"]] * 40 + [["tent"]]
         records = [
