@@ -9,7 +9,7 @@ is not needed once the application has ended.
 import atexit
 import shutil
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -30,10 +30,10 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/starsift-{application}/{purpose}-{uuid4().hex}"
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` now, once, and return it as a stored table."""
+def materialize(frame: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Compute ``frame`` now, once, and return it as a table stored with Parquet's ``options``."""
     folder = scratch_folder(frame.sparkSession, "table")
-    frame.write.parquet(folder)
+    frame.write.options(**(options or {})).parquet(folder)
     _temporary_folders.get([]).append(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
@@ -51,6 +51,27 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
             filesystem.remove(spark, folder)
 
 
+class TableGroup:
+    """Stored tables that are removed together. Groups can be closed in any order."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._written: list[str] = []
+
+    def store(self, frame: DataFrame) -> DataFrame:
+        """Like ``materialize``, but the table lasts until the group is closed."""
+        token = _temporary_folders.set(self._written)
+        try:
+            return materialize(frame)
+        finally:
+            _temporary_folders.reset(token)
+
+    def close(self) -> None:
+        """Remove the tables that ``store`` has written."""
+        while self._written:
+            filesystem.remove(self._spark, self._written.pop())
+
+
 def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     """Store what ``build`` returns, and remove the tables that it stored on the way."""
     with temporary_tables(spark):

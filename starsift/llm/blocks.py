@@ -1,6 +1,7 @@
 """Run array code over the texts of a table, a block of whole rows at a time."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,16 @@ def share[T](spark: SparkSession, record: T) -> Callable[[], T]:
     return lambda: kind(**fields.value)
 
 
+@contextmanager
+def lend[T](spark: SparkSession, record: T) -> Iterator[Callable[[], T]]:
+    """Like ``share``, but all copies are freed at the end of the block."""
+    kind, fields = type(record), spark.sparkContext.broadcast(vars(record))
+    try:
+        yield lambda: kind(**fields.value)
+    finally:
+        fields.destroy(blocking=True)
+
+
 def map_texts(
     rows: DataFrame,
     compute: Callable[[pa.RecordBatch], Mapping[str, object]],

@@ -8,11 +8,13 @@ The model is stored in additive form. The log-probability of a text is that of a
 words, plus one ``score`` for every occurrence of an n-gram, of any order, that the model holds. No
 lookup depends on another, so scoring is a single join that can be sharded by n-gram.
 
-Counting and scoring both shuffle more than the text weighs, so both run in passes: counting by the
-last word of the n-grams, and scoring by document.
+Counting and scoring both shuffle more than the text weighs, so both run in passes over shards of
+the model. The shard of an n-gram follows from its last word but one, which it has in common with
+its context and with its shorter forms down to two words. That of a single word follows from itself.
 """
 
 from collections.abc import Iterator
+from contextlib import ExitStack, closing
 from dataclasses import dataclass
 from functools import partial, reduce
 from operator import and_
@@ -23,10 +25,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.common.scratch import materialize, materialize_result
+from starsift.common.scratch import TableGroup, materialize, materialize_result, temporary_tables
 from starsift.common.skew import skew_join
-from starsift.llm.blocks import map_texts, share, text_blocks, use_small_batches
-from starsift.llm.passes import in_passes
+from starsift.llm.blocks import lend, map_texts, text_blocks, use_small_batches
+from starsift.llm.passes import count_passes, in_passes, shuffles_freed
 from starsift.llm.words import Texts
 
 # Frequent n-grams would be the hot keys of the join. Every task gets a table of at most this many
@@ -44,20 +46,36 @@ _UNITS_PER_NAT = 1_000_000
 # Discounts for counts of one, two and more, where there is too little text to estimate them.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
+# This format stores sorted hashes by their differences, and scores in as few bits as they need.
+_COMPACT = {"parquet.writer.version": "v2"}
+
 _BOUNDARY_HASH = 0x6A09E667F3BCC908
 _ROTATION = 7
 _MAX_ORDER = 64 // _ROTATION
+_SHARDS = 64
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``ngrams`` has the hashed ``gram``, its ``order``, ``count`` and ``score``.
+    """The tables in ``parts`` have the hashed ``gram``, its order, shard, count and ``score``.
 
-    The one gram of order 0 is the hash of the language, and scores an unknown word.
+    The one gram of order 0 is the hash of the language, and scores an unknown word. The first table
+    has these and the single words; each further one has the longer n-grams of one pass.
     """
 
     order: int
-    ngrams: DataFrame
+    parts: list[DataFrame]
+
+    @property
+    def ngrams(self) -> DataFrame:
+        """The whole model."""
+        return reduce(DataFrame.union, self.parts)
+
+    def shards(self, part: int, parts: int) -> DataFrame:
+        """The n-grams of one pass. If training had the same passes, the others' are not read."""
+        words, *phrases = self.parts
+        ngrams = words.union(phrases[part]) if len(phrases) == parts else self.ngrams
+        return ngrams.where(F.col("shard").isin(*range(part, _SHARDS, parts)))
 
 
 def train_language_model(texts: DataFrame, order: int = 3, min_count: int = 1) -> LanguageModel:
@@ -68,14 +86,34 @@ def train_language_model(texts: DataFrame, order: int = 3, min_count: int = 1) -
     """
     if not 1 <= order <= _MAX_ORDER:
         raise ValueError(f"the order must be from 1 to {_MAX_ORDER}")
-
-    def estimate() -> DataFrame:
-        worded = texts.where(F.col("text").rlike(r"\S"))
-        worded = worded.select("text", F.xxhash64("lang").alias("language"))
-        counts = in_passes(worded, partial(_adjusted_counts, worded, order, min_count))
-        return _scores(counts.where("stored"), _contexts(counts, order), order)
-
-    return LanguageModel(order, materialize_result(texts.sparkSession, estimate))
+    worded = texts.where(F.col("text").rlike(r"\S"))
+    worded = worded.select("text", F.xxhash64("lang").alias("language"))
+    spark = texts.sparkSession
+
+    with shuffles_freed(spark), ExitStack() as stack:
+
+        def new_group() -> TableGroup:
+            return stack.enter_context(closing(TableGroup(spark)))
+
+        source, common = new_group(), new_group()
+        worded = source.store(worded)
+        parts, counts = count_passes(worded), []
+        for part in range(parts):
+            tables = new_group()
+            levels = _levels(_longest_ngrams(worded, order, part, parts), order, tables)
+            contexts = [_contexts(level, size, min_count) for size, level in levels.items()]
+            repeated = common.store(reduce(DataFrame.union, contexts).where("occurs > 1"))
+            counts.append(_Counts(levels, repeated, tables))
+        source.close()
+
+        estimator = _Estimator.of(counts, order, min_count, common)
+        scores = [estimator.word_scores()]
+        # A part's scores take the place of its counts, so the n-grams are on disk only once.
+        for own in counts:
+            if order > 1:
+                scores.append(estimator.phrase_scores(own))
+            own.tables.close()
+    return LanguageModel(order, scores)
 
 
 def with_log_perplexity(texts: DataFrame, model: LanguageModel) -> DataFrame:
@@ -83,31 +121,37 @@ def with_log_perplexity(texts: DataFrame, model: LanguageModel) -> DataFrame:
 
     It is null for a text without words, and for a language that the model does not know.
     """
-    order, known = model.order, model.ngrams.where("order > 0")
-    task_model = share(texts.sparkSession, _TaskModel.of(known))
-    rows = texts.select("key", "lang", "text", F.xxhash64("lang").alias("language"))
-    unknown_word = model.ngrams.where("order = 0").select(F.col("gram").alias("language"), "score")
-    unknown_word = materialize(unknown_word)
-    total = F.col("n_tokens") * F.col("score") + F.col("hot_score") + F.zeroifnull("joined_score")
-    per_token = F.when(F.col("n_tokens") >= order, -total / F.col("n_tokens") / _UNITS_PER_NAT)
+    order = model.order
+    hashed = F.xxhash64("lang").alias("language"), F.xxhash64("text").alias("digest")
+    rows = texts.select("key", "lang", "text", *hashed)
+    identity = ["key", "lang", "language", "digest", "n_tokens"]
 
     def score(part: int, parts: int) -> DataFrame:
-        begun = map_texts(
-            rows.where(F.pmod(F.xxhash64("key"), parts) == part),
-            lambda block: task_model().score(block, order),
-            "n_tokens bigint, hot_score bigint, pending array<struct<gram: bigint, times: bigint>>",
-        )
-        begun = materialize(begun.withColumn("row", F.monotonically_increasing_id()))
+        known = model.shards(part, parts)
+        with lend(texts.sparkSession, _TaskModel.of(known)) as task_model:
+            begun = map_texts(
+                rows,
+                lambda block: task_model().score(block, order, part, parts),
+                "n_tokens long, hot_score long, pending array<struct<gram: long, times: int>>",
+            )
+            begun = materialize(begun.withColumn("row", F.monotonically_increasing_id()))
 
         # Both sides come straight from tables, so adaptive execution splits whatever is still hot.
         pending = begun.select("row", F.inline("pending"))
         found = pending.join(known.select("gram", "score").hint("merge"), "gram")
         sums = found.groupBy("row").agg(F.expr("sum(times * score) AS joined_score"))
-        scored = skew_join(begun.drop("pending"), unknown_word, ["language"], "left")
-        scored = scored.join(sums, "row", "left")
-        return scored.select("key", "lang", per_token.alias("log_perplexity"))
-
-    return in_passes(rows, score)
+        gain = F.col("hot_score") + F.zeroifnull("joined_score")
+        return begun.join(sums, "row", "left").select(*identity, gain.alias("gain"))
+
+    # Every pass gives one row for each copy of an input row.
+    copies = F.expr(f"count(*) div {count_passes(rows)} AS copies")
+    gains = in_passes(rows, score).groupBy(*identity).agg(F.sum("gain").alias("gain"), copies)
+    unknown_word = model.parts[0].where("order = 0").selectExpr("gram AS language", "score")
+    scored = skew_join(gains, materialize(unknown_word), ["language"], "left")
+    scored = scored.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    total = F.expr("n_tokens * score + gain div copies")
+    per_token = F.when(F.col("n_tokens") >= order, -total / F.col("n_tokens") / _UNITS_PER_NAT)
+    return scored.select("key", "lang", per_token.alias("log_perplexity"))
 
 
 def _tokens(block: pa.RecordBatch, order: int) -> tuple[list[np.ndarray], np.ndarray]:
@@ -119,6 +163,22 @@ def _tokens(block: pa.RecordBatch, order: int) -> tuple[list[np.ndarray], np.nda
     return [np.roll(tokens, distance) for distance in range(order)], owners
 
 
+def _places(tokens: list[np.ndarray], part: int, parts: int) -> np.ndarray:
+    """Where those of the longest n-grams end whose shards make up one ``part``."""
+    is_own = np.arange(_SHARDS) % parts == part
+    return np.flatnonzero(is_own[_pivot(tokens).view(np.int64) & (_SHARDS - 1)])
+
+
+def _pivot[T](words: list[T]) -> T:
+    """Of an n-gram's words, last word first, the one that decides its shard."""
+    return words[:2][-1]
+
+
+def _words(size: int) -> list[str]:
+    """The columns with the words of an n-gram, last word first."""
+    return [f"word_{distance}" for distance in range(size)]
+
+
 def _gram(words: list[str]) -> Column:
     """The hash of a language and some words, last word first. ``_TaskModel`` computes the same."""
     gram = F.col("language")
@@ -129,136 +189,210 @@ def _gram(words: list[str]) -> Column:
     return gram
 
 
-def _adjusted_counts(
-    texts: DataFrame, order: int, min_count: int, part: int, parts: int
-) -> DataFrame:
-    """The n-grams of all orders whose last word falls in one ``part`` of the vocabulary.
+def _longest_ngrams(texts: DataFrame, order: int, part: int, parts: int) -> DataFrame:
+    """The language and words of each occurrence of an n-gram of full ``order`` in one ``part``."""
+    names = ["language", *_words(order)]
 
-    Below the highest order, ``adjusted`` counts the words seen before. The n-grams that are not
-    ``stored`` are pooled into rows that stand for so many ``kinds``.
-    """
-    words = [f"word_{distance}" for distance in range(order)]
-
-    def longest_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             tokens, owners = _tokens(block, order)
-            own = tokens[0] % parts == part
+            own = _places(tokens, part, parts)
             columns = [word[own].view(np.int64) for word in tokens]
-            language = block["language"].take(owners[own])
-            yield pa.record_batch([language, *columns], ["language", *words])
+            yield pa.record_batch([block["language"].take(owners[own]), *columns], names)
 
     use_small_batches(texts.sparkSession)
-    schema = ", ".join(f"{name} bigint" for name in ["language", *words])
-    level = texts.mapInArrow(longest_ngrams, schema).withColumn("count", F.lit(1))
-    levels = []
-    for size in range(order, 0, -1):
+    return texts.mapInArrow(find, ", ".join(f"{name} bigint" for name in names))
+
+
+def _levels(longest: DataFrame, order: int, tables: TableGroup) -> dict[int, DataFrame]:
+    """Count the ``longest`` n-grams, and their shorter forms down to two words, by size.
+
+    Below the highest order, ``adjusted`` counts the words seen before.
+    """
+    level, levels = longest.withColumn("count", F.lit(1)), {}
+    for size in (order, *range(order - 1, 1, -1)):
         totals = F.sum("count").alias("count"), F.count("*").alias("adjusted")
-        level = materialize(level.groupBy("language", *words[:size]).agg(*totals))
-        keys = {"gram": words[:size], "context": words[1:size], "suffix": words[: size - 1]}
-        hashed = [_gram(key).alias(name) for name, key in keys.items()]
-        order_of = F.lit(size).alias("order")
-        levels.append(level.select("language", order_of, *hashed, "count", "adjusted"))
-
-    is_stored = (F.col("order") == 1) | (F.col("count") >= min_count)
-    counts = reduce(DataFrame.union, levels).withColumns({"stored": is_stored, "kinds": F.lit(1)})
-    # Most n-grams are rare ones of the highest order, and ``_contexts`` does without theirs.
-    context = F.when(F.col("order") < order, F.col("context")).alias("context")
-    rare = counts.where("NOT stored").groupBy("language", "order", context, "adjusted", "stored")
-    pooled = rare.agg(F.count("*").alias("kinds"))
-    return counts.where("stored").unionByName(pooled, allowMissingColumns=True)
-
-
-def _discounts(counts: DataFrame) -> DataFrame:
-    """The three ``discounts`` of each language and order, from its counts of counts."""
-    seen = {times: F.expr(f"sum(if(adjusted = {times}, kinds, 0))") for times in (1, 2, 3, 4)}
+        level = level.groupBy("language", *_words(size)).agg(*totals)
+        # A sorted word takes less room.
+        level = levels[size] = tables.store(level.sortWithinPartitions(_pivot(_words(size))))
+    return levels
+
+
+def _contexts(level: DataFrame, size: int, min_count: int) -> DataFrame:
+    """Sum up the n-grams of one ``size`` by their ``context``, which ``occurs`` so many times.
+
+    Of their ``total``, a part is ``left_out`` of the model; ``bands`` counts the rest by discount.
+    """
+    is_stored = F.col("count") >= min_count
+    band = F.when(is_stored, F.least("adjusted", F.lit(3)))
+    contexts = level.groupBy(_gram(_words(size)[1:]).alias("context")).agg(
+        F.sum("count").alias("occurs"),
+        F.sum("adjusted").alias("total"),
+        F.sum(F.when(is_stored, 0).otherwise(F.col("adjusted"))).alias("left_out"),
+        F.array(*(F.count_if(band == k) for k in (1, 2, 3))).alias("bands"),
+    )
+    return contexts.withColumn("order", F.lit(size))
+
+
+def _discounts(levels: list[tuple[int, DataFrame]]) -> DataFrame:
+    """Each language's three ``discounts`` by order, from its counts of counts."""
+    counts = [level.select("language", F.lit(n).alias("order"), "adjusted") for n, level in levels]
+    seen = {times: F.count_if(F.col("adjusted") == times) for times in (1, 2, 3, 4)}
     scale = F.try_divide(seen[1], seen[1] + 2 * seen[2])
     estimates = {k: k - (k + 1) * scale * F.try_divide(seen[k + 1], seen[k]) for k in (1, 2, 3)}
     usable = reduce(and_, [(value > 0) & (value < k) for k, value in estimates.items()])
     fallback = F.lit(list(_FALLBACK_DISCOUNTS))
-    discounts = F.when(usable, F.array(*estimates.values())).otherwise(fallback)
-    return materialize(counts.groupBy("language", "order").agg(discounts.alias("discounts")))
+    three = F.when(usable, F.array(*estimates.values())).otherwise(fallback).alias("three")
+    by_order = reduce(DataFrame.union, counts).groupBy("language", "order").agg(three)
+    discounts = F.map_from_entries(F.collect_list(F.struct("order", "three")))
+    return by_order.groupBy("language").agg(discounts.alias("discounts"))
 
 
-def _contexts(counts: DataFrame, order: int) -> DataFrame:
-    """The ``total`` count of each context, and the ``backoff`` weight that it leaves over.
+@dataclass(frozen=True)
+class _Counts:
+    """One part's n-grams by size, kept in ``tables``, and their ``contexts`` that are repeated."""
 
-    A context without stored n-grams leaves everything over, and needs no row. Counts of the highest
-    order are not adjusted, so their total is how often the context itself occurs.
-    """
-    band = F.when(F.col("stored"), F.least("adjusted", F.lit(3)))
-    contexts = counts.groupBy("language", "order", "context").agg(
-        F.sum(F.col("adjusted") * F.col("kinds")).alias("total"),
-        F.sum(F.when(F.col("stored"), F.col("adjusted"))).alias("stored_total"),
-        F.array(*(F.count_if(band == k) for k in (1, 2, 3))).alias("bands"),
-    )
-    longest = counts.where(F.col("stored") & (F.col("order") == order - 1))
-    longest = longest.select(F.col("gram").alias("context"), "count").hint("merge")
-    used = contexts.where(F.isnotnull("stored_total")).join(longest, "context", "left")
-    used = materialize(used.withColumn("total", F.coalesce("count", "total")).drop("count"))
-    discounted = sum(F.col("bands")[k] * F.col("discounts")[k] for k in range(3))
-    backoff = (F.col("total") - F.col("stored_total") + discounted) / F.col("total")
-    followers = sum(F.col("bands")[k] for k in range(3))
-    return materialize(
-        skew_join(used, _discounts(counts), ["language", "order"])
-        .withColumns({"backoff": backoff, "followers": followers})
-        .select("order", "context", "total", "discounts", "backoff", "followers")
-    )
+    levels: dict[int, DataFrame]
+    contexts: DataFrame
+    tables: TableGroup
 
 
-def _scores(ngrams: DataFrame, contexts: DataFrame, order: int) -> DataFrame:
-    """Interpolate from the lowest order up.
+@dataclass(frozen=True)
+class _Estimator:
+    """What all parts have in common, by which the counts of each become scores.
 
-    An n-gram scores what its probability gains over backing off, plus the backoff weight that the
-    next word pays for having it as its context.
+    ``words`` has the probabilities of single words, and ``contexts`` all parts' repeated contexts.
     """
-    discount = F.element_at("discounts", F.least("adjusted", F.lit(3)).cast("int"))
-    own_share = ((F.col("adjusted") - discount) / F.col("total")).alias("own_share")
-    entries = materialize(
-        skew_join(ngrams, contexts, ["order", "context"]).select(
-            "order", "gram", "suffix", "count", "backoff", "followers", own_share
+
+    order: int
+    min_count: int
+    discounts: DataFrame
+    words: DataFrame
+    contexts: DataFrame
+
+    @classmethod
+    def of(
+        cls, counts: list[_Counts], order: int, min_count: int, tables: TableGroup
+    ) -> "_Estimator":
+        shortest = reduce(DataFrame.union, [part.levels[min(order, 2)] for part in counts])
+        adjusted = F.count("*") if order > 1 else F.sum("count")
+        totals = F.sum("count").alias("count"), adjusted.alias("adjusted")
+        with temporary_tables(shortest.sparkSession):
+            words = materialize(shortest.groupBy("language", *_words(1)).agg(*totals))
+            longer = [(n, part.levels[n]) for part in counts for n in range(2, order + 1)]
+            discounts = tables.store(_discounts([(1, words), *longer]))
+
+            # Single words back off to an even choice among all known words and one unknown word.
+            uniform = 1 / (sum(F.col("bands")[k] for k in range(3)) + 1)
+            languages = _contexts(words, 1, 1).withColumnRenamed("context", "language")
+            languages = materialize(languages.join(discounts, "language"))
+            words = _discounted(skew_join(words, languages, ["language"]), 1, 1)
+            words = tables.store(_interpolated(words.withColumn("lower", uniform), "total"))
+        contexts = reduce(DataFrame.union, [part.contexts for part in counts])
+        return cls(order, min_count, discounts, words, contexts)
+
+    def word_scores(self) -> DataFrame:
+        """The model's rows for single words, and for each language's unknown word."""
+        unknown_word = self.words.groupBy(F.col("language").alias("gram")).agg(
+            F.lit(0).alias("order"),
+            F.lit(None).cast("int").alias("shard"),
+            F.max("total").alias("count"),
+            _in_units(F.log(F.max("backed_off"))).alias("score"),
         )
-    )
-    # Single words back off to an even choice among all known words and one unknown word.
-    uniform = 1 / (F.col("followers") + 1)
-    unknown_word = contexts.where("order = 1").select(
-        F.col("context").alias("gram"),
-        F.lit(0).alias("order"),
-        F.col("total").alias("count"),
-        F.log(F.col("backoff") * uniform).alias("score"),
+        return _stored(unknown_word.union(self._scores(self.words, 1)))
+
+    def phrase_scores(self, counts: _Counts) -> DataFrame:
+        """The model's rows for one part's longer n-grams, interpolated from the lowest order up."""
+        level, scores = self.words, []
+        for size in range(2, self.order + 1):
+            lower = level.selectExpr("gram AS suffix", "probability AS lower")
+            keys = {"context": _gram(_words(size)[1:]), "suffix": _gram(_words(size - 1))}
+            level = counts.levels[size].where(F.col("count") >= self.min_count).withColumns(keys)
+            contexts = counts.contexts.where(F.col("order") == size)
+            level = skew_join(level, contexts, ["context"], "left")
+            level = skew_join(level, self.discounts, ["language"])
+            # Both sides come straight from a shuffle, so adaptive execution splits a hot suffix.
+            level = _discounted(level, size, self.min_count).join(lower.hint("merge"), "suffix")
+            level = _interpolated(level)
+            if size < self.order:
+                level = counts.tables.store(level)
+            scores.append(_stored(self._scores(level, size)))
+        return reduce(DataFrame.union, scores)
+
+    def _scores(self, level: DataFrame, size: int) -> DataFrame:
+        """The model's rows for interpolated n-grams of one ``size``.
+
+        An n-gram scores what its probability gains over backing off, plus the backoff weight that
+        the next word pays for having it as its context.
+        """
+        score = F.log(F.col("probability") / F.col("backed_off"))
+        if size < self.order:
+            contexts = self.contexts.where(F.col("order") == size + 1)
+            as_context = contexts.withColumnRenamed("context", "gram").hint("merge")
+            level = level.drop("total").join(as_context, "gram", "left")
+            level = skew_join(level, self.discounts, ["language"])
+            score += F.log(_backoff(size + 1, self.min_count))
+        order = F.lit(size).alias("order")
+        return level.select("gram", order, "shard", "count", _in_units(score).alias("score"))
+
+
+def _backoff(size: int, min_count: int) -> Column:
+    """The weight that a context of n-grams of one ``size`` leaves over for the next lower order.
+
+    Most contexts occur just once. They all leave the same, and so need no row.
+    """
+    discounts = F.col("discounts")[size]
+    discounted = sum(F.col("bands")[k] * discounts[k] for k in range(3))
+    seen_once = discounts[0] if min_count <= 1 else F.lit(1.0)
+    return F.coalesce((F.col("left_out") + discounted) / F.col("total"), seen_once)
+
+
+def _discounted(level: DataFrame, size: int, min_count: int) -> DataFrame:
+    """Add each n-gram's hashes, its ``own_share`` of its context, and the ``backoff`` weight."""
+    discount = F.element_at(F.col("discounts")[size], F.least("adjusted", F.lit(3)).cast("int"))
+    return level.select(
+        "*",
+        _gram(_words(size)).alias("gram"),
+        F.col(_pivot(_words(size))).bitwiseAND(_SHARDS - 1).cast("int").alias("shard"),
+        ((F.col("adjusted") - discount) / F.coalesce("total", F.lit(1))).alias("own_share"),
+        _backoff(size, min_count).alias("backoff"),
     )
 
-    backed_off = F.col("backoff") * F.col("lower")
-    probability = F.col("own_share") + backed_off
-    levels = [entries.where("order = 1").withColumn("lower", uniform)]
-    for size in range(2, order + 1):
-        lower = levels[-1].select(F.col("gram").alias("suffix"), probability.alias("lower"))
-        level = skew_join(entries.where(F.col("order") == size), lower, ["suffix"])
-        levels.append(materialize(level))
 
-    as_context = contexts.select(F.col("context").alias("gram"), F.log("backoff").alias("paid"))
-    score = F.log(probability / backed_off) + F.zeroifnull("paid")
-    known = skew_join(reduce(DataFrame.unionByName, levels), as_context, ["gram"], "left")
-    table = unknown_word.union(known.select("gram", "order", "count", score))
-    return table.withColumn("score", F.rint(F.col("score") * _UNITS_PER_NAT).cast("long"))
+def _interpolated(level: DataFrame, *more: str) -> DataFrame:
+    """Each discounted n-gram's ``probability``, given that of the next ``lower`` order."""
+    level = level.withColumn("backed_off", F.col("backoff") * F.col("lower"))
+    probability = (F.col("own_share") + F.col("backed_off")).alias("probability")
+    return level.select("language", "gram", "shard", "count", "backed_off", probability, *more)
+
+
+def _stored(scores: DataFrame) -> DataFrame:
+    return materialize(scores.sortWithinPartitions("gram"), _COMPACT)
+
+
+def _in_units(nats: Column) -> Column:
+    return F.rint(nats * _UNITS_PER_NAT).cast("long")
 
 
 @dataclass(frozen=True)
 class _TaskModel:
-    """The bounded part of a model that every task gets: hot n-grams, and a filter of all."""
+    """The bounded part of some shards that every task gets: hot n-grams, and a filter of all."""
 
     hot: np.ndarray
     bloom: np.ndarray
 
     @classmethod
     def of(cls, ngrams: DataFrame) -> "_TaskModel":
-        size = 1 << (ngrams.count() // 2).bit_length()
-        hot = np.zeros((min(size, HOT_NGRAMS), 2), np.int64)
+        is_repeated = F.col("count") > 1
+        n_all, n_repeated = ngrams.agg(F.count("*"), F.count_if(is_repeated)).first()
+        hot = np.zeros((min(2 << n_repeated.bit_length(), HOT_NGRAMS), 2), np.int64)
         slot = F.col("gram").bitwiseAND(len(hot) - 1).alias("slot")
-        best = ngrams.groupBy(slot).agg(F.max(F.struct("count", "gram", "score")).alias("best"))
+        commonest = F.max(F.struct("count", "gram", "score")).alias("best")
+        best = ngrams.where(is_repeated).groupBy(slot).agg(commonest)
         slots, *entries = best.select("slot", "best.gram", "best.score").toArrow().columns
         hot[slots.to_numpy()] = np.column_stack(entries)
 
-        bloom = np.zeros(min(size, MAX_FILTER_WORDS), np.int64)
+        bloom = np.zeros(min(1 << (n_all // 4).bit_length(), MAX_FILTER_WORDS), np.int64)
         word = F.shiftright("gram", _FILTER_WORD_SHIFT).bitwiseAND(len(bloom) - 1)
         bits = " | ".join(f"shiftleft(1L, int((gram >> {by}) & 63))" for by in _FILTER_BIT_SHIFTS)
         filled = ngrams.groupBy(word).agg(F.bit_or(F.expr(bits))).toArrow()
@@ -271,14 +405,20 @@ class _TaskModel:
         tests = (words >> ((grams >> by) & 63) for by in _FILTER_BIT_SHIFTS)
         return reduce(np.bitwise_and, tests, 1) == 1
 
-    def score(self, block: pa.RecordBatch, order: int) -> dict[str, object]:
-        """Sum the scores of each text's hot n-grams, and count its other possible ones."""
+    def score(self, block: pa.RecordBatch, order: int, part: int, parts: int) -> dict[str, object]:
+        """In one ``part``, sum the scores of each text's hot n-grams, and count its possible ones.
+
+        The words before a text's tokens are its tokens again, so they stand for the single words.
+        """
         tokens, owners = _tokens(block, order)
-        places, grams = np.arange(len(owners)), block["language"].to_numpy()[owners]
+        places, languages = _places(tokens, part, parts), block["language"].to_numpy()
         hot_score, cold = np.zeros(len(block), np.int64), []
-        for distance, words in enumerate(tokens):
-            word, turn, texts = words[places], _ROTATION * distance, owners[places]
-            grams = grams ^ (word << turn | word >> -turn % 64).view(np.int64)
+        for ngram in [[_pivot(tokens)], *(tokens[:size] for size in range(2, order + 1))]:
+            texts = owners[places]
+            grams = languages[texts]
+            for distance, words in enumerate(ngram):
+                word, turn = words[places], _ROTATION * distance
+                grams = grams ^ (word << turn | word >> -turn % 64).view(np.int64)
             held, scores = self.hot.take(grams & (len(self.hot) - 1), axis=0).T
             known = held == grams
             np.add.at(hot_score, texts, scores * known)
@@ -286,14 +426,14 @@ class _TaskModel:
             others = np.flatnonzero(~known)
             others = others[self.may_hold(grams[others])]
             cold.append(pd.DataFrame({"text": texts[others], "gram": grams[others]}))
-            # The model holds an n-gram only if it also holds it without its first word.
+            # The model holds an n-gram only if it also holds the shorter ones inside it.
             known[others] = True
-            places, grams = places[known], grams[known]
+            places = places[known]
 
         counts = pd.concat(cold).groupby(["text", "gram"])
         texts, grams, times = counts.size().reset_index().to_numpy(np.int64).T
         offsets = np.searchsorted(texts, np.arange(len(block) + 1))
-        pending = pa.StructArray.from_arrays([grams, times], ["gram", "times"])
+        pending = pa.StructArray.from_arrays([grams, times.astype(np.int32)], ["gram", "times"])
         return {
             "n_tokens": np.bincount(owners, minlength=len(block)),
             "hot_score": hot_score,

@@ -10,17 +10,22 @@ from starsift.common.scratch import materialize_result
 from starsift.common.sizing import is_small
 
 # Each pass reads the input again. Their number is fixed, so the work stays linear in the input.
-PASSES = 3
+PASSES = 8
 
 _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+def count_passes(source: DataFrame) -> int:
+    """Into how many parts the work on ``source`` is cut."""
+    return 1 if is_small(source) else PASSES
+
+
 def in_passes(source: DataFrame, build: Callable[[int, int], DataFrame]) -> DataFrame:
     """The union of ``build(part, parts)`` over all parts; a small ``source`` is a single part.
 
     Each part is stored, and whatever it stored or shuffled on the way is freed before the next.
     """
-    spark, parts = source.sparkSession, 1 if is_small(source) else PASSES
+    spark, parts = source.sparkSession, count_passes(source)
     with shuffles_freed(spark):
         stored = [materialize_result(spark, partial(build, part, parts)) for part in range(parts)]
     return reduce(DataFrame.union, stored)

@@ -52,10 +52,9 @@ def classify_by_perplexity(
         trusted = _split_trusted(rows, trusted_ids, max_training_bytes)
         drawn = materialize(trusted.where("trains").select("key"))
         training = skew_join(rows, drawn, ["key"], "left_semi").select("lang", "text").distinct()
-        training, unseen = materialize(training), trusted.where("NOT trains").select("key")
-        model = train_language_model(training, order)
+        unseen = trusted.where("NOT trains").select("key")
 
-        scores = materialize(with_log_perplexity(rows, model).distinct())
+        scores = _scores(rows, training, order)
         held_out = scores.join(unseen, "key", "left_semi")
         judged = attach(scores, language, _thresholds(held_out, quantile, min_held_out))
         thin = judged.where(F.isnull("threshold")).select("key", "lang")
@@ -88,6 +87,14 @@ def _split_trusted(rows: DataFrame, trusted_ids: DataFrame, max_bytes: int | Non
     return attach(sized, F.struct("lang"), shares).select("key", trains)
 
 
+def _scores(texts: DataFrame, training: DataFrame, order: int) -> DataFrame:
+    """Each key's ``log_perplexity`` under a model of ``training``, which is then removed."""
+    return materialize_result(
+        texts.sparkSession,
+        lambda: with_log_perplexity(texts, train_language_model(training, order)).distinct(),
+    )
+
+
 def _judge_pooled(
     thin: DataFrame,
     rows: DataFrame,
@@ -98,10 +105,9 @@ def _judge_pooled(
 ) -> DataFrame:
     """Add ``log_perplexity`` and ``threshold`` to ``thin``, from one model of all languages."""
     pool = F.lit("all")
-    model = train_language_model(training.withColumn("lang", pool), order)
     needed = materialize(thin.select("key").union(unseen).distinct())
     texts = materialize(skew_join(rows, needed, ["key"], "left_semi").withColumn("lang", pool))
-    scores = materialize(with_log_perplexity(texts, model).distinct())
+    scores = _scores(texts, training.withColumn("lang", pool), order)
     overall = _thresholds(scores.join(unseen, "key", "left_semi"), quantile, 1).first().threshold
 
     scores = materialize(thin.join(scores.drop("lang"), "key"))

@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from starsift.common import filesystem, scratch
 from starsift.common.settings import small_table
 from starsift.llm import kneser_ney, passes
 from starsift.llm.perplexity_filter import classify_by_perplexity
@@ -101,6 +102,37 @@ def test_ngrams_seen_once_are_part_of_the_default_model(spark):
     assert found == pytest.approx(expected, abs=1e-5)
 
 
+def test_training_stores_little_more_than_the_model(spark, monkeypatch, tmp_path):
+    def stored_bytes():
+        return sum(file.stat().st_size for file in tmp_path.rglob("*.parquet"))
+
+    def measure_and_remove(spark, folder):
+        sizes.append(stored_bytes())
+        remove(spark, folder)
+
+    sizes, remove = [], filesystem.remove
+    monkeypatch.setattr(filesystem, "remove", measure_and_remove)
+    monkeypatch.setattr(scratch, "_shared_folder", lambda spark: str(tmp_path))
+    monkeypatch.setattr(passes, "is_small", lambda source: False)
+    texts = [prose(n, 1000, 3000) for n in range(100)]
+    table = small_table(spark, [("en", text) for text in texts], "lang string, text string")
+    model = kneser_ney.train_language_model(table)
+    assert model.ngrams.where("order > 0").count() == len(PlainKneserNey(texts, 3, 1).raw)
+    assert max(sizes) < 2 * stored_bytes()
+
+
+def test_a_small_model_scores_every_row_of_a_large_table(spark, monkeypatch):
+    texts = [prose(n, 60, 300) for n in range(3)]
+    records = [(1, texts[0]), (1, texts[0]), (1, texts[1]), (None, texts[2])]
+    table = small_table(spark, records, "key int, text string").withColumn("lang", F.lit("en"))
+    model = kneser_ney.train_language_model(table.distinct())
+    monkeypatch.setattr(passes, "is_small", lambda source: False)
+    found = [row.log_perplexity for row in kneser_ney.with_log_perplexity(table, model).collect()]
+    plain = PlainKneserNey(texts, 3, 1)
+    expected = sorted(plain.log_perplexity(text) for _, text in records)
+    assert sorted(found) == pytest.approx(expected, abs=1e-5)
+
+
 def test_each_language_has_its_own_threshold(spark, nothing_is_small):
     trusted = [("plain", prose(n, 100, 20)) for n in range(80)]
     trusted += [("rich", prose(n, 100, 5000)) for n in range(80)]
