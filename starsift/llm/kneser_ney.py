@@ -10,26 +10,45 @@ lookup depends on another, so scoring is a single join that can be sharded by n-
 
 Counting and scoring both shuffle more than the text weighs, so both run in passes over shards of
 the model. The shard of an n-gram follows from its last word but one, which it has in common with
-its context and with its shorter forms down to two words. That of a single word follows from itself.
+its shorter forms down to two words. That of a single word follows from itself. Within a pass,
+n-grams are shuffled as arrays, to slices of bounded size.
 """
 
 from collections.abc import Iterator
 from contextlib import ExitStack, closing
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
+from math import ceil
 from operator import and_
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.common.scratch import TableGroup, materialize, materialize_result, temporary_tables
+from starsift.common.scratch import TableGroup, materialize
+from starsift.common.sizing import estimated_bytes
 from starsift.common.skew import skew_join
-from starsift.llm.blocks import lend, map_texts, text_blocks, use_small_batches
+from starsift.llm.blocks import lend, text_blocks, use_small_batches
+from starsift.llm.ngram_counts import (
+    BANDS,
+    MAX_ORDER,
+    SEEN,
+    SHARDS,
+    Level,
+    count_contexts,
+    count_counts,
+    count_ngrams,
+    count_words,
+    gram_hashes,
+    pivot,
+    places_in_part,
+    read_levels,
+    tokenize,
+)
+from starsift.llm.ngram_lookup import REQUESTS, Summary, requests, sum_scores
 from starsift.llm.passes import count_passes, in_passes, shuffles_freed
-from starsift.llm.words import Texts
+from starsift.llm.slices import finder, groups, look_up, pack, place, sliced, unpack
 
 # Frequent n-grams would be the hot keys of the join. Every task gets a table of at most this many
 # slots, each with the most frequent n-gram that hashes to it.
@@ -37,8 +56,12 @@ HOT_NGRAMS = 1 << 20
 
 # A Bloom filter of at most this many 64-bit words keeps most unseen n-grams out of the join.
 MAX_FILTER_WORDS = 1 << 22
-_FILTER_BIT_SHIFTS = (0, 6, 12)
-_FILTER_WORD_SHIFT = 18
+
+# Below those bounds, both get one entry for so many bytes of the model, or about four n-grams.
+_BYTES_PER_ENTRY = 40
+
+# A task holds one slice at a time: the n-grams of about this much stored training text at most.
+SLICE_BYTES = 1 << 20
 
 # Scores are whole millionths of a nat, so that their sums do not depend on the order of adding.
 _UNITS_PER_NAT = 1_000_000
@@ -49,33 +72,37 @@ _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 # This format stores sorted hashes by their differences, and scores in as few bits as they need.
 _COMPACT = {"parquet.writer.version": "v2"}
 
-_BOUNDARY_HASH = 0x6A09E667F3BCC908
-_ROTATION = 7
-_MAX_ORDER = 64 // _ROTATION
-_SHARDS = 64
+_PHRASES = "slice long, gram array<long>, score array<int>, count array<long>, order array<tinyint>"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The tables in ``parts`` have the hashed ``gram``, its order, shard, count and ``score``.
+    """Tables of each hashed ``gram`` with its ``order``, ``count`` and ``score``.
 
-    The one gram of order 0 is the hash of the language, and scores an unknown word. The first table
-    has these and the single words; each further one has the longer n-grams of one pass.
+    ``words`` has the single words with their ``shard``, and for each language a gram of order 0:
+    the hash of the language, which scores an unknown word. Each table in ``phrases`` has the longer
+    n-grams of one pass, as arrays that are already dealt to so many ``slices``.
     """
 
     order: int
-    parts: list[DataFrame]
+    slices: int
+    words: DataFrame
+    phrases: list[DataFrame]
 
     @property
     def ngrams(self) -> DataFrame:
-        """The whole model."""
-        return reduce(DataFrame.union, self.parts)
+        """The whole model, with one row per n-gram."""
+        names = ["gram", "order", "count", "score"]
+        longer = [part.select(F.inline(F.arrays_zip(*names))) for part in self.phrases]
+        return reduce(DataFrame.union, longer, self.words.select(*names))
 
-    def shards(self, part: int, parts: int) -> DataFrame:
-        """The n-grams of one pass. If training had the same passes, the others' are not read."""
-        words, *phrases = self.parts
-        ngrams = words.union(phrases[part]) if len(phrases) == parts else self.ngrams
-        return ngrams.where(F.col("shard").isin(*range(part, _SHARDS, parts)))
+    def shards(self, part: int, parts: int) -> tuple[DataFrame, int]:
+        """Slices with at least the n-grams of one pass, and about how many bytes they take."""
+        phrases = self.phrases if len(self.phrases) % parts else self.phrases[part::parts]
+        words = self.words.where(F.col("shard").isin(*range(part, SHARDS, parts)))
+        words = sliced(words.select("gram", F.col("score").cast("int"), "count"), self.slices)
+        size = estimated_bytes(self.words) // parts + sum(map(estimated_bytes, phrases))
+        return reduce(DataFrame.union, [table.drop("order") for table in phrases], words), size
 
 
 def train_language_model(texts: DataFrame, order: int = 3, min_count: int = 1) -> LanguageModel:
@@ -84,36 +111,42 @@ def train_language_model(texts: DataFrame, order: int = 3, min_count: int = 1) -
     N-grams of two or more words that occur fewer than ``min_count`` times take part in all counts,
     but are not stored: their probability goes to the next lower order.
     """
-    if not 1 <= order <= _MAX_ORDER:
-        raise ValueError(f"the order must be from 1 to {_MAX_ORDER}")
+    if not 1 <= order <= MAX_ORDER:
+        raise ValueError(f"the order must be from 1 to {MAX_ORDER}")
     worded = texts.where(F.col("text").rlike(r"\S"))
     worded = worded.select("text", F.xxhash64("lang").alias("language"))
     spark = texts.sparkSession
+    use_small_batches(spark)
 
     with shuffles_freed(spark), ExitStack() as stack:
 
         def new_group() -> TableGroup:
             return stack.enter_context(closing(TableGroup(spark)))
 
-        source, common = new_group(), new_group()
+        source, statistics = new_group(), new_group()
         worded = source.store(worded)
-        parts, counts = count_passes(worded), []
-        for part in range(parts):
-            tables = new_group()
-            levels = _levels(_longest_ngrams(worded, order, part, parts), order, tables)
-            contexts = [_contexts(level, size, min_count) for size, level in levels.items()]
-            repeated = common.store(reduce(DataFrame.union, contexts).where("occurs > 1"))
-            counts.append(_Counts(levels, repeated, tables))
+        parts = count_passes(worded)
+        needed = ceil(estimated_bytes(worded) / parts / SLICE_BYTES)
+        slices = max(spark.sparkContext.defaultParallelism, needed)
+        tables = [new_group() for _ in range(parts)]
+        counts = [
+            group.store(count_ngrams(worded, order, part, parts, slices))
+            for part, group in enumerate(tables)
+        ]
         source.close()
 
-        estimator = _Estimator.of(counts, order, min_count, common)
-        scores = [estimator.word_scores()]
-        # A part's scores take the place of its counts, so the n-grams are on disk only once.
-        for own in counts:
-            if order > 1:
-                scores.append(estimator.phrase_scores(own))
-            own.tables.close()
-    return LanguageModel(order, scores)
+        all_counts = reduce(DataFrame.union, counts)
+        estimator = _Estimator.of(all_counts, order, min_count, slices, statistics)
+        words, phrases = estimator.word_scores(), []
+        if order > 1:
+            weights = new_group().store(sliced(estimator.weights(), slices))
+            statistics.close()
+            # A part's scores take the place of its counts, so the n-grams are on disk only once.
+            for own, group in zip(counts, tables, strict=True):
+                scores = _phrase_scores(own, weights, min_count, slices)
+                phrases.append(materialize(scores, _COMPACT))
+                group.close()
+    return LanguageModel(order, slices, words, phrases)
 
 
 def with_log_perplexity(texts: DataFrame, model: LanguageModel) -> DataFrame:
@@ -121,147 +154,71 @@ def with_log_perplexity(texts: DataFrame, model: LanguageModel) -> DataFrame:
 
     It is null for a text without words, and for a language that the model does not know.
     """
-    order = model.order
-    hashed = F.xxhash64("lang").alias("language"), F.xxhash64("text").alias("digest")
-    rows = texts.select("key", "lang", "text", *hashed)
-    identity = ["key", "lang", "language", "digest", "n_tokens"]
+    spark, order, slices = texts.sparkSession, model.order, model.slices
+    rows = texts.select("key", "lang", "text", F.xxhash64("lang").alias("language"))
+    rows = rows.withColumn("row", F.xxhash64("key", "language", "text"))
+    use_small_batches(spark)
 
     def score(part: int, parts: int) -> DataFrame:
-        known = model.shards(part, parts)
-        with lend(texts.sparkSession, _TaskModel.of(known)) as task_model:
-            begun = map_texts(
-                rows,
-                lambda block: task_model().score(block, order, part, parts),
-                "n_tokens long, hot_score long, pending array<struct<gram: long, times: int>>",
-            )
-            begun = materialize(begun.withColumn("row", F.monotonically_increasing_id()))
-
-        # Both sides come straight from tables, so adaptive execution splits whatever is still hot.
-        pending = begun.select("row", F.inline("pending"))
-        found = pending.join(known.select("gram", "score").hint("merge"), "gram")
-        sums = found.groupBy("row").agg(F.expr("sum(times * score) AS joined_score"))
-        gain = F.col("hot_score") + F.zeroifnull("joined_score")
-        return begun.join(sums, "row", "left").select(*identity, gain.alias("gain"))
-
-    # Every pass gives one row for each copy of an input row.
-    copies = F.expr(f"count(*) div {count_passes(rows)} AS copies")
-    gains = in_passes(rows, score).groupBy(*identity).agg(F.sum("gain").alias("gain"), copies)
-    unknown_word = model.parts[0].where("order = 0").selectExpr("gram AS language", "score")
-    scored = skew_join(gains, materialize(unknown_word), ["language"], "left")
-    scored = scored.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-    total = F.expr("n_tokens * score + gain div copies")
-    per_token = F.when(F.col("n_tokens") >= order, -total / F.col("n_tokens") / _UNITS_PER_NAT)
+        known, size = model.shards(part, parts)
+        slots = min(size // _BYTES_PER_ENTRY, HOT_NGRAMS)
+        words = min(size // _BYTES_PER_ENTRY, MAX_FILTER_WORDS)
+        # The pass before this one is stored by now, and no longer needs its summary.
+        lent.close()
+        summary = lent.enter_context(lend(spark, Summary.of(known, slices, slots, words)))
+
+        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in text_blocks(batches):
+                yield from requests(*_begin_scores(block, summary(), order, part, parts), slices)
+
+        asked = rows.select("row", "language", "text").mapInArrow(ask, REQUESTS)
+        return sum_scores(asked, known, slices)
+
+    with ExitStack() as lent:
+        shares = in_passes(rows, score).groupBy("row")
+    gains = materialize(shares.agg(*(F.sum(name).alias(name) for name in ("n_tokens", "gain"))))
+    unknown_word = model.words.where("order = 0").selectExpr("gram AS language", "score")
+    scored = skew_join(rows.drop("text"), gains, ["row"], costly=True)
+    scored = skew_join(scored, materialize(unknown_word), ["language"], "left")
+    # Copies of a row multiply its gain and its tokens alike.
+    total = F.expr("n_tokens * score + gain")
+    per_token = F.try_divide(-total, "n_tokens") / _UNITS_PER_NAT
     return scored.select("key", "lang", per_token.alias("log_perplexity"))
 
 
-def _tokens(block: pa.RecordBatch, order: int) -> tuple[list[np.ndarray], np.ndarray]:
-    """For each distance below ``order``, the token that far before each token; and their texts."""
-    words = Texts.of(block["text"]).words()
-    owners = np.repeat(np.arange(len(block)), words.counts + order - 1)
-    tokens = np.full(len(owners), _BOUNDARY_HASH, np.uint64)
-    tokens[np.arange(len(words.starts)) + words.owners * (order - 1)] = words.hashes()
-    return [np.roll(tokens, distance) for distance in range(order)], owners
-
-
-def _places(tokens: list[np.ndarray], part: int, parts: int) -> np.ndarray:
-    """Where those of the longest n-grams end whose shards make up one ``part``."""
-    is_own = np.arange(_SHARDS) % parts == part
-    return np.flatnonzero(is_own[_pivot(tokens).view(np.int64) & (_SHARDS - 1)])
-
-
-def _pivot[T](words: list[T]) -> T:
-    """Of an n-gram's words, last word first, the one that decides its shard."""
-    return words[:2][-1]
-
-
-def _words(size: int) -> list[str]:
-    """The columns with the words of an n-gram, last word first."""
-    return [f"word_{distance}" for distance in range(size)]
-
-
-def _gram(words: list[str]) -> Column:
-    """The hash of a language and some words, last word first. ``_TaskModel`` computes the same."""
-    gram = F.col("language")
-    for distance, word in enumerate(words):
-        turn = _ROTATION * distance
-        rotated = F.shiftleft(word, turn).bitwiseOR(F.shiftrightunsigned(word, -turn % 64))
-        gram = gram.bitwiseXOR(rotated)
-    return gram
-
-
-def _longest_ngrams(texts: DataFrame, order: int, part: int, parts: int) -> DataFrame:
-    """The language and words of each occurrence of an n-gram of full ``order`` in one ``part``."""
-    names = ["language", *_words(order)]
-
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
-            tokens, owners = _tokens(block, order)
-            own = _places(tokens, part, parts)
-            columns = [word[own].view(np.int64) for word in tokens]
-            yield pa.record_batch([block["language"].take(owners[own]), *columns], names)
+def _begin_scores(
+    block: pa.RecordBatch, summary: Summary, order: int, part: int, parts: int
+) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarray]:
+    """In one ``part``, sum each text's tokens and hot scores, and list its other possible n-grams.
 
-    use_small_batches(texts.sparkSession)
-    return texts.mapInArrow(find, ", ".join(f"{name} bigint" for name in names))
-
-
-def _levels(longest: DataFrame, order: int, tables: TableGroup) -> dict[int, DataFrame]:
-    """Count the ``longest`` n-grams, and their shorter forms down to two words, by size.
-
-    Below the highest order, ``adjusted`` counts the words seen before.
+    The words before a text's tokens are its tokens again, so they stand for the single words.
     """
-    level, levels = longest.withColumn("count", F.lit(1)), {}
-    for size in (order, *range(order - 1, 1, -1)):
-        totals = F.sum("count").alias("count"), F.count("*").alias("adjusted")
-        level = level.groupBy("language", *_words(size)).agg(*totals)
-        # A sorted word takes less room.
-        level = levels[size] = tables.store(level.sortWithinPartitions(_pivot(_words(size))))
-    return levels
-
-
-def _contexts(level: DataFrame, size: int, min_count: int) -> DataFrame:
-    """Sum up the n-grams of one ``size`` by their ``context``, which ``occurs`` so many times.
-
-    Of their ``total``, a part is ``left_out`` of the model; ``bands`` counts the rest by discount.
-    """
-    is_stored = F.col("count") >= min_count
-    band = F.when(is_stored, F.least("adjusted", F.lit(3)))
-    contexts = level.groupBy(_gram(_words(size)[1:]).alias("context")).agg(
-        F.sum("count").alias("occurs"),
-        F.sum("adjusted").alias("total"),
-        F.sum(F.when(is_stored, 0).otherwise(F.col("adjusted"))).alias("left_out"),
-        F.array(*(F.count_if(band == k) for k in (1, 2, 3))).alias("bands"),
-    )
-    return contexts.withColumn("order", F.lit(size))
-
-
-def _discounts(levels: list[tuple[int, DataFrame]]) -> DataFrame:
-    """Each language's three ``discounts`` by order, from its counts of counts."""
-    counts = [level.select("language", F.lit(n).alias("order"), "adjusted") for n, level in levels]
-    seen = {times: F.count_if(F.col("adjusted") == times) for times in (1, 2, 3, 4)}
-    scale = F.try_divide(seen[1], seen[1] + 2 * seen[2])
-    estimates = {k: k - (k + 1) * scale * F.try_divide(seen[k + 1], seen[k]) for k in (1, 2, 3)}
-    usable = reduce(and_, [(value > 0) & (value < k) for k, value in estimates.items()])
-    fallback = F.lit(list(_FALLBACK_DISCOUNTS))
-    three = F.when(usable, F.array(*estimates.values())).otherwise(fallback).alias("three")
-    by_order = reduce(DataFrame.union, counts).groupBy("language", "order").agg(three)
-    discounts = F.map_from_entries(F.collect_list(F.struct("order", "three")))
-    return by_order.groupBy("language").agg(discounts.alias("discounts"))
-
-
-@dataclass(frozen=True)
-class _Counts:
-    """One part's n-grams by size, kept in ``tables``, and their ``contexts`` that are repeated."""
-
-    levels: dict[int, DataFrame]
-    contexts: DataFrame
-    tables: TableGroup
+    tokens, owners = tokenize(block, order)
+    places, languages = places_in_part(tokens, part, parts), block["language"].to_numpy()
+    has_words = np.bincount(owners, minlength=len(block)) >= order
+    n_tokens = np.bincount(owners[places], minlength=len(block)) * has_words
+    gain, cold = np.zeros(len(block), np.int64), []
+    for ngram in [[pivot(tokens)], *(tokens[:size] for size in range(2, order + 1))]:
+        texts = owners[places]
+        grams = gram_hashes(languages[texts], (words[places] for words in ngram))
+        known, scores = summary.hot_scores(grams)
+        np.add.at(gain, texts, scores)
+
+        others = np.flatnonzero(~known)
+        others = others[summary.may_hold(grams[others])]
+        cold.append((texts[others], grams[others]))
+        # The model holds an n-gram only if it also holds the shorter ones inside it.
+        known[others] = True
+        places = places[known]
+
+    return {"row": block["row"].to_numpy(), "n_tokens": n_tokens, "gain": gain}, *np.hstack(cold)
 
 
 @dataclass(frozen=True)
 class _Estimator:
-    """What all parts have in common, by which the counts of each become scores.
+    """What all slices have in common, by which the counts of each become scores.
 
-    ``words`` has the probabilities of single words, and ``contexts`` all parts' repeated contexts.
+    ``words`` has the probabilities of single words, and ``contexts`` the repeated contexts.
     """
 
     order: int
@@ -272,23 +229,31 @@ class _Estimator:
 
     @classmethod
     def of(
-        cls, counts: list[_Counts], order: int, min_count: int, tables: TableGroup
+        cls, counts: DataFrame, order: int, min_count: int, slices: int, tables: TableGroup
     ) -> "_Estimator":
-        shortest = reduce(DataFrame.union, [part.levels[min(order, 2)] for part in counts])
-        adjusted = F.count("*") if order > 1 else F.sum("count")
-        totals = F.sum("count").alias("count"), adjusted.alias("adjusted")
-        with temporary_tables(shortest.sparkSession):
-            words = materialize(shortest.groupBy("language", *_words(1)).agg(*totals))
-            longer = [(n, part.levels[n]) for part in counts for n in range(2, order + 1)]
-            discounts = tables.store(_discounts([(1, words), *longer]))
-
-            # Single words back off to an even choice among all known words and one unknown word.
-            uniform = 1 / (sum(F.col("bands")[k] for k in range(3)) + 1)
-            languages = _contexts(words, 1, 1).withColumnRenamed("context", "language")
-            languages = materialize(languages.join(discounts, "language"))
-            words = _discounted(skew_join(words, languages, ["language"]), 1, 1)
-            words = tables.store(_interpolated(words.withColumn("lower", uniform), "total"))
-        contexts = reduce(DataFrame.union, [part.contexts for part in counts])
+        contexts = tables.store(count_contexts(counts, min_count, slices))
+        words, adjusted = tables.store(count_words(counts, slices)), F.col("adjusted")
+        band = F.least(adjusted, F.lit(3)).cast("int")
+        languages = words.groupBy("language").agg(
+            F.lit(1).alias("order"),
+            F.sum(adjusted).alias("total"),
+            F.lit(0).alias("left_out"),
+            *(F.count_if(band == k).alias(name) for k, name in enumerate(BANDS, 1)),
+            *(F.count_if(adjusted == times).alias(name) for times, name in enumerate(SEEN, 1)),
+        )
+        languages = tables.store(languages)
+        seen = count_counts(counts).union(languages.select("language", "order", *SEEN))
+        discounts = tables.store(_discounts(seen))
+
+        # Single words back off to an even choice among all known words and one unknown word.
+        words = skew_join(skew_join(words, languages, ["language"]), discounts, ["language"])
+        words = words.withColumn("backed_off", _backoff() * (1 / (sum(map(F.col, BANDS)) + 1)))
+        discount = F.element_at(F.col("discounts")[1], band)
+        probability = (adjusted - discount) / F.col("total") + F.col("backed_off")
+        words = words.withColumn("probability", probability)
+
+        contexts = skew_join(contexts, discounts, ["language"])
+        contexts = contexts.select("order", "gram", "total", _backoff().alias("weight"))
         return cls(order, min_count, discounts, words, contexts)
 
     def word_scores(self) -> DataFrame:
@@ -299,143 +264,119 @@ class _Estimator:
             F.max("total").alias("count"),
             _in_units(F.log(F.max("backed_off"))).alias("score"),
         )
-        return _stored(unknown_word.union(self._scores(self.words, 1)))
-
-    def phrase_scores(self, counts: _Counts) -> DataFrame:
-        """The model's rows for one part's longer n-grams, interpolated from the lowest order up."""
-        level, scores = self.words, []
-        for size in range(2, self.order + 1):
-            lower = level.selectExpr("gram AS suffix", "probability AS lower")
-            keys = {"context": _gram(_words(size)[1:]), "suffix": _gram(_words(size - 1))}
-            level = counts.levels[size].where(F.col("count") >= self.min_count).withColumns(keys)
-            contexts = counts.contexts.where(F.col("order") == size)
-            level = skew_join(level, contexts, ["context"], "left")
-            level = skew_join(level, self.discounts, ["language"])
-            # Both sides come straight from a shuffle, so adaptive execution splits a hot suffix.
-            level = _discounted(level, size, self.min_count).join(lower.hint("merge"), "suffix")
-            level = _interpolated(level)
-            if size < self.order:
-                level = counts.tables.store(level)
-            scores.append(_stored(self._scores(level, size)))
-        return reduce(DataFrame.union, scores)
-
-    def _scores(self, level: DataFrame, size: int) -> DataFrame:
-        """The model's rows for interpolated n-grams of one ``size``.
-
-        An n-gram scores what its probability gains over backing off, plus the backoff weight that
-        the next word pays for having it as its context.
+        words, score = self.words, F.log(F.col("probability") / F.col("backed_off"))
+        if self.order > 1:
+            as_context = self.contexts.where("order = 2").select("gram", "weight")
+            words = words.join(as_context.hint("merge"), "gram", "left")
+            seen_once = F.col("discounts")[2][0] if self.min_count <= 1 else F.lit(1.0)
+            score += F.log(F.coalesce("weight", seen_once))
+        words = words.select("gram", "order", "shard", "count", _in_units(score))
+        return materialize(unknown_word.union(words).sortWithinPartitions("gram"), _COMPACT)
+
+    def weights(self) -> DataFrame:
+        """Each ``weight`` that a slice may ask for, under a hash called ``gram``.
+
+        A context's backoff weight and ``total`` are under its own hash, a word's probability under
+        the complement of its hash, and a discount under its ``_discount_key``.
         """
-        score = F.log(F.col("probability") / F.col("backed_off"))
-        if size < self.order:
-            contexts = self.contexts.where(F.col("order") == size + 1)
-            as_context = contexts.withColumnRenamed("context", "gram").hint("merge")
-            level = level.drop("total").join(as_context, "gram", "left")
-            level = skew_join(level, self.discounts, ["language"])
-            score += F.log(_backoff(size + 1, self.min_count))
-        order = F.lit(size).alias("order")
-        return level.select("gram", order, "shard", "count", _in_units(score).alias("score"))
+        words = self.words.select(F.bitwise_not("gram"), F.lit(0), "probability")
+        by_order = self.discounts.select("language", F.explode("discounts").alias("order", "three"))
+        each = by_order.select("*", F.posexplode("three").alias("band", "discount"))
+        key = _discount_key(F.shiftright("language", 1), F.col("order"), F.col("band"))
+        discounts = each.select(key, F.lit(0), "discount")
+        return self.contexts.drop("order").union(words).union(discounts)
 
 
-def _backoff(size: int, min_count: int) -> Column:
-    """The weight that a context of n-grams of one ``size`` leaves over for the next lower order.
+def _discount_key[T](half_language: T, order: T | int, band: T | int) -> T:
+    """The hash of a discount. That of its language is halved, so that the sum cannot overflow."""
+    return half_language + len(BANDS) * order + band
 
-    Most contexts occur just once. They all leave the same, and so need no row.
-    """
-    discounts = F.col("discounts")[size]
-    discounted = sum(F.col("bands")[k] * discounts[k] for k in range(3))
-    seen_once = discounts[0] if min_count <= 1 else F.lit(1.0)
-    return F.coalesce((F.col("left_out") + discounted) / F.col("total"), seen_once)
+
+def _discounts(counts: DataFrame) -> DataFrame:
+    """Each language's three ``discounts`` by order, from shares of its counts of counts."""
+    seen = {times: F.sum(name) for times, name in enumerate(SEEN, 1)}
+    scale = F.try_divide(seen[1], seen[1] + 2 * seen[2])
+    estimates = {k: k - (k + 1) * scale * F.try_divide(seen[k + 1], seen[k]) for k in (1, 2, 3)}
+    usable = reduce(and_, [(value > 0) & (value < k) for k, value in estimates.items()])
+    fallback = F.lit(list(_FALLBACK_DISCOUNTS))
+    three = F.when(usable, F.array(*estimates.values())).otherwise(fallback).alias("three")
+    by_order = counts.groupBy("language", "order").agg(three)
+    discounts = F.map_from_entries(F.collect_list(F.struct("order", "three")))
+    return by_order.groupBy("language").agg(discounts.alias("discounts"))
 
 
-def _discounted(level: DataFrame, size: int, min_count: int) -> DataFrame:
-    """Add each n-gram's hashes, its ``own_share`` of its context, and the ``backoff`` weight."""
-    discount = F.element_at(F.col("discounts")[size], F.least("adjusted", F.lit(3)).cast("int"))
-    return level.select(
-        "*",
-        _gram(_words(size)).alias("gram"),
-        F.col(_pivot(_words(size))).bitwiseAND(_SHARDS - 1).cast("int").alias("shard"),
-        ((F.col("adjusted") - discount) / F.coalesce("total", F.lit(1))).alias("own_share"),
-        _backoff(size, min_count).alias("backoff"),
-    )
+def _backoff() -> Column:
+    """The weight that a context of n-grams of some ``order`` leaves over for the next lower one."""
+    discounts = F.col("discounts")[F.col("order")]
+    discounted = sum(F.col(band) * discounts[k] for k, band in enumerate(BANDS))
+    return (F.col("left_out") + discounted) / F.col("total")
 
 
-def _interpolated(level: DataFrame, *more: str) -> DataFrame:
-    """Each discounted n-gram's ``probability``, given that of the next ``lower`` order."""
-    level = level.withColumn("backed_off", F.col("backoff") * F.col("lower"))
-    probability = (F.col("own_share") + F.col("backed_off")).alias("probability")
-    return level.select("language", "gram", "shard", "count", "backed_off", probability, *more)
+def _phrase_scores(counts: DataFrame, weights: DataFrame, min_count: int, slices: int) -> DataFrame:
+    """The model's rows for one part's longer n-grams. Each slice fetches the weights it needs."""
 
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, stored in zip(batch["slice"].to_pylist(), batch["counts"], strict=True):
+                wanted = np.concatenate([*_needed_weights(read_levels(stored))])
+                wanted = wanted[groups(wanted)[1]]
+                questions = {"gram": wanted, "asker": np.full(len(wanted), number, np.int32)}
+                yield pack(questions, place(wanted, slices))
 
-def _stored(scores: DataFrame) -> DataFrame:
-    return materialize(scores.sortWithinPartitions("gram"), _COMPACT)
+    def score(own: pa.Table, found: pa.Table) -> pa.Table:
+        ngrams = pa.concat_tables(_interpolate(read_levels(own["counts"][0]), found, min_count))
+        ngrams = ngrams.take(np.argsort(ngrams["gram"].to_numpy().view(np.uint64)))
+        records = {name: ngrams[name].to_numpy() for name in ngrams.column_names}
+        return pa.table(pack(records, place(records["gram"], slices)))
 
+    asked = counts.mapInArrow(ask, "slice long, gram array<long>, asker array<int>")
+    both = counts.groupBy("slice").cogroup(look_up(asked, weights).groupBy("slice"))
+    return both.applyInArrow(score, _PHRASES)
 
-def _in_units(nats: Column) -> Column:
-    return F.rint(nats * _UNITS_PER_NAT).cast("long")
 
+def _needed_weights(levels: list[Level]) -> Iterator[np.ndarray]:
+    """The hashes that ``_interpolate`` looks up."""
+    yield ~levels[0].grams()
+    halves = np.unique(levels[0].language) >> 1
+    for level in levels[1:]:
+        yield from (_discount_key(halves, level.size, band) for band in range(len(BANDS)))
+        yield level.contexts()
+    yield from (level.grams() for level in levels[1:-1])
 
-@dataclass(frozen=True)
-class _TaskModel:
-    """The bounded part of some shards that every task gets: hot n-grams, and a filter of all."""
 
-    hot: np.ndarray
-    bloom: np.ndarray
+def _interpolate(levels: list[Level], found: pa.Table, min_count: int) -> Iterator[pa.Table]:
+    """The model's rows for a slice's longer n-grams, from the lowest order up.
 
-    @classmethod
-    def of(cls, ngrams: DataFrame) -> "_TaskModel":
-        is_repeated = F.col("count") > 1
-        n_all, n_repeated = ngrams.agg(F.count("*"), F.count_if(is_repeated)).first()
-        hot = np.zeros((min(2 << n_repeated.bit_length(), HOT_NGRAMS), 2), np.int64)
-        slot = F.col("gram").bitwiseAND(len(hot) - 1).alias("slot")
-        commonest = F.max(F.struct("count", "gram", "score")).alias("best")
-        best = ngrams.where(is_repeated).groupBy(slot).agg(commonest)
-        slots, *entries = best.select("slot", "best.gram", "best.score").toArrow().columns
-        hot[slots.to_numpy()] = np.column_stack(entries)
-
-        bloom = np.zeros(min(1 << (n_all // 4).bit_length(), MAX_FILTER_WORDS), np.int64)
-        word = F.shiftright("gram", _FILTER_WORD_SHIFT).bitwiseAND(len(bloom) - 1)
-        bits = " | ".join(f"shiftleft(1L, int((gram >> {by}) & 63))" for by in _FILTER_BIT_SHIFTS)
-        filled = ngrams.groupBy(word).agg(F.bit_or(F.expr(bits))).toArrow()
-        bloom[filled[0].to_numpy()] = filled[1].to_numpy()
-        return cls(hot, bloom)
-
-    def may_hold(self, grams: np.ndarray) -> np.ndarray:
-        """Which ``grams`` pass the filter, as all of the model's do."""
-        words = self.bloom[(grams >> _FILTER_WORD_SHIFT) & (len(self.bloom) - 1)]
-        tests = (words >> ((grams >> by) & 63) for by in _FILTER_BIT_SHIFTS)
-        return reduce(np.bitwise_and, tests, 1) == 1
-
-    def score(self, block: pa.RecordBatch, order: int, part: int, parts: int) -> dict[str, object]:
-        """In one ``part``, sum the scores of each text's hot n-grams, and count its possible ones.
-
-        The words before a text's tokens are its tokens again, so they stand for the single words.
-        """
-        tokens, owners = _tokens(block, order)
-        places, languages = _places(tokens, part, parts), block["language"].to_numpy()
-        hot_score, cold = np.zeros(len(block), np.int64), []
-        for ngram in [[_pivot(tokens)], *(tokens[:size] for size in range(2, order + 1))]:
-            texts = owners[places]
-            grams = languages[texts]
-            for distance, words in enumerate(ngram):
-                word, turn = words[places], _ROTATION * distance
-                grams = grams ^ (word << turn | word >> -turn % 64).view(np.int64)
-            held, scores = self.hot.take(grams & (len(self.hot) - 1), axis=0).T
-            known = held == grams
-            np.add.at(hot_score, texts, scores * known)
-
-            others = np.flatnonzero(~known)
-            others = others[self.may_hold(grams[others])]
-            cold.append(pd.DataFrame({"text": texts[others], "gram": grams[others]}))
-            # The model holds an n-gram only if it also holds the shorter ones inside it.
-            known[others] = True
-            places = places[known]
-
-        counts = pd.concat(cold).groupby(["text", "gram"])
-        texts, grams, times = counts.size().reset_index().to_numpy(np.int64).T
-        offsets = np.searchsorted(texts, np.arange(len(block) + 1))
-        pending = pa.StructArray.from_arrays([grams, times.astype(np.int32)], ["gram", "times"])
-        return {
-            "n_tokens": np.bincount(owners, minlength=len(block)),
-            "hot_score": hot_score,
-            "pending": pa.ListArray.from_arrays(offsets, pending),
+    An n-gram scores what its probability gains over backing off, plus the backoff weight that the
+    next word pays for having it as its context.
+    """
+    hashes, totals, weights = unpack(found).values()
+    find = finder(hashes)
+
+    def discounts(level: Level, size: int, band: np.ndarray | int) -> np.ndarray:
+        return weights[find(_discount_key(level.language >> 1, size, band))]
+
+    def backoffs(level: Level, size: int, contexts: np.ndarray) -> np.ndarray:
+        seen_once = discounts(level, size, 0) if min_count <= 1 else 1.0
+        return np.where(contexts < 0, seen_once, weights[contexts])
+
+    probability = weights[find(~levels[0].grams())]
+    for level in levels[1:]:
+        size, grams, contexts = level.size, level.grams(), find(level.contexts())
+        discounted = level.adjusted - discounts(level, size, np.minimum(level.adjusted, 3) - 1)
+        backed_off = backoffs(level, size, contexts) * probability[level.suffix]
+        probability = discounted / np.where(contexts < 0, 1, totals[contexts]) + backed_off
+        score = np.log(probability / backed_off)
+        if size < len(levels):
+            score += np.log(backoffs(level, size + 1, find(grams)))
+        rows = {
+            "gram": grams,
+            "score": np.rint(score * _UNITS_PER_NAT).astype(np.int32),
+            "count": level.count,
+            "order": np.full(len(grams), size, np.int8),
         }
+        yield pa.table(rows).filter(level.count >= min_count)
+
+
+def _in_units(nats: Column) -> Column:
+    return F.rint(nats * _UNITS_PER_NAT).cast("long")

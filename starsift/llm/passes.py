@@ -10,7 +10,7 @@ from starsift.common.scratch import materialize_result
 from starsift.common.sizing import is_small
 
 # Each pass reads the input again. Their number is fixed, so the work stays linear in the input.
-PASSES = 8
+PASSES = 4
 
 _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 

@@ -34,15 +34,22 @@ class Runs:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each run, which is read eight bytes at a time."""
-        lengths = self.ends - self.starts
-        chunks = (lengths + 7) >> 3
-        run, chunk = enumerate_ranges(chunks)
         padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
         at_every_byte = np.ndarray(len(self.data), "<u8", padded, strides=(1,))
-        remaining = lengths[run] - 8 * chunk
-        values = at_every_byte[self.starts[run] + 8 * chunk] & _LOW_BYTES[np.minimum(remaining, 8)]
-        mixed = mix(values + remaining.astype(np.uint64) * _GOLDEN)
-        return np.diff(np.cumsum(mixed)[np.cumsum(chunks) - 1], prepend=np.uint64(0))
+
+        def chunk_hashes(starts: np.ndarray, remaining: np.ndarray) -> np.ndarray:
+            values = at_every_byte[starts] & _LOW_BYTES.take(remaining, mode="clip")
+            return mix(values + remaining.astype(np.uint64) * _GOLDEN)
+
+        # Most runs end within their first eight bytes, so only the others are cut up.
+        lengths = self.ends - self.starts
+        hashes, long = chunk_hashes(self.starts, lengths), np.flatnonzero(lengths > 8)
+        chunks = (lengths[long] - 1) >> 3
+        run, chunk = enumerate_ranges(chunks)
+        run, skipped = long[run], 8 * chunk + 8
+        mixed = chunk_hashes(self.starts[run] + skipped, lengths[run] - skipped)
+        hashes[long] += np.diff(np.cumsum(mixed)[np.cumsum(chunks) - 1], prepend=np.uint64(0))
+        return hashes
 
 
 @dataclass(frozen=True)

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 
 from starsift.common import filesystem, scratch
 from starsift.common.settings import small_table
-from starsift.llm import kneser_ney, passes
+from starsift.llm import kneser_ney, passes, slices
 from starsift.llm.perplexity_filter import classify_by_perplexity
 from starsift.llm.queries import perplexity_verdicts
 from tests.llm.support import collect_intact, prose, with_clashes, words_of
-from tests.support import rows
+from tests.support import rows, settings
 
 
 class PlainKneserNey:
@@ -121,6 +121,30 @@ def test_training_stores_little_more_than_the_model(spark, monkeypatch, tmp_path
     assert max(sizes) < 2 * stored_bytes()
 
 
+def test_far_fewer_rows_are_shuffled_than_there_are_words(spark):
+    executor = spark.sparkContext._jsc.sc().env().metricsSystem().getSourcesByName("executor")
+    shuffled = executor.head().metricRegistry().counter("shuffleRecordsWritten")
+    records = [(n, "en", prose(n, 10_000, 1000)) for n in range(40)]
+    table = small_table(spark, records, "key int, lang string, text string")
+    before = shuffled.getCount()
+    scores = kneser_ney.with_log_perplexity(table, kneser_ney.train_language_model(table))
+    assert [row.log_perplexity > 0 for row in scores.collect()] == [True] * 40
+    assert shuffled.getCount() - before < 40 * 10_000 / 10
+
+
+def test_scores_do_not_depend_on_how_the_work_is_cut_up(spark, monkeypatch):
+    texts = [prose(n, 60, 300) for n in range(20)]
+    records = [(n, "en", text) for n, text in enumerate(texts)]
+    table = small_table(spark, records, "key int, lang string, text string")
+    monkeypatch.setattr(kneser_ney, "SLICE_BYTES", 500)
+    monkeypatch.setattr(slices, "GATHERED_RECORDS", 5)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        scores = kneser_ney.with_log_perplexity(table, kneser_ney.train_language_model(table))
+        found = [score for _, score in rows(scores, "key", "log_perplexity")]
+    expected = [*map(PlainKneserNey(texts, 3, 1).log_perplexity, texts)]
+    assert found == pytest.approx(expected, abs=1e-5)
+
+
 def test_a_small_model_scores_every_row_of_a_large_table(spark, monkeypatch):
     texts = [prose(n, 60, 300) for n in range(3)]
     records = [(1, texts[0]), (1, texts[0]), (1, texts[1]), (None, texts[2])]
