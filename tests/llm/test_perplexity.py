@@ -157,6 +157,18 @@ def test_a_small_model_scores_every_row_of_a_large_table(spark, monkeypatch):
     assert sorted(found) == pytest.approx(expected, abs=1e-5)
 
 
+def test_a_large_table_is_scored_in_few_jobs(spark, monkeypatch):
+    records = [(n, "en", prose(n, 60, 300)) for n in range(3)]
+    table = small_table(spark, records, "key int, lang string, text string")
+    model = kneser_ney.train_language_model(table)
+    monkeypatch.setattr(passes, "is_small", lambda source: False)
+    scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+    before = scheduler.numTotalJobs()
+    assert len(kneser_ney.with_log_perplexity(table, model).collect()) == len(records)
+    # Spark keeps the plan and the task records of every job in memory.
+    assert scheduler.numTotalJobs() - before < 40
+
+
 def test_each_language_has_its_own_threshold(spark, nothing_is_small):
     trusted = [("plain", prose(n, 100, 20)) for n in range(80)]
     trusted += [("rich", prose(n, 100, 5000)) for n in range(80)]
